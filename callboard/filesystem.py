@@ -62,7 +62,7 @@ class FileSystem:
         finally:
             stream.close()
 
-    def concatenate(self, target: str, sources: tuple[str, ...]) -> None:
+    def concatenate(self, target: str, sources: list[str]) -> None:
         """Move the contents of ``sources``, in order, to the end of ``target``."""
         self._fs.concat(self._path(target), self._array(self._path, map(self._path, sources)))
 

@@ -8,14 +8,15 @@ SQL null, and any other value keeps its JSON type until one of the accessors bel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callboard.functions.evaluation import with_columns_once
+
 
 def with_document(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
     """Add ``text`` parsed as ``schema``; null unless it is exactly one JSON value of that shape."""
     # The parser stops after the first value. Requiring it to reach a second array element
     # exposes anything that trails the document.
     framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
-    # Filters are not pushed through a generator, so none of them parses the text again.
-    parsed = rows.withColumn(name, F.explode(F.array(as_array(framed, schema))))
+    parsed = with_columns_once(rows, **{name: as_array(framed, schema)})
     return parsed.withColumn(name, F.when(F.size(name) == 2, F.get(name, 0)))
 
 

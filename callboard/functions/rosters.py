@@ -15,8 +15,8 @@ def id_set(ids: Column | str) -> Column:
 
 
 def has_null_id(ids: Column | str) -> Column:
-    """Whether an id list holds a null. Sorting finds it without leaving generated code."""
-    return (F.size(or_empty(ids)) > 0) & F.get(F.sort_array(ids), 0).isNull()
+    """Whether the result of :func:`id_set` holds a null, which sorts first."""
+    return (F.size(ids) > 0) & F.get(ids, 0).isNull()
 
 
 def ids_text(ids: Column | str, separator: str = ",") -> Column:

@@ -75,18 +75,14 @@ def publish_if_owed(
     note = ExportNote.read(version.notes, calendar)
     if not note.owed:
         return []
-    state = state_of(version)
-    rows = export_rows(state, calendar, note.stale_months if note.folder == folder else None)
-    outdated = set(note.stale_months) & set(published_months(store.spark, folder))
-    written, _ = run_together(
-        store.spark,
-        lambda: write_months(rows, folder, even_if_empty=outdated),
-        lambda: write_member_dictionary(state.members, folder),
-    )
-    draft = version.draft()
-    ExportNote(calendar=note.calendar, folder=folder).write(draft.notes)
-    draft.commit()
-    return written
+    return _publish(version, folder, calendar, note.stale_months if note.folder == folder else None)
+
+
+def publish_all(
+    store: VersionedStore, folder: str, calendar: ExportCalendar = DEFAULT_CALENDAR
+) -> list[str]:
+    """Write every month whether or not an export is owed, and return the months written."""
+    return _publish(store.latest(), folder, calendar, None)
 
 
 def republish_changed_months(
@@ -103,3 +99,20 @@ def republish_changed_months(
     months = [row.month_key for row in changes.select("month_key").collect()]
     write_months(new_rows.where(F.col("month_key").isin(months)), folder, even_if_empty=months)
     return changes
+
+
+def _publish(
+    version: Version, folder: str, calendar: ExportCalendar, months: list[str] | None
+) -> list[str]:
+    spark, state = version.store.spark, state_of(version)
+    note = ExportNote.read(version.notes, calendar)
+    outdated = set(note.stale_months) & set(published_months(spark, folder))
+    written, _ = run_together(
+        spark,
+        lambda: write_months(export_rows(state, calendar, months), folder, even_if_empty=outdated),
+        lambda: write_member_dictionary(state.members, folder),
+    )
+    draft = version.draft()
+    ExportNote(calendar=note.calendar, folder=folder).write(draft.notes)
+    draft.commit()
+    return written

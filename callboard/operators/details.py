@@ -13,7 +13,7 @@ from callboard.functions.json_values import (
     with_document,
 )
 from callboard.functions.schedules import EVENT_ENDPOINT
-from callboard.schemas import DETAIL_KEY
+from callboard.schemas import CAST, DETAIL_KEY
 
 FIRST_HTTP_ERROR = 400
 HTTP_THROTTLED = 429
@@ -26,6 +26,7 @@ PAYLOAD = (
     "date: variant, is_in_theater: variant, `{roster_field}`: variant>"
 )
 CAST_ENTRY = "struct<member_id: variant, name: variant, type: variant>"
+TYPED_CAST_ENTRY = "struct<member_id: bigint, name: string, type: string>"
 
 
 def detail_failed() -> Column:
@@ -50,7 +51,7 @@ def decode_details(responses: DataFrame, roster_field: str = DEFAULT_ROSTER_FIEL
 
     What those nulls hide is kept in ``has_payload``, ``has_title``, ``title_is_sound``,
     ``roster_state`` (``absent``, ``json_null``, ``array`` or ``other``) and ``roster_is_sound``.
-    ``roster_field`` is the payload key that holds the cast.
+    ``members`` has the entries under the key ``roster_field``, converted as far as they allow.
     """
     payload = F.col("payload")
     roster = payload[roster_field]
@@ -81,7 +82,7 @@ def decode_details(responses: DataFrame, roster_field: str = DEFAULT_ROSTER_FIEL
             roster_state.alias("roster_state"),
             (roster.isNull() | entries_are_sound).alias("roster_is_sound"),
             F.when(roster.isNull(), 0).otherwise(F.array_size("entries")).alias("entry_count"),
-            F.transform("entries", _typed_entry).alias("members"),
+            as_array(roster, TYPED_CAST_ENTRY).cast(CAST).alias("members"),
         )
     )
 
@@ -89,11 +90,3 @@ def decode_details(responses: DataFrame, roster_field: str = DEFAULT_ROSTER_FIEL
 def _is_sound_entry(entry: Column) -> Column:
     has_id = as_integer(entry["member_id"]).isNotNull()
     return has_id & is_text_or_null(entry["name"]) & is_text_or_null(entry["type"])
-
-
-def _typed_entry(entry: Column) -> Column:
-    return F.struct(
-        as_integer(entry["member_id"]).alias("member_id"),
-        as_text(entry["name"]).alias("name"),
-        as_text(entry["type"]).alias("member_type"),
-    )

@@ -25,9 +25,10 @@ def judge_items(listings: DataFrame, details: DataFrame) -> DataFrame:
         .when(~F.col("has_payload"), "bad_payload")
         .otherwise(payload_outcome)
     )
+    # Dropping their copies has left the details partitioned and sorted by the join key.
     return (
         listed_items(listings)
-        .join(details, DETAIL_KEY, "left")
+        .join(details.hint("merge"), DETAIL_KEY, "left")
         .select(*ITEM_KEY, "reference_code", "status", outcome.alias("outcome"), *_PAYLOAD_COLUMNS)
     )
 

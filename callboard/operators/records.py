@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callboard.functions.dates import parse_instant
+from callboard.functions.evaluation import with_columns_once
 from callboard.functions.rosters import has_null_id, id_set
 from callboard.functions.schedules import is_accepted, is_event, is_rejected, outcome_of
 from callboard.operators.timelines import Timelines
@@ -22,16 +23,13 @@ def with_schedule_id(records: DataFrame) -> DataFrame:
 
 def judge_records(records: DataFrame) -> DataFrame:
     """Add ``schedule_id``, ``show_date``, ``member_ids``, ``position`` and ``outcome``."""
-    entry_ids = F.col("members.member_id")
-    decoded = with_schedule_id(records).withColumns(
-        {
-            "position": F.col("record_id"),
-            "show_date": parse_instant(F.col("date_text")),
-            "member_ids": id_set(entry_ids),
-        }
-    )
-    outcome = outcome_of(lacks_title=F.lit(False), has_bad_roster=has_null_id(entry_ids))
-    return decoded.withColumn("outcome", outcome)
+    decoded = with_columns_once(
+        with_schedule_id(records).withColumn("entry_ids", F.col("members.member_id")),
+        show_date=parse_instant(F.col("date_text")),
+        member_ids=id_set("entry_ids"),
+    ).drop("entry_ids")
+    outcome = outcome_of(lacks_title=F.lit(False), has_bad_roster=has_null_id("member_ids"))
+    return decoded.withColumns({"position": F.col("record_id"), "outcome": outcome})
 
 
 def accepted(records: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ ITEM_KEY = [*LISTING_KEY, "item_no"]
 DETAIL_KEY = ["run_id", "endpoint", "reference_code"]
 
 LISTING_KEY_FIELDS = "run_id bigint, listing_year int, listing_month int, schedule_type string"
+CAST = "array<struct<member_id: bigint, name: string, member_type: string>>"
 
 LISTING_RESPONSES = (
     f"{LISTING_KEY_FIELDS}, site_id bigint, fetched_at timestamp, status int, body string"
@@ -16,7 +17,7 @@ DETAIL_RESPONSES = (
 DETAIL_RECORDS = (
     "record_id bigint, run_id bigint, fetched_at timestamp, schedule_type string, event_id bigint, "
     "theater_show_id bigint, code string, title string, date_text string, is_in_theater boolean, "
-    "members array<struct<member_id: bigint, name: string, member_type: string>>"
+    f"members {CAST}"
 )
 
 SHOWS = (

@@ -55,9 +55,14 @@ def write_documents(
         first = _text_fragment(fs, f"{staging}/opening", opening)
         last = _text_fragment(fs, f"{staging}/closing", closing)
         documents = {f"{staging}/{name}": [first, *body, last] for name, body in bodies.items()}
-        if documents:
-            join = _join_at_offsets if fs.is_mounted else _join_as_streams
-            join(spark, documents)
+        if not documents:
+            return []
+        if fs.is_mounted:
+            _join_at_offsets(spark, documents)
+        elif fs.can_concatenate(staging):
+            _join_by_blocks(spark, fs, documents)
+        else:
+            _join_as_streams(spark, documents)
         for name in bodies:
             fs.replace(f"{staging}/{name}", f"{folder}/{name}")
     return sorted(bodies)
@@ -116,8 +121,28 @@ def _join_at_offsets(spark: SparkSession, documents: dict[str, list[_Fragment]])
     spark.sparkContext.parallelize(copies, min(len(copies), buffers + 1)).foreach(copy_to_offset)
 
 
+def _join_by_blocks(
+    spark: SparkSession, fs: FileSystem, documents: dict[str, list[_Fragment]]
+) -> None:
+    """On HDFS, copy only a document's two ends and relink the blocks of what lies between."""
+    copies, chains = {}, {}
+    for target, fragments in documents.items():
+        between = [fragment.path for fragment in fragments[2:-2]]
+        if between:
+            # HDFS concatenates only within one folder.
+            head, tail = f"{between[0]}.head", f"{between[-1]}.tail"
+            copies |= {head: fragments[:2], tail: fragments[-2:]}
+            chains[target] = [head, *between, tail]
+        else:
+            copies[target] = fragments
+    _join_as_streams(spark, copies)
+    for target, (head, *rest) in chains.items():
+        fs.concatenate(head, rest)
+        fs.rename(head, target)
+
+
 def _join_as_streams(spark: SparkSession, documents: dict[str, list[_Fragment]]) -> None:
-    """Where a file can only be written front to back, stream each document through a buffer."""
+    """Where a file can only be written front to back, pass each one's bytes through a buffer."""
 
     def stream(document: tuple[str, list[_Fragment]]) -> None:
         target, fragments = document
