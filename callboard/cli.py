@@ -174,5 +174,6 @@ def _parser() -> argparse.ArgumentParser:
     query = command(_query, data)
     query.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")
     query.add_argument("--save", help="new folder for the result as Parquet")
-    query.epilog = "\n".join(f"{name}\n    {q.__doc__.splitlines()[0]}" for name, q in queries.items())
+    summaries = (f"{name}\n    {run.__doc__.splitlines()[0]}" for name, run in queries.items())
+    query.epilog = "\n".join(summaries)
     return parser

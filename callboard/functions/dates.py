@@ -14,25 +14,25 @@ _ISO_DATE = (
     r"^(?!0000)\d{4}-\d\d-\d\d"
     rf"(T{_HOURS_MINUTES}:[0-5]\d(\.\d{{1,6}})?(Z|[+-]{_HOURS_MINUTES})?)?\z"
 )
-_LATEST_EPOCH = (2**63 - 1) // MICROS_PER_SECOND
 
 
-def parse_instant(text: Column) -> Column:
-    """The instant that an ISO-8601 date or date-time names, or null if it names none.
+def parse_instant(text: str) -> Column:
+    """The instant that the named column's ISO-8601 text stands for, or null if there is none.
 
     No time means midnight and no offset means UTC. The pattern is checked first because Spark's
     cast alone also accepts padding, partial dates and zone names.
     """
-    length = F.length(text)
-    has_offset = (length > 10) & F.substring(text, -6, 1).isin("+", "-")
-    clock = (
-        F.when(length == 10, F.concat(text, F.lit("T00:00:00")))
-        .when(has_offset, F.left(text, length - 6))
-        .otherwise(F.rtrim(text, F.lit("Z")))
-    )
-    offset = F.when(has_offset, F.substring(text, -6, 6)).otherwise("00:00")
-    as_if_utc = F.concat(clock, F.lit("Z")).try_cast("timestamp")
-    return F.when(text.rlike(_ISO_DATE), as_if_utc - offset.try_cast("interval hour to minute"))
+    return F.expr(f"""
+        CASE
+            WHEN NOT {text} RLIKE r'{_ISO_DATE}' THEN NULL
+            WHEN length({text}) = 10 THEN try_cast({text} || 'T00:00:00Z' AS timestamp)
+            WHEN endswith({text}, 'Z') THEN try_cast({text} AS timestamp)
+            WHEN substr({text}, -6, 1) IN ('+', '-')
+                THEN try_cast(left({text}, length({text}) - 6) || 'Z' AS timestamp)
+                     - try_cast(substr({text}, -6) AS interval hour to minute)
+            ELSE try_cast({text} || 'Z' AS timestamp)
+        END
+    """)
 
 
 def day_of(instant: Column | str, zone: str = UTC) -> Column:
@@ -79,9 +79,9 @@ def epoch_seconds(instant: Column | str) -> Column:
     return F.call_function("div", F.unix_micros(instant), F.lit(MICROS_PER_SECOND))
 
 
-def from_epoch_seconds(seconds: Column) -> Column:
+def from_epoch_seconds(seconds: Column | str) -> Column:
     """The instant that many seconds after 1970, or null if no timestamp can hold it."""
-    return F.timestamp_seconds(F.when(seconds.between(-_LATEST_EPOCH, _LATEST_EPOCH), seconds))
+    return F.timestamp_micros(F.try_multiply(seconds, F.lit(MICROS_PER_SECOND)))
 
 
 def minutes_until(instant: Column | str, since: Column | str) -> Column:

@@ -14,11 +14,6 @@ def id_set(ids: Column | str) -> Column:
     return F.sort_array(F.array_distinct(or_empty(ids)))
 
 
-def has_null_id(ids: Column | str) -> Column:
-    """Whether the result of :func:`id_set` holds a null, which sorts first."""
-    return (F.size(ids) > 0) & F.get(ids, 0).isNull()
-
-
 def ids_text(ids: Column | str, separator: str = ",") -> Column:
     """The ids joined in their order; ``''`` for an empty or missing list."""
     return F.concat_ws(separator, or_empty(ids).cast("array<string>"))

@@ -27,20 +27,21 @@ def type_flag(schedule_type: str) -> Column:
     return F.when(is_event(schedule_type), EVENT_FLAG).otherwise(SHOW_FLAG)
 
 
-def outcome_of(*, lacks_title: Column, has_bad_roster: Column) -> Column:
+def outcome_of(*, lacks_title: str, has_bad_roster: str) -> Column:
     """``accepted``, ``out_of_scope`` or the first reason to reject a decoded schedule.
 
-    Reads ``schedule_type``, ``is_in_theater``, ``schedule_id``, ``code`` and ``show_date``.
-    Scope comes first: an event held elsewhere is of no interest, however malformed it is.
+    The two checks that differ between the feeds are given as SQL conditions. Scope comes first:
+    an event held elsewhere is of no interest, however malformed it is.
     """
-    elsewhere = is_event("schedule_type") & ~F.col("is_in_theater").eqNullSafe(True)
-    return (
-        F.when(elsewhere, OUT_OF_SCOPE)
-        .when(F.isnull("schedule_id") | F.isnull("code") | lacks_title, "missing_field")
-        .when(F.isnull("show_date"), "bad_date")
-        .when(has_bad_roster, "bad_roster")
-        .otherwise(ACCEPTED)
-    )
+    return F.expr(f"""
+        CASE
+            WHEN schedule_type = '{EVENT}' AND is_in_theater IS NOT TRUE THEN '{OUT_OF_SCOPE}'
+            WHEN schedule_id IS NULL OR code IS NULL OR ({lacks_title}) THEN 'missing_field'
+            WHEN show_date IS NULL THEN 'bad_date'
+            WHEN {has_bad_roster} THEN 'bad_roster'
+            ELSE '{ACCEPTED}'
+        END
+    """)
 
 
 def is_accepted() -> Column:

@@ -28,9 +28,8 @@ def merge_actions(
     draft: Draft, changes: DataFrame, before: State, calendar: ExportCalendar
 ) -> list[Callable[[], None]]:
     """The independent writes that apply a feed's materialized, effective ``changes``."""
-    shows = before.restricted_to(changes).shows
     return [
-        lambda: draft.upsert("shows", merge.show_writes(changes, shows)),
+        lambda: draft.upsert("shows", merge.show_writes(changes)),
         lambda: draft.upsert("members", merge.member_writes(changes)),
         lambda: draft.upsert("show_members", merge.link_writes(merge.roster_writes(changes))),
         lambda: note_owed_export(draft, changes, before, calendar),
@@ -64,7 +63,7 @@ def write_change_sets(records: DataFrame, state: State, folder: str) -> dict[str
     """
     changes = materialize(_record_changes(records, state))
     stored = state.restricted_to(changes)
-    shows, members = merge.show_writes(changes, stored.shows), merge.member_writes(changes)
+    shows, members = merge.show_writes(changes), merge.member_writes(changes)
     change_sets = {
         "shows": merge.net_row_changes(stored.shows, shows, "schedule_id"),
         "members": merge.net_row_changes(stored.members, members, "member_id"),

@@ -20,7 +20,7 @@ def missing_shows(monthly_files: DataFrame, shows: DataFrame) -> DataFrame:
         "schedule_id",
         "reference_code",
         "title",
-        from_epoch_seconds(F.col("epoch_seconds")).alias("show_date"),
+        from_epoch_seconds("epoch_seconds").alias("show_date"),
         F.when(F.col("type_flag") == EVENT_FLAG, EVENT).otherwise(SHOW).alias("event_type"),
         id_set("member_ids").alias("member_ids"),
     )

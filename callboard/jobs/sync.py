@@ -1,6 +1,7 @@
 """The sync: landed responses in; merged tables, rejects, messages and monthly files out."""
 
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,15 +13,26 @@ from callboard.operators.changes import change_feed, effective_changes
 from callboard.operators.details import DEFAULT_ROSTER_FIELD, decode_details
 from callboard.operators.export import DEFAULT_CALENDAR, ExportCalendar
 from callboard.operators.items import accepted_items, judge_items, rejects
-from callboard.operators.listings import parse_listings
+from callboard.operators.listings import asked_for, parse_listings
 from callboard.operators.timelines import Timelines
 from callboard.schemas import LISTING_KEY
-from callboard.sinks.versions import Draft, VersionedStore
+from callboard.sinks.versions import Draft, Version, VersionedStore
+from callboard.state import State
 from callboard.workspace import run_together
 
 YearMonth = tuple[int, int]
 
 
+@dataclass(frozen=True)
+class OpenBatch:
+    """A batch whose items are judged and written to ``draft``, but not merged into ``before``."""
+
+    draft: Draft
+    before: State
+    listings: DataFrame
+    items: DataFrame
+
+
 @dataclass(frozen=True)
 class SyncJob:
     """Folds landed listings and details into ``store`` and publishes to ``output``, if given.
@@ -33,18 +45,21 @@ class SyncJob:
     output: str | None = None
     calendar: ExportCalendar = DEFAULT_CALENDAR
     roster_field: str = DEFAULT_ROSTER_FIELD
-    notify: bool = True
 
-    def run(self, listings: DataFrame, details: DataFrame) -> None:
-        """Apply all listings that are not applied yet as one batch, then publish what is owed."""
-        draft = self.prepare(listings, details)
-        if draft is not None:
-            draft.commit()
+    def run(self, listings: DataFrame, details: DataFrame, split_after: Sequence[int] = ()) -> None:
+        """Apply all listings that are not applied yet, then publish what is owed.
+
+        They are one batch, unless ``split_after`` names the runs with which earlier ones end.
+        """
+        earlier = [listings.where(F.col("run_id") <= run) for run in sorted(split_after)]
+        for part in [*earlier, listings]:
+            if batch := self.begin(part, details):
+                self.finish(batch)
         self.publish()
 
     def run_month(self, listings: DataFrame, details: DataFrame, year: int, month: int) -> None:
         """Like :meth:`run`, for the listings of one month."""
-        self.run(_of_month(listings, (year, month)), details)
+        self.run(listings.where(asked_for(year, month)), details)
 
     def backfill(
         self,
@@ -58,56 +73,58 @@ class SyncJob:
         A restart skips the months that are recorded as finished. A rebuild is no news, so it
         queues no messages, and it publishes once at the end.
         """
-        quiet = replace(self, notify=False)
         landed = listings.select("listing_year", "listing_month").distinct().collect()
         finished = {tuple(month) for month in self.store.latest().notes.get("finished_months", [])}
         for month in sorted({tuple(row) for row in landed} - finished):
-            if (first or month) <= month <= (last or month):
-                draft = quiet.prepare(_of_month(listings, month), details)
-                if draft is not None:
-                    draft.notes.setdefault("finished_months", []).append(list(month))
-                    draft.commit()
+            if not (first or month) <= month <= (last or month):
+                continue
+            if batch := self.begin(listings.where(asked_for(*month)), details):
+                batch.draft.notes.setdefault("finished_months", []).append(list(month))
+                self.finish(batch, notify=False)
         self.publish()
 
-    def prepare(self, listings: DataFrame, details: DataFrame) -> Draft | None:
-        """Write the next version without committing it; None if no listing is pending."""
+    def begin(self, listings: DataFrame, details: DataFrame) -> OpenBatch | None:
+        """Judge the items of the listings that are not applied yet; None if there are none."""
         version = self.store.latest()
-        pending = listings.join(version.log("listings"), LISTING_KEY, "left_anti")
+        pending = listings
+        if "listings" in version.logs:
+            pending = listings.join(version.log("listings"), LISTING_KEY, "left_anti")
         first_run, last_run = pending.agg(F.min("run_id"), F.max("run_id")).first()
         if first_run is None:
             return None
 
-        # The range reaches the scan, so the details of earlier days are not even read.
-        own_details = details.where(F.col("run_id").between(first_run, last_run)).join(
-            pending.select("run_id").distinct(), "run_id", "left_semi"
-        )
-        parsed, decoded = parse_listings(pending), decode_details(own_details, self.roster_field)
+        # The range reaches the scans, so the bodies of earlier days are not even read.
+        in_range = F.col("run_id").between(first_run, last_run)
+        pending, details = pending.where(in_range), details.where(in_range)
+        details = details.join(pending.select("run_id").distinct(), "run_id", "left_semi")
+        parsed, decoded = parse_listings(pending), decode_details(details, self.roster_field)
 
-        before, draft = state_of(version), version.draft()
+        draft = version.draft()
         items, _ = run_together(
             self.store.spark,
             lambda: draft.append("items", judge_items(parsed, decoded)),
             lambda: draft.append("listings", pending.select(*LISTING_KEY).distinct()),
         )
+        return OpenBatch(draft, state_of(version), parsed, items)
+
+    def finish(self, batch: OpenBatch, notify: bool = True) -> Version:
+        """Merge a batch's accepted items, log its rejects and messages, and commit it all."""
+        draft, items, spark = batch.draft, batch.items, self.store.spark
 
         def journal() -> DataFrame:
             schedules = Timelines.of(accepted_items(items), ["schedule_id"], ["position"])
-            feed = change_feed(schedules, before.restricted_to(items))
+            feed = change_feed(schedules, batch.before.restricted_to(items))
             return draft.append("journal", effective_changes(feed))
 
         changes, _ = run_together(
-            self.store.spark, journal, lambda: draft.append("rejects", rejects(parsed, items))
+            spark, journal, lambda: draft.append("rejects", rejects(batch.listings, items))
         )
-        actions = merge_actions(draft, changes, before, self.calendar)
-        if self.notify:
+        actions = merge_actions(draft, changes, batch.before, self.calendar)
+        if notify:
             actions.append(lambda: append_messages(draft, changes))
-        run_together(self.store.spark, *actions)
-        return draft
+        run_together(spark, *actions)
+        return draft.commit()
 
     def publish(self) -> list[str]:
         """Make the export that the newest version owes, if any; return the months written."""
         return publish_if_owed(self.store, self.output, self.calendar) if self.output else []
-
-
-def _of_month(listings: DataFrame, month: YearMonth) -> DataFrame:
-    return listings.where((F.col("listing_year") == month[0]) & (F.col("listing_month") == month[1]))

@@ -22,7 +22,9 @@ def magnitude(number: Column | str) -> Column:
     return (F.signum(number) * F.ceil(F.log2(F.abs(number) + 1))).cast("int")
 
 
-def with_scores(examples: DataFrame, label: str, *, buckets: int, regularization: float) -> DataFrame:
+def with_scores(
+    examples: DataFrame, label: str, *, buckets: int, regularization: float
+) -> DataFrame:
     """Replace ``traits`` with ``score``, the probability of ``label`` learned from the train fold.
 
     Traits are hashed into ``buckets``, so the model's size does not depend on the data, and equal

@@ -2,7 +2,7 @@
 
 Titles with the same words are one *spelling*. A spelling is a variant of another, its base, if
 
-- punctuation sets the base off within it, as in ``"Otter Waltz" Encore`` or ``Otter Waltz - Leeds``;
+- punctuation sets the base off within it, as in ``"Tin Waltz" Encore`` or ``Tin Waltz - Leeds``;
 - it is one slip of the keyboard away from a base that is performed much more often; or
 - it is one slip away or merely goes on after the base, and the casts of the two agree.
 
@@ -42,10 +42,11 @@ def match_productions(state: State) -> DataFrame:
     best_base = F.min_by("base_id", F.struct(-F.col("base_shows"), "base_id"))
     groups = connected_components(confirmed.groupBy("spelling_id").agg(best_base))
     grouped = titles.join(groups.toDF("spelling_id", "production_id"), "spelling_id", "left")
+    commonest_first = F.struct(-F.col("title_shows"), F.length("title"), "title")
     productions = with_group_totals(
         grouped.withColumn("production_id", F.coalesce("production_id", "spelling_id")),
         ["production_id"],
-        production_title=F.min_by("title", F.struct(-F.col("title_shows"), F.length("title"), "title")),
+        production_title=F.min_by("title", commonest_first),
         production_shows=F.sum("title_shows"),
     )
     return state.shows.join(productions, "title", "left").select(
@@ -65,9 +66,8 @@ def _titles(shows: DataFrame) -> DataFrame:
         .withColumn("spelling", title_words("title"))
         .where(F.col("spelling") != "")
     )
-    return materialize(
-        with_group_totals(titles, ["spelling"], spelling_id=F.min("first_id"), shows=F.sum("title_shows"))
-    )
+    totals = {"spelling_id": F.min("first_id"), "shows": F.sum("title_shows")}
+    return materialize(with_group_totals(titles, ["spelling"], **totals))
 
 
 def _decorated(titles: DataFrame, spellings: DataFrame) -> DataFrame:
@@ -100,12 +100,13 @@ def _mistyped(spellings: DataFrame) -> DataFrame:
     """
     length, span = F.length("spelling"), F.col("span")
     width = F.ceil(span / _TYPO_WINDOWS).cast("int")
-    before, after = F.col("start"), span - F.col("start") - width - 1
+    before = F.left("spelling", "start")
+    after = F.right("spelling", span - F.col("start") - width - 1)
     masked = materialize(
         spellings.withColumn("span", F.explode(F.array(length - 1, length)))
         .where(span > 0)
         .withColumn("start", F.explode(F.sequence(F.lit(0), span - 1, width)))
-        .select("spelling_id", "shows", F.xxhash64(span, F.left("spelling", before), F.right("spelling", after)).alias("mask"))
+        .select("spelling_id", "shows", F.xxhash64(span, before, after).alias("mask"))
     )
     edits = F.levenshtein("spelling", "base", 2)
     same_letters = F.sort_array(F.split("spelling", "")) == F.sort_array(F.split("base", ""))

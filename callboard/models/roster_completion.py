@@ -42,7 +42,7 @@ class CastModel:
         rules = (
             ordinary_pairs(seats, F.col("recency") / (F.col("cast_size") - 1))
             .join(members, "member_id")
-            .select("member_id", "partner_id", (F.col("weight") / F.col("activity")).alias("chance"))
+            .selectExpr("member_id", "partner_id", "weight / activity AS chance")
             .where(F.col("chance") >= 1 / LARGEST_ORDINARY_CAST)
         )
         return cls(materialize(rules), members.select("member_id", "shows"))
@@ -85,8 +85,10 @@ class CastModel:
         return leaders.select(F.col("member_id").alias("partner_id"), rank.alias("rank"))
 
 
-def hide_one_and_suggest(state: State, split: datetime, count: int = 5, min_cast: int = 5) -> DataFrame:
-    """Fit on the shows before ``split``, hide one member of each later cast, and try to name them."""
+def hide_one_and_suggest(
+    state: State, split: datetime, count: int = 5, min_cast: int = 5
+) -> DataFrame:
+    """Fit on the shows before ``split``, then hide and guess a member of each later cast."""
     place = F.pmod("schedule_id", F.size("member_ids")).cast("int")
     trials = materialize(
         state.rosters()

@@ -36,4 +36,4 @@ def scope_flag_scores(records: DataFrame, folds: int = 5) -> DataFrame:
         "event_id", F.col("is_in_theater").alias("flag"), fold.alias("fold"), traits.alias("traits")
     )
     scored = with_scores(examples, "flag", buckets=1 << 14, regularization=0.005)
-    return scored.withColumn("suspect", F.col("flag").eqNullSafe(True) & (F.col("score") < UNDECIDED))
+    return scored.withColumn("suspect", F.expr(f"flag IS TRUE AND score < {UNDECIDED}"))

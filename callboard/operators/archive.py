@@ -104,7 +104,8 @@ def dictionary_entries(dictionaries: DataFrame) -> DataFrame:
     return (
         dictionaries.select("file_path", "modified_at", F.explode_outer("entries"))
         .where((member_id.cast("string") == F.col("key")) & is_text_or_null(name))
-        .select("file_path", "modified_at", member_id.alias("member_id"), as_text(name).alias("name"))
+        .withColumns({"member_id": member_id, "name": as_text(name)})
+        .drop("key", "value")
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callboard.functions.dates import iso_text
-from callboard.functions.rosters import ids_text, or_empty
+from callboard.functions.rosters import ids_text
 from callboard.operators.records import schedule_timelines
 from callboard.operators.timelines import Timelines
 from callboard.state import State
@@ -48,37 +48,39 @@ def change_feed(schedules: Timelines, state: State) -> DataFrame:
     ``roster_changed``, all false on a new record. Dates compare as instants. Two further flags
     say what gets written without being announced: ``type_changed``, and ``roster_replaced``,
     which also holds for a new schedule whose cast differs from links left under its id.
+    ``is_stored`` and ``stored_code`` describe the schedule as it was before the batch.
     """
-    show = F.struct("title", "show_date", "event_type").alias("stored")
-    stored = F.struct(
-        "stored.title",
-        "stored.show_date",
-        F.col("stored.event_type").alias("schedule_type"),
-        or_empty("stored_ids").alias("member_ids"),
-    )
-    is_known = F.col("is_known")
-    change_kind = (
-        F.when(~is_known, NEW)
-        .when(F.expr("title_changed OR date_changed OR roster_changed"), UPDATED)
-        .otherwise(UNCHANGED)
+    shows = state.shows.selectExpr(
+        "schedule_id", "struct(title, show_date, event_type, reference_code) AS stored"
     )
+    rosters = state.rosters().withColumnRenamed("member_ids", "stored_ids")
+    predecessor = {
+        "is_stored": "stored IS NOT NULL",
+        "stored_code": "stored.reference_code",
+        "is_known": "stored IS NOT NULL OR previous IS NOT NULL",
+        "previous": """coalesce(previous, struct(
+            stored.title, stored.show_date, stored.event_type AS schedule_type,
+            coalesce(stored_ids, array()) AS member_ids))""",
+    }
+    flags = {
+        "title_changed": "is_known AND title IS DISTINCT FROM previous.title",
+        "date_changed": "is_known AND show_date IS DISTINCT FROM previous.show_date",
+        "roster_changed": "is_known AND member_ids != previous.member_ids",
+        "type_changed": "is_known AND schedule_type IS DISTINCT FROM previous.schedule_type",
+        "roster_replaced": "member_ids != previous.member_ids",
+    }
+    change_kind = f"""CASE
+        WHEN NOT is_known THEN '{NEW}'
+        WHEN title_changed OR date_changed OR roster_changed THEN '{UPDATED}'
+        ELSE '{UNCHANGED}' END"""
     return (
         schedules.with_previous("title", "show_date", "schedule_type", "member_ids")
-        .with_lookup(state.shows.select("schedule_id", show))
-        .with_lookup(state.rosters().withColumnRenamed("member_ids", "stored_ids"))
+        .with_lookup(shows)
+        .with_lookup(rosters, only_where="previous IS NULL")
         .rows()
-        .withColumn("is_known", F.isnotnull("previous") | F.isnotnull("stored"))
-        .withColumn("previous", F.coalesce("previous", stored))
-        .withColumns(
-            {
-                "title_changed": is_known & differs("title"),
-                "date_changed": is_known & differs("show_date"),
-                "roster_changed": is_known & differs("member_ids"),
-                "type_changed": is_known & differs("schedule_type"),
-                "roster_replaced": differs("member_ids"),
-            }
-        )
-        .withColumn("change_kind", change_kind)
+        .withColumns({name: F.expr(sql) for name, sql in predecessor.items()})
+        .withColumns({name: F.expr(sql) for name, sql in flags.items()})
+        .withColumn("change_kind", F.expr(change_kind))
         .drop("stored", "stored_ids", "is_known")
     )
 
@@ -104,7 +106,8 @@ def field_changes(feed: DataFrame, *columns: str) -> DataFrame:
 
     ``change_no`` follows the order title, date, members added, members removed.
     """
-    nothing = F.lit(None).cast("string")
+    nothing, added, removed = F.lit(None).cast("string"), added_ids(), removed_ids()
+    old_date, new_date = iso_text("previous.show_date"), iso_text("show_date")
 
     def change(name: str, applies: Column, old: Column, new: Column) -> Column:
         values = F.lit(name).alias("field_name"), old.alias("old_value"), new.alias("new_value")
@@ -112,9 +115,9 @@ def field_changes(feed: DataFrame, *columns: str) -> DataFrame:
 
     changes = F.array(
         change("title", F.col("title_changed"), F.col("previous.title"), F.col("title")),
-        change("date", F.col("date_changed"), iso_text("previous.show_date"), iso_text("show_date")),
-        change("members_added", F.size(added_ids()) > 0, nothing, ids_text(added_ids())),
-        change("members_removed", F.size(removed_ids()) > 0, ids_text(removed_ids()), nothing),
+        change("date", F.col("date_changed"), old_date, new_date),
+        change("members_added", F.size(added) > 0, nothing, ids_text(added)),
+        change("members_removed", F.size(removed) > 0, ids_text(removed), nothing),
     )
     return (
         feed.where(F.col("change_kind") == UPDATED)

@@ -29,27 +29,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Only nodes with an edge to another node appear.
     """
-    edges = edges.toDF("node", "neighbour").where("node != neighbour")
+    edges = edges.toDF("a", "b").where("a != b")
     passes = []
     for seed in count():
-        contracted = materialize(_contract(edges, seed))
+        contracted = materialize(_contraction_pass(edges, seed))
         passes.append(contracted.select("node", "leader"))
-        edges = contracted.select(F.col("leader").alias("node"), F.explode("rivals").alias("neighbour"))
+        edges = contracted.selectExpr("leader AS a", "explode(rivals) AS b")
         if edges.isEmpty():
             break
 
     labels = passes.pop()
     for earlier in reversed(passes):
-        later = labels.toDF("leader", "final")
-        labels = materialize(
-            earlier.join(later, "leader", "left").select("node", F.coalesce("final", "leader").alias("leader"))
-        )
-    return with_group_totals(labels, ["leader"], component=F.min("node")).select("node", "component")
+        followed = earlier.join(labels.toDF("leader", "final"), "leader", "left")
+        labels = materialize(followed.selectExpr("node", "coalesce(final, leader) AS leader"))
+    return with_group_totals(labels, ["leader"], component=F.min("node")).drop("leader")
 
 
-def _contract(edges: DataFrame, seed: int) -> DataFrame:
+def _contraction_pass(edges: DataFrame, seed: int) -> DataFrame:
     """Per node its ``leader``, and as ``rivals`` the at most one other leader per task."""
-    both_ways = F.stack(F.lit(2), "node", "neighbour", "neighbour", "node").alias("node", "neighbour")
 
     def local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = list(batches)
@@ -58,12 +55,13 @@ def _contract(edges: DataFrame, seed: int) -> DataFrame:
             yield from _local_leaders(sources, targets, seed).to_batches()
 
     return (
-        edges.select(both_ways)
+        edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+        .distinct()
         .repartitionByRange("node", "neighbour")
         .mapInArrow(local_leaders, "node bigint, leader bigint, is_home boolean")
         .groupBy("node")
-        .agg(F.max_by("leader", "is_home").alias("leader"), F.collect_set("leader").alias("leaders"))
-        .select("node", "leader", F.array_remove("leaders", F.col("leader")).alias("rivals"))
+        .agg(F.max_by("leader", "is_home").alias("leader"), F.collect_set("leader").alias("named"))
+        .selectExpr("node", "leader", "array_remove(named, leader) AS rivals")
     )
 
 

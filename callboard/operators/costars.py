@@ -42,29 +42,32 @@ class Costars:
 
 def costars(state: State, largest_ordinary: int = LARGEST_ORDINARY_CAST) -> Costars:
     """The network of the stored members over the dated shows."""
+    pair = ["member_id", "partner_id"]
     seats = sized_seats(state.appearances().select("schedule_id", "member_id"), state.links)
     members = seats.groupBy("member_id").agg(
         F.count("*").alias("appearances"), F.sum(F.col("cast_size") - 1).alias("strength")
     )
-    pairs = ordinary_pairs(seats, F.lit(1), largest_ordinary).withColumnRenamed("weight", "ordinary_shows")
+    pairs = ordinary_pairs(seats, F.lit(1), largest_ordinary).toDF(*pair, "ordinary_shows")
     crowd_seats = seats.where(F.col("cast_size") > largest_ordinary).drop("cast_size")
     if crowd_seats.isEmpty():
         return Costars(members, pairs.withColumn("crowd_shows", F.lit(0)), None)
 
     crowds = _crowds(crowd_seats)
-    both_in_crowds = (
+    pairs = materialize(pairs)
+    also_in_crowds = (
         pairs.join(crowds.circles, "member_id")
         .join(crowds.circles.toDF("partner_id", "other_circle"), "partner_id")
         .join(crowds.overlaps, ["circle", "other_circle"])
-        .select("member_id", "partner_id", "crowd_shows")
+        .select(*pair, "crowd_shows")
     )
-    pairs = pairs.join(both_in_crowds, ["member_id", "partner_id"], "left").fillna({"crowd_shows": 0})
+    pairs = pairs.join(also_in_crowds, pair, "left").fillna({"crowd_shows": 0})
     return Costars(members, pairs, crowds)
 
 
 def sized_seats(seats: DataFrame, census: DataFrame) -> DataFrame:
     """Distinct links with the ``cast_size`` of their show, materialized."""
-    return materialize(with_group_totals(seats, ["schedule_id"], census=census, cast_size=F.count("*")))
+    sized = with_group_totals(seats, ["schedule_id"], census=census, cast_size=F.count("*"))
+    return materialize(sized)
 
 
 def ordinary_pairs(
@@ -74,18 +77,18 @@ def ordinary_pairs(
 
     Each pair is summed once, on the map side first, and only then mirrored.
     """
-    later_members = F.slice("cast", F.col("place") + 2, F.size("cast"))
-    both_ways = F.stack(F.lit(2), "first", "second", "second", "first")
+    cast = F.sort_array(F.collect_list("member_id"))
     return (
         seats.where(F.col("cast_size").between(2, largest_ordinary))
+        # A fixed number, since Spark would size these tasks by their input and not their output.
         .repartition(shuffle_partitions(seats.sparkSession), "schedule_id")
         .groupBy("schedule_id")
-        .agg(F.sort_array(F.collect_list("member_id")).alias("cast"), F.first(show_weight).alias("weight"))
-        .select("cast", "weight", F.posexplode("cast").alias("place", "first"))
-        .select("first", "weight", F.explode(later_members).alias("second"))
-        .groupBy("first", "second")
+        .agg(cast.alias("ids"), F.first(show_weight).alias("weight"))
+        .selectExpr("ids", "weight", "posexplode(ids) AS (place, a)")
+        .selectExpr("a", "weight", "explode(slice(ids, place + 2, size(ids))) AS b")
+        .groupBy("a", "b")
         .agg(F.sum("weight").alias("weight"))
-        .select(both_ways.alias("member_id", "partner_id"), "weight")
+        .selectExpr("stack(2, a, b, b, a) AS (member_id, partner_id)", "weight")
     )
 
 
@@ -94,9 +97,9 @@ def _crowds(seats: DataFrame) -> Crowds:
     digest = F.sha2(F.col("schedule_id").cast("string"), 256)
     halves = (F.bit_xor(F.xxhash64(F.lit(half), digest)).alias(half) for half in ("high", "low"))
     circles = materialize(seats.groupBy("member_id").agg(F.struct(*halves).alias("circle")))
-    attendance = materialize(seats.join(circles, "member_id").select("schedule_id", "circle").distinct())
+    present = materialize(seats.join(circles, "member_id").drop("member_id").distinct())
     overlaps = (
-        tiled_join(attendance, attendance.withColumnRenamed("circle", "other_circle"), ["schedule_id"])
+        tiled_join(present, present.withColumnRenamed("circle", "other_circle"), ["schedule_id"])
         .groupBy("circle", "other_circle")
         .agg(F.count("*").alias("crowd_shows"))
     )

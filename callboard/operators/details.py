@@ -64,8 +64,9 @@ def decode_details(responses: DataFrame, roster_field: str = DEFAULT_ROSTER_FIEL
         .otherwise("other")
     )
     entries_are_sound = F.forall("entries", _is_sound_entry).eqNullSafe(True)
+    schema = PAYLOAD.format(roster_field=roster_field)
     return (
-        with_payload(responses.dropDuplicates(DETAIL_KEY), PAYLOAD.format(roster_field=roster_field))
+        with_payload(responses.dropDuplicates(DETAIL_KEY), schema)
         .withColumns({"entries": as_array(roster, CAST_ENTRY), "date_text": as_text(payload.date)})
         .select(
             *DETAIL_KEY,
@@ -77,7 +78,7 @@ def decode_details(responses: DataFrame, roster_field: str = DEFAULT_ROSTER_FIEL
             payload.title.isNotNull().alias("has_title"),
             is_text_or_null(payload.title).alias("title_is_sound"),
             "date_text",
-            parse_instant(F.col("date_text")).alias("show_date"),
+            parse_instant("date_text").alias("show_date"),
             as_boolean(payload.is_in_theater).alias("is_in_theater"),
             roster_state.alias("roster_state"),
             (roster.isNull() | entries_are_sound).alias("roster_is_sound"),

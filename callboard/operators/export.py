@@ -35,7 +35,7 @@ DEFAULT_CALENDAR = ExportCalendar()
 def export_rows(
     state: State, calendar: ExportCalendar = DEFAULT_CALENDAR, months: Collection[str] | None = None
 ) -> DataFrame:
-    """``month_key`` and the six published slots of each show from the cutoff on.
+    """``month_key``, the six published slots and the exact date of each show from the cutoff on.
 
     ``member_ids`` has one id per link to a stored member, ascending. Given ``months``, the other
     months' shows and links are dropped before anything is shuffled.
@@ -54,6 +54,7 @@ def export_rows(
         epoch_seconds("show_date").alias("epoch_seconds"),
         type_flag("event_type").alias("type_flag"),
         or_empty("ids").alias("member_ids"),
+        "show_date",
     )
 
 
@@ -72,7 +73,8 @@ def touched_months(
         .distinct()
         .join(before.members, "member_id", "left_anti")
     )
-    resolving = before.links.join(newcomers, "member_id", "left_semi")
+    # Spark splits a hot member's links only if the other side comes straight from a shuffle too.
+    resolving = before.links.join(newcomers.hint("rebalance"), "member_id", "left_semi")
     other_dates = before.shows.join(resolving, "schedule_id", "left_semi").select("show_date")
     dates = own_dates.union(other_dates).where(calendar.includes("date"))
     return sorted(dates.agg(F.collect_set(calendar.month("date"))).first()[0])

@@ -18,7 +18,7 @@ def judge_items(listings: DataFrame, details: DataFrame) -> DataFrame:
     A response that no listing asks for is ignored; an item without a response has failed.
     """
     payload_outcome = outcome_of(
-        lacks_title=~F.col("title_is_sound"), has_bad_roster=~F.col("roster_is_sound")
+        lacks_title="NOT title_is_sound", has_bad_roster="NOT roster_is_sound"
     )
     outcome = (
         F.when(F.isnull("status") | detail_failed(), "fetch_failed")

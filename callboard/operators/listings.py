@@ -18,6 +18,11 @@ def listing_failed() -> Column:
     return F.col("status") != HTTP_OK
 
 
+def asked_for(year: int, month: int) -> Column:
+    """Whether a row comes from a listing of that month, whatever its own date is."""
+    return (F.col("listing_year") == year) & (F.col("listing_month") == month)
+
+
 def listing_month_key() -> Column:
     """The month that a listing was asked for, as ``yyyy-MM``."""
     return F.format_string("%04d-%02d", "listing_year", "listing_month")

@@ -26,33 +26,27 @@ def live_rows(writes: DataFrame) -> DataFrame:
     return writes.where(~F.col(DELETED)).drop(DELETED) if DELETED in writes.columns else writes
 
 
-def show_writes(records: DataFrame, shows: DataFrame) -> DataFrame:
-    """The final row of each schedule among accepted ``records``.
+def show_writes(feed: DataFrame) -> DataFrame:
+    """The final row of each schedule in a change feed.
 
     Title, date and type come from its last record. The code is set on insert only: it stays the
     stored one, even a null, and a new schedule takes that of its first record.
     """
-    values = F.struct("title", "show_date", F.col("schedule_type").alias("event_type"))
-    net = records.groupBy("schedule_id").agg(
-        F.min_by("code", "position").alias("first_code"), F.max_by(values, "position").alias("last")
-    )
-    stored = shows.select("schedule_id", "reference_code", F.lit(True).alias("is_stored"))
-    code = F.when(F.col("is_stored"), F.col("reference_code")).otherwise(F.col("first_code"))
-    return net.join(stored, "schedule_id", "left").select(
-        "schedule_id", code.alias("reference_code"), "last.*"
-    )
+    return _as_show_rows(_first_and_last(feed, "is_stored", "stored_code"))
 
 
-def last_entries(records: DataFrame) -> DataFrame:
-    """Each member's name and type in their last cast entry among ``records``."""
-    entries = records.select("position", F.posexplode("members").alias("place", "entry"))
-    last = F.max_by(F.struct("entry.name", "entry.member_type"), F.struct("position", "place"))
-    return entries.groupBy("entry.member_id").agg(last.alias("last")).select("member_id", "last.*")
+def show_writes_from_records(records: DataFrame, shows: DataFrame) -> DataFrame:
+    """As :func:`show_writes`, where only accepted records are at hand and no feed is needed."""
+    stored = shows.selectExpr("schedule_id", "true AS is_stored", "reference_code AS stored_code")
+    return _as_show_rows(_first_and_last(records).join(stored, "schedule_id", "left"))
 
 
 def member_writes(feed: DataFrame) -> DataFrame:
-    """The members that a change feed writes: the whole cast, but only of a replaced roster."""
-    return last_entries(feed.where("roster_replaced"))
+    """Each member's last entry in a change feed. A cast is written only if it replaces a roster."""
+    casts = feed.where("roster_replaced")
+    entries = casts.select("position", F.posexplode("members").alias("place", "entry"))
+    last = F.max_by(F.struct("entry.name", "entry.member_type"), F.struct("position", "place"))
+    return entries.groupBy("entry.member_id").agg(last.alias("last")).select("member_id", "last.*")
 
 
 def roster_writes(feed: DataFrame) -> DataFrame:
@@ -90,3 +84,15 @@ def net_link_changes(stored_rosters: DataFrame, rosters: DataFrame) -> DataFrame
         .select("schedule_id", F.explode(by_operation).alias("operation", "ids"))
         .select("schedule_id", F.explode("ids").alias("member_id"), "operation")
     )
+
+
+def _first_and_last(records: DataFrame, *constants: str) -> DataFrame:
+    values = F.struct("title", "show_date", F.col("schedule_type").alias("event_type"))
+    return records.groupBy("schedule_id", *constants).agg(
+        F.min_by("code", "position").alias("first_code"), F.max_by(values, "position").alias("last")
+    )
+
+
+def _as_show_rows(net: DataFrame) -> DataFrame:
+    code = "if(is_stored, stored_code, first_code) AS reference_code"
+    return net.selectExpr("schedule_id", code, "last.*")

@@ -50,11 +50,12 @@ def _summaries(feed: DataFrame) -> DataFrame:
 
 
 def _updates(feed: DataFrame) -> DataFrame:
+    old_date = iso_text("previous.show_date")
     content = F.concat_ws(
         "\n",
         _line(UPDATE_HEADER, "schedule_type", "code", "title"),
         F.when(F.col("title_changed"), _line(TITLE_LINE, "previous.title", "title")),
-        F.when(F.col("date_changed"), _line(DATE_LINE, iso_text("previous.show_date"), "date_text")),
+        F.when(F.col("date_changed"), _line(DATE_LINE, old_date, "date_text")),
         _members_line(ADDED_LINE, added_ids()),
         _members_line(REMOVED_LINE, removed_ids()),
     )

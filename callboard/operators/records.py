@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from callboard.functions.dates import parse_instant
 from callboard.functions.evaluation import with_columns_once
-from callboard.functions.rosters import has_null_id, id_set
-from callboard.functions.schedules import is_accepted, is_event, is_rejected, outcome_of
+from callboard.functions.rosters import id_set
+from callboard.functions.schedules import EVENT, is_accepted, is_rejected, outcome_of
 from callboard.operators.timelines import Timelines
 
 PROCESSING_ORDER = ("record_id",)
@@ -17,7 +17,7 @@ FETCH_ORDER = ("fetched_at", "record_id")
 
 def with_schedule_id(records: DataFrame) -> DataFrame:
     """Add the id column that belongs to the record's type; the other one is never a fallback."""
-    own_id = F.when(is_event("schedule_type"), F.col("event_id")).otherwise(F.col("theater_show_id"))
+    own_id = F.expr(f"if(schedule_type = '{EVENT}', event_id, theater_show_id)")
     return records.withColumn("schedule_id", own_id)
 
 
@@ -25,10 +25,12 @@ def judge_records(records: DataFrame) -> DataFrame:
     """Add ``schedule_id``, ``show_date``, ``member_ids``, ``position`` and ``outcome``."""
     decoded = with_columns_once(
         with_schedule_id(records).withColumn("entry_ids", F.col("members.member_id")),
-        show_date=parse_instant(F.col("date_text")),
+        show_date=parse_instant("date_text"),
         member_ids=id_set("entry_ids"),
     ).drop("entry_ids")
-    outcome = outcome_of(lacks_title=F.lit(False), has_bad_roster=has_null_id("member_ids"))
+    # A null entry or id sorts first. A decoded record cannot tell an absent title from a null one.
+    has_null_id = "size(member_ids) > 0 AND get(member_ids, 0) IS NULL"
+    outcome = outcome_of(lacks_title="false", has_bad_roster=has_null_id)
     return decoded.withColumns({"position": F.col("record_id"), "outcome": outcome})
 
 

@@ -65,8 +65,8 @@ class Timelines:
             .repartitionByRange(partitions * _SLICES_PER_PARTITION, *keys, *order)
             .withColumn(_SLICE, F.spark_partition_id())
         )
-        # Range bounds come from a sample, so the slices are frozen before anything reads them twice.
         light = once(rows.where(~hot.test).repartition(*keys))
+        # Range bounds come from a sample, so the slices are frozen before they are read twice.
         return cls(keys, order, light, checkpoint(sliced), hot)
 
     def rows(self) -> DataFrame:
@@ -103,12 +103,21 @@ class Timelines:
 
         return self._apply(summed, across_slices)
 
-    def with_lookup(self, table: DataFrame) -> Timelines:
-        """Left-join a table with at most one row per key; only the hot keys' rows are broadcast."""
-        keys = list(self.keys)
+    def with_lookup(self, table: DataFrame, only_where: str = "true") -> Timelines:
+        """Left-join a table with at most one row per key to the rows that meet a condition.
+
+        Only the hot keys' rows of the table are broadcast.
+        """
+        renamed = {key: f"_looked_up_{key}" for key in self.keys}
+        matches = [F.expr(only_where), *(F.col(a) == F.col(b) for a, b in renamed.items())]
+
+        def joined(rows: DataFrame, part: DataFrame) -> DataFrame:
+            found = rows.join(part.withColumnsRenamed(renamed), matches, "left")
+            return found.drop(*renamed.values())
+
         return self._apply(
-            lambda light: light.join(table, keys, "left"),
-            lambda heavy: heavy.join(F.broadcast(table.where(self.hot.test)), keys, "left"),
+            lambda light: joined(light, table),
+            lambda heavy: joined(heavy, F.broadcast(table.where(self.hot.test))),
         )
 
     def stretches(self, *columns: str, **aggregates: Column) -> Timelines:

@@ -42,7 +42,7 @@ def upsert_shows(spark: SparkSession, data_dir: str, output: str | None = None)
     """Write and return the shows after the batch: the last write wins, the first code stays."""
     tables = Tables(spark, data_dir)
     shows = tables.state.shows
-    writes = materialize(merge.show_writes(accepted(tables.records), shows))
+    writes = materialize(merge.show_writes_from_records(accepted(tables.records), shows))
     return save(merge.upsert(shows, writes, ["schedule_id"]), output_folder(spark, output, "shows"))
 
 
@@ -75,7 +75,8 @@ def apply_records(spark: SparkSession, data_dir: str, output: str | None = None)
 def state_change_set(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the batch's net inserts, updates and deletes per table, and return an index of them."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, output, "change-sets")
-    return merge_job.change_set_index(merge_job.write_change_sets(tables.records, tables.state, folder))
+    change_sets = merge_job.write_change_sets(tables.records, tables.state, folder)
+    return merge_job.change_set_index(change_sets)
 
 
 def new_schedules(spark: SparkSession, data_dir: str) -> DataFrame:

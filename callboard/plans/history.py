@@ -64,7 +64,9 @@ def approx_change_notice(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.change_notice(Tables(spark, data_dir).records)
 
 
-def approx_distinct_members(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def approx_distinct_members(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write a sketch per month, and estimate from those the members and schedules per period."""
     monthly = sketches.monthly_sketches(Tables(spark, data_dir).records)
     return sketches.distinct_estimates(save(monthly, output_folder(spark, output, "sketches")))

@@ -7,7 +7,7 @@ from callboard.functions.rosters import with_ids_as_text
 from callboard.operators import records
 from callboard.operators.details import decode_details
 from callboard.operators.items import judge_items, rejects
-from callboard.operators.listings import listed_items, parse_listings, work_list
+from callboard.operators.listings import parse_listings, work_list
 from callboard.reports import feed
 from callboard.schemas import DETAIL_KEY
 from callboard.sources.tables import Tables
@@ -25,7 +25,9 @@ def detail_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.detail_lookup(tables.listings, tables.details)
 
 
-def decode_detail_payloads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def decode_detail_payloads(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write every payload as a typed row with its cast entries, and return the scalar fields."""
     payloads = decode_details(Tables(spark, data_dir).details).where("has_payload")
     return save(payloads.drop("has_payload"), output_folder(spark, output, "payloads")).select(
@@ -44,7 +46,7 @@ def rejected_items(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def accepted_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The decoded records that are in scope and sound; those that fail are written to ``output``."""
+    """The decoded records that are in scope and sound; the failures go to ``output``."""
     rejected_records(spark, data_dir, output)
     content = ["schedule_id", "code", "title", "show_date", "schedule_type", "member_ids"]
     accepted = records.accepted_once(Tables(spark, data_dir).records, "run_id", *content)
@@ -69,12 +71,13 @@ def roster_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 def refetch_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes whose latest attempt still fails, to be fetched again."""
     tables = Tables(spark, data_dir)
-    listings = parse_listings(tables.listings)
-    judged = judge_items(listings, decode_details(tables.details))
-    return feed.refetch_queue(judged, census=listed_items(listings))
+    judged = judge_items(parse_listings(tables.listings), decode_details(tables.details))
+    return feed.refetch_queue(judged)
 
 
-def compact_landed_details(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def compact_landed_details(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write one body per stretch of equal answers; return the stretches with a body digest."""
     stretches = feed.compact_details(Tables(spark, data_dir).details)
     written = save(stretches, output_folder(spark, output, "compacted-details"))

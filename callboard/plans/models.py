@@ -32,7 +32,7 @@ def change_risk_model(
 def roster_completion_model(
     spark: SparkSession, data_dir: str, split: datetime = ROSTER_SPLIT
 ) -> DataFrame:
-    """Five guesses at a member hidden from each cast from ``split`` on, and whether one is right."""
+    """Five guesses at a member hidden from each cast from ``split`` on, and whether one hits."""
     return hide_one_and_suggest(Tables(spark, data_dir).state, split)
 
 
@@ -45,6 +45,9 @@ def production_recap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run of each production, with all the ways of writing its title counted together."""
     state = Tables(spark, data_dir).state
     productions = materialize(match_productions(state).drop("title"))
-    recap = run_recap(replace(state, shows=state.shows.join(productions, "schedule_id")), "production_id")
-    names = productions.where("schedule_id = production_id").select("production_id", "production_title")
-    return names.join(recap, "production_id")
+    matched = replace(state, shows=state.shows.join(productions, "schedule_id"))
+    return (
+        productions.where("schedule_id = production_id")
+        .select("production_id", "production_title")
+        .join(run_recap(matched, "production_id"), "production_id")
+    )

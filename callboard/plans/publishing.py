@@ -18,7 +18,7 @@ from callboard.workspace import materialize, output_folder, save
 
 def schedule_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the static API publishes, as a table and without writing a file."""
-    return with_ids_as_text(export_rows(Tables(spark, data_dir).state))
+    return with_ids_as_text(export_rows(Tables(spark, data_dir).state).drop("show_date"))
 
 
 def export_static_api(
@@ -28,19 +28,23 @@ def export_static_api(
     output: str | None = None,
 ) -> DataFrame:
     """Publish the stored shows from ``cutoff`` on as monthly files, and read those files back."""
-    folder = output_folder(spark, output, "api")
-    months = write_months(export_rows(Tables(spark, data_dir).state, ExportCalendar(cutoff)), folder)
+    state, folder = Tables(spark, data_dir).state, output_folder(spark, output, "api")
+    months = write_months(export_rows(state, ExportCalendar(cutoff)), folder)
     return with_ids_as_text(read_months(spark, folder, months))
 
 
-def publish_member_dictionary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def publish_member_dictionary(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Publish the object with which clients name a roster, and read it back."""
     folder = output_folder(spark, output, "api")
     write_member_dictionary(Tables(spark, data_dir).read("members"), folder)
     return read_member_dictionary(spark, folder)
 
 
-def republish_changed_months(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def republish_changed_months(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Merge the decoded records, rewrite only the files that change, and tell how they did."""
     tables, output = Tables(spark, data_dir), output_folder(spark, output, "republish")
     store = seeded_store(tables, f"{output}/state")
@@ -49,15 +53,19 @@ def republish_changed_months(spark: SparkSession, data_dir: str, output: str | N
     return publish.republish_changed_months(before, after, f"{output}/api")
 
 
-def load_published_schedules(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The sound tuples of old monthly files as typed rows; the rest is quarantined in ``output``."""
+def load_published_schedules(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The sound tuples of old monthly files, typed; the rest is quarantined in ``output``."""
     files = materialize(archive.parse_monthly_files(Tables(spark, data_dir).schedule_files))
     save(archive.quarantined_tuples(files), output_folder(spark, output, "quarantine"))
-    tuples = archive.sound_tuples(files)
-    return with_ids_as_text(tuples.select("file_path", "tuple_no", "month_key", *archive.TUPLE_SLOTS))
+    tuples = with_ids_as_text(archive.sound_tuples(files))
+    return tuples.select("file_path", "tuple_no", "month_key", *archive.TUPLE_SLOTS)
 
 
-def load_member_dictionary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def load_member_dictionary(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each member's newest published name; unreadable files are quarantined in ``output``."""
     files = archive.parse_dictionaries(Tables(spark, data_dir).member_files)
     save(archive.quarantined_dictionaries(files), output_folder(spark, output, "quarantine"))

@@ -1,7 +1,8 @@
 WITH checked AS (
     SELECT file_path,
            strftime(make_timestamp(epoch_seconds * 1000000), '%Y-%m') <> month_key AS is_misfiled,
-           epoch_seconds < lag(epoch_seconds) OVER (PARTITION BY file_path ORDER BY tuple_no) AS is_early,
+           epoch_seconds < lag(epoch_seconds)
+                OVER (PARTITION BY file_path ORDER BY tuple_no) AS is_early,
            count(*) OVER (PARTITION BY schedule_id) > 1 AS is_repeated
     FROM published_tuples
 ), counted AS (

@@ -10,7 +10,8 @@ WITH claims AS (
     WINDOW w AS (PARTITION BY schedule_id ORDER BY record_id NULLS FIRST)
 )
 SELECT schedule_id, count(*) FILTER (flag = 'S') AS show_claims,
-       count(*) FILTER (flag = 'E') AS event_claims, count(*) FILTER (flag <> earlier_flag) AS flips,
+       count(*) FILTER (flag = 'E') AS event_claims,
+       count(*) FILTER (flag <> earlier_flag) AS flips,
        count(DISTINCT code) AS codes, count(record_id) < count(*) AS is_stored,
        arg_max(flag, place) AS final_flag
 FROM claims GROUP BY schedule_id HAVING count(DISTINCT flag) = 2

@@ -3,7 +3,8 @@ WITH RECURSIVE totals AS (
 ), close_pairs AS (
     SELECT s.member_id, partner_id
     FROM shared_stages s JOIN totals a USING (member_id) JOIN totals b ON b.member_id = partner_id
-    WHERE shared_shows >= 5 AND 5 * shared_shows >= 2 * (a.appearances + b.appearances - shared_shows)
+    WHERE shared_shows >= 5
+         AND 5 * shared_shows >= 2 * (a.appearances + b.appearances - shared_shows)
 ), reached AS (
     SELECT member_id, member_id AS other_id FROM totals
     UNION

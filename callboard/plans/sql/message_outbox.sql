@@ -13,7 +13,8 @@ WITH months AS (
         '**[UPDATE] ' || schedule_type || ' ' || code || ' (' || coalesce(title, 'None') || ')**',
         if(title_changed, '- Title: `' || coalesce(old_title, 'None')
            || '` -> `' || coalesce(title, 'None') || '`', NULL),
-        if(date_changed, '- Date: `' || coalesce(strftime(old_date, '%Y-%m-%dT%H:%M:%S+00:00'), 'None')
+        if(date_changed, '- Date: `'
+             || coalesce(strftime(old_date, '%Y-%m-%dT%H:%M:%S+00:00'), 'None')
            || '` -> `' || date_text || '`', NULL),
         if(len(added) > 0, '- Members Added (IDs): {' || array_to_string(added, ', ') || '}', NULL),
         if(len(removed) > 0,

@@ -5,6 +5,7 @@ SELECT endpoint, e.key AS key_name,
        count(*) AS payloads, count(*) / max(total) AS share,
        min(fetched_at) AS first_seen, max(fetched_at) AS last_seen
 FROM (
-    SELECT *, count(*) OVER (PARTITION BY endpoint) AS total FROM responses WHERE payload IS NOT NULL
+    SELECT *, count(*) OVER (PARTITION BY endpoint) AS total
+    FROM responses WHERE payload IS NOT NULL
 ) p, json_each(p.payload) e
 GROUP BY 1, 2, 3

@@ -9,7 +9,8 @@ WITH republished AS (
     ) USING (schedule_id)
     WHERE show_date >= '2024-01-01'
 )
-SELECT month_key, count(*) FILTER (b.ids IS NULL) AS added, count(*) FILTER (a.ids IS NULL) AS removed,
+SELECT month_key, count(*) FILTER (b.ids IS NULL) AS added,
+       count(*) FILTER (a.ids IS NULL) AS removed,
        count(*) FILTER (
            a.ids IS NOT NULL AND b.ids IS NOT NULL
            AND (a.title, a.epoch_seconds, a.type_flag, a.ids)

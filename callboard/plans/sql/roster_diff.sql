@@ -4,7 +4,8 @@ SELECT schedule_id, record_id,
        len(list_intersect(roster, stored))::INT AS kept
 FROM (
     SELECT a.*, coalesce(r.roster, []) AS stored
-    FROM accepted a SEMI JOIN shows USING (schedule_id) LEFT JOIN stored_rosters r USING (schedule_id)
+    FROM accepted a SEMI JOIN shows USING (schedule_id) LEFT JOIN stored_rosters r
+         USING (schedule_id)
     QUALIFY record_id = max(record_id) OVER (PARTITION BY a.schedule_id)
 )
 WHERE roster <> stored

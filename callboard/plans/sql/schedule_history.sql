@@ -1,6 +1,7 @@
 SELECT schedule_id, (row_number() OVER w)::INT AS version_no, title, show_date,
        schedule_type AS event_type, array_to_string(roster, ',') AS member_ids,
-       min(fetched_at) AS valid_from, lead(min(fetched_at)) OVER w AS valid_to, count(*) AS sightings
+       min(fetched_at) AS valid_from, lead(min(fetched_at)) OVER w AS valid_to,
+       count(*) AS sightings
 FROM (
     SELECT *, row_number() OVER (PARTITION BY schedule_id ORDER BY fetched_at, record_id) AS place,
            row_number() OVER (PARTITION BY schedule_id, title, show_date, schedule_type, roster

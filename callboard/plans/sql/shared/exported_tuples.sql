@@ -1,7 +1,7 @@
 -- What the stored tables publish.
 SELECT schedule_id, strftime(show_date, '%Y-%m') AS month_key, reference_code, title,
        epoch_us(show_date) // 1000000 AS epoch_seconds,
-       if(event_type = 'EVENT', 'E', 'S') AS type_flag, coalesce(ids, []) AS ids
+       if(event_type = 'EVENT', 'E', 'S') AS type_flag, coalesce(ids, []) AS ids, show_date
 FROM stored_shows
 LEFT JOIN (
     SELECT schedule_id, list_sort(list(member_id)) AS ids

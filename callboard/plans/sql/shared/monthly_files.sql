@@ -4,6 +4,7 @@ SELECT *, if(month_key IS NOT NULL AND json_type(doc, '$.schedules') = 'ARRAY',
 FROM (
     SELECT file_path, modified_at, if(json_valid(content), content, NULL) AS doc,
            nullif(regexp_extract(
-               split_part(file_path, '/', -1), '^(\d{4}-(0[1-9]|1[0-2]))\.json$', 1), '') AS month_key
+               split_part(file_path, '/', -1), '^(\d{4}-(0[1-9]|1[0-2]))\.json$', 1),
+                    '') AS month_key
     FROM schedule_files
 )

@@ -12,10 +12,12 @@ WITH links AS (
            NOT EXISTS (SELECT 1 FROM known_casts k WHERE k.schedule_id = s.schedule_id) AS uncast
     FROM shows s
 )
-SELECT unnest(['link_null', 'link_repeated', 'link_without_show', 'link_without_member']) AS check_name,
+SELECT unnest(['link_null', 'link_repeated', 'link_without_show',
+       'link_without_member']) AS check_name,
        count(*) AS checked_rows,
        unnest([count(*) FILTER (link_null), count(*) FILTER (link_repeated),
-               count(*) FILTER (link_without_show), count(*) FILTER (link_without_member)]) AS bad_rows
+               count(*) FILTER (link_without_show),
+               count(*) FILTER (link_without_member)]) AS bad_rows
 FROM links
 UNION ALL
 SELECT unnest(['show_without_date', 'show_odd_type', 'show_shared_code', 'show_without_cast']),

@@ -1,5 +1,6 @@
 SELECT title, title_key,
-       first(title) OVER (PARTITION BY title_key ORDER BY show_count DESC, title) AS preferred_title,
+       first(title) OVER (PARTITION BY title_key ORDER BY show_count DESC,
+            title) AS preferred_title,
        show_count, (sum(show_count) OVER (PARTITION BY title_key))::BIGINT AS key_show_count
 FROM (
     SELECT title, count(*) AS show_count,

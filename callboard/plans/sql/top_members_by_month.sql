@@ -10,5 +10,6 @@ SELECT strftime(m.month_start, '%Y-%m') AS month_key,
                         WHERE date_trunc('month', show_date) = m.month_start) AS share
 FROM monthly m
 JOIN members USING (member_id)
-LEFT JOIN monthly p ON p.member_id = m.member_id AND p.month_start = m.month_start - INTERVAL 1 MONTH
+LEFT JOIN monthly p ON p.member_id = m.member_id
+     AND p.month_start = m.month_start - INTERVAL 1 MONTH
 QUALIFY place <= 10

@@ -10,6 +10,7 @@ from callboard.jobs.sync import SyncJob, YearMonth
 from callboard.reports import runs, stored
 from callboard.sources.static_api import read_months
 from callboard.sources.tables import Tables
+from callboard.streaming.landing import batch_ends
 from callboard.workspace import output_folder
 
 
@@ -32,7 +33,7 @@ def sync_month(
     tables = Tables(spark, data_dir)
     job = SyncJob(seeded_store(tables, output_folder(spark, output, "sync-month")))
     job.run_month(tables.listings, tables.details, year, month)
-    return runs.run_summaries(job.store.latest())
+    return runs.run_summaries(job.store.latest(), year, month)
 
 
 def backfill_months(
@@ -51,39 +52,44 @@ def backfill_months(
     return with_ids_as_text(shows.join(runs.listing_spans(version), "schedule_id"))
 
 
-def sync_resume_after_stop(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def sync_resume_after_stop(
+    spark: SparkSession, data_dir: str, batches: int = 3, output: str | None = None
+) -> DataFrame:
     """A recovery drill: lose a half-written batch, restart from disk, and return the journal.
 
-    The first job commits the earlier half of the runs but never publishes it, writes the later
-    half, and stops short of that commit. A new job then finds only what was committed, makes the
-    export that is owed, and syncs the rest.
+    The first job commits one batch, which leaves an export owed, and stops after the first writes
+    of the next. A second job knows only what is on disk. It syncs the rest and publishes.
     """
     tables, output = Tables(spark, data_dir), output_folder(spark, output, "resume")
     listings, details = tables.listings, tables.details
+    last_runs = batch_ends(listings, "run_id", batches)
 
     def start() -> SyncJob:
         return SyncJob(seeded_store(tables, f"{output}/state"), f"{output}/api")
 
-    middle_run = listings.agg(F.percentile_approx("run_id", 0.5)).first()[0]
     stopped = start()
-    earlier_half = stopped.prepare(listings.where(F.col("run_id") <= middle_run), details)
-    if earlier_half is not None:
-        earlier_half.commit()
-    stopped.prepare(listings, details)
+    for last_run, completes in zip(last_runs, (True, False)):
+        batch = stopped.begin(listings.where(F.col("run_id") <= last_run), details)
+        if batch and completes:
+            stopped.finish(batch)
 
     restarted = start()
-    restarted.run(listings, details)
+    restarted.run(listings, details, split_after=last_runs[:-1])
     return runs.announced_changes(restarted.store.latest())
 
 
-def snapshot_stored_state(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def snapshot_stored_state(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Take over the stored tables as a validated version; return each show with its link counts."""
     store = state_store(spark, output_folder(spark, output, "snapshot"))
     snapshot_state(store, Tables(spark, data_dir).state)
     return with_ids_as_text(stored.shows_with_link_counts(state_of(store.latest())))
 
 
-def restore_from_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def restore_from_archive(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Insert the schedules that only old published files have, and return them as stored."""
     tables = Tables(spark, data_dir)
     store = seeded_store(tables, output_folder(spark, output, "restore"))

@@ -16,7 +16,7 @@ from callboard.operators.listings import (
 )
 from callboard.operators.skew import with_group_totals
 from callboard.operators.timelines import Timelines
-from callboard.schemas import DETAIL_KEY, LISTING_KEY
+from callboard.schemas import DETAIL_KEY
 from callboard.workspace import materialize
 
 CALENDAR = ["site_id", "listing_year", "listing_month", "schedule_type"]
@@ -38,16 +38,13 @@ def detail_lookup(listings: DataFrame, details: DataFrame) -> DataFrame:
     )
 
 
-def refetch_queue(judged: DataFrame, census: DataFrame | None = None) -> DataFrame:
-    """The codes whose latest item is still rejected, with that unbroken stretch of failures.
-
-    ``census`` may give the listed items, in which hot codes are cheaper to find.
-    """
+def refetch_queue(judged: DataFrame) -> DataFrame:
+    """The codes whose latest item is still rejected, with that unbroken stretch of failures."""
     code = ["schedule_type", "reference_code"]
     attempts = judged.select(
         *code, "status", item_position().alias("position"), is_rejected().alias("failed")
     )
-    stretches = Timelines.of(attempts, code, ["position"], census=census).stretches(
+    stretches = Timelines.of(materialize(attempts), code, ["position"]).stretches(
         "failed",
         failures=F.count("*"),
         first_run_id=F.min("position.run_id"),
@@ -110,7 +107,7 @@ def date_format_profile(records: DataFrame) -> DataFrame:
         .count()
     )
     shape = F.coalesce(F.translate("date_text", "0123456789", "9" * 10), F.lit("(null)"))
-    time_of_day = F.substring(iso_text(parse_instant(F.col("date_text"))), -len("HH:mm:ss+00:00"), 5)
+    time_of_day = F.regexp_substr(iso_text(parse_instant("date_text")), F.lit(r"\d\d:\d\d"))
     readable = F.when(F.isnotnull("time"), F.col("records"))
     commonest_first = F.when(F.isnotnull("time"), F.struct(-F.col("records"), "time"))
     return (
@@ -187,7 +184,7 @@ def delisted_codes(listings: DataFrame) -> DataFrame:
     """
     readable = parse_listings(listings).where("readable").select(*CALENDAR, "run_id", "codes")
     polls = Timelines.of(readable, CALENDAR, ["run_id"], census=listings).with_next("run_id").rows()
-    last_listed_anywhere = F.max("last_run_id").over(Window.partitionBy("site_id", "reference_code"))
+    in_any_calendar = Window.partitionBy("site_id", "reference_code")
     return (
         polls.withColumn("reference_code", F.explode(F.array_distinct("codes")))
         .where(F.col("reference_code") != "")
@@ -197,6 +194,6 @@ def delisted_codes(listings: DataFrame) -> DataFrame:
             F.max_by("next.run_id", "run_id").alias("missing_run_id"),
             F.count("*").alias("times_listed"),
         )
-        .withColumn("moved", last_listed_anywhere > F.col("last_run_id"))
+        .withColumn("moved", F.max("last_run_id").over(in_any_calendar) > F.col("last_run_id"))
         .where(F.isnotnull("missing_run_id"))
     )

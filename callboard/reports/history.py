@@ -53,12 +53,12 @@ def schedules_as_of(records: DataFrame, state: State, moments: Sequence[datetime
         .agg(F.max(F.struct(*FETCH_ORDER, *content)).alias("version"))
     )
     # A stored row has null for its order, so any record supersedes it.
-    no_order = F.lit(None).alias("fetched_at"), F.lit(None).alias("record_id")
+    as_stored = F.struct(*(F.lit(None).alias(column) for column in FETCH_ORDER), *content)
     stored = (
         state.shows.where(F.col("show_date") >= as_of[0])
         .join(state.rosters(), "schedule_id", "left")
         .withColumn("member_ids", or_empty("member_ids"))
-        .select("schedule_id", as_of[0].alias("known_from"), F.struct(*no_order, *content).alias("version"))
+        .select("schedule_id", as_of[0].alias("known_from"), as_stored.alias("version"))
     )
     return (
         fetched.unionByName(stored)
@@ -129,12 +129,13 @@ def reverted_changes(records: DataFrame) -> DataFrame:
 
 def roster_wipes(records: DataFrame, state: State) -> DataFrame:
     """The records whose empty cast erases a roster, and whether that cast came back."""
+    stored = state.rosters().withColumnRenamed("member_ids", "stored_ids")
     return (
         schedule_timelines(records, "member_ids")
         .stretches("member_ids", record_id=F.min("record_id"))
         .with_previous("member_ids")
         .with_next("record_id", "member_ids")
-        .with_lookup(state.rosters().withColumnRenamed("member_ids", "stored_ids"))
+        .with_lookup(stored, only_where="previous IS NULL")
         .rows()
         .withColumn("lost", F.coalesce("previous.member_ids", "stored_ids"))
         .where("size(member_ids) = 0 AND size(lost) > 0")
@@ -172,7 +173,8 @@ def roster_lead_time(records: DataFrame) -> DataFrame:
     has only as many as the polling period is long.
     """
     group = ["month_key", "schedule_type"]
-    announcement = F.when(F.size("member_ids") > 0, F.struct(*FETCH_ORDER, "show_date", "schedule_type"))
+    has_cast = F.size("member_ids") > 0
+    announcement = F.when(has_cast, F.struct(*FETCH_ORDER, "show_date", "schedule_type"))
     leads = (
         accepted(records)
         .groupBy("schedule_id")

@@ -24,7 +24,7 @@ def top_partners(network: Costars, members: DataFrame, places: int = 5) -> DataF
             .groupBy("member_id", "partner_id")
             .agg(F.max("shared_shows").alias("shared_shows"))
         )
-    names = members.select(F.col("member_id").alias("partner_id"), F.col("name").alias("partner_name"))
+    names = members.selectExpr("member_id AS partner_id", "name AS partner_name")
     return (
         _leading(candidates, "member_id", places, F.desc("shared_shows"), "partner_id")
         .join(network.members, "member_id")
@@ -58,7 +58,7 @@ def teams(network: Costars, min_shared: int = 5, min_percent: int = 40) -> DataF
         bonds = bonds.unionByName(_crowd_bonds(network.crowds, members, is_close))
     bonds = materialize(bonds)
 
-    teamed = connected_components(bonds.select("member_id", "partner_id")).toDF("member_id", "team_id")
+    teamed = connected_components(bonds.drop("close_members")).toDF("member_id", "team_id")
     closeness = bonds.groupBy("member_id").agg(F.sum("close_members").alias("close_members"))
     everyone = (
         members.join(teamed, "member_id", "left")
@@ -85,9 +85,7 @@ def centrality(network: Costars, iterations: int = 20, damping: float = 0.85) ->
         crowd_flows = network.crowds and _crowd_flows(network.crowds, nodes, stack)
         scores = nodes.select("member_id", F.lit(even_share).alias("score"))
         for remaining in reversed(range(iterations)):
-            flows = join_edges(scores).select(
-                F.col("partner_id").alias("member_id"), (F.col("part") * F.col("score")).alias("flow")
-            )
+            flows = join_edges(scores).selectExpr("partner_id AS member_id", "part * score AS flow")
             if crowd_flows:
                 flows = flows.unionByName(crowd_flows(scores))
             scores = flows.groupBy("member_id").agg(next_score.alias("score"))
@@ -108,7 +106,8 @@ def _best_crowd_partners(crowds: Crowds, places: int) -> DataFrame:
     All members of a circle rank others alike by crowd shows and id, and ordinary shows only move
     a partner up. One more than ``places`` is kept because a member may be among them.
     """
-    least_ids = _leading(crowds.circles.toDF("partner_id", "other_circle"), "other_circle", places + 1, "partner_id")
+    partners = crowds.circles.toDF("partner_id", "other_circle")
+    least_ids = _leading(partners, "other_circle", places + 1, "partner_id")
     reachable = crowds.overlaps.join(materialize(least_ids), "other_circle")
     best = _leading(reachable, "circle", places + 1, F.desc("crowd_shows"), "partner_id")
     return (
@@ -118,18 +117,18 @@ def _best_crowd_partners(crowds: Crowds, places: int) -> DataFrame:
     )
 
 
-def _crowd_bonds(crowds: Crowds, members: DataFrame, is_close: Callable[[Column], Column]) -> DataFrame:
+def _crowd_bonds(
+    crowds: Crowds, members: DataFrame, is_close: Callable[[Column], Column]
+) -> DataFrame:
     """Edges and counts that stand for all pairs who are close through crowds alone.
 
     Members of one circle with equally many appearances, a cohort, are close to the same others.
     So it is enough to join each to their cohort's least member, and those to one another.
     """
     cohort = ["circle", "appearances"]
-    placed = materialize(
-        with_group_totals(
-            crowds.circles.join(members, "member_id"), cohort, head=F.min("member_id"), size=F.count("*")
-        )
-    )
+    totals = {"head": F.min("member_id"), "size": F.count("*")}
+    in_crowds = crowds.circles.join(members, "member_id")
+    placed = materialize(with_group_totals(in_crowds, cohort, **totals))
     cohorts = placed.where("member_id = head").select(*cohort, "head", "size")
     close_cohorts = materialize(
         crowds.overlaps.join(cohorts, "circle")
@@ -147,12 +146,15 @@ def _partner_counts(pairs: DataFrame, crowds: Crowds | None) -> DataFrame:
     partners = pairs.where("crowd_shows = 0").select("member_id", F.lit(1).alias("partners"))
     if crowds is not None:
         sizes = materialize(crowds.circles.groupBy(F.col("circle").alias("other_circle")).count())
-        reach = crowds.overlaps.join(sizes, "other_circle").groupBy("circle").agg((F.sum("count") - 1).alias("partners"))
-        partners = partners.unionByName(crowds.circles.join(materialize(reach), "circle").drop("circle"))
+        met = crowds.overlaps.join(sizes, "other_circle")
+        reach = materialize(met.groupBy("circle").agg((F.sum("count") - 1).alias("partners")))
+        partners = partners.unionByName(crowds.circles.join(reach, "circle").drop("circle"))
     return partners.groupBy("member_id").agg(F.sum("partners").alias("partners"))
 
 
-def _crowd_flows(crowds: Crowds, nodes: DataFrame, stack: ExitStack) -> Callable[[DataFrame], DataFrame]:
+def _crowd_flows(
+    crowds: Crowds, nodes: DataFrame, stack: ExitStack
+) -> Callable[[DataFrame], DataFrame]:
     """In a crowd everyone pays into one pool and draws all of it but their own payment."""
     seats = crowds.seats.join(nodes.select("member_id", "strength"), "member_id")
     by_member = stack.enter_context(repeated_join(seats, "member_id"))

@@ -27,8 +27,9 @@ _COMPARED_SLOTS = {
 def resolve_rosters(schedule_files: DataFrame, member_files: DataFrame) -> DataFrame:
     """Each published cast member, named from the dictionary in the same top-level folder."""
     folder = F.substring_index("file_path", "/", 1)
-    own_dictionaries = member_files.where(F.col("file_path") == F.concat(folder, F.lit(DICTIONARY_PATH)))
-    names = archive.dictionary_entries(archive.parse_dictionaries(own_dictionaries)).select(
+    is_current = F.col("file_path") == F.concat(folder, F.lit(DICTIONARY_PATH))
+    dictionaries = archive.parse_dictionaries(member_files.where(is_current))
+    names = archive.dictionary_entries(dictionaries).select(
         folder.alias("folder"), "member_id", F.lit(True).alias("resolved"), "name"
     )
     return (
@@ -43,9 +44,10 @@ def resolve_rosters(schedule_files: DataFrame, member_files: DataFrame) -> DataF
 
 def audit_files(schedule_files: DataFrame) -> DataFrame:
     """A ``verdict`` per file (stray, unreadable, faulty or ok) and the counts behind it."""
-    epochs = F.col("sound.epoch_seconds")
-    misfiled = F.filter(epochs, lambda e: ~month_of(from_epoch_seconds(e)).eqNullSafe(F.col("month_key")))
+    epochs, month = F.col("sound.epoch_seconds"), F.col("month_key")
+    misfiled = F.filter(epochs, lambda at: ~month_of(from_epoch_seconds(at)).eqNullSafe(month))
     steps = F.arrays_zip(epochs.alias("this"), F.array_prepend(epochs, None).alias("previous"))
+    steps_back = F.filter(steps, lambda step: step.this < step.previous)
     files = materialize(
         archive.parse_monthly_files(schedule_files)
         .withColumn("sound", F.array_compact("tuples"))
@@ -56,12 +58,13 @@ def audit_files(schedule_files: DataFrame) -> DataFrame:
             F.array_size("sound").alias("sound_tuples"),
             (F.array_size("tuples") - F.array_size("sound")).alias("unsound_tuples"),
             F.array_size(misfiled).alias("wrong_month"),
-            F.array_size(F.filter(steps, lambda step: step.this < step.previous)).alias("order_breaks"),
+            F.array_size(steps_back).alias("order_breaks"),
         )
     )
     ids = files.select("file_path", F.explode("ids").alias("schedule_id"))
-    repeats = with_group_totals(ids, ["schedule_id"], uses=F.count("*")).where("uses > 1").groupBy("file_path").count()
+    repeated = with_group_totals(ids, ["schedule_id"], uses=F.count("*")).where("uses > 1")
     faults = ["unsound_tuples", "wrong_month", "order_breaks", "repeated_ids"]
+    counts = [F.col(name).cast("long") for name in ["sound_tuples", *faults]]
     verdict = (
         F.when(F.isnull("month_key"), "stray")
         .when(F.isnull("ids"), "unreadable")
@@ -69,9 +72,9 @@ def audit_files(schedule_files: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        files.join(repeats, "file_path", "left")
+        files.join(repeated.groupBy("file_path").count(), "file_path", "left")
         .withColumn("repeated_ids", F.when(F.isnotnull("ids"), F.zeroifnull("count")))
-        .select("file_path", verdict.alias("verdict"), *(F.col(c).cast("long") for c in ["sound_tuples", *faults]))
+        .select("file_path", verdict.alias("verdict"), *counts)
     )
 
 
@@ -94,7 +97,10 @@ def publish_drift(
         .when(published.isNull(), "only_stored")
         .otherwise("differs")
     )
-    slots = (F.when(~published[c].eqNullSafe(stored[c]), name) for name, c in _COMPARED_SLOTS.items())
+    slots = [
+        F.when(~published[slot].eqNullSafe(stored[slot]), name)
+        for name, slot in _COMPARED_SLOTS.items()
+    ]
     return (
         side(archive.newest_tuples(archive.sound_tuples(files), key), "published")
         .join(side(export_rows(state, calendar, months), "stored"), key, "full")

@@ -49,13 +49,13 @@ def top_members_by_month(state: State, places: int = 10) -> DataFrame:
     by_member = Window.partitionBy("member_id").orderBy("month")
     follows = F.add_months(F.lag("month").over(by_member), 1) == F.col("month")
     previous = F.when(follows, F.lag("appearances").over(by_member)).otherwise(0)
-    place = F.row_number().over(Window.partitionBy("month").orderBy(F.desc("appearances"), "member_id"))
+    busiest_first = Window.partitionBy("month").orderBy(F.desc("appearances"), "member_id")
     return (
         state.appearances()
         .groupBy("member_id", month)
         .agg(F.count("*").alias("appearances"))
         .withColumn("previous_appearances", previous)
-        .withColumn("place", place)
+        .withColumn("place", F.row_number().over(busiest_first))
         .where(F.col("place") <= places)
         .join(state.shows.groupBy(month).count(), "month")
         .join(state.members, "member_id")
@@ -135,7 +135,8 @@ def run_recap(state: State, key: str) -> DataFrame:
             F.try_divide(F.sum("appearances"), F.sum("casts")).alias("mean_cast"),
         )
     )
-    performers = casts.join(shows, "schedule_id").groupBy(key).agg(F.count_distinct("member_id").alias("performers"))
+    appearances = casts.join(shows, "schedule_id")
+    performers = appearances.groupBy(key).agg(F.count_distinct("member_id").alias("performers"))
     return (
         runs.join(performers, key, "left")
         .fillna({"performers": 0})
@@ -146,10 +147,13 @@ def run_recap(state: State, key: str) -> DataFrame:
 def schedule_rollup(state: State, calendar: ExportCalendar = DEFAULT_CALENDAR) -> DataFrame:
     """The published program by month, year and overall, each by type and in total."""
     shows = state.shows.where(calendar.includes("show_date")).select(
-        "schedule_id", calendar.month("show_date").alias("month"), type_flag("event_type").alias("flag")
+        "schedule_id",
+        calendar.month("show_date").alias("month"),
+        type_flag("event_type").alias("flag"),
     )
     # A show with an empty cast joins to one null member, which thereby counts such shows.
-    per_member = shows.join(state.casts(), "schedule_id", "left").groupBy("month", "flag", "member_id").count()
+    seats = shows.join(state.casts(), "schedule_id", "left")
+    per_member = seats.groupBy("month", "flag", "member_id").count()
     per_month = shows.groupBy("month", "flag").agg(F.count("*").alias("schedules"))
 
     def rows_where(condition: Column) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from callboard.functions.schedules import OUT_OF_SCOPE, is_accepted, is_rejected
 from callboard.operators.changes import NEW, UPDATED, is_announced
-from callboard.operators.listings import listing_month_key
+from callboard.operators.listings import asked_for, listing_month_key
 from callboard.sinks.versions import Version
 
 
@@ -14,14 +14,14 @@ def announced_changes(version: Version) -> DataFrame:
     return version.log("journal").where(is_announced())
 
 
-def run_summaries(version: Version) -> DataFrame:
-    """Per synced run, even one without items, what became of its items."""
+def run_summaries(version: Version, year: int, month: int) -> DataFrame:
+    """Per run that synced a listing of the month, even an empty one, what became of its items."""
     kind = F.col("change_kind")
     return (
         version.log("listings")
-        .select("run_id")
-        .unionByName(version.log("items").select("run_id", "outcome"), allowMissingColumns=True)
-        .unionByName(announced_changes(version).select("run_id", kind), allowMissingColumns=True)
+        .unionByName(version.log("items"), allowMissingColumns=True)
+        .unionByName(announced_changes(version), allowMissingColumns=True)
+        .where(asked_for(year, month))
         .groupBy("run_id")
         .agg(
             F.count("outcome").alias("listed"),

@@ -26,7 +26,7 @@ def similar_roster_pairs(state: State, min_percent: int = 80, min_size: int = 5)
         )
     )
     rosters = shows.where("schedule_id = roster_id")
-    with_itself = rosters.where("shows > 1").select("roster_id", F.col("roster_id").alias("other_roster_id"))
+    with_itself = rosters.where("shows > 1").selectExpr("roster_id", "roster_id AS other_roster_id")
     candidates = _candidates(_rarest_members(rosters, min_percent), min_percent).union(with_itself)
 
     shared = F.size(F.array_intersect("member_ids", "other_member_ids"))
@@ -37,7 +37,8 @@ def similar_roster_pairs(state: State, min_percent: int = 80, min_size: int = 5)
         .join(_as_other(casts), "other_roster_id")
         .withColumn("shared_members", shared)
         .where(F.col("shared_members").cast("long") * 100 >= either.cast("long") * min_percent)
-        .select("roster_id", "other_roster_id", "shared_members", (F.col("shared_members") / either).alias("similarity"))
+        .withColumn("similarity", F.col("shared_members") / either)
+        .drop("member_ids", "other_member_ids")
     )
     return (
         tiled_join(tiled_join(matches, ids, ["roster_id"]), _as_other(ids), ["other_roster_id"])
@@ -57,14 +58,15 @@ def _rarest_members(rosters: DataFrame, min_percent: int) -> DataFrame:
     counted = with_group_totals(seats, ["member_id"], rosters=F.count("*"))
     size = F.col("size")
     enough = size - _ceil_div(size * min_percent, 100) + 1
+    rarest = F.slice("by_rarity.member_id", 1, enough)
     return materialize(
         counted.groupBy("roster_id")
         .agg(
-            F.sort_array(F.collect_list(F.struct("rosters", "member_id")))["member_id"].alias("rarest_first"),
+            F.sort_array(F.collect_list(F.struct("rosters", "member_id"))).alias("by_rarity"),
             F.count("*").alias("size"),
             F.bit_xor(F.expr("shiftleft(1L, hash(member_id) & 63)")).alias("parity"),
         )
-        .select("roster_id", "size", "parity", F.posexplode(F.slice("rarest_first", 1, enough)).alias("place", "member_id"))
+        .select("roster_id", "size", "parity", F.posexplode(rarest).alias("place", "member_id"))
     )
 
 
@@ -82,7 +84,7 @@ def _candidates(rarest: DataFrame, min_percent: int) -> DataFrame:
     least_difference = F.bit_count(F.col("parity").bitwiseXOR(F.col("other_parity")))
     return (
         tiled_join(smaller, larger, ["member_id"])
-        .where((size < other_size) | ((size == other_size) & (F.col("roster_id") < F.col("other_roster_id"))))
+        .where("size < other_size OR size = other_size AND roster_id < other_roster_id")
         .where(least_difference <= size + other_size - overlap * 2)
         .where(F.least(size - F.col("place"), other_size - F.col("other_place")) >= overlap)
         .select("roster_id", "other_roster_id")

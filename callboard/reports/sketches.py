@@ -14,17 +14,17 @@ NOTICE_PERCENTILES = (10, 50, 90, 99)
 
 def monthly_sketches(records: DataFrame) -> DataFrame:
     """Per UTC month of the show: the exact record count and mergeable sketches of the ids."""
-    monthly = accepted_once(records, "schedule_id", "show_date", "member_ids").withColumn(
-        "month_key", month_of("show_date")
-    )
-    once = F.zeroifnull("place") == 0
+    # A record is repeated for each of its members, and counts on the first of those rows.
+    schedule_once = F.when(F.zeroifnull("place") == 0, F.col("schedule_id"))
     return (
-        monthly.select("month_key", "schedule_id", F.posexplode_outer("member_ids").alias("place", "member_id"))
+        accepted_once(records, "schedule_id", "show_date", "member_ids")
+        .withColumn("month_key", month_of("show_date"))
+        .select("*", F.posexplode_outer("member_ids").alias("place", "member_id"))
         .groupBy("month_key")
         .agg(
-            F.count_if(once).alias("record_count"),
+            F.count(schedule_once).alias("record_count"),
             F.hll_sketch_agg("member_id", HLL_LOG_BUCKETS).alias("members"),
-            F.hll_sketch_agg(F.when(once, F.col("schedule_id")), HLL_LOG_BUCKETS).alias("schedules"),
+            F.hll_sketch_agg(schedule_once, HLL_LOG_BUCKETS).alias("schedules"),
         )
     )
 
@@ -43,7 +43,7 @@ def distinct_estimates(sketches: DataFrame) -> DataFrame:
 
 
 def change_notice(records: DataFrame) -> DataFrame:
-    """Per field, percentiles of the minutes between seeing a change and the show that it affects."""
+    """Per field, percentiles of the minutes from seeing a change to the show it affects."""
     compared = COMPARED_FIELDS.values()
     quantiles = F.percentile_approx("notice", [pct / 100 for pct in NOTICE_PERCENTILES])
     by_pct = F.map_from_arrays(F.lit(list(NOTICE_PERCENTILES)), "quantiles")
@@ -52,7 +52,8 @@ def change_notice(records: DataFrame) -> DataFrame:
         .with_previous(*compared)
         .rows()
         .where(F.col("previous") != F.struct(*compared))
-        .select(F.explode(changed_fields()).alias("field_name"), minutes_until("show_date", "fetched_at").alias("notice"))
+        .withColumn("notice", minutes_until("show_date", "fetched_at"))
+        .withColumn("field_name", F.explode(changed_fields()))
         .groupBy("field_name")
         .agg(F.count("*").alias("changes"), quantiles.alias("quantiles"))
         .select("field_name", "changes", F.explode(by_pct).alias("pct", "notice_minutes"))

@@ -42,8 +42,11 @@ def shows_with_link_counts(state: State) -> DataFrame:
             F.count("is_known").alias("known_members"),
         )
     )
-    joined = state.shows.join(per_show, "schedule_id", "left")
-    return joined.withColumn("member_ids", or_empty("member_ids")).fillna(0, ["link_rows", "known_members"])
+    return (
+        state.shows.join(per_show, "schedule_id", "left")
+        .withColumn("member_ids", or_empty("member_ids"))
+        .fillna(0, ["link_rows", "known_members"])
+    )
 
 
 def integrity_audit(state: State) -> DataFrame:
@@ -52,10 +55,10 @@ def integrity_audit(state: State) -> DataFrame:
     Each table is aggregated once. The shows without a cast and the unused members are what is
     left of all shows and members after the link table has subtracted those it connects.
     """
-    rows, everything = F.col("count"), F.lit(True)
+    rows = F.col("count")
 
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, rows))
+    def rows_where(condition: str) -> Column:
+        return F.sum(F.when(F.expr(condition), rows))
 
     def connected(key: str) -> Column:
         return F.count_distinct(F.when(F.col("has_show") & F.col("has_member"), F.col(key)))
@@ -63,8 +66,8 @@ def integrity_audit(state: State) -> DataFrame:
     links = (
         state.links.groupBy("schedule_id", "member_id")
         .count()
-        .join(state.shows.select("schedule_id", everything.alias("has_show")), "schedule_id", "left")
-        .join(state.members.select("member_id", everything.alias("has_member")), "member_id", "left")
+        .join(state.shows.selectExpr("schedule_id", "true AS has_show"), "schedule_id", "left")
+        .join(state.members.selectExpr("member_id", "true AS has_member"), "member_id", "left")
     )
     codes = state.shows.groupBy("reference_code").agg(
         F.count("*").alias("count"),
@@ -75,10 +78,10 @@ def integrity_audit(state: State) -> DataFrame:
     tallies = [
         _tally(
             links,
-            link_null=(total, rows_where(F.isnull("schedule_id") | F.isnull("member_id"))),
+            link_null=(total, rows_where("schedule_id IS NULL OR member_id IS NULL")),
             link_repeated=(total, F.sum(rows - 1)),
-            link_without_show=(total, rows_where(F.isnotnull("schedule_id") & F.isnull("has_show"))),
-            link_without_member=(total, rows_where(F.isnotnull("member_id") & F.isnull("has_member"))),
+            link_without_show=(total, rows_where("schedule_id IS NOT NULL AND has_show IS NULL")),
+            link_without_member=(total, rows_where("member_id IS NOT NULL AND has_member IS NULL")),
             show_without_cast=(none, -connected("schedule_id")),
             member_unused=(none, -connected("member_id")),
         ),
@@ -86,7 +89,7 @@ def integrity_audit(state: State) -> DataFrame:
             codes,
             show_without_date=(total, F.sum("undated")),
             show_odd_type=(total, F.sum("odd")),
-            show_shared_code=(total, rows_where(F.isnotnull("reference_code") & (rows > 1))),
+            show_shared_code=(total, rows_where("reference_code IS NOT NULL AND count > 1")),
             show_without_cast=(total, total),
         ),
         _tally(state.members, member_unused=(F.count("*"), F.count("*"))),
@@ -132,10 +135,11 @@ def identity_groups(records: DataFrame, shows: DataFrame) -> DataFrame:
     The ids of one code are each joined to the least of them, not to one another.
     """
     stored = shows.select("schedule_id", F.col("reference_code").alias("code"))
-    ties = materialize(stored.unionByName(accepted(records).select("schedule_id", "code")).distinct())
+    fetched = accepted(records).select("schedule_id", "code")
+    ties = materialize(stored.unionByName(fetched).distinct())
     has_code = F.coalesce(F.col("code") != "", F.lit(False))
     anchored = with_group_totals(ties.where(has_code), ["code"], anchor=F.min("schedule_id"))
-    groups = connected_components(anchored.select("schedule_id", "anchor")).toDF("schedule_id", "group_id")
+    groups = connected_components(anchored.drop("code")).toDF("schedule_id", "group_id")
     ids = (
         anchored.unionByName(ties.where(~has_code), allowMissingColumns=True)
         .groupBy("schedule_id")
@@ -151,7 +155,8 @@ def identity_groups(records: DataFrame, shows: DataFrame) -> DataFrame:
 def _tally(table: DataFrame, **checks: tuple[Column, Column]) -> DataFrame:
     """Aggregate a table once into a row of checked and bad rows for each check."""
     results = [
-        F.struct(F.lit(name).alias("check_name"), checked.alias("checked_rows"), bad.alias("bad_rows"))
+        F.struct(checked.alias("checked_rows"), bad.alias("bad_rows")).alias(name)
         for name, (checked, bad) in checks.items()
     ]
-    return table.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    per_check = table.agg(*results).unpivot([], list(checks), "check_name", "rows")
+    return per_check.select("check_name", "rows.*")

@@ -44,7 +44,7 @@ def write_months(rows: DataFrame, folder: str, even_if_empty: Collection[str] =
     written = write_documents(
         rows.withColumns({"file_name": file_name, "text": tuple_text()}),
         f"{folder}/{SCHEDULES_FOLDER}",
-        order=["epoch_seconds", "schedule_id"],
+        order=["show_date", "schedule_id"],
         opening=MONTH_OPENING,
         closing=MONTH_CLOSING,
         even_if_empty=[month + EXTENSION for month in even_if_empty],

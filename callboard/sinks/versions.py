@@ -137,7 +137,9 @@ class Draft:
         elif self._patch_is_large(name):
             self.overwrite(name, upsert(parent.table(name), writes, key))
         else:
-            patch = writes if DELETED in writes.columns else writes.withColumn(DELETED, F.lit(False))
+            patch = writes
+            if DELETED not in writes.columns:
+                patch = writes.withColumn(DELETED, F.lit(False))
             if name in parent.patches:
                 patch = parent.patch(name).join(writes, key, "left_anti").unionByName(patch)
             self._patches[name], _ = self._write(name, patch)

@@ -52,7 +52,8 @@ def read_months(spark: SparkSession, folder: str, months: list[str] | None = Non
     return (
         with_document(_numbered(pieces).where("piece != ''"), "slots", text, "array<variant>")
         .withColumn("tuple", F.coalesce(decode_tuple(F.col("slots")), malformed))
-        .select("tuple.schedule_id", "month_key", "tuple_no", *(f"tuple.{s}" for s in TUPLE_SLOTS[1:]))
+        .select("month_key", "tuple_no", "tuple.*")
+        .select("schedule_id", "month_key", "tuple_no", *TUPLE_SLOTS[1:])
     )
 
 
@@ -86,7 +87,7 @@ def _numbered(pieces: DataFrame) -> DataFrame:
     """Add ``tuple_no``: the place within the split, plus the sizes of the file's earlier splits."""
     split = ["month_key", "split"]
     so_far = F.sum("count").over(Window.partitionBy("month_key").orderBy("split"))
-    offsets = pieces.groupBy(*split).count().select(*split, (so_far - F.col("count")).alias("offset"))
+    offsets = pieces.groupBy(*split).count().withColumn("offset", so_far - F.col("count"))
     place = F.row_number().over(Window.partitionBy(*split).orderBy("read_order"))
     placed = pieces.withColumn("place", place).join(offsets, split)
     return placed.withColumn("tuple_no", F.col("offset") + F.col("place"))

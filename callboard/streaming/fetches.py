@@ -52,7 +52,10 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
 
 
 def error_windows(
-    details: DataFrame, length: str = "24 hours", step: str = "6 hours", max_lateness: str | None = None
+    details: DataFrame,
+    length: str = "24 hours",
+    step: str = "6 hours",
+    max_lateness: str | None = None,
 ) -> DataFrame:
     """Responses, failures and throttling per endpoint over sliding windows of fetch time."""
     return (
@@ -63,7 +66,7 @@ def error_windows(
             F.count_if(detail_failed()).alias("failed"),
             F.count_if(throttled()).alias("throttled"),
         )
-        .select(F.col("window.start").alias("window_start"), "endpoint", "responses", "failed", "throttled")
+        .selectExpr("window.start AS window_start", "endpoint", "responses", "failed", "throttled")
         .withColumn("failed_share", F.col("failed") / F.col("responses"))
     )
 
@@ -73,7 +76,9 @@ def error_window_store(spark: SparkSession, root: str) -> VersionedStore:
     return VersionedStore(spark, root, {"windows": ERROR_WINDOWS})
 
 
-def error_window_writer(windows: DataFrame, store: VersionedStore, progress: str) -> DataStreamWriter:
+def error_window_writer(
+    windows: DataFrame, store: VersionedStore, progress: str
+) -> DataStreamWriter:
     """Upsert the windows that each micro-batch changes, the still open ones included."""
 
     def upsert_windows(changed: DataFrame, _: int) -> None:

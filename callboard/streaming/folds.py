@@ -8,7 +8,7 @@ The folds go by record ids, not batch ids, so a repeated batch or a late copy ch
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -42,7 +42,7 @@ class RecordFold(ABC):
         """Fold in one batch, all or nothing."""
         version = self.store.latest()
         draft = version.draft()
-        self._write(records, version, draft)
+        self._write(with_schedule_id(records), version, draft)
         draft.commit()
 
     @abstractmethod
@@ -91,21 +91,23 @@ class ShowsUpsert(RecordFold):
         net = (
             accepted(records)
             .withColumnsRenamed({"code": "reference_code", "schedule_type": "event_type"})
-            .withColumns({"first_record_id": F.col("record_id"), "last_record_id": F.col("record_id")})
+            .selectExpr("*", "record_id AS first_record_id", "record_id AS last_record_id")
             .groupBy("schedule_id")
             .agg(F.min(F.struct(*origin)).alias("origin"), F.max(F.struct(*values)).alias("values"))
         )
         known = F.col("known")
         is_earlier = known.isNull() | (F.col("origin.first_record_id") < known.first_record_id)
         is_later = F.coalesce(F.col("values.last_record_id") > known.last_record_id, F.lit(True))
+
+        def or_known(struct: str, wins: Column, fields: list[str]) -> Column:
+            return F.when(wins, F.col(struct)).otherwise(_known_fields(fields))
+
         writes = (
-            net.join(self._remembered(version, "shows", with_schedule_id(records)), "schedule_id", "left")
+            net.join(self._remembered(version, "shows", records), "schedule_id", "left")
             .where(is_earlier | is_later)
-            .select(
-                "schedule_id",
-                *(F.when(is_earlier, F.col("origin")[c]).otherwise(known[c]).alias(c) for c in origin),
-                *(F.when(is_later, F.col("values")[c]).otherwise(known[c]).alias(c) for c in values),
-            )
+            .withColumn("origin", or_known("origin", is_earlier, origin))
+            .withColumn("values", or_known("values", is_later, values))
+            .select("schedule_id", "origin.*", "values.*")
         )
         draft.upsert("shows", writes)
 
@@ -130,7 +132,7 @@ class ChangeFeed(RecordFold):
 
     def _write(self, records: DataFrame, version: Version, draft: Draft) -> None:
         compared, known = list(COMPARED_FIELDS.values()), F.col("known")
-        remembered = F.when(known.isNotNull(), F.struct(*(known[c].alias(c) for c in compared)))
+        remembered = F.when(known.isNotNull(), _known_fields(compared))
         is_new = F.isnull("previous")
         fields = F.when(is_new, "").otherwise(F.array_join(changed_fields(), ","))
         kind = F.when(is_new, NEW).when(F.col("changed_fields") != "", UPDATED)
@@ -145,7 +147,7 @@ class ChangeFeed(RecordFold):
         # Only the changes and each schedule's last record are needed further on.
         steps = checkpoint(
             schedule_timelines(records, *compared)
-            .with_lookup(self._remembered(version, "schedules", with_schedule_id(records)))
+            .with_lookup(self._remembered(version, "schedules", records))
             .map(lambda rows: rows.where(known.isNull() | (F.col("record_id") > known.record_id)))
             .with_previous(*compared)
             .with_next("record_id")
@@ -157,7 +159,7 @@ class ChangeFeed(RecordFold):
             .drop("known", "previous")
         )
         step = ["record_id", "schedule_id", "change_no"]
-        changes = steps.where(F.isnotnull("change_kind")).select(*step, "change_kind", "changed_fields")
+        changes = steps.select(*step, "change_kind", "changed_fields").dropna(subset="change_kind")
         latest = steps.where(F.isnull("next")).select(*step, *compared)
         run_together(
             self.store.spark,
@@ -199,7 +201,7 @@ class MemberBookings(RecordFold):
             .select("schedule_id", booking.alias("newest"))
             .groupBy("schedule_id")
             .agg(F.max("newest").alias("newest"))
-            .join(self._remembered(version, "schedules", with_schedule_id(records)), "schedule_id", "left")
+            .join(self._remembered(version, "schedules", records), "schedule_id", "left")
             .where(F.isnull("known") | (F.col("newest.record_id") > F.col("known.record_id")))
         )
         run_together(
@@ -209,13 +211,13 @@ class MemberBookings(RecordFold):
         )
 
     def _recounted(self, rebooked: DataFrame, version: Version) -> DataFrame:
-        key, sign = ["member_id", "month_key"], F.col("sign")
+        key = ["member_id", "month_key"]
         signed = F.create_map(F.lit(1), "newest", F.lit(-1), "known")
         deltas = (
             rebooked.select(F.explode(signed).alias("sign", "booking"))
             .select("sign", "booking.*", F.explode("booking.member_ids").alias("member_id"))
             .groupBy(*key)
-            .agg(F.sum(sign).alias("more"), F.sum(sign * F.col("is_event").cast("int")).alias("more_events"))
+            .agg(F.expr("sum(sign) AS more"), F.expr("sum(if(is_event, sign, 0)) AS more_events"))
             .where("more != 0 OR more_events != 0")
         )
         counts = deltas.join(self._remembered(version, "counts", deltas), key, "left").select(
@@ -224,3 +226,7 @@ class MemberBookings(RecordFold):
             (F.zeroifnull("known.event_bookings") + F.col("more_events")).alias("event_bookings"),
         )
         return counts.withColumn(DELETED, F.col("bookings") == 0)
+
+
+def _known_fields(fields: list[str]) -> Column:
+    return F.struct(*(f"known.{field}" for field in fields))

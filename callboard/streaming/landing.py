@@ -21,11 +21,16 @@ def catch_up(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
+def batch_ends(rows: DataFrame, column: str, batches: int) -> list[int]:
+    """The last value of ``column`` in each of so many about equal batches; none without rows."""
+    fractions = [(place + 1) / batches for place in range(batches)]
+    return rows.agg(F.percentile_approx(column, fractions)).first()[0] or []
+
+
 def ordered_batches(rows: DataFrame, column: str, batches: int) -> Column:
     """A number for batches of about equal size that follow ``column`` and split no value of it."""
-    fractions = [place / batches for place in range(1, batches)]
-    bounds = rows.agg(F.percentile_approx(column, fractions)).first()[0] if fractions else None
-    return sum(((F.col(column) > bound).cast("int") for bound in bounds or []), F.lit(0))
+    passed = ((F.col(column) > end).cast("int") for end in batch_ends(rows, column, batches))
+    return sum(passed, F.lit(0))
 
 
 def shuffled_batches(batches: int, seed: int = 0) -> Column:

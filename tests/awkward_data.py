@@ -24,7 +24,8 @@ READABLE_DATES = [
 ]
 BAD_DATES = [
     *(None, "", "TBA", "2025-02-30", "0000-01-01", "2025-03-05T24:00:00", "2025-03-05 17:00:00"),
-    *("2025-03-05T17:00", "2025-03-05\n", "2025-03-05Z", "2025-03-05T17:00:00.1234567Z", "2025-3-5"),
+    *("2025-03-05T17:00", "2025-03-05\n", "2025-03-05Z", "2025-03-05T17:00:00.1234567Z"),
+    "2025-3-5",
 ]
 STORED_DATES = [
     *("2025-03-05T17:00", "2025-03-05T17:00", "2025-03-06T17:00", "2025-04-05T17:00"),
@@ -140,7 +141,8 @@ class _Maker(Random):
                 for kind, endpoint in (("SHOW", "theater-shows"), ("EVENT", "events")):
                     ids = [self.schedule_id() for _ in range(self.randrange(7))]
                     codes = (self.mostly(f"C{i}", "", f"C{i} ", *WRONG_TYPES) for i in ids)
-                    items = [self.mostly(without_absent({"reference_code": c}), "C1") for c in codes]
+                    entries = (without_absent({"reference_code": code}) for code in codes)
+                    items = [self.mostly(entry, "C1") for entry in entries]
                     body = self.text(without_absent({"data": self.mostly(items, *WRONG_TYPES)}))
                     status = self.mostly(200, 203, 429, 500)
                     listings.append((run, 2025, month, kind, site, fetched, status, body or None))

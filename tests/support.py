@@ -65,7 +65,7 @@ def listing(run, *codes, kind="SHOW", month=3, status=200, body=ABSENT, fetched=
 
 
 def detail(run, schedule_id, *cast, kind="SHOW", status=200, fetched=FETCHED, **fields) -> tuple:
-    """The response for code ``C<id>``; ``fields`` override payload keys, or with ABSENT drop them."""
+    """The response for code ``C<id>``; ``fields`` set payload keys, or with ABSENT drop them."""
     own = {"theater_show_id": schedule_id}
     if kind == "EVENT":
         own = {"event_id": schedule_id, "is_in_theater": True}

@@ -111,7 +111,10 @@ def test_scope_flags_are_learned(spark, large_dir):
 def test_held_out_flags_do_not_move_a_score(spark, awkward_dir):
     records = Tables(spark, awkward_dir).records
     flipped = records.withColumn("is_in_theater", F.expr("is_in_theater != (event_id % 5 = 0)"))
-    scores = [dict(scope_flag_scores(r).select("event_id", "score").collect()) for r in (records, flipped)]
+    scores = [
+        {row.event_id: row.score for row in scope_flag_scores(version).collect()}
+        for version in (records, flipped)
+    ]
     assert scores[0] == pytest.approx(scores[1])
     assert all(0 <= score <= 1 for score in scores[0].values())
 
@@ -152,7 +155,7 @@ def test_hidden_members_are_found_more_often_than_by_popularity(spark, medium_di
     state = Tables(spark, medium_dir).state
     earlier = state.shows.where(F.col("show_date") < models.ROSTER_SPLIT)
     rosters = dict(state.rosters().collect())
-    shows = Counter(m for (s,) in earlier.select("schedule_id").collect() for m in rosters.get(s, []))
+    shows = Counter(m for row in earlier.collect() for m in rosters.get(row.schedule_id, []))
 
     rows = models.roster_completion_model(spark, medium_dir).collect()
 
@@ -194,7 +197,11 @@ def test_productions_are_seen_through_their_titles(spark, make_tables):
         [(None, here)],
         [(" ", here)],
     ]
-    numbered = [(100 * p + n, *s) for p, shows in enumerate(productions) for n, s in enumerate(shows)]
+    numbered = [
+        (schedule_id, title, cast)
+        for number, shows in enumerate(productions)
+        for schedule_id, (title, cast) in enumerate(shows, start=100 * number)
+    ]
     tables = make_tables(
         shows=[show(schedule_id, title) for schedule_id, title, _ in numbered],
         members=[member(m) for m in range(10)],

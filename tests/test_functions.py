@@ -9,7 +9,7 @@ from tests.support import at, bag, rows_of
 
 def evaluate(spark, function, cases: dict, kind: str = "string") -> dict:
     inputs = spark.createDataFrame([(value,) for value in cases], f"value {kind}")
-    return dict(rows_of(inputs.select("value", function(F.col("value")))).keys())
+    return dict(rows_of(inputs.select("value", function("value"))).keys())
 
 
 def test_readable_dates_name_their_instant(spark):

@@ -33,7 +33,8 @@ def results(request):
         result = catalogue()[name](spark, folder)
         return result.columns, rows_of(result)
 
-    selected = [i.callspec.params["case"] for i in request.session.items if i.parent is request.node]
+    tests = (item for item in request.session.items if item.parent is request.node)
+    selected = [test.callspec.params["case"] for test in tests]
     fixtures = {name: request.getfixturevalue(name) for case in selected for name in case[1:]}
     pool = ThreadPoolExecutor(max_workers=4)
     yield {case: pool.submit(run, case[0], *map(fixtures.get, case[1:])) for case in selected}

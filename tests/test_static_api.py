@@ -29,7 +29,8 @@ def test_the_published_bytes(make_tables, tmp_path):
     state = make_tables(
         shows=[
             show(9, "Twin", at("2024-01-31T17:00")),
-            show(3, "Twin", at("2024-01-31T17:00:00.5"), kind=None),
+            show(3, "Twin", at("2024-01-31T17:00"), kind=None),
+            show(1, "Late", at("2024-01-31T17:00:00.5")),
             show(5, "Café", at("2024-01-01"), kind="EVENT", code=None),
             show(6, "Too early", at("2023-12-31T23:59:59")),
             show(7, "Undated", None),
@@ -41,10 +42,11 @@ def test_the_published_bytes(make_tables, tmp_path):
     assert write_months(export_rows(state), str(tmp_path)) == ["2024-01"]
     write_member_dictionary(state.members, str(tmp_path))
 
-    files = {str(p.relative_to(tmp_path)): p.read_text() for p in tmp_path.rglob("*") if p.is_file()}
-    assert files == {
+    files = (path for path in tmp_path.rglob("*") if path.is_file())
+    assert {str(path.relative_to(tmp_path)): path.read_text() for path in files} == {
         "schedules/2024-01.json": '{"schedules":[[5,null,"Caf\\u00E9",1704067200,"E",[]],'
-        '[3,"C3","Twin",1706720400,"S",[]],[9,"C9","Twin",1706720400,"S",[9,9,10]]]}',
+        '[3,"C3","Twin",1706720400,"S",[]],[9,"C9","Twin",1706720400,"S",[9,9,10]],'
+        '[1,"C1","Late",1706720400,"S",[]]]}',
         "members/members.json": '{"9":"M9","10":"M10","11":null}',
     }
 

@@ -62,7 +62,9 @@ def test_only_a_chosen_bound_on_lateness_loses_a_pair(
         landed_stream(spark, details, schemas.DETAIL_RESPONSES),
         max_lateness=max_lateness,
     )
-    writer = waits.writeStream.options(path=f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/saved")
+    writer = waits.writeStream.options(
+        path=f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/progress"
+    )
 
     for listed, fetched in [((1, 3), (2, 3)), ((2, 3), (1, 3))]:
         tables = make_tables(

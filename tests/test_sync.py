@@ -180,7 +180,7 @@ def test_only_announced_changes_publish_and_only_stale_months(make_tables, tmp_p
     job = start(tables, tmp_path)
 
     def months_written_by(run: int) -> list[str]:
-        job.prepare(tables.listings.where(F.col("run_id") == run), tables.details).commit()
+        job.finish(job.begin(tables.listings.where(F.col("run_id") == run), tables.details))
         return job.publish()
 
     assert months_written_by(1) == ["2025-01", "2025-02", "2025-03", "2025-04"]
@@ -231,4 +231,5 @@ def test_republishing_skips_a_month_whose_changes_cancel_out(spark, make_tables,
     )
     changes = republish_changed_months(spark, tables.folder, str(tmp_path))
     assert rows_of(changes) == bag(("2025-01", 0, 1, 0, 0), ("2025-02", 1, 0, 0, 1))
-    assert {month: len(t) for month, t in published(tmp_path).items()} == {"2025-01": 0, "2025-02": 1}
+    sizes = {month: len(tuples) for month, tuples in published(tmp_path).items()}
+    assert sizes == {"2025-01": 0, "2025-02": 1}

@@ -27,7 +27,9 @@ def write(store: VersionedStore, *rows: tuple) -> versions.Draft:
 
 
 @pytest.mark.parametrize(("patch_share", "patched"), [(100.0, True), (0.0, False)])
-def test_patched_and_compacted_tables_read_alike(spark, tmp_path, monkeypatch, patch_share, patched):
+def test_patched_and_compacted_tables_read_alike(
+    spark, tmp_path, monkeypatch, patch_share, patched
+):
     monkeypatch.setattr(versions, "MAX_PATCH_SHARE", patch_share)
     store = open_store(spark, tmp_path)
     write(store, (1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e")).commit()
