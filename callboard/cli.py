@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from callboard.jobs.merge import apply_records
 from callboard.jobs.publish import publish_all, publish_if_owed
 from callboard.jobs.restore import restore_from_archive
-from callboard.jobs.store import snapshot_state, state_store
+from callboard.jobs.store import snapshot_state, state_store, unload
 from callboard.jobs.sync import SyncJob, YearMonth
 from callboard.operators.details import DEFAULT_ROSTER_FIELD
 from callboard.operators.export import DEFAULT_CALENDAR, ExportCalendar
@@ -96,6 +96,11 @@ def _export(spark: SparkSession, arguments: Arguments) -> None:
     publish_all(state_store(spark, arguments.state), arguments.output, _calendar(arguments))
 
 
+def _unload(spark: SparkSession, arguments: Arguments) -> None:
+    """Write the current tables and logs to a new data folder as plain Parquet."""
+    unload(state_store(spark, arguments.state).latest(), Tables(spark, arguments.destination))
+
+
 def _query(spark: SparkSession, arguments: Arguments) -> None:
     """Run one of the ready-made queries, and save its result or show the first rows."""
     result = catalogue()[arguments.name](spark, arguments.data)
@@ -169,6 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_apply, data, state, output, calendar)
     command(_restore, state).add_argument("archive", help="folder with old YYYY-MM.json files")
     command(_export, state, calendar).add_argument("output", help="folder to publish to")
+    command(_unload, state).add_argument("destination", help="folder for the NAME.parquet tables")
 
     queries = catalogue()
     query = command(_query, data)

@@ -13,6 +13,8 @@ from callboard.functions.evaluation import with_columns_once
 
 def with_document(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
     """Add ``text`` parsed as ``schema``; null unless it is exactly one JSON value of that shape."""
+    # Of a repeated key the last value counts, as for most clients. Only the session can say so.
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after the first value. Requiring it to reach a second array element
     # exposes anything that trails the document.
     framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))

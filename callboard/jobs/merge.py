@@ -25,14 +25,14 @@ _ROW_KEYS = {
 
 
 def merge_actions(
-    draft: Draft, changes: DataFrame, before: State, calendar: ExportCalendar
+    draft: Draft, changes: DataFrame, calendar: ExportCalendar
 ) -> list[Callable[[], None]]:
     """The independent writes that apply a feed's materialized, effective ``changes``."""
     return [
         lambda: draft.upsert("shows", merge.show_writes(changes)),
         lambda: draft.upsert("members", merge.member_writes(changes)),
         lambda: draft.upsert("show_members", merge.link_writes(merge.roster_writes(changes))),
-        lambda: note_owed_export(draft, changes, before, calendar),
+        lambda: note_owed_export(draft, changes, calendar),
     ]
 
 
@@ -52,7 +52,7 @@ def apply_records(
         lambda: draft.append("record_journal", _record_changes(records, before)),
         lambda: draft.append("record_rejects", rejected(records)),
     )
-    run_together(store.spark, *merge_actions(draft, changes, before, calendar))
+    run_together(store.spark, *merge_actions(draft, changes, calendar))
     return draft.commit()
 
 

@@ -4,7 +4,7 @@ What is owed is committed together with the merge that causes it and cleared by
 so a job that stops between merging and publishing still publishes when it is restarted.
 """
 
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -17,12 +17,12 @@ from callboard.operators.export import (
     ExportCalendar,
     export_rows,
     month_changes,
-    touched_months,
+    months_of_changes,
+    months_of_newcomers,
 )
 from callboard.sinks.static_api import write_member_dictionary, write_months
 from callboard.sinks.versions import Draft, Version, VersionedStore
 from callboard.sources.static_api import published_months
-from callboard.state import State
 from callboard.workspace import materialize, run_together
 
 
@@ -30,17 +30,19 @@ from callboard.workspace import materialize, run_together
 class ExportNote:
     """How far the published files lag behind a version.
 
-    Apart from ``stale_months``, the files in ``folder`` match the state under ``calendar``.
+    ``version`` was the last to be published to ``folder``. The shows written since then lie in
+    ``changed_months``, and ``owed`` tells whether any of those changes was announced.
     """
 
     owed: bool = False
-    stale_months: list[str] = field(default_factory=list)
+    changed_months: list[str] = field(default_factory=list)
     calendar: str | None = None
     folder: str | None = None
+    version: int = 0
 
     @classmethod
     def read(cls, notes: dict[str, Any], calendar: ExportCalendar) -> "ExportNote":
-        """The note in ``notes``. Under a different calendar no folder counts as up to date."""
+        """The note in ``notes``. Under a different calendar no folder counts as published."""
         note = cls(**notes.get("export", {}))
         wanted = f"from {calendar.cutoff} in {calendar.zone}"
         return note if note.calendar == wanted else cls(note.owed, calendar=wanted)
@@ -49,40 +51,45 @@ class ExportNote:
         notes["export"] = asdict(self)
 
 
-def note_owed_export(
-    draft: Draft, changes: DataFrame, before: State, calendar: ExportCalendar
-) -> None:
+def note_owed_export(draft: Draft, changes: DataFrame, calendar: ExportCalendar) -> None:
     """Record what a batch's effective ``changes`` mean for the published files.
 
-    A change of type alone makes its month stale, but is published only with the next change
-    that is announced.
+    A change of type alone marks its month, but goes out only with the next announced change.
     """
     note = ExportNote.read(draft.notes, calendar)
     note.owed = note.owed or not changes.where(is_announced()).isEmpty()
-    note.stale_months = sorted({*note.stale_months, *touched_months(changes, before, calendar)})
+    note.changed_months = sorted({*note.changed_months, *months_of_changes(changes, calendar)})
     note.write(draft.notes)
 
 
+def note_full_export(draft: Draft) -> None:
+    """Record a change that no feed describes, after which every month has to be written."""
+    replace(ExportNote(**draft.notes.get("export", {})), owed=True, folder=None).write(draft.notes)
+
+
 def publish_if_owed(
     store: VersionedStore, folder: str, calendar: ExportCalendar = DEFAULT_CALENDAR
 ) -> list[str]:
     """Bring ``folder`` up to date if an export is owed, and return the months written.
 
-    The first export to a folder writes every month; later ones only the stale months. A month
-    that has lost its last show is rewritten as an empty document.
+    The first export to a folder writes every month; later ones only those that can be stale. A
+    month that has lost its last show is rewritten as an empty document.
     """
     version = store.latest()
     note = ExportNote.read(version.notes, calendar)
     if not note.owed:
         return []
-    return _publish(version, folder, calendar, note.stale_months if note.folder == folder else None)
+    if note.folder != folder:
+        return _publish(version, folder, calendar)
+    stale = _stale_months(store.version(note.version), version, calendar)
+    return _publish(version, folder, calendar, stale)
 
 
 def publish_all(
     store: VersionedStore, folder: str, calendar: ExportCalendar = DEFAULT_CALENDAR
 ) -> list[str]:
     """Write every month whether or not an export is owed, and return the months written."""
-    return _publish(store.latest(), folder, calendar, None)
+    return _publish(store.latest(), folder, calendar)
 
 
 def republish_changed_months(
@@ -93,7 +100,7 @@ def republish_changed_months(
     Unlike :func:`publish_if_owed` this compares the tuples of the stale months, so a month whose
     changes cancel out keeps its file and its clients keep their cached copy.
     """
-    stale = ExportNote.read(after.notes, calendar).stale_months or None
+    stale = _stale_months(before, after, calendar)
     new_rows = materialize(export_rows(state_of(after), calendar, stale))
     changes = materialize(month_changes(export_rows(state_of(before), calendar, stale), new_rows))
     months = [row.month_key for row in changes.select("month_key").collect()]
@@ -101,18 +108,23 @@ def republish_changed_months(
     return changes
 
 
+def _stale_months(before: Version, after: Version, calendar: ExportCalendar) -> set[str]:
+    changed = ExportNote.read(after.notes, calendar).changed_months
+    return {*changed, *months_of_newcomers(state_of(before), state_of(after), calendar)}
+
+
 def _publish(
-    version: Version, folder: str, calendar: ExportCalendar, months: list[str] | None
+    version: Version, folder: str, calendar: ExportCalendar, months: set[str] | None = None
 ) -> list[str]:
     spark, state = version.store.spark, state_of(version)
     note = ExportNote.read(version.notes, calendar)
-    outdated = set(note.stale_months) & set(published_months(spark, folder))
+    outdated = set(note.changed_months) & set(published_months(spark, folder))
     written, _ = run_together(
         spark,
         lambda: write_months(export_rows(state, calendar, months), folder, even_if_empty=outdated),
         lambda: write_member_dictionary(state.members, folder),
     )
     draft = version.draft()
-    ExportNote(calendar=note.calendar, folder=folder).write(draft.notes)
+    ExportNote(calendar=note.calendar, folder=folder, version=version.number).write(draft.notes)
     draft.commit()
     return written

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from callboard.functions.dates import from_epoch_seconds
 from callboard.functions.rosters import id_set
 from callboard.functions.schedules import EVENT, EVENT_FLAG, SHOW
-from callboard.jobs.publish import ExportNote
+from callboard.jobs.publish import note_full_export
 from callboard.operators import archive
 from callboard.operators.merge import link_writes
 from callboard.sinks.versions import Version, VersionedStore
@@ -45,5 +45,5 @@ def restore_from_archive(store: VersionedStore, files: DataFrame) -> Version:
             lambda: draft.upsert("shows", restored.drop("member_ids")),
             lambda: draft.upsert("show_members", link_writes(restored)),
         )
-        ExportNote(owed=True).write(draft.notes)
+        note_full_export(draft)
     return draft.commit()

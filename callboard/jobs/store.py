@@ -9,7 +9,7 @@ from callboard import schemas
 from callboard.sinks.versions import Draft, KeyedTable, Version, VersionedStore
 from callboard.sources.tables import Tables
 from callboard.state import State
-from callboard.workspace import run_together
+from callboard.workspace import run_together, save
 
 STATE_TABLES = {
     "shows": KeyedTable(schemas.SHOWS, ["schedule_id"]),
@@ -76,6 +76,14 @@ def snapshot_state(store: VersionedStore, state: State) -> Version:
     return draft.commit()
 
 
+def unload(version: Version, destination: Tables) -> None:
+    """Write a version's tables and logs as plain Parquet, for queries and other tools to read."""
+    contents = {name: version.table(name) for name in STATE_TABLES}
+    contents |= {name: version.log(name) for name in version.logs}
+    writes = (partial(save, rows, destination.path(name)) for name, rows in contents.items())
+    run_together(destination.spark, *writes)
+
+
 def _copy_unique(draft: Draft, name: str, rows: DataFrame) -> None:
     (key,) = STATE_TABLES[name].key
     counts = draft.overwrite(name, rows).groupBy(key).count()

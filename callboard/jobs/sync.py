@@ -95,17 +95,12 @@ class SyncJob:
 
         # The range reaches the scans, so the bodies of earlier days are not even read.
         in_range = F.col("run_id").between(first_run, last_run)
-        pending, details = pending.where(in_range), details.where(in_range)
-        details = details.join(pending.select("run_id").distinct(), "run_id", "left_semi")
-        parsed, decoded = parse_listings(pending), decode_details(details, self.roster_field)
-
         draft = version.draft()
-        items, _ = run_together(
-            self.store.spark,
-            lambda: draft.append("items", judge_items(parsed, decoded)),
-            lambda: draft.append("listings", pending.select(*LISTING_KEY).distinct()),
-        )
-        return OpenBatch(draft, state_of(version), parsed, items)
+        parsed = draft.append("listings", parse_listings(pending.where(in_range)))
+        runs = parsed.select("run_id").distinct()
+        own_details = details.where(in_range).join(runs, "run_id", "left_semi")
+        judged = judge_items(parsed, decode_details(own_details, self.roster_field))
+        return OpenBatch(draft, state_of(version), parsed, draft.append("items", judged))
 
     def finish(self, batch: OpenBatch, notify: bool = True) -> Version:
         """Merge a batch's accepted items, log its rejects and messages, and commit it all."""
@@ -119,7 +114,7 @@ class SyncJob:
         changes, _ = run_together(
             spark, journal, lambda: draft.append("rejects", rejects(batch.listings, items))
         )
-        actions = merge_actions(draft, changes, batch.before, self.calendar)
+        actions = merge_actions(draft, changes, self.calendar)
         if notify:
             actions.append(lambda: append_messages(draft, changes))
         run_together(spark, *actions)

@@ -3,8 +3,9 @@
 Titles with the same words are one *spelling*. A spelling is a variant of another, its base, if
 
 - punctuation sets the base off within it, as in ``"Tin Waltz" Encore`` or ``Tin Waltz - Leeds``;
-- it is one slip of the keyboard away from a base that is performed much more often; or
-- it is one slip away or merely goes on after the base, and the casts of the two agree.
+- it is one slip of the keyboard away from a base that is performed much more often;
+- it is one slip away or merely goes on after the base, and the casts of the two agree; or
+- it goes on with an ending, such as ``Matinée``, with which the casts usually agree.
 
 Each variant follows only its most performed base, so that a title which mentions two works does
 not merge them. A production is a connected group of spellings.
@@ -13,9 +14,10 @@ not merge them. A production is a connected group of spellings.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callboard.functions.evaluation import with_columns_once
 from callboard.functions.titles import title_words
 from callboard.operators.components import connected_components
-from callboard.operators.skew import tiled_join, with_group_totals
+from callboard.operators.skew import shuffle_partitions, tiled_join, with_group_totals
 from callboard.state import State
 from callboard.workspace import materialize
 
@@ -24,6 +26,7 @@ _SETS_OFF = r'\s\p{Pd}\s|[:;,|/\\\n"“”«»()\[\]]'
 MIN_BASE_WORDS = 2
 ESTABLISHED_RATIO = 3
 MIN_SHARED_MEMBERS, MIN_SHARED_FRACTION = 2, 1 / 3
+MIN_USES_OF_ENDING = 3
 _TYPO_WINDOWS = 12
 
 
@@ -35,9 +38,11 @@ def match_productions(state: State) -> DataFrame:
     """
     titles = _titles(state.shows)
     spellings = titles.where("first_id = spelling_id").select("spelling_id", "spelling", "shows")
-    candidates = materialize(_decorated(titles, spellings).unionByName(_mistyped(spellings)))
+    candidates = materialize(
+        _decorated(titles, spellings).unionByName(_mistyped(spellings), allowMissingColumns=True)
+    )
     confirmed = candidates.where("is_certain").unionByName(
-        _with_agreeing_casts(candidates.where("NOT is_certain"), titles, state)
+        _confirmed_by_casts(candidates.where("NOT is_certain"), titles, state)
     )
     best_base = F.min_by("base_id", F.struct(-F.col("base_shows"), "base_id"))
     groups = connected_components(confirmed.groupBy("spelling_id").agg(best_base))
@@ -84,10 +89,11 @@ def _decorated(titles: DataFrame, spellings: DataFrame) -> DataFrame:
     )
     bases = _as_bases(spellings.where(word_count >= MIN_BASE_WORDS))
     return (
-        titles.select("spelling_id", F.inline(F.concat(set_off, opening)))
+        titles.select("spelling_id", "spelling", F.inline(F.concat(set_off, opening)))
         .join(bases.withColumn("part", F.xxhash64("base")), "part")
         .where("spelling_id != base_id")
-        .groupBy("spelling_id", "base_id", "base_shows")
+        .withColumn("ending", F.expr("xxhash64(substr(spelling, length(base) + 1))"))
+        .groupBy("spelling_id", "base_id", "base_shows", "ending")
         .agg(F.bool_or("is_certain").alias("is_certain"))
     )
 
@@ -108,23 +114,27 @@ def _mistyped(spellings: DataFrame) -> DataFrame:
         .withColumn("start", F.explode(F.sequence(F.lit(0), span - 1, width)))
         .select("spelling_id", "shows", F.xxhash64(span, before, after).alias("mask"))
     )
-    edits = F.levenshtein("spelling", "base", 2)
-    same_letters = F.sort_array(F.split("spelling", "")) == F.sort_array(F.split("base", ""))
-    return (
+    near = (
         tiled_join(masked, masked.toDF("base_id", "base_shows", "mask"), ["mask"])
         .where("base_shows > shows OR base_shows = shows AND base_id < spelling_id")
         .select("spelling_id", "base_id")
+        # A fixed number, since these few bytes of ids each stand for comparing two whole titles.
+        .repartition(shuffle_partitions(masked.sparkSession), "spelling_id", "base_id")
         .distinct()
         .join(spellings, "spelling_id")
         .join(_as_bases(spellings), "base_id")
-        .where((edits == 1) | ((edits == 2) & same_letters))
+    )
+    same_letters = "sort_array(split(spelling, '')) = sort_array(split(base, ''))"
+    return (
+        with_columns_once(near, edits=F.levenshtein("spelling", "base", 2))
+        .where(f"edits = 1 OR edits = 2 AND {same_letters}")
         .withColumn("is_certain", F.col("base_shows") >= F.col("shows") * ESTABLISHED_RATIO)
         .select("spelling_id", "base_id", "base_shows", "is_certain")
     )
 
 
-def _with_agreeing_casts(candidates: DataFrame, titles: DataFrame, state: State) -> DataFrame:
-    """The candidates for which enough of the variant's performers also played the base."""
+def _confirmed_by_casts(candidates: DataFrame, titles: DataFrame, state: State) -> DataFrame:
+    """The candidates whose performers also played the base, or whose ending mostly means so."""
     performers = materialize(
         state.shows.join(titles, "title")
         .select("schedule_id", "spelling_id")
@@ -135,13 +145,19 @@ def _with_agreeing_casts(candidates: DataFrame, titles: DataFrame, state: State)
     in_base = performers.toDF("base_id", "member_id").withColumn("in_base", F.lit(True))
     shared = F.count("in_base")
     agrees = (shared >= MIN_SHARED_MEMBERS) & (shared >= F.count("*") * MIN_SHARED_FRACTION)
-    return (
-        candidates.join(performers, "spelling_id")
+    checked = (
+        candidates.join(performers, "spelling_id", "left")
         .join(in_base, ["base_id", "member_id"], "left")
         .groupBy(*candidates.columns)
         .agg(agrees.alias("agrees"))
-        .where("agrees")
-        .drop("agrees")
+        # A typo has no ending in common with any other.
+        .withColumn("ending", F.coalesce("ending", F.xxhash64("spelling_id", "base_id")))
+    )
+    tally = {"uses": F.count("*"), "agreeing": F.count_if("agrees")}
+    return (
+        with_group_totals(checked, ["ending"], census=candidates.dropna(), **tally)
+        .where(f"agrees OR agreeing >= greatest({MIN_USES_OF_ENDING}, uses / 2)")
+        .select(*candidates.columns)
     )
 
 

@@ -43,7 +43,7 @@ def export_rows(
     shows = state.shows.where(calendar.includes("show_date"))
     links = state.known_links()
     if months is not None:
-        shows = shows.where(calendar.month("show_date").isin(*months))
+        shows = shows.where(calendar.month("show_date").isin(list(months)))
         links = links.join(shows, "schedule_id", "left_semi")
     casts = links.groupBy("schedule_id").agg(F.sort_array(F.collect_list("member_id")).alias("ids"))
     return shows.join(casts, "schedule_id", "left").select(
@@ -58,26 +58,19 @@ def export_rows(
     )
 
 
-def touched_months(
-    changes: DataFrame, before: State, calendar: ExportCalendar = DEFAULT_CALENDAR
-) -> list[str]:
-    """The published months that a feed's effective ``changes`` to ``before`` can have altered.
+def months_of_changes(changes: DataFrame, calendar: ExportCalendar) -> set[str]:
+    """The published months that the shows in a change feed leave, enter or stay in."""
+    dates = changes.select(F.explode(F.array("show_date", "previous.show_date")).alias("show_date"))
+    return _months(dates, calendar)
 
-    These are the months that a changed show leaves or enters, and those of untouched shows
-    whose links to a so far unknown member have begun to resolve.
-    """
-    own_dates = changes.select(F.explode(F.array("show_date", "previous.show_date")).alias("date"))
-    newcomers = (
-        changes.where("roster_replaced")
-        .select(F.explode("member_ids").alias("member_id"))
-        .distinct()
-        .join(before.members, "member_id", "left_anti")
-    )
+
+def months_of_newcomers(before: State, after: State, calendar: ExportCalendar) -> set[str]:
+    """The published months with a link that has begun to resolve, as its member became known."""
+    newcomers = after.members.select("member_id").join(before.members, "member_id", "left_anti")
     # Spark splits a hot member's links only if the other side comes straight from a shuffle too.
-    resolving = before.links.join(newcomers.hint("rebalance"), "member_id", "left_semi")
-    other_dates = before.shows.join(resolving, "schedule_id", "left_semi").select("show_date")
-    dates = own_dates.union(other_dates).where(calendar.includes("date"))
-    return sorted(dates.agg(F.collect_set(calendar.month("date"))).first()[0])
+    resolving = after.links.join(newcomers.hint("rebalance"), "member_id", "left_semi")
+    ids = resolving.select("schedule_id").distinct()
+    return _months(after.shows.join(ids, "schedule_id", "left_semi"), calendar)
 
 
 def month_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -99,3 +92,8 @@ def month_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         )
         .where("added + removed + altered > 0")
     )
+
+
+def _months(shows: DataFrame, calendar: ExportCalendar) -> set[str]:
+    published = shows.where(calendar.includes("show_date"))
+    return set(published.agg(F.collect_set(calendar.month("show_date"))).first()[0])

@@ -143,6 +143,7 @@ def repeated_join(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], D
         return cached.join(values.hint("shuffle_hash"), join_keys).drop("_salt")
 
     try:
+        cached.count()
         yield join
     finally:
         cached.unpersist()

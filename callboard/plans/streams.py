@@ -8,6 +8,7 @@ from datetime import timedelta
 from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from callboard import schemas
 from callboard.filesystem import FileSystem
@@ -80,9 +81,8 @@ def stream_fetch_error_windows(
     landing, store = f"{output}/landing", fetches.error_window_store(spark, f"{output}/state")
     windows = fetches.error_windows(landed_stream(spark, landing, schemas.DETAIL_RESPONSES))
     writer = fetches.error_window_writer(windows, store, f"{output}/progress")
-    with fetches.state_on_disk(spark):
-        for _ in replay(details.drop("body"), shuffled_batches(batches), landing):
-            catch_up(writer)
+    for _ in replay(details.drop("body"), shuffled_batches(batches), landing):
+        _catch_up_with_state(spark, writer)
     return store.latest().table("windows")
 
 
@@ -105,15 +105,18 @@ def stream_listing_detail_join(
         path=f"{output}/waits", checkpointLocation=f"{output}/progress"
     )
     FileSystem(spark, output).make_folder(f"{output}/waits")
-    with fetches.state_on_disk(spark):
-        for _ in zip_longest(
-            replay(tables.listings, shuffled_batches(batches, seed=1), listings),
-            replay(tables.details.drop("body"), shuffled_batches(batches, seed=2), details),
-        ):
-            catch_up(writer)
+    for _ in zip_longest(
+        replay(tables.listings, shuffled_batches(batches, seed=1), listings),
+        replay(tables.details.drop("body"), shuffled_batches(batches, seed=2), details),
+    ):
+        _catch_up_with_state(spark, writer)
     return spark.read.schema(waits.schema).parquet(f"{output}/waits")
 
 
+def _catch_up_with_state(spark: SparkSession, writer: DataStreamWriter) -> None:
+    fetches.start_with_state_on_disk(spark, writer.trigger(availableNow=True)).awaitTermination()
+
+
 def _folded(fold: RecordFold, records: DataFrame, batch_no: Column, output: str) -> DataFrame:
     landing = f"{output}/landing"
     writer = fold.writer(landed_stream(records.sparkSession, landing, schemas.DETAIL_RECORDS))

@@ -12,8 +12,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this type has statistics, so date filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Of a repeated JSON key the last value counts; by default the document is unreadable.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording a call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A sync batch generates more classes than the default cache holds, and every batch the same.

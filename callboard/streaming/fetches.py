@@ -6,12 +6,13 @@ delay is bounded, ``max_lateness`` (such as ``"14 days"``) lets Spark retire old
 """
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
 from datetime import timedelta
+from threading import Lock
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from callboard.operators.details import detail_failed, throttled
 from callboard.operators.listings import listed_items, with_codes
@@ -27,28 +28,34 @@ ERROR_WINDOWS = KeyedTable(
     ["window_start", "endpoint"],
 )
 
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows would cost a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # One store per partition of a join instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
+_starting = Lock()
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Give the streams started in this block a state store that may outgrow executor memory.
+def start_with_state_on_disk(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a stream whose state may outgrow memory, unless the session names its own store.
 
-    Whatever the session sets explicitly is respected.
+    A stream copies the session's settings when it starts, so they are changed only for that long.
     """
-    unset = [key for key in STATE_ON_DISK if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_ON_DISK[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    with _starting:
+        unset = [key for key in STATE_ON_DISK if spark.conf.get(key, None) is None]
+        if _STATE_PROVIDER not in unset:
+            return writer.start()
+        try:
+            for key in unset:
+                spark.conf.set(key, STATE_ON_DISK[key])
+            return writer.start()
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def error_windows(
@@ -119,7 +126,18 @@ def fetch_waits(
 
 
 def _once(responses: DataFrame, key: Sequence[str], max_lateness: str | None) -> DataFrame:
-    """Drop copies. They share their fetch time, which lets a watermark expire their keys."""
+    """Drop copies. They share their fetch time, which lets a watermark expire their keys.
+
+    Unlike its batch form, the stateful step combines nothing before its shuffle, so a flood of
+    copies would all go to one task. They are first thinned out where they are read.
+    """
+
+    def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    responses = responses.mapInArrow(distinct_per_batch, responses.schema)
     if max_lateness is not None:
         responses = responses.withWatermark("fetched_at", max_lateness)
     return responses.dropDuplicates([*key, "fetched_at"])

@@ -38,6 +38,11 @@ def test_a_deployment_from_takeover_to_stream(spark, make_tables, tmp_path):
     assert published_after("export", *state, str(api)) == [1, 2, 3, 4, 5, 6]
     assert (api / "members/members.json").read_text() == '{"7":"M7"}'
 
+    main(["unload", *state, f"{tmp_path}/plain"])
+    assert spark.read.parquet(f"{tmp_path}/plain/shows.parquet").count() == 6
+    messages = spark.read.parquet(f"{tmp_path}/plain/outbox.parquet")
+    assert rows_of(messages.select("run_id", "message_no")) == bag((3, 1), (4, 1))
+
 
 def test_a_snapshot_from_a_database(spark, make_tables, tmp_path, monkeypatch):
     tables = make_tables(shows=[show(3), show(9)], members=[member(1)], show_members=links(3, 1))

@@ -192,7 +192,9 @@ def test_productions_are_seen_through_their_titles(spark, make_tables):
             ("Heron Polka / Otter Waltz", here),
         ],
         [("Otter Waltz of Leeds", strangers)],
-        [("Heron Polka", here), ("Heron Polks", here)],
+        [("Heron Polka", here), ("Heron Polks", here), ("Heron Polka Matinée", here)],
+        [("Tin Rondo", here), ("Tin Rondo Matinée", here)],
+        [("Slate Fable", here), ("Slate Fable Matinée", ())],
         [("Heron Polkq", elsewhere)],
         [(None, here)],
         [(" ", here)],

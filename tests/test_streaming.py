@@ -1,13 +1,14 @@
 """Late rows, late copies and repeated batches, in the orders that are hardest for each stream."""
 
 from datetime import timedelta
+from unittest.mock import Mock
 
 import pytest
 
 from callboard import schemas
 from callboard.streaming import fetches
 from callboard.streaming.folds import ChangeFeed, MemberBookings, ShowsUpsert
-from callboard.streaming.landing import catch_up, landed_stream
+from callboard.streaming.landing import landed_stream
 from tests.support import FETCHED, bag, detail, listing, record, rows_of, show
 
 
@@ -52,7 +53,7 @@ def test_bookings_are_taken_back(spark, fold_in, tmp_path):
 
 
 @pytest.mark.parametrize(("max_lateness", "runs"), [(None, {1, 2, 3}), ("14 days", {2, 3})])
-def test_only_a_chosen_bound_on_lateness_loses_a_pair(
+def test_only_a_chosen_bound_on_lateness_retires_state_and_loses_a_pair(
     spark, make_tables, tmp_path, max_lateness, runs
 ):
     times = {1: FETCHED, 2: FETCHED + timedelta(days=50), 3: FETCHED + timedelta(days=60)}
@@ -73,17 +74,19 @@ def test_only_a_chosen_bound_on_lateness_loses_a_pair(
         )
         tables.listings.write.parquet(listings, mode="append")
         tables.details.write.parquet(details, mode="append")
-        catch_up(writer)
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
 
+    held = {op.operatorName: op.numRowsTotal for op in query.lastProgress.stateOperators}
+    assert held["symmetricHashJoin"] == 2 * len(runs)
     found = spark.read.parquet(f"{tmp_path}/out").select("run_id")
     assert rows_of(found) == bag(*((run,) for run in runs))
 
 
-def test_the_state_store_setting_does_not_outlast_its_block(spark):
+def test_the_state_store_settings_last_only_while_a_stream_starts(spark):
     def settings() -> dict:
         return {key: spark.conf.get(key, None) for key in fetches.STATE_ON_DISK}
 
     before = settings()
-    with fetches.state_on_disk(spark):
-        assert settings() == fetches.STATE_ON_DISK
+    assert fetches.start_with_state_on_disk(spark, Mock(start=settings)) == fetches.STATE_ON_DISK
     assert settings() == before
