@@ -29,7 +29,8 @@ Arguments = argparse.Namespace
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
-    arguments.run(SparkSession.getActiveSession() or build_session(), arguments)
+    spark = SparkSession.getActiveSession() or build_session(dict(arguments.conf))
+    arguments.run(spark, arguments)
 
 
 def catalogue() -> dict[str, Query]:
@@ -124,6 +125,11 @@ def year_month(text: str) -> YearMonth:
     return parsed.year, parsed.month
 
 
+def setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _parser() -> argparse.ArgumentParser:
     data, state, calendar, output, payload = (
         argparse.ArgumentParser(add_help=False) for _ in range(5)
@@ -148,6 +154,14 @@ def _parser() -> argparse.ArgumentParser:
     syncing = [data, state, output, calendar, payload]
 
     parser = argparse.ArgumentParser(prog="callboard", description=__doc__)
+    parser.add_argument(
+        "--conf",
+        type=setting,
+        action="append",
+        default=[],
+        metavar="KEY=VALUE",
+        help="a Spark setting, which takes precedence over the recommended ones",
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(run: Callable, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:

@@ -50,12 +50,7 @@ def state_of(version: Version) -> State:
 def seeded_store(tables: Tables, root: str) -> VersionedStore:
     """The store under ``root``; a new one starts from the data folder's tables, uncopied."""
     store = state_store(tables.spark, root)
-    latest = store.latest()
-    if latest.number == 0:
-        draft = latest.draft()
-        for name in STATE_TABLES:
-            draft.adopt(name, tables.path(name))
-        draft.commit()
+    store.start_from(**{name: tables.path(name) for name in STATE_TABLES})
     return store
 
 

@@ -138,7 +138,7 @@ def _confirmed_by_casts(candidates: DataFrame, titles: DataFrame, state: State)
     performers = materialize(
         state.shows.join(titles, "title")
         .select("schedule_id", "spelling_id")
-        .join(state.links.dropna(), "schedule_id")
+        .join(state.seats(), "schedule_id")
         .select("spelling_id", "member_id")
         .distinct()
     )

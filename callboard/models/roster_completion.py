@@ -35,7 +35,7 @@ class CastModel:
         shows = state.shows.where(F.col("show_date") < F.lit(before)).select(
             "schedule_id", F.pow(1 + age / RECENCY_DAYS, -2).alias("recency")
         )
-        seats = sized_seats(state.links.dropna().distinct().join(shows, "schedule_id"), state.links)
+        seats = sized_seats(state.seats().join(shows, "schedule_id"), state.links)
         members = seats.groupBy("member_id").agg(
             F.sum("recency").alias("activity"), F.count("*").alias("shows")
         )

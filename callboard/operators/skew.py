@@ -14,13 +14,20 @@ from pyspark.sql import functions as F
 
 from callboard.workspace import checkpoint
 
+# If set, the number of rows from which a key is hot. Otherwise a key is hot if it alone would
+# overfill a shuffle partition, and has at least the default number of rows.
 HOT_KEY_ROWS_SETTING = "spark.callboard.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 250_000
+DEFAULT_HOT_KEY_ROWS = 50_000
 
 # A key that is not among this many largest holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
-_SAMPLED_ROWS_PER_HOT_KEY = 100
-_LEAST_BYTES_PER_ROW = 16
+_SAMPLED_ROWS_PER_HOT_KEY = 50
+
+# An input below this many bytes per row of a hot key is quicker to process than to examine.
+_TRIVIAL_BYTES_PER_ROW = 80
+
+# About how many pairs a join tests in the time that shuffling and sorting one row takes.
+_PAIRS_PER_ROW = 50
 
 
 @dataclass(frozen=True)
@@ -32,8 +39,8 @@ class HotKeys:
 
 
 def hot_key_rows(spark: SparkSession) -> int:
-    """The number of rows from which a key counts as hot."""
-    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    """The least number of rows that a hot key has."""
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, None) or DEFAULT_HOT_KEY_ROWS)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -44,26 +51,27 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """Estimate from a sample which keys are hot; None if there are none.
 
     The answer only decides which route a row takes, never a result, so ``rows`` may be any
-    cheap stand-in with the same keys. An input too small to hold a hot key is not even read.
+    cheap stand-in with the same keys.
     """
-    threshold = hot_key_rows(rows.sparkSession)
-    if _input_bytes(rows) < threshold * _LEAST_BYTES_PER_ROW:
+    spark = rows.sparkSession
+    threshold = hot_key_rows(spark)
+    if _input_bytes(rows) < threshold * _TRIVIAL_BYTES_PER_ROW:
         return None
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
     key_hash = F.xxhash64(*keys)
-    largest = (
+    estimates = dict(
         rows.select(key_hash.alias("key_hash"))
         .sample(fraction, seed=0)
-        .groupBy("key_hash")
-        .count()
-        .where(F.col("count") >= threshold * fraction)
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
+        .rollup("key_hash")
+        .agg(F.ceil(F.count("*") / fraction).alias("estimate"))
+        .orderBy(F.desc("estimate"))
+        .take(MAX_HOT_KEYS + 1)
     )
-    if not largest:
-        return None
-    hashes, counts = zip(*largest)
-    return HotKeys(key_hash.isin(*hashes), math.ceil(sum(counts) / fraction))
+    all_rows = estimates.pop(None, 0)
+    if spark.conf.get(HOT_KEY_ROWS_SETTING, None) is None:
+        threshold = max(threshold, all_rows / shuffle_partitions(spark))
+    hot = {hashed: estimate for hashed, estimate in estimates.items() if estimate >= threshold}
+    return HotKeys(key_hash.isin(list(hot)), sum(hot.values())) if hot else None
 
 
 def with_group_totals(
@@ -92,7 +100,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     Both inputs are read more than once, so they should be cheap or materialized.
     """
     keys = list(keys)
-    side_rows = 4 * math.isqrt(hot_key_rows(left.sparkSession))
+    side_rows = math.isqrt(hot_key_rows(left.sparkSession) * _PAIRS_PER_ROW)
     sides = left.select(*keys, F.lit(True).alias("_is_left")).unionByName(
         right.select(*keys, F.lit(False).alias("_is_left"))
     )

@@ -18,7 +18,9 @@ from callboard.jobs.sync import SyncJob
 from callboard.reports.stored import shows_with_rosters
 from callboard.sources.tables import Tables
 from callboard.streaming import fetches
-from callboard.streaming.folds import ChangeFeed, MemberBookings, RecordFold, ShowsUpsert
+from callboard.streaming.bookings import MemberBookings
+from callboard.streaming.change_feed import ChangeFeed
+from callboard.streaming.folds import RecordFold
 from callboard.streaming.landing import (
     catch_up,
     landed_stream,
@@ -26,6 +28,7 @@ from callboard.streaming.landing import (
     replay,
     shuffled_batches,
 )
+from callboard.streaming.shows import ShowsUpsert
 from callboard.streaming.sync import sync_writer
 from callboard.workspace import output_folder
 
@@ -52,7 +55,7 @@ def stream_upsert_shows(
     """The shows table after the records have arrived in no particular order."""
     tables, output = Tables(spark, data_dir), output_folder(spark, output, "stream-shows")
     fold = ShowsUpsert(spark, output)
-    fold.start_from(tables.path("shows"))
+    fold.store.start_from(shows=tables.path("shows"))
     return _folded(fold, tables.records, shuffled_batches(batches), output)
 
 

@@ -1,5 +1,7 @@
 """The published files as clients see them: their faults, their names, and their drift."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -91,6 +93,7 @@ def publish_drift(
         as_sets = rows.withColumn("member_ids", id_set("member_ids"))
         return as_sets.select(*key, F.struct(*_COMPARED_SLOTS.values()).alias(name))
 
+    exported = export_rows(replace(state, links=state.seats()), calendar, months)
     published, stored = F.col("published"), F.col("stored")
     drift = (
         F.when(stored.isNull(), "only_published")
@@ -103,7 +106,7 @@ def publish_drift(
     ]
     return (
         side(archive.newest_tuples(archive.sound_tuples(files), key), "published")
-        .join(side(export_rows(state, calendar, months), "stored"), key, "full")
+        .join(side(exported, "stored"), key, "full")
         .where(~published.eqNullSafe(stored))
         .select(
             *key,

@@ -23,7 +23,7 @@ def shows_with_rosters(state: State) -> DataFrame:
 
 def shows_with_members(state: State) -> DataFrame:
     """One row per show and member of its roster; one with null member columns for an empty one."""
-    named_links = state.links.dropna().distinct().join(state.members, "member_id", "left")
+    named_links = state.seats().join(state.members, "member_id", "left")
     return state.shows.join(named_links, "schedule_id", "left")
 
 

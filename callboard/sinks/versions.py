@@ -65,6 +65,15 @@ class VersionedStore:
         manifest = json.loads(self.fs.read_text(self.commit_path(number))) if number else {}
         return Version(self, number, **manifest)
 
+    def start_from(self, **paths: str) -> None:
+        """Adopt existing Parquet tables as the first version, unless there is one already."""
+        latest = self.latest()
+        if latest.number == 0:
+            draft = latest.draft()
+            for name, path in paths.items():
+                draft.adopt(name, path)
+            draft.commit()
+
     def commit_path(self, number: int) -> str:
         return f"{self.root}/commits/{number:08d}.json"
 

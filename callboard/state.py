@@ -38,9 +38,13 @@ class State:
         """The links whose member is stored, repeats included."""
         return self.links.dropna().join(self.members, "member_id", "left_semi")
 
+    def seats(self) -> DataFrame:
+        """The links without nulls and repeats: one row per schedule and member."""
+        return self.links.dropna().distinct()
+
     def casts(self) -> DataFrame:
-        """The distinct links whose member is stored."""
-        return self.links.dropna().distinct().join(self.members.select("member_id"), "member_id")
+        """The seats whose member is stored."""
+        return self.seats().join(self.members.select("member_id"), "member_id")
 
     def appearances(self) -> DataFrame:
         """One row per stored member and dated show that they are linked to, with the show."""

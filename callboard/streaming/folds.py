@@ -12,14 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from callboard import schemas
-from callboard.functions.dates import month_of
-from callboard.functions.schedules import is_event
-from callboard.operators.changes import COMPARED_FIELDS, NEW, UPDATED, changed_fields
-from callboard.operators.merge import DELETED
-from callboard.operators.records import accepted, schedule_timelines, with_schedule_id
+from callboard.operators.records import with_schedule_id
 from callboard.sinks.versions import Draft, KeyedTable, Version, VersionedStore
-from callboard.workspace import checkpoint, run_together
 
 
 class RecordFold(ABC):
@@ -61,172 +55,6 @@ class RecordFold(ABC):
         return rows.select(*key, known.alias("known"))
 
 
-class ShowsUpsert(RecordFold):
-    """The shows table, from records that may arrive late, out of order or twice.
-
-    A row remembers the record that gave it its values and the one that gave it its code. A show
-    that was stored from the start has neither, and keeps its code for good.
-    """
-
-    tables = {
-        "shows": KeyedTable(
-            f"{schemas.SHOWS}, last_record_id bigint, first_record_id bigint", ["schedule_id"]
-        )
-    }
-
-    def start_from(self, shows_path: str) -> None:
-        """Begin with an existing shows table, unless the fold has begun already."""
-        latest = self.store.latest()
-        if latest.number == 0:
-            draft = latest.draft()
-            draft.adopt("shows", shows_path)
-            draft.commit()
-
-    def result(self) -> DataFrame:
-        return self.store.latest().table("shows").drop("first_record_id")
-
-    def _write(self, records: DataFrame, version: Version, draft: Draft) -> None:
-        origin = ["first_record_id", "reference_code"]
-        values = ["last_record_id", "title", "show_date", "event_type"]
-        net = (
-            accepted(records)
-            .withColumnsRenamed({"code": "reference_code", "schedule_type": "event_type"})
-            .selectExpr("*", "record_id AS first_record_id", "record_id AS last_record_id")
-            .groupBy("schedule_id")
-            .agg(F.min(F.struct(*origin)).alias("origin"), F.max(F.struct(*values)).alias("values"))
-        )
-        known = F.col("known")
-        is_earlier = known.isNull() | (F.col("origin.first_record_id") < known.first_record_id)
-        is_later = F.coalesce(F.col("values.last_record_id") > known.last_record_id, F.lit(True))
-
-        def or_known(struct: str, wins: Column, fields: list[str]) -> Column:
-            return F.when(wins, F.col(struct)).otherwise(_known_fields(fields))
-
-        writes = (
-            net.join(self._remembered(version, "shows", records), "schedule_id", "left")
-            .where(is_earlier | is_later)
-            .withColumn("origin", or_known("origin", is_earlier, origin))
-            .withColumn("values", or_known("values", is_later, values))
-            .select("schedule_id", "origin.*", "values.*")
-        )
-        draft.upsert("shows", writes)
-
-
-class ChangeFeed(RecordFold):
-    """A feed of new and updated schedules, from records that arrive in processing order."""
-
-    tables = {
-        "schedules": KeyedTable(
-            "schedule_id bigint, record_id bigint, change_no bigint, title string, "
-            "show_date timestamp, member_ids array<bigint>",
-            ["schedule_id"],
-        )
-    }
-    logs = {
-        "changes": "record_id bigint, schedule_id bigint, change_no bigint, change_kind string, "
-        "changed_fields string"
-    }
-
-    def result(self) -> DataFrame:
-        return self.store.latest().log("changes")
-
-    def _write(self, records: DataFrame, version: Version, draft: Draft) -> None:
-        compared, known = list(COMPARED_FIELDS.values()), F.col("known")
-        remembered = F.when(known.isNotNull(), _known_fields(compared))
-        is_new = F.isnull("previous")
-        fields = F.when(is_new, "").otherwise(F.array_join(changed_fields(), ","))
-        kind = F.when(is_new, NEW).when(F.col("changed_fields") != "", UPDATED)
-
-        def classified(rows: DataFrame) -> DataFrame:
-            return (
-                rows.withColumn("previous", F.coalesce("previous", remembered))
-                .withColumn("changed_fields", fields)
-                .withColumn("change_kind", kind)
-            )
-
-        # Only the changes and each schedule's last record are needed further on.
-        steps = checkpoint(
-            schedule_timelines(records, *compared)
-            .with_lookup(self._remembered(version, "schedules", records))
-            .map(lambda rows: rows.where(known.isNull() | (F.col("record_id") > known.record_id)))
-            .with_previous(*compared)
-            .with_next("record_id")
-            .map(classified)
-            .with_running_sums(changes=F.isnotnull("change_kind").cast("long"))
-            .rows()
-            .where(F.isnotnull("change_kind") | F.isnull("next"))
-            .withColumn("change_no", F.col("changes") + F.zeroifnull(known.change_no))
-            .drop("known", "previous")
-        )
-        step = ["record_id", "schedule_id", "change_no"]
-        changes = steps.select(*step, "change_kind", "changed_fields").dropna(subset="change_kind")
-        latest = steps.where(F.isnull("next")).select(*step, *compared)
-        run_together(
-            self.store.spark,
-            lambda: draft.append("changes", changes),
-            lambda: draft.upsert("schedules", latest),
-        )
-
-
-class MemberBookings(RecordFold):
-    """Each member's bookings per month, from records that arrive in any order.
-
-    A schedule's newest record books its cast and takes back what the one before it had booked.
-    """
-
-    tables = {
-        "schedules": KeyedTable(
-            "schedule_id bigint, record_id bigint, month_key string, is_event boolean, "
-            "member_ids array<bigint>",
-            ["schedule_id"],
-        ),
-        "counts": KeyedTable(
-            "member_id bigint, month_key string, bookings bigint, event_bookings bigint",
-            ["member_id", "month_key"],
-        ),
-    }
-
-    def result(self) -> DataFrame:
-        return self.store.latest().table("counts")
-
-    def _write(self, records: DataFrame, version: Version, draft: Draft) -> None:
-        booking = F.struct(
-            "record_id",
-            month_of("show_date").alias("month_key"),
-            is_event("schedule_type").alias("is_event"),
-            "member_ids",
-        )
-        rebooked = checkpoint(
-            accepted(records)
-            .select("schedule_id", booking.alias("newest"))
-            .groupBy("schedule_id")
-            .agg(F.max("newest").alias("newest"))
-            .join(self._remembered(version, "schedules", records), "schedule_id", "left")
-            .where(F.isnull("known") | (F.col("newest.record_id") > F.col("known.record_id")))
-        )
-        run_together(
-            self.store.spark,
-            lambda: draft.upsert("schedules", rebooked.select("schedule_id", "newest.*")),
-            lambda: draft.upsert("counts", self._recounted(rebooked, version)),
-        )
-
-    def _recounted(self, rebooked: DataFrame, version: Version) -> DataFrame:
-        key = ["member_id", "month_key"]
-        signed = F.create_map(F.lit(1), "newest", F.lit(-1), "known")
-        deltas = (
-            rebooked.select(F.explode(signed).alias("sign", "booking"))
-            .select("sign", "booking.*", F.explode("booking.member_ids").alias("member_id"))
-            .groupBy(*key)
-            .agg(F.expr("sum(sign) AS more"), F.expr("sum(if(is_event, sign, 0)) AS more_events"))
-            .where("more != 0 OR more_events != 0")
-        )
-        counts = deltas.join(self._remembered(version, "counts", deltas), key, "left").select(
-            *key,
-            (F.zeroifnull("known.bookings") + F.col("more")).alias("bookings"),
-            (F.zeroifnull("known.event_bookings") + F.col("more_events")).alias("event_bookings"),
-        )
-        return counts.withColumn(DELETED, F.col("bookings") == 0)
-
-
-def _known_fields(fields: list[str]) -> Column:
+def known_fields(fields: list[str]) -> Column:
+    """Some fields of a remembered row, as a struct."""
     return F.struct(*(f"known.{field}" for field in fields))

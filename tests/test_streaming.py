@@ -7,8 +7,10 @@ import pytest
 
 from callboard import schemas
 from callboard.streaming import fetches
-from callboard.streaming.folds import ChangeFeed, MemberBookings, ShowsUpsert
+from callboard.streaming.bookings import MemberBookings
+from callboard.streaming.change_feed import ChangeFeed
 from callboard.streaming.landing import landed_stream
+from callboard.streaming.shows import ShowsUpsert
 from tests.support import FETCHED, bag, detail, listing, record, rows_of, show
 
 
@@ -24,7 +26,7 @@ def fold_in(make_tables):
 
 def test_an_older_record_sets_the_code_but_no_value(spark, make_tables, fold_in, tmp_path):
     fold = ShowsUpsert(spark, str(tmp_path))
-    fold.start_from(make_tables(shows=[show(1, code=None), show(3)]).path("shows"))
+    fold.store.start_from(shows=make_tables(shows=[show(1, code=None), show(3)]).path("shows"))
     newer = [record(8, 1, title=None, code="new"), record(9, 2, title="Newer", code="new")]
     older = [record(1, 1, title="Older", code="old"), record(2, 2, title="Older", code="old")]
 
