@@ -23,6 +23,7 @@ from callboard.operators.export import (
 from callboard.sinks.static_api import write_member_dictionary, write_months
 from callboard.sinks.versions import Draft, Version, VersionedStore
 from callboard.sources.static_api import published_months
+from callboard.state import State
 from callboard.workspace import materialize, run_together
 
 
@@ -79,10 +80,8 @@ def publish_if_owed(
     note = ExportNote.read(version.notes, calendar)
     if not note.owed:
         return []
-    if note.folder != folder:
-        return _publish(version, folder, calendar)
-    stale = _stale_months(store.version(note.version), version, calendar)
-    return _publish(version, folder, calendar, stale)
+    published = store.version(note.version) if note.folder == folder else None
+    return _publish(version, folder, calendar, since=published)
 
 
 def publish_all(
@@ -100,24 +99,28 @@ def republish_changed_months(
     Unlike :func:`publish_if_owed` this compares the tuples of the stale months, so a month whose
     changes cancel out keeps its file and its clients keep their cached copy.
     """
-    stale = _stale_months(before, after, calendar)
-    new_rows = materialize(export_rows(state_of(after), calendar, stale))
+    state = state_of(after)
+    stale = _stale_months(state, ExportNote.read(after.notes, calendar), before, calendar)
+    new_rows = materialize(export_rows(state, calendar, stale))
     changes = materialize(month_changes(export_rows(state_of(before), calendar, stale), new_rows))
     months = [row.month_key for row in changes.select("month_key").collect()]
     write_months(new_rows.where(F.col("month_key").isin(months)), folder, even_if_empty=months)
     return changes
 
 
-def _stale_months(before: Version, after: Version, calendar: ExportCalendar) -> set[str]:
-    changed = ExportNote.read(after.notes, calendar).changed_months
-    return {*changed, *months_of_newcomers(state_of(before), state_of(after), calendar)}
+def _stale_months(
+    state: State, note: ExportNote, since: Version, calendar: ExportCalendar
+) -> set[str]:
+    """Besides the changed months, those in which an old link has begun to resolve."""
+    return {*note.changed_months, *months_of_newcomers(state, since.table("members"), calendar)}
 
 
 def _publish(
-    version: Version, folder: str, calendar: ExportCalendar, months: set[str] | None = None
+    version: Version, folder: str, calendar: ExportCalendar, since: Version | None = None
 ) -> list[str]:
     spark, state = version.store.spark, state_of(version)
     note = ExportNote.read(version.notes, calendar)
+    months = _stale_months(state, note, since, calendar) if since else None
     outdated = set(note.changed_months) & set(published_months(spark, folder))
     written, _ = run_together(
         spark,

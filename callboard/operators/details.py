@@ -1,5 +1,7 @@
 """Detail responses: the JSON of shows and events, decoded onto one typed shape."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,6 +55,18 @@ def decode_details(responses: DataFrame, roster_field: str = DEFAULT_ROSTER_FIEL
     ``roster_state`` (``absent``, ``json_null``, ``array`` or ``other``) and ``roster_is_sound``.
     ``members`` has the entries under the key ``roster_field``, converted as far as they allow.
     """
+    schema = PAYLOAD.format(roster_field=roster_field)
+    entries = as_array(F.col("payload")[roster_field], CAST_ENTRY)
+    return (
+        with_payload(responses.dropDuplicates(DETAIL_KEY), schema)
+        .withColumns({"entries": entries, "date_text": as_text(F.col("payload.date"))})
+        .select(*DETAIL_KEY, "status", *_typed_fields(roster_field))
+    )
+
+
+@cache
+def _typed_fields(roster_field: str) -> tuple[Column, ...]:
+    """Built once, because every batch of a stream asks for the same many expressions."""
     payload = F.col("payload")
     roster = payload[roster_field]
     is_event = F.col("endpoint") == EVENT_ENDPOINT
@@ -64,27 +78,20 @@ def decode_details(responses: DataFrame, roster_field: str = DEFAULT_ROSTER_FIEL
         .otherwise("other")
     )
     entries_are_sound = F.forall("entries", _is_sound_entry).eqNullSafe(True)
-    schema = PAYLOAD.format(roster_field=roster_field)
     return (
-        with_payload(responses.dropDuplicates(DETAIL_KEY), schema)
-        .withColumns({"entries": as_array(roster, CAST_ENTRY), "date_text": as_text(payload.date)})
-        .select(
-            *DETAIL_KEY,
-            "status",
-            payload.isNotNull().alias("has_payload"),
-            as_integer(own_id).alias("schedule_id"),
-            as_text(payload.code).alias("code"),
-            as_text(payload.title).alias("title"),
-            payload.title.isNotNull().alias("has_title"),
-            is_text_or_null(payload.title).alias("title_is_sound"),
-            "date_text",
-            parse_instant("date_text").alias("show_date"),
-            as_boolean(payload.is_in_theater).alias("is_in_theater"),
-            roster_state.alias("roster_state"),
-            (roster.isNull() | entries_are_sound).alias("roster_is_sound"),
-            F.when(roster.isNull(), 0).otherwise(F.array_size("entries")).alias("entry_count"),
-            as_array(roster, TYPED_CAST_ENTRY).cast(CAST).alias("members"),
-        )
+        payload.isNotNull().alias("has_payload"),
+        as_integer(own_id).alias("schedule_id"),
+        as_text(payload.code).alias("code"),
+        as_text(payload.title).alias("title"),
+        payload.title.isNotNull().alias("has_title"),
+        is_text_or_null(payload.title).alias("title_is_sound"),
+        F.col("date_text"),
+        parse_instant("date_text").alias("show_date"),
+        as_boolean(payload.is_in_theater).alias("is_in_theater"),
+        roster_state.alias("roster_state"),
+        (roster.isNull() | entries_are_sound).alias("roster_is_sound"),
+        F.when(roster.isNull(), 0).otherwise(F.array_size("entries")).alias("entry_count"),
+        as_array(roster, TYPED_CAST_ENTRY).cast(CAST).alias("members"),
     )
 
 

@@ -64,13 +64,13 @@ def months_of_changes(changes: DataFrame, calendar: ExportCalendar) -> set[str]:
     return _months(dates, calendar)
 
 
-def months_of_newcomers(before: State, after: State, calendar: ExportCalendar) -> set[str]:
-    """The published months with a link that has begun to resolve, as its member became known."""
-    newcomers = after.members.select("member_id").join(before.members, "member_id", "left_anti")
+def months_of_newcomers(state: State, former: DataFrame, calendar: ExportCalendar) -> set[str]:
+    """The published months with a link to a member who is not among the ``former`` members."""
+    newcomers = state.members.select("member_id").join(former, "member_id", "left_anti")
     # Spark splits a hot member's links only if the other side comes straight from a shuffle too.
-    resolving = after.links.join(newcomers.hint("rebalance"), "member_id", "left_semi")
+    resolving = state.links.join(newcomers.hint("rebalance"), "member_id", "left_semi")
     ids = resolving.select("schedule_id").distinct()
-    return _months(after.shows.join(ids, "schedule_id", "left_semi"), calendar)
+    return _months(state.shows.join(ids, "schedule_id", "left_semi"), calendar)
 
 
 def month_changes(before: DataFrame, after: DataFrame) -> DataFrame:

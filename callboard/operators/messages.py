@@ -1,5 +1,7 @@
 """The notifications of each run, as a table for whatever delivers them."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,8 +52,15 @@ def _summaries(feed: DataFrame) -> DataFrame:
 
 
 def _updates(feed: DataFrame) -> DataFrame:
+    return feed.where(F.col("change_kind") == UPDATED).select(
+        "run_id", F.lit(True).alias("is_update"), "position", _update_text().alias("content")
+    )
+
+
+@cache
+def _update_text() -> Column:
     old_date = iso_text("previous.show_date")
-    content = F.concat_ws(
+    return F.concat_ws(
         "\n",
         _line(UPDATE_HEADER, "schedule_type", "code", "title"),
         F.when(F.col("title_changed"), _line(TITLE_LINE, "previous.title", "title")),
@@ -59,9 +68,6 @@ def _updates(feed: DataFrame) -> DataFrame:
         _members_line(ADDED_LINE, added_ids()),
         _members_line(REMOVED_LINE, removed_ids()),
     )
-    return feed.where(F.col("change_kind") == UPDATED).select(
-        "run_id", F.lit(True).alias("is_update"), "position", content.alias("content")
-    )
 
 
 def _line(template: str, *texts: Column | str) -> Column:

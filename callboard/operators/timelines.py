@@ -108,6 +108,9 @@ class Timelines:
 
         Only the hot keys' rows of the table are broadcast.
         """
+        # Hot keys are recognized by their hash, which depends on their type.
+        own_types = self.light.schema
+        table = table.withColumns({k: F.col(k).cast(own_types[k].dataType) for k in self.keys})
         renamed = {key: f"_looked_up_{key}" for key in self.keys}
         matches = [F.expr(only_where), *(F.col(a) == F.col(b) for a, b in renamed.items())]
 

@@ -74,6 +74,13 @@ def test_lookup_keeps_unmatched_rows(timelines):
     assert rows_of(tagged) == {(key, tags.get(key)): size for key, size in SIZES.items()}
 
 
+def test_lookup_finds_a_hot_key_of_a_narrower_type(skewed_spark):
+    rows = skewed_spark.createDataFrame([(7, n) for n in range(20)], "key bigint, place int")
+    table = skewed_spark.createDataFrame([(7, "found")], "key int, tag string")
+    tagged = Timelines.of(rows, ["key"], ["place"]).with_lookup(table).rows()
+    assert rows_of(tagged.select("tag")) == {("found",): 20}
+
+
 def test_group_totals(skewed_spark):
     rows = skewed_spark.createDataFrame(ROWS, SCHEMA)
     result = with_group_totals(rows, ["key"], size=F.count("*"))
