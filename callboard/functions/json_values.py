@@ -42,6 +42,11 @@ def as_boolean(value: Column) -> Column:
     return _of_type(value, "BOOLEAN")
 
 
+def is_integer(value: Column) -> Column:
+    """Whether a key is present and holds an integer of at most 64 bits. Never null itself."""
+    return F.schema_of_variant(value).eqNullSafe("BIGINT")
+
+
 def is_text_or_null(value: Column) -> Column:
     """Whether a key is present and holds a string or JSON null. Never null itself."""
     return value.isNotNull() & F.schema_of_variant(value).isin("STRING", "VOID")

@@ -22,6 +22,10 @@ from callboard.workspace import run_together
 
 YearMonth = tuple[int, int]
 
+# Up to this many listings, their run ids spare a batch from decoding the details of other runs.
+# Beyond it those are decoded in vain, which is cheaper than shuffling every body to find them.
+MAX_BROADCAST_LISTINGS = 1_000_000
+
 
 @dataclass(frozen=True)
 class OpenBatch:
@@ -89,17 +93,18 @@ class SyncJob:
         pending = listings
         if "listings" in version.logs:
             pending = listings.join(version.log("listings"), LISTING_KEY, "left_anti")
-        first_run, last_run = pending.agg(F.min("run_id"), F.max("run_id")).first()
-        if first_run is None:
+        count, first, last = pending.selectExpr("count(*)", "min(run_id)", "max(run_id)").first()
+        if count == 0:
             return None
 
         # The range reaches the scans, so the bodies of earlier days are not even read.
-        in_range = F.col("run_id").between(first_run, last_run)
+        in_range = F.col("run_id").between(first, last)
         draft = version.draft()
         parsed = draft.append("listings", parse_listings(pending.where(in_range)))
-        runs = parsed.select("run_id").distinct()
-        own_details = details.where(in_range).join(runs, "run_id", "left_semi")
-        judged = judge_items(parsed, decode_details(own_details, self.roster_field))
+        details = details.where(in_range)
+        if count <= MAX_BROADCAST_LISTINGS:
+            details = details.join(F.broadcast(parsed.select("run_id")), "run_id", "left_semi")
+        judged = judge_items(parsed, decode_details(details, self.roster_field))
         return OpenBatch(draft, state_of(version), parsed, draft.append("items", judged))
 
     def finish(self, batch: OpenBatch, notify: bool = True) -> Version:

@@ -77,24 +77,29 @@ def _titles(shows: DataFrame) -> DataFrame:
 
 def _decorated(titles: DataFrame, spellings: DataFrame) -> DataFrame:
     """Each spelling with the others that are a set-off part of its title or its opening words."""
+    word_count = F.size(F.split("spelling", " "))
 
-    def part(words: Column, is_certain: bool) -> Column:
-        return F.struct(F.xxhash64(words).alias("part"), F.lit(is_certain).alias("is_certain"))
+    def words(count: Column) -> Column:
+        """The first so many words of the spelling, or the last ones for a negative count."""
+        return F.call_function("substring_index", F.col("spelling"), F.lit(" "), count)
 
-    word_count = F.size(F.split("spelling", " "))
-    set_off = F.transform(F.split("title", _SETS_OFF), lambda text: part(title_words(text), True))
+    def part(text: Column, ending: Column) -> Column:
+        return F.struct(F.xxhash64(text).alias("part"), ending.alias("ending"))
+
+    no_ending = F.lit(None).cast("long")
+    set_off = F.transform(F.split("title", _SETS_OFF), lambda t: part(title_words(t), no_ending))
     opening = F.transform(
-        F.sequence(F.lit(1), word_count),
-        lambda n: part(F.call_function("substring_index", F.col("spelling"), F.lit(" "), n), False),
+        F.sequence(F.lit(1), "words"),
+        lambda count: part(words(count), F.xxhash64(words(count - F.col("words")))),
     )
     bases = _as_bases(spellings.where(word_count >= MIN_BASE_WORDS))
     return (
-        titles.select("spelling_id", "spelling", F.inline(F.concat(set_off, opening)))
+        titles.withColumn("words", word_count)
+        .select("spelling_id", F.inline(F.concat(set_off, opening)))
         .join(bases.withColumn("part", F.xxhash64("base")), "part")
         .where("spelling_id != base_id")
-        .withColumn("ending", F.expr("xxhash64(substr(spelling, length(base) + 1))"))
-        .groupBy("spelling_id", "base_id", "base_shows", "ending")
-        .agg(F.bool_or("is_certain").alias("is_certain"))
+        .groupBy("spelling_id", "base_id", "base_shows")
+        .agg(F.bool_or(F.isnull("ending")).alias("is_certain"), F.max("ending").alias("ending"))
     )
 
 

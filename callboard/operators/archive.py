@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from callboard.functions.json_values import (
     as_array,
-    as_integer,
     as_text,
+    is_integer,
     is_text_or_null,
     with_document,
 )
@@ -34,12 +34,12 @@ def decode_tuple(slots: Column) -> Column:
     schedule_id, code, title, epoch, flag, cast = (F.get(slots, i) for i in range(len(TUPLE_SLOTS)))
     is_sound = (
         (F.size(slots) == len(TUPLE_SLOTS))
-        & as_integer(schedule_id).isNotNull()
+        & is_integer(schedule_id)
         & is_text_or_null(code)
         & is_text_or_null(title)
-        & as_integer(epoch).isNotNull()
+        & is_integer(epoch)
         & as_text(flag).isin(EVENT_FLAG, SHOW_FLAG)
-        & F.forall(as_array(cast), lambda member: as_integer(member).isNotNull())
+        & F.forall(as_array(cast), is_integer)
     )
     values = F.struct(
         schedule_id.try_cast("bigint").alias("schedule_id"),

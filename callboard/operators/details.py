@@ -1,5 +1,6 @@
 """Detail responses: the JSON of shows and events, decoded onto one typed shape."""
 
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -11,10 +12,12 @@ from callboard.functions.json_values import (
     as_boolean,
     as_integer,
     as_text,
+    is_integer,
     is_text_or_null,
     with_document,
 )
 from callboard.functions.schedules import EVENT_ENDPOINT
+from callboard.operators.skew import is_trivial
 from callboard.schemas import CAST, DETAIL_KEY
 
 FIRST_HTTP_ERROR = 400
@@ -48,6 +51,17 @@ def with_payload(responses: DataFrame, schema: str) -> DataFrame:
     return parsed.withColumn("payload", F.col("payload.data")).drop("body")
 
 
+def decode_once(responses: DataFrame, decode: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a row-by-row ``decode`` that keeps the key, and drop copies.
+
+    Decoding comes first, so that no body is shuffled. Only a trivial input, which one task would
+    read alone, is shuffled first to share the work.
+    """
+    if is_trivial(responses):
+        return decode(responses.dropDuplicates(DETAIL_KEY))
+    return decode(responses).dropDuplicates(DETAIL_KEY)
+
+
 def decode_details(responses: DataFrame, roster_field: str = DEFAULT_ROSTER_FIELD) -> DataFrame:
     """One typed row per response, copies once. A field of the wrong JSON type reads as null.
 
@@ -57,11 +71,15 @@ def decode_details(responses: DataFrame, roster_field: str = DEFAULT_ROSTER_FIEL
     """
     schema = PAYLOAD.format(roster_field=roster_field)
     entries = as_array(F.col("payload")[roster_field], CAST_ENTRY)
-    return (
-        with_payload(responses.dropDuplicates(DETAIL_KEY), schema)
-        .withColumns({"entries": entries, "date_text": as_text(F.col("payload.date"))})
-        .select(*DETAIL_KEY, "status", *_typed_fields(roster_field))
-    )
+
+    def typed(rows: DataFrame) -> DataFrame:
+        return (
+            with_payload(rows, schema)
+            .withColumns({"entries": entries, "date_text": as_text(F.col("payload.date"))})
+            .select(*DETAIL_KEY, "status", *_typed_fields(roster_field))
+        )
+
+    return decode_once(responses, typed)
 
 
 @cache
@@ -96,5 +114,5 @@ def _typed_fields(roster_field: str) -> tuple[Column, ...]:
 
 
 def _is_sound_entry(entry: Column) -> Column:
-    has_id = as_integer(entry["member_id"]).isNotNull()
+    has_id = is_integer(entry["member_id"])
     return has_id & is_text_or_null(entry["name"]) & is_text_or_null(entry["type"])

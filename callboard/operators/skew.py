@@ -47,16 +47,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def is_trivial(rows: DataFrame) -> bool:
+    """Whether all that ``rows`` reads is a few megabytes. A source of unknown size never is."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
+    return sum(sizes) < hot_key_rows(rows.sparkSession) * _TRIVIAL_BYTES_PER_ROW
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """Estimate from a sample which keys are hot; None if there are none.
 
     The answer only decides which route a row takes, never a result, so ``rows`` may be any
     cheap stand-in with the same keys.
     """
+    if is_trivial(rows):
+        return None
     spark = rows.sparkSession
     threshold = hot_key_rows(spark)
-    if _input_bytes(rows) < threshold * _TRIVIAL_BYTES_PER_ROW:
-        return None
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
     key_hash = F.xxhash64(*keys)
     estimates = dict(
@@ -155,9 +162,3 @@ def repeated_join(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], D
         yield join
     finally:
         cached.unpersist()
-
-
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of everything that ``rows`` reads; huge where Spark does not know it."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))

@@ -11,7 +11,7 @@ from callboard.operators import archive
 from callboard.operators.export import DEFAULT_CALENDAR, ExportCalendar, export_rows
 from callboard.reports import published
 from callboard.sinks.static_api import write_member_dictionary, write_months
-from callboard.sources.static_api import read_member_dictionary, read_months
+from callboard.sources.static_api import read_files, read_member_dictionary, read_months
 from callboard.sources.tables import Tables
 from callboard.workspace import materialize, output_folder, save
 
@@ -21,6 +21,11 @@ def schedule_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_ids_as_text(export_rows(Tables(spark, data_dir).state).drop("show_date"))
 
 
+def monthly_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each monthly file will hold and how large a download it is, without writing it."""
+    return published.document_sizes(export_rows(Tables(spark, data_dir).state))
+
+
 def export_static_api(
     spark: SparkSession,
     data_dir: str,
@@ -54,10 +59,14 @@ def republish_changed_months(
 
 
 def load_published_schedules(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, output: str | None = None
 ) -> DataFrame:
-    """The sound tuples of old monthly files, typed; the rest is quarantined in ``output``."""
-    files = materialize(archive.parse_monthly_files(Tables(spark, data_dir).schedule_files))
+    """The sound tuples of old monthly files, typed; the rest is quarantined in ``output``.
+
+    The files are those below ``folder`` if one is given, else the table of them in ``data_dir``.
+    """
+    contents = read_files(spark, folder) if folder else Tables(spark, data_dir).schedule_files
+    files = materialize(archive.parse_monthly_files(contents))
     save(archive.quarantined_tuples(files), output_folder(spark, output, "quarantine"))
     tuples = with_ids_as_text(archive.sound_tuples(files))
     return tuples.select("file_path", "tuple_no", "month_key", *archive.TUPLE_SLOTS)

@@ -6,14 +6,8 @@ from pyspark.sql import functions as F
 from callboard.functions.dates import day_of, iso_text, month_of, parse_instant
 from callboard.functions.json_values import json_type
 from callboard.functions.schedules import is_rejected
-from callboard.operators.details import detail_failed, throttled, with_payload
-from callboard.operators.listings import (
-    item_position,
-    listed_items,
-    listing_failed,
-    parse_listings,
-    with_codes,
-)
+from callboard.operators.details import decode_once, detail_failed, throttled, with_payload
+from callboard.operators.listings import item_position, listed_items, listing_failed, parse_listings
 from callboard.operators.skew import with_group_totals
 from callboard.operators.timelines import Timelines
 from callboard.schemas import DETAIL_KEY
@@ -79,12 +73,17 @@ def compact_details(details: DataFrame) -> DataFrame:
 
 def payload_key_drift(details: DataFrame) -> DataFrame:
     """Which payload keys occur with which JSON types, in what share of payloads, and when."""
-    payloads = with_payload(details.dropDuplicates(DETAIL_KEY), "map<string, variant>")
-    keys = payloads.where(F.isnotnull("payload")).select(
-        "endpoint", "fetched_at", F.posexplode_outer("payload").alias("place", "key_name", "value")
+
+    def key_types(responses: DataFrame) -> DataFrame:
+        payloads = with_payload(responses, "map<string, variant>").where(F.isnotnull("payload"))
+        types = F.transform_values("payload", lambda _, value: json_type(value))
+        return payloads.withColumn("payload", types)
+
+    keys = decode_once(details, key_types).selectExpr(
+        "endpoint", "fetched_at", "posexplode_outer(payload) AS (place, key_name, json_type)"
     )
     # A payload is counted at its first key; an empty one at its single row without a key.
-    usage = keys.groupBy("endpoint", "key_name", json_type(F.col("value")).alias("json_type")).agg(
+    usage = keys.groupBy("endpoint", "key_name", "json_type").agg(
         F.count("*").alias("payloads"),
         F.min("fetched_at").alias("first_seen"),
         F.max("fetched_at").alias("last_seen"),
@@ -124,29 +123,26 @@ def date_format_profile(records: DataFrame) -> DataFrame:
 
 def fetch_health_daily(listings: DataFrame, details: DataFrame) -> DataFrame:
     """Per UTC day and feed: responses, copies, failures, throttling and broken bodies."""
+    listings = listings.withColumns({"fetch_day": day_of("fetched_at"), "feed": F.lit("listing")})
+    details = details.withColumns({"fetch_day": day_of("fetched_at"), "feed": F.col("endpoint")})
+    key = ["fetch_day", "feed"]
 
-    def with_copies(responses: DataFrame) -> DataFrame:
-        return responses.groupBy(*responses.columns).agg((F.count("*") - 1).alias("extra_copies"))
-
-    def graded(responses: DataFrame, feed: Column, failed: Column, usable: Column) -> DataFrame:
-        return responses.select(
-            day_of("fetched_at").alias("fetch_day"),
-            feed.alias("feed"),
-            "extra_copies",
-            failed.alias("failed"),
-            throttled().alias("throttled"),
-            (~failed & ~usable).alias("broken"),
-        )
+    def graded(responses: DataFrame, failed: Column, usable: Column) -> DataFrame:
+        flags = {"failed": failed, "throttled": throttled(), "broken": ~failed & ~usable}
+        return responses.withColumns(flags).select(*key, *flags)
+
+    def with_usable(responses: DataFrame) -> DataFrame:
+        return with_payload(responses, "struct<>").withColumn("usable", F.isnotnull("payload"))
 
-    parsed = with_codes(with_copies(listings))
-    payloads = with_payload(with_copies(details), "struct<>")
+    landed = listings.select(*key).union(details.select(*key)).groupBy(*key).count()
     return (
-        graded(parsed, F.lit("listing"), listing_failed(), F.col("readable"))
-        .unionByName(graded(payloads, F.col("endpoint"), detail_failed(), F.isnotnull("payload")))
-        .groupBy("fetch_day", "feed")
+        graded(parse_listings(listings), listing_failed(), F.col("readable"))
+        .union(graded(decode_once(details, with_usable), detail_failed(), F.col("usable")))
+        .unionByName(landed, allowMissingColumns=True)
+        .groupBy(*key)
         .agg(
-            F.count("*").alias("responses"),
-            F.sum("extra_copies").alias("extra_copies"),
+            F.count("failed").alias("responses"),
+            (F.sum("count") - F.count("failed")).alias("extra_copies"),
             *(F.count_if(flag).alias(flag) for flag in ("failed", "throttled", "broken")),
         )
         .withColumn("bad_share", (F.col("failed") + F.col("broken")) / F.col("responses"))

@@ -10,7 +10,13 @@ from callboard.functions.rosters import id_set
 from callboard.operators import archive
 from callboard.operators.export import DEFAULT_CALENDAR, ExportCalendar, export_rows
 from callboard.operators.skew import with_group_totals
-from callboard.sinks.static_api import MEMBERS_FILE, MEMBERS_FOLDER
+from callboard.sinks.static_api import (
+    MEMBERS_FILE,
+    MEMBERS_FOLDER,
+    MONTH_CLOSING,
+    MONTH_OPENING,
+    tuple_text,
+)
 from callboard.state import State
 from callboard.workspace import materialize
 
@@ -116,6 +122,17 @@ def publish_drift(
     )
 
 
+def document_sizes(rows: DataFrame) -> DataFrame:
+    """Per month of export rows, the tuples, dates and exact bytes that its file will have."""
+    frame, commas = len(MONTH_OPENING) + len(MONTH_CLOSING), F.count("*") - 1
+    return rows.groupBy("month_key").agg(
+        F.count("*").alias("tuples"),
+        F.min("show_date").alias("first_date"),
+        F.max("show_date").alias("last_date"),
+        (F.sum(F.octet_length(tuple_text())) + commas + frame).alias("file_bytes"),
+    )
+
+
 def local_month_shift(shows: DataFrame, local: ExportCalendar) -> DataFrame:
     """The shows that would be filed under another month if months followed a local zone."""
     utc = ExportCalendar(local.cutoff)

@@ -71,6 +71,11 @@ def test_each_body_is_parsed_and_shuffled_once(large, sample_dir, plan_of):
     assert plan.count("Exchange ") == 3
 
 
+def test_the_bodies_of_a_large_input_are_not_shuffled(skewed_spark, sample_dir, plan_of):
+    top_down = plan_of(decode_details(Tables(skewed_spark, sample_dir).details))
+    assert top_down.rindex("Exchange ") < top_down.index("parseJson")
+
+
 def test_a_ranking_is_cut_down_before_its_shuffle(large, sample_dir, plan_of):
     plan = plan_of(catalogue()["top_members_by_month"](large, sample_dir))
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)

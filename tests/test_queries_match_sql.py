@@ -8,13 +8,14 @@ from callboard.cli import catalogue
 from callboard.plans.sql import stated_queries
 from tests.support import rows_of, sql_result
 
-# The queries that take a route of their own for hot keys.
+# The queries that take a route of their own for hot keys or large inputs.
 SPLITTING = [
     *("daily_sync", "refetch_queue", "compact_landed_details", "delisted_codes", "message_outbox"),
     *("change_classification", "apply_records", "silent_changes", "id_collisions", "roster_wipes"),
     *("events_left_scope", "schedule_history", "member_history", "late_roster_corrections"),
     *("reverted_changes", "cast_substitutions", "audit_published_files", "twin_schedules"),
     *("schedule_identity_groups", "similar_rosters", "stream_change_feed", "payload_key_drift"),
+    *("decode_detail_payloads", "rejected_items", "fetch_health_daily"),
 ]
 
 CASES = [

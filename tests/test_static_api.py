@@ -7,9 +7,11 @@ from pyspark.errors import PySparkException
 from callboard.filesystem import FileSystem
 from callboard.operators import archive
 from callboard.operators.export import ExportCalendar, export_rows
+from callboard.plans.publishing import export_static_api, monthly_documents
 from callboard.sinks.documents import write_documents
 from callboard.sinks.static_api import write_member_dictionary, write_months
 from callboard.sources.static_api import read_files, read_member_dictionary, read_months
+from callboard.sources.tables import Tables
 from tests.support import at, bag, links, member, rows_of, show
 
 # Made up to look like the syntax around them.
@@ -51,6 +53,15 @@ def test_the_published_bytes(make_tables, tmp_path):
     }
 
 
+def test_predicted_sizes_are_those_of_the_files(spark, awkward_dir, tmp_path):
+    export_static_api(spark, awkward_dir, output=str(tmp_path))
+    files = {path.stem: path.read_bytes() for path in (tmp_path / "schedules").iterdir()}
+    predicted = monthly_documents(spark, awkward_dir).select("month_key", "tuples", "file_bytes")
+    assert rows_of(predicted) == bag(
+        *((month, len(json.loads(text)["schedules"]), len(text)) for month, text in files.items())
+    )
+
+
 def test_months_and_cutoff_can_follow_a_local_zone(make_tables):
     shows = [show(1, date=at("2023-12-31T17:00")), show(2, date=at("2024-01-31T17:00"))]
     rows = export_rows(make_tables(shows=shows).state, ExportCalendar(zone="Asia/Jakarta"))
@@ -87,7 +98,7 @@ def test_a_month_is_overwritten_and_other_files_are_left_alone(spark, make_table
 
 def test_tricky_titles_survive_being_written_and_read_in_parts(small_splits, make_tables, tmp_path):
     tables = make_tables(shows=[show(n, text, code=text) for n, text in enumerate(TRICKY)])
-    state = type(tables)(small_splits, tables.folder).state
+    state = Tables(small_splits, tables.folder).state
 
     write_months(export_rows(state), str(tmp_path))
 
