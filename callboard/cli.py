@@ -1,11 +1,10 @@
 """Sync a theater schedule with its upstream feed, publish it, and report on it."""
 
 import argparse
-import inspect
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from callboard.jobs.merge import apply_records
 from callboard.jobs.publish import publish_all, publish_if_owed
@@ -14,7 +13,7 @@ from callboard.jobs.store import snapshot_state, state_store, unload
 from callboard.jobs.sync import SyncJob, YearMonth
 from callboard.operators.details import DEFAULT_ROSTER_FIELD
 from callboard.operators.export import DEFAULT_CALENDAR, ExportCalendar
-from callboard.plans import changes, history, ingest, models, program, publishing, streams, sync
+from callboard.plans.catalogue import catalogue
 from callboard.schemas import LISTING_RESPONSES
 from callboard.session import build_session
 from callboard.sources.database import read_database_state
@@ -23,7 +22,6 @@ from callboard.sources.tables import Tables
 from callboard.streaming.landing import catch_up, landed_stream
 from callboard.streaming.sync import sync_writer
 
-Query = Callable[[SparkSession, str], DataFrame]
 Arguments = argparse.Namespace
 
 
@@ -33,16 +31,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments.run(spark, arguments)
 
 
-def catalogue() -> dict[str, Query]:
-    """Every query in :mod:`callboard.plans`, by name."""
-    return {
-        name: function
-        for module in (sync, ingest, changes, publishing, history, program, streams, models)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def _snapshot(spark: SparkSession, arguments: Arguments) -> None:
     """Take over existing tables, from Parquet or a database, as a validated version."""
     if arguments.source.startswith("jdbc:"):

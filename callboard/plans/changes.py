@@ -16,8 +16,8 @@ def change_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accepted record as new, updated or unchanged, with the fields that it changes."""
     tables = Tables(spark, data_dir)
     return changes.record_feed(tables.records, tables.state, "run_id").select(
-        *("record_id", "run_id", "schedule_id", "change_kind"),
-        *("title_changed", "date_changed", "roster_changed"),
+        "record_id", "run_id", "schedule_id", "change_kind",
+        "title_changed", "date_changed", "roster_changed",
     )
 
 

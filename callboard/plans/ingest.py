@@ -32,8 +32,8 @@ def decode_detail_payloads(
     payloads = decode_details(Tables(spark, data_dir).details).where("has_payload")
     return save(payloads.drop("has_payload"), output_folder(spark, output, "payloads")).select(
         *DETAIL_KEY,
-        *("schedule_id", "code", "title", "has_title", "show_date", "is_in_theater"),
-        *("roster_state", "entry_count"),
+        "schedule_id", "code", "title", "has_title", "show_date", "is_in_theater",
+        "roster_state", "entry_count",
     )
 
 

@@ -13,24 +13,24 @@ from tests.support import ABSENT, at, without_absent
 SCHEDULE_IDS = [-3, 0, 2**62, *range(1, 25)]
 MEMBER_IDS = [-1, 0, 2**62, *range(1, 13)]
 TITLES = [
-    *("Gala", "Gala", "Gala", "GALA", " gala\t", "Ga  la", "Ga la", "", " ", None, "None"),
-    *('"Quoted", \\', "a]],[b", "100%s `x`", "two\nlines", "Éclair ♥ 🎭", "～", "null"),
+    "Gala", "Gala", "Gala", "GALA", " gala\t", "Ga  la", "Ga la", "", " ", None, "None",
+    '"Quoted", \\', "a]],[b", "100%s `x`", "two\nlines", "Éclair ♥ 🎭", "～", "null",
 ]
 NAMES = ["Ada", "Ada", "Ada", "ada ", None, "", 'Bo "B",', "Zoë"]
 READABLE_DATES = [
-    *("2025-03-05T17:00:00.000Z", "2025-03-06T00:00:00+07:00", "2025-03-05T17:00:00"),
-    *("2025-04-01T00:00:00+07:00", "2025-03-09T02:30:00", "2025-05-20", "2024-01-01"),
-    *("2023-12-31T23:59:59.999999Z", "2025-03-05T17:00:00.5Z", "2025-02-28T20:00:00-23:30"),
+    "2025-03-05T17:00:00.000Z", "2025-03-06T00:00:00+07:00", "2025-03-05T17:00:00",
+    "2025-04-01T00:00:00+07:00", "2025-03-09T02:30:00", "2025-05-20", "2024-01-01",
+    "2023-12-31T23:59:59.999999Z", "2025-03-05T17:00:00.5Z", "2025-02-28T20:00:00-23:30",
 ]
 BAD_DATES = [
-    *(None, "", "TBA", "2025-02-30", "0000-01-01", "2025-03-05T24:00:00", "2025-03-05 17:00:00"),
-    *("2025-03-05T17:00", "2025-03-05\n", "2025-03-05Z", "2025-03-05T17:00:00.1234567Z"),
+    None, "", "TBA", "2025-02-30", "0000-01-01", "2025-03-05T24:00:00", "2025-03-05 17:00:00",
+    "2025-03-05T17:00", "2025-03-05\n", "2025-03-05Z", "2025-03-05T17:00:00.1234567Z",
     "2025-3-5",
 ]
 STORED_DATES = [
-    *("2025-03-05T17:00", "2025-03-05T17:00", "2025-03-06T17:00", "2025-04-05T17:00"),
-    *("2025-05-06T01:00", "2024-01-01", "2023-12-31T23:59:59.5", "2024-01-31T17:00"),
-    *("2024-02-29T17:00:00.25", "1969-12-31T17:00:00.5", "2024-11-03T08:30"),
+    "2025-03-05T17:00", "2025-03-05T17:00", "2025-03-06T17:00", "2025-04-05T17:00",
+    "2025-05-06T01:00", "2024-01-01", "2023-12-31T23:59:59.5", "2024-01-31T17:00",
+    "2024-02-29T17:00:00.25", "1969-12-31T17:00:00.5", "2024-11-03T08:30",
 ]
 WRONG_TYPES = [ABSENT, None, "7", 7, 7.0, True, [], {}, 2**63]
 

@@ -9,12 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from callboard.cli import catalogue
 from callboard.models.change_risk import change_risk_scores
 from callboard.models.productions import match_productions
 from callboard.models.roster_completion import hide_one_and_suggest
 from callboard.models.scope_flag import scope_flag_scores
 from callboard.plans import history, models
+from callboard.plans.catalogue import catalogue
 from callboard.plans.sql import stated_queries
 from callboard.sources.tables import Tables
 from tests.support import at, bag, links, member, record, rows_of, show, sql_result

@@ -28,10 +28,10 @@ def test_readable_dates_name_their_instant(spark):
 def test_anything_else_is_unreadable(spark):
     cases = dict.fromkeys(
         [
-            *(None, "", "2025", "2025-3-5", "2025-02-29", "0000-01-01", " 2025-03-05", "now"),
-            *("2025-03-05\n", "2025-03-05Z", "2025-03-05T17:00", "2025-03-05 17:00:00"),
-            *("2025-03-05T24:00:00", "2025-03-05T23:59:60", "2025-03-05T17:00:00."),
-            *("2025-03-05T17:00:00.1234567", "2025-03-05T17:00:00+0700", "２０２５-03-05"),
+            None, "", "2025", "2025-3-5", "2025-02-29", "0000-01-01", " 2025-03-05", "now",
+            "2025-03-05\n", "2025-03-05Z", "2025-03-05T17:00", "2025-03-05 17:00:00",
+            "2025-03-05T24:00:00", "2025-03-05T23:59:60", "2025-03-05T17:00:00.",
+            "2025-03-05T17:00:00.1234567", "2025-03-05T17:00:00+0700", "２０２５-03-05",
         ]
     )
     assert evaluate(spark, dates.parse_instant, cases) == cases

@@ -5,10 +5,10 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from callboard.cli import catalogue
 from callboard.operators.details import decode_details
 from callboard.operators.items import accepted_items, judge_items
 from callboard.operators.listings import parse_listings
+from callboard.plans.catalogue import catalogue
 from callboard.sources.tables import Tables
 
 

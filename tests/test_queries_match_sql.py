@@ -4,18 +4,18 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from callboard.cli import catalogue
+from callboard.plans.catalogue import catalogue
 from callboard.plans.sql import stated_queries
 from tests.support import rows_of, sql_result
 
 # The queries that take a route of their own for hot keys or large inputs.
 SPLITTING = [
-    *("daily_sync", "refetch_queue", "compact_landed_details", "delisted_codes", "message_outbox"),
-    *("change_classification", "apply_records", "silent_changes", "id_collisions", "roster_wipes"),
-    *("events_left_scope", "schedule_history", "member_history", "late_roster_corrections"),
-    *("reverted_changes", "cast_substitutions", "audit_published_files", "twin_schedules"),
-    *("schedule_identity_groups", "similar_rosters", "stream_change_feed", "payload_key_drift"),
-    *("decode_detail_payloads", "rejected_items", "fetch_health_daily"),
+    "daily_sync", "refetch_queue", "compact_landed_details", "delisted_codes", "message_outbox",
+    "change_classification", "apply_records", "silent_changes", "id_collisions", "roster_wipes",
+    "events_left_scope", "schedule_history", "member_history", "late_roster_corrections",
+    "reverted_changes", "cast_substitutions", "audit_published_files", "twin_schedules",
+    "schedule_identity_groups", "similar_rosters", "stream_change_feed", "payload_key_drift",
+    "decode_detail_payloads", "rejected_items", "fetch_health_daily",
 ]
 
 CASES = [
@@ -37,7 +37,7 @@ def results(request):
     tests = (item for item in request.session.items if item.parent is request.node)
     selected = [test.callspec.params["case"] for test in tests]
     fixtures = {name: request.getfixturevalue(name) for case in selected for name in case[1:]}
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=6)
     yield {case: pool.submit(run, case[0], *map(fixtures.get, case[1:])) for case in selected}
     pool.shutdown(cancel_futures=True)
 

@@ -46,7 +46,7 @@ def everything(job: SyncJob) -> dict:
 
 
 class TestRules:
-    """One batch in which each schedule is a case of its own."""
+    """One made-up batch in which each schedule is a case of its own, some broken on purpose."""
 
     @pytest.fixture(scope="class")
     @staticmethod

@@ -72,6 +72,7 @@ def test_a_snapshot_refuses_bad_keys(spark, make_tables, tmp_path, rows, message
 
 
 def test_restoring_inserts_only_missing_shows_and_only_once(make_tables, tmp_path):
+    # Made up for the test, with a last tuple that is broken on purpose.
     content = '{"schedules":[[1,"X","Old",0,"S",[9]],[2,"Y","Lost",60,"E",[5,4,5]],[3]]}'
     tables = make_tables(
         shows=[show(1)],
