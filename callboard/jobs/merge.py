@@ -46,7 +46,7 @@ def apply_records(
 ) -> Version:
     """Merge decoded records into all three tables as one version, and log those that fail."""
     version = store.latest()
-    before, draft = state_of(version), version.draft()
+    before, draft = state_of(version, with_schedule_id(records)), version.draft()
     changes, _ = run_together(
         store.spark,
         lambda: draft.append("record_journal", _record_changes(records, before)),
@@ -61,7 +61,7 @@ def write_change_sets(records: DataFrame, state: State, folder: str) -> dict[str
 
     Each row has the new values and its ``operation``. A change that was taken back gives none.
     """
-    changes = materialize(_record_changes(records, state))
+    changes = materialize(_record_changes(records, state.restricted_to(with_schedule_id(records))))
     stored = state.restricted_to(changes)
     shows, members = merge.show_writes(changes), merge.member_writes(changes)
     change_sets = {
@@ -87,5 +87,4 @@ def change_set_index(change_sets: dict[str, DataFrame]) -> DataFrame:
 
 
 def _record_changes(records: DataFrame, state: State) -> DataFrame:
-    stored = state.restricted_to(with_schedule_id(records))
-    return effective_changes(record_feed(records, stored, "run_id", "code", "members"))
+    return effective_changes(record_feed(records, state, "run_id", "code", "members"))

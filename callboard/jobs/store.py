@@ -42,9 +42,10 @@ def state_store(spark: SparkSession, root: str) -> VersionedStore:
     return VersionedStore(spark, root, STATE_TABLES, STATE_LOGS)
 
 
-def state_of(version: Version) -> State:
-    """The three tables as of one version."""
-    return State(*(version.table(name) for name in STATE_TABLES))
+def state_of(version: Version, batch: DataFrame | None = None) -> State:
+    """The three tables as of one version; given ``batch``, only the schedules that it names."""
+    shows, links = version.table("shows", batch), version.table("show_members", batch)
+    return State(shows, version.table("members"), links)
 
 
 def seeded_store(tables: Tables, root: str) -> VersionedStore:

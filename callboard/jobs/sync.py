@@ -105,7 +105,8 @@ class SyncJob:
         if count <= MAX_BROADCAST_LISTINGS:
             details = details.join(F.broadcast(parsed.select("run_id")), "run_id", "left_semi")
         judged = judge_items(parsed, decode_details(details, self.roster_field))
-        return OpenBatch(draft, state_of(version), parsed, draft.append("items", judged))
+        items = draft.append("items", judged)
+        return OpenBatch(draft, state_of(version, items), parsed, items)
 
     def finish(self, batch: OpenBatch, notify: bool = True) -> Version:
         """Merge a batch's accepted items, log its rejects and messages, and commit it all."""
@@ -113,7 +114,7 @@ class SyncJob:
 
         def journal() -> DataFrame:
             schedules = Timelines.of(accepted_items(items), ["schedule_id"], ["position"])
-            feed = change_feed(schedules, batch.before.restricted_to(items))
+            feed = change_feed(schedules, batch.before)
             return draft.append("journal", effective_changes(feed))
 
         changes, _ = run_together(

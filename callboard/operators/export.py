@@ -1,7 +1,7 @@
 """What gets published: one tuple per schedule, filed under the month of its date."""
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -38,14 +38,14 @@ def export_rows(
     """``month_key``, the six published slots and the exact date of each show from the cutoff on.
 
     ``member_ids`` has one id per link to a stored member, ascending. Given ``months``, the other
-    months' shows and links are dropped before anything is shuffled.
+    months' shows and links are dropped first.
     """
     shows = state.shows.where(calendar.includes("show_date"))
-    links = state.known_links()
     if months is not None:
         shows = shows.where(calendar.month("show_date").isin(list(months)))
-        links = links.join(shows, "schedule_id", "left_semi")
-    casts = links.groupBy("schedule_id").agg(F.sort_array(F.collect_list("member_id")).alias("ids"))
+        state = replace(state, links=state.links.join(shows, "schedule_id", "left_semi"))
+    ids = F.sort_array(F.collect_list("member_id"))
+    casts = state.known_links().groupBy("schedule_id").agg(ids.alias("ids"))
     return shows.join(casts, "schedule_id", "left").select(
         "schedule_id",
         calendar.month("show_date").alias("month_key"),

@@ -94,5 +94,5 @@ def restore_from_archive(
     tables = Tables(spark, data_dir)
     store = seeded_store(tables, output_folder(spark, output, "restore"))
     version = restore.restore_from_archive(store, tables.schedule_files)
-    restored = state_of(version).restricted_to(version.log("restored"))
+    restored = state_of(version, version.log("restored"))
     return with_ids_as_text(stored.shows_with_rosters(restored))

@@ -93,10 +93,20 @@ class Version:
     logs: dict[str, list[str]] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
-    def table(self, name: str) -> DataFrame:
+    def table(self, name: str, wanted: DataFrame | None = None) -> DataFrame:
+        """A table's rows; given ``wanted``, only those with a key that occurs in it.
+
+        The base is cut down before the patch is applied, so that few keys shuffle little of it.
+        """
         table = self.store.tables[name]
-        base = self._read(table.schema, [self.bases[name]] if name in self.bases else [])
-        return upsert(base, self.patch(name), table.key) if name in self.patches else base
+        key = list(table.key)
+        keys = None if wanted is None else wanted.select(*key).distinct()
+
+        def narrowed(rows: DataFrame) -> DataFrame:
+            return rows if keys is None else rows.join(keys, key, "left_semi")
+
+        base = narrowed(self._read(table.schema, [self.bases[name]] if name in self.bases else []))
+        return upsert(base, narrowed(self.patch(name)), key) if name in self.patches else base
 
     def patch(self, name: str) -> DataFrame:
         schema = f"{self.store.tables[name].schema}, {DELETED} boolean"

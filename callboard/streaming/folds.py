@@ -49,9 +49,8 @@ class RecordFold(ABC):
 
     def _remembered(self, version: Version, name: str, wanted: DataFrame) -> DataFrame:
         """A table's rows for the keys in ``wanted``, as those keys and the struct ``known``."""
-        table, key = version.table(name), list(self.tables[name].key)
-        known = F.struct(*(column for column in table.columns if column not in key))
-        rows = table.join(wanted.select(*key).distinct(), key, "left_semi")
+        rows, key = version.table(name, wanted), self.tables[name].key
+        known = F.struct(*(column for column in rows.columns if column not in key))
         return rows.select(*key, known.alias("known"))
 
 

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from callboard.jobs.store import seeded_store
 from callboard.operators.details import decode_details
 from callboard.operators.items import accepted_items, judge_items
 from callboard.operators.listings import parse_listings
@@ -76,6 +77,21 @@ def test_the_bodies_of_a_large_input_are_not_shuffled(skewed_spark, sample_dir,
     assert top_down.rindex("Exchange ") < top_down.index("parseJson")
 
 
+def test_few_keys_are_read_from_a_patched_table_without_shuffling_its_base(
+    large, sample_dir, tmp_path, plan_of
+):
+    tables = Tables(large, sample_dir)
+    draft = seeded_store(tables, str(tmp_path)).latest().draft()
+    draft.upsert("shows", tables.read("shows"))
+    few_keys = large.range(3).toDF("schedule_id").hint("broadcast")
+
+    lines = plan_of(draft.commit().table("shows", few_keys)).splitlines()
+
+    base_scan = next(n for n, line in enumerate(lines) if "shows.parquet" in line)
+    steps_above = (line for line in reversed(lines[:base_scan]) if re.search("Join|Exchange", line))
+    assert "BroadcastHashJoin" in next(steps_above)
+
+
 def test_a_ranking_is_cut_down_before_its_shuffle(large, sample_dir, plan_of):
     plan = plan_of(catalogue()["top_members_by_month"](large, sample_dir))
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)
