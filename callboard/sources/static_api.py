@@ -11,8 +11,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callboard.filesystem import FileSystem
-from callboard.functions.json_values import with_document
-from callboard.operators.archive import TUPLE_SLOTS, decode_tuple
 from callboard.sinks.static_api import (
     ENTRY_BOUNDARY,
     EXTENSION,
@@ -47,13 +45,22 @@ def read_months(spark: SparkSession, folder: str, months: list[str] | None = Non
         F.monotonically_increasing_id().alias("read_order"),
         F.regexp_replace("value", _MONTH_FRAME, "").alias("piece"),
     )
-    text = F.concat(F.lit("["), "piece", F.lit("]]"))
+    slots = F.from_json(F.concat(F.lit("["), "piece", F.lit("]]")), "array<string>")
     malformed = F.raise_error(F.concat(F.lit("malformed tuple in the file for "), "month_key"))
     return (
-        with_document(_numbered(pieces).where("piece != ''"), "slots", text, "array<variant>")
-        .withColumn("tuple", F.coalesce(decode_tuple(F.col("slots")), malformed))
-        .select("month_key", "tuple_no", "tuple.*")
-        .select("schedule_id", "month_key", "tuple_no", *TUPLE_SLOTS[1:])
+        _numbered(pieces)
+        .where("piece != ''")
+        .withColumn("slots", F.coalesce(slots, malformed))
+        .selectExpr(
+            "bigint(slots[0]) AS schedule_id",
+            "month_key",
+            "tuple_no",
+            "slots[1] AS reference_code",
+            "slots[2] AS title",
+            "bigint(slots[3]) AS epoch_seconds",
+            "slots[4] AS type_flag",
+            "from_json(slots[5], 'array<bigint>') AS member_ids",
+        )
     )
 
 
