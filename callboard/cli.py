@@ -1,6 +1,7 @@
 """Sync a theater schedule with its upstream feed, publish it, and report on it."""
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
@@ -27,6 +28,8 @@ Arguments = argparse.Namespace
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("callboard").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(dict(arguments.conf))
     arguments.run(spark, arguments)
 
@@ -77,7 +80,8 @@ def _apply(spark: SparkSession, arguments: Arguments) -> None:
 
 def _restore(spark: SparkSession, arguments: Arguments) -> None:
     """Insert the schedules that survive only in a folder of old monthly files."""
-    restore_from_archive(state_store(spark, arguments.state), read_files(spark, arguments.archive))
+    files = read_files(spark, arguments.archive, "*.json")
+    restore_from_archive(state_store(spark, arguments.state), files)
 
 
 def _export(spark: SparkSession, arguments: Arguments) -> None:
@@ -87,7 +91,7 @@ def _export(spark: SparkSession, arguments: Arguments) -> None:
 
 def _unload(spark: SparkSession, arguments: Arguments) -> None:
     """Write the current tables and logs to a new data folder as plain Parquet."""
-    unload(state_store(spark, arguments.state).latest(), Tables(spark, arguments.destination))
+    unload(state_store(spark, arguments.state).existing(), Tables(spark, arguments.destination))
 
 
 def _query(spark: SparkSession, arguments: Arguments) -> None:

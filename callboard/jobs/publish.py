@@ -4,6 +4,7 @@ What is owed is committed together with the merge that causes it and cleared by
 so a job that stops between merging and publishing still publishes when it is restarted.
 """
 
+import logging
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
@@ -26,6 +27,8 @@ from callboard.sources.static_api import published_months
 from callboard.state import State
 from callboard.workspace import materialize, run_together
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass
 class ExportNote:
@@ -79,6 +82,7 @@ def publish_if_owed(
     version = store.latest()
     note = ExportNote.read(version.notes, calendar)
     if not note.owed:
+        logger.info("No export is owed")
         return []
     published = store.version(note.version) if note.folder == folder else None
     return _publish(version, folder, calendar, since=published)
@@ -88,7 +92,7 @@ def publish_all(
     store: VersionedStore, folder: str, calendar: ExportCalendar = DEFAULT_CALENDAR
 ) -> list[str]:
     """Write every month whether or not an export is owed, and return the months written."""
-    return _publish(store.latest(), folder, calendar)
+    return _publish(store.existing(), folder, calendar)
 
 
 def republish_changed_months(
@@ -130,4 +134,5 @@ def _publish(
     draft = version.draft()
     ExportNote(calendar=note.calendar, folder=folder, version=version.number).write(draft.notes)
     draft.commit()
+    logger.info("Published %d monthly files to %s", len(written), folder)
     return written

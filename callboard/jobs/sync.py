@@ -1,5 +1,6 @@
 """The sync: landed responses in; merged tables, rejects, messages and monthly files out."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,13 +14,15 @@ from callboard.operators.changes import change_feed, effective_changes
 from callboard.operators.details import DEFAULT_ROSTER_FIELD, decode_details
 from callboard.operators.export import DEFAULT_CALENDAR, ExportCalendar
 from callboard.operators.items import accepted_items, judge_items, rejects
-from callboard.operators.listings import asked_for, parse_listings
+from callboard.operators.listings import asked_for, with_codes
 from callboard.operators.timelines import Timelines
 from callboard.schemas import LISTING_KEY
 from callboard.sinks.versions import Draft, Version, VersionedStore
 from callboard.state import State
 from callboard.workspace import run_together
 
+logger = logging.getLogger(__name__)
+
 YearMonth = tuple[int, int]
 
 # Up to this many listings, their run ids spare a batch from decoding the details of other runs.
@@ -90,17 +93,19 @@ class SyncJob:
     def begin(self, listings: DataFrame, details: DataFrame) -> OpenBatch | None:
         """Judge the items of the listings that are not applied yet; None if there are none."""
         version = self.store.latest()
-        pending = listings
+        pending = listings.dropDuplicates(LISTING_KEY)
         if "listings" in version.logs:
-            pending = listings.join(version.log("listings"), LISTING_KEY, "left_anti")
+            pending = pending.join(version.log("listings"), LISTING_KEY, "left_anti")
         count, first, last = pending.selectExpr("count(*)", "min(run_id)", "max(run_id)").first()
         if count == 0:
+            logger.info("No listing is pending")
             return None
+        logger.info("Syncing %d listings of runs %d to %d", count, first, last)
 
         # The range reaches the scans, so the bodies of earlier days are not even read.
         in_range = F.col("run_id").between(first, last)
         draft = version.draft()
-        parsed = draft.append("listings", parse_listings(pending.where(in_range)))
+        parsed = draft.append("listings", with_codes(pending.where(in_range)))
         details = details.where(in_range)
         if count <= MAX_BROADCAST_LISTINGS:
             details = details.join(F.broadcast(parsed.select("run_id")), "run_id", "left_semi")

@@ -13,6 +13,7 @@ independent of the table's size. A log is the union of what each batch appended.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Mapping, Sequence
 from copy import deepcopy
 from dataclasses import dataclass, field
@@ -26,6 +27,8 @@ from callboard.filesystem import FileSystem
 from callboard.operators.merge import DELETED, live_rows, upsert
 from callboard.workspace import save
 
+logger = logging.getLogger(__name__)
+
 # A patch that outgrows this share of its base is folded into a new base by the next write.
 MAX_PATCH_SHARE = 0.25
 
@@ -60,6 +63,13 @@ class VersionedStore:
         commits = [name for name in self.fs.entries(f"{self.root}/commits") if name[0].isdigit()]
         return self.version(max((int(name.partition(".")[0]) for name in commits), default=0))
 
+    def existing(self) -> Version:
+        """The newest version, for readers to whom an empty store can only be a mistaken path."""
+        latest = self.latest()
+        if latest.number == 0:
+            raise FileNotFoundError(f"no version was ever committed under {self.root}")
+        return latest
+
     def version(self, number: int) -> Version:
         """An earlier version; all of them stay readable."""
         manifest = json.loads(self.fs.read_text(self.commit_path(number))) if number else {}
@@ -184,6 +194,7 @@ class Draft:
             store.fs.rename(pending, store.commit_path(number))
         except FileExistsError as error:
             raise ConcurrentCommitError(f"version {number} of {store.root} exists") from error
+        logger.info("Committed version %d of %s", number, store.root)
         return Version(store, number, **manifest)
 
     def _write(self, name: str, rows: DataFrame) -> tuple[str, DataFrame]:

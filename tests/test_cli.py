@@ -44,6 +44,12 @@ def test_a_deployment_from_takeover_to_stream(spark, make_tables, tmp_path):
     assert rows_of(messages.select("run_id", "message_no")) == bag((3, 1), (4, 1))
 
 
+def test_a_mistyped_state_folder_is_not_published_as_empty(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        main(["export", "--state", f"{tmp_path}/typo", f"{tmp_path}/api"])
+    assert not any(tmp_path.iterdir())
+
+
 def test_a_snapshot_from_a_database(spark, make_tables, tmp_path, monkeypatch):
     tables = make_tables(shows=[show(3), show(9)], members=[member(1)], show_members=links(3, 1))
     scans = {}
