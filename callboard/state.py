@@ -14,6 +14,9 @@ class State:
 
     ``shows`` and ``members`` are unique on their ids. ``links`` has no constraint at all: it may
     hold repeats, nulls, and ids that the other two lack.
+
+    Links are joined to members first and to shows second. Nothing then depends on their being
+    partitioned by member, which leaves Spark free to split a member who is in every show.
     """
 
     shows: DataFrame

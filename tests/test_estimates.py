@@ -4,6 +4,7 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from dataclasses import replace
 from datetime import timedelta
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -151,22 +152,32 @@ def test_one_class_teaches_nothing(spark, make_tables):
     )
 
 
-def test_hidden_members_are_found_more_often_than_by_popularity(spark, medium_dir):
-    state = Tables(spark, medium_dir).state
+def checked_hit_shares(spark, folder: str) -> tuple[float, float]:
+    """The share of hits of the model and of popularity, once every suggestion is found valid."""
+    state = Tables(spark, folder).state
     earlier = state.shows.where(F.col("show_date") < models.ROSTER_SPLIT)
     rosters = dict(state.rosters().collect())
     shows = Counter(m for row in earlier.collect() for m in rosters.get(row.schedule_id, []))
 
-    rows = models.roster_completion_model(spark, medium_dir).collect()
+    rows = models.roster_completion_model(spark, folder).collect()
 
     popular_hits = 0
     for schedule_id, hidden, suggested, hit in rows:
         roster, suggested = rosters[schedule_id], {int(text) for text in suggested.split(",")}
         eligible = [m for m, _ in shows.most_common() if m == hidden or m not in roster]
         assert hidden == roster[schedule_id % len(roster)] and hit == (hidden in suggested)
-        assert len(suggested) == 5 and suggested <= set(eligible)
+        assert len(suggested) == min(5, len(eligible)) and suggested <= set(eligible)
         popular_hits += hidden in eligible[:5]
-    assert sum(row.hit for row in rows) >= max(0.4 * len(rows), popular_hits)
+    return sum(row.hit for row in rows) / len(rows), popular_hits / len(rows)
+
+
+def test_hidden_members_are_found_more_often_than_by_popularity(spark, medium_dir):
+    by_model, by_popularity = checked_hit_shares(spark, medium_dir)
+    assert by_model >= max(0.4, by_popularity)
+
+
+def test_hidden_members_are_found_among_awkward_links(spark, awkward_dir):
+    assert checked_hit_shares(spark, awkward_dir)[0] >= 0.4
 
 
 def test_suggestions_fall_back_on_whoever_is_left(make_tables):
@@ -216,3 +227,27 @@ def test_productions_are_seen_through_their_titles(spark, make_tables):
     assert rows_of(found) == bag(*((s, s - s % 100) for s, _, _ in numbered))
     figures = recap.select("production_title", "performances", "performers")
     assert rows_of(figures) == bag(("Otter Waltz", 10, 7))
+
+
+def test_any_one_slip_anywhere_in_a_title_of_any_length_is_matched(make_tables):
+    random = Random(3)
+
+    def made_up_title(words: int) -> str:
+        return " ".join("".join(random.choices("abcdefghij", k=6)) for _ in range(words))
+
+    def corrupted(title: str) -> str:
+        place = random.randrange(len(title) - 1)
+        head, (first, second), tail = title[:place], title[place : place + 2], title[place + 2 :]
+        slip = random.choice([first, first + "z", second + first, "z" + first + second])
+        return head + slip + tail
+
+    originals = [made_up_title(words) for words in (1, 2, 3, 5, 9, 60) for _ in range(4)]
+    shows = [
+        show(100 * number + n, title if n < 9 else corrupted(title))
+        for number, title in enumerate(originals)
+        for n in range(20)
+    ]
+
+    found = match_productions(make_tables(shows=shows).state).select("schedule_id", "production_id")
+
+    assert rows_of(found) == bag(*((row[0], row[0] - row[0] % 100) for row in shows))

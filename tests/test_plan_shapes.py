@@ -1,16 +1,20 @@
 """Properties of the physical plans that small data cannot show by its running time."""
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import DataFrame
 
 from callboard.jobs.store import seeded_store
 from callboard.operators.details import decode_details
+from callboard.operators.export import export_rows
 from callboard.operators.items import accepted_items, judge_items
 from callboard.operators.listings import parse_listings
 from callboard.plans.catalogue import catalogue
+from callboard.reports.recaps import member_rolling_load, schedule_rollup
 from callboard.sources.tables import Tables
+from tests.support import links, member, show
 
 
 @pytest.fixture(scope="module")
@@ -95,3 +99,32 @@ def test_few_keys_are_read_from_a_patched_table_without_shuffling_its_base(
 def test_a_ranking_is_cut_down_before_its_shuffle(large, sample_dir, plan_of):
     plan = plan_of(catalogue()["top_members_by_month"](large, sample_dir))
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)
+
+
+@pytest.mark.parametrize("report", [export_rows, member_rolling_load, schedule_rollup])
+def test_a_member_in_every_show_is_split_over_tasks(spark, make_tables, plan_of, report):
+    session = spark.newSession()
+    for key, value in {
+        "autoBroadcastJoinThreshold": "-1",
+        "adaptive.forceOptimizeSkewedJoin": "false",
+        "adaptive.advisoryPartitionSizeInBytes": "1k",
+        "adaptive.coalescePartitions.minPartitionSize": "1k",
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "adaptive.skewJoin.skewedPartitionFactor": "2",
+    }.items():
+        session.conf.set(f"spark.sql.{key}", value)
+    ids = range(1, 5_000)
+    folder = make_tables(
+        shows=[show(n) for n in ids],
+        members=[member(n) for n in [0, *ids]],
+        show_members=[link for n in ids for link in links(n, 0, n, n + 1)],
+    ).folder
+    state = Tables(session, folder).state
+    # A join is split between the tasks that wrote its input, so there must be several.
+    state = replace(state, links=state.links.repartition(4).cache())
+
+    result = report(state)
+    result.collect()
+    state.links.unpersist()
+
+    assert re.search(r"Join\(skew=true\) \[member_id", plan_of(result))
