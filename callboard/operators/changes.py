@@ -41,6 +41,12 @@ def removed_ids() -> Column:
     return F.array_except("previous.member_ids", "member_ids")
 
 
+def with_stored_roster(schedules: Timelines, state: State) -> Timelines:
+    """Add ``stored_ids`` to the rows that have no ``previous``; null where there are no links."""
+    rosters = state.rosters().withColumnRenamed("member_ids", "stored_ids")
+    return schedules.with_lookup(rosters, only_where="previous IS NULL")
+
+
 def change_feed(schedules: Timelines, state: State) -> DataFrame:
     """Compare each accepted record with its schedule's previous one, else with the stored state.
 
@@ -53,7 +59,7 @@ def change_feed(schedules: Timelines, state: State) -> DataFrame:
     shows = state.shows.selectExpr(
         "schedule_id", "struct(title, show_date, event_type, reference_code) AS stored"
     )
-    rosters = state.rosters().withColumnRenamed("member_ids", "stored_ids")
+    schedules = schedules.with_previous("title", "show_date", "schedule_type", "member_ids")
     predecessor = {
         "is_stored": "stored IS NOT NULL",
         "stored_code": "stored.reference_code",
@@ -74,9 +80,7 @@ def change_feed(schedules: Timelines, state: State) -> DataFrame:
         WHEN title_changed OR date_changed OR roster_changed THEN '{UPDATED}'
         ELSE '{UNCHANGED}' END"""
     return (
-        schedules.with_previous("title", "show_date", "schedule_type", "member_ids")
-        .with_lookup(shows)
-        .with_lookup(rosters, only_where="previous IS NULL")
+        with_stored_roster(schedules.with_lookup(shows), state)
         .rows()
         .withColumns({name: F.expr(sql) for name, sql in predecessor.items()})
         .withColumns({name: F.expr(sql) for name, sql in flags.items()})
@@ -92,6 +96,19 @@ def record_feed(records: DataFrame, state: State, *columns: str) -> DataFrame:
     return feed.withColumn("position", F.col("record_id"))
 
 
+def roster_feed(records: DataFrame, state: State, *columns: str) -> DataFrame:
+    """Only ``roster_replaced`` of :func:`record_feed`, which needs no show, title or date."""
+    rosters = schedule_timelines(records, "member_ids", *columns).with_previous("member_ids")
+    compared = with_stored_roster(rosters, state).rows()
+    return compared.selectExpr(
+        "schedule_id",
+        "record_id AS position",
+        "member_ids",
+        *columns,
+        "member_ids != coalesce(previous.member_ids, stored_ids, array()) AS roster_replaced",
+    )
+
+
 def effective_changes(feed: DataFrame) -> DataFrame:
     """The part of a feed that merges and messages need, usually a small one.
 

@@ -41,7 +41,7 @@ def message_outbox(spark: SparkSession, data_dir: str, output: str | None = None
 def upsert_shows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write and return the shows after the batch: the last write wins, the first code stays."""
     tables = Tables(spark, data_dir)
-    shows = tables.state.shows
+    shows = tables.shows
     writes = materialize(merge.show_writes_from_records(accepted(tables.records), shows))
     return save(merge.upsert(shows, writes, ["schedule_id"]), output_folder(spark, output, "shows"))
 
@@ -50,7 +50,7 @@ def upsert_members(spark: SparkSession, data_dir: str, output: str | None = None
     """Write and return the members after the batch; only a changed roster writes its members."""
     tables = Tables(spark, data_dir)
     state = tables.state
-    writes = materialize(merge.member_writes(changes.record_feed(tables.records, state, "members")))
+    writes = materialize(merge.member_writes(changes.roster_feed(tables.records, state, "members")))
     merged = merge.upsert(state.members, writes, ["member_id"])
     return save(merged, output_folder(spark, output, "members"))
 
@@ -59,7 +59,7 @@ def replace_rosters(spark: SparkSession, data_dir: str, output: str | None = Non
     """Write and return the links after the batch; those of unchanged rosters stay as they are."""
     tables = Tables(spark, data_dir)
     state = tables.state
-    rosters = materialize(merge.roster_writes(changes.record_feed(tables.records, state)))
+    rosters = materialize(merge.roster_writes(changes.roster_feed(tables.records, state)))
     merged = merge.upsert(state.links, merge.link_writes(rosters), ["schedule_id"])
     return save(merged, output_folder(spark, output, "show-members"))
 
@@ -82,13 +82,13 @@ def state_change_set(spark: SparkSession, data_dir: str, output: str | None = No
 def new_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schedules that the batch brings for the first time, as they first arrived."""
     tables = Tables(spark, data_dir)
-    return batch.new_schedules(tables.records, tables.state.shows)
+    return batch.new_schedules(tables.records, tables.shows)
 
 
 def new_counts_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """New schedules counted by the month in which they take place."""
     tables = Tables(spark, data_dir)
-    return batch.new_counts_by_month(tables.records, tables.state.shows)
+    return batch.new_counts_by_month(tables.records, tables.shows)
 
 
 def roster_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,13 +100,13 @@ def roster_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def silent_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes of type and code, which no message reports."""
     tables = Tables(spark, data_dir)
-    return batch.silent_changes(tables.records, tables.state.shows)
+    return batch.silent_changes(tables.records, tables.shows)
 
 
 def id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schedule ids over which a show and an event overwrite each other."""
     tables = Tables(spark, data_dir)
-    return batch.id_collisions(tables.records, tables.state.shows)
+    return batch.id_collisions(tables.records, tables.shows)
 
 
 def stale_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,4 +118,4 @@ def stale_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def events_left_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored events that upstream no longer places in the theater."""
     tables = Tables(spark, data_dir)
-    return batch.events_left_scope(tables.records, tables.state.shows)
+    return batch.events_left_scope(tables.records, tables.shows)

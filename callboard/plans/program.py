@@ -20,13 +20,13 @@ def twin_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The titles that differ only in case or spacing, with a preferred spelling."""
-    return stored.title_variants(Tables(spark, data_dir).read("shows"))
+    return stored.title_variants(Tables(spark, data_dir).shows)
 
 
 def schedule_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schedule ids that are one schedule reissued upstream."""
     tables = Tables(spark, data_dir)
-    return stored.identity_groups(tables.records, tables.state.shows)
+    return stored.identity_groups(tables.records, tables.shows)
 
 
 def member_year_recap(spark: SparkSession, data_dir: str) -> DataFrame:

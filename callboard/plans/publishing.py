@@ -100,5 +100,5 @@ def publish_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def local_month_shift(spark: SparkSession, data_dir: str, zone: str = "+07:00") -> DataFrame:
     """The shows that change their monthly file if months follow ``zone`` instead of UTC."""
-    shows = Tables(spark, data_dir).read("shows")
+    shows = Tables(spark, data_dir).shows
     return published.local_month_shift(shows, ExportCalendar(zone=zone))

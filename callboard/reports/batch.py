@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from callboard.functions.dates import month_as_written
 from callboard.functions.rosters import ids_text, or_empty
 from callboard.functions.schedules import EVENT_FLAG, SHOW, SHOW_FLAG, is_accepted, is_event
-from callboard.operators.changes import record_feed
+from callboard.operators.changes import roster_feed
 from callboard.operators.records import (
     accepted,
     judge_records,
@@ -146,7 +146,7 @@ def stale_members(records: DataFrame, state: State) -> DataFrame:
 
     A merge writes members only with a replaced roster, so it misses news in an unchanged one.
     """
-    entries = record_feed(records, state, "members").select(
+    entries = roster_feed(records, state, "members").select(
         "position", "roster_replaced", F.posexplode("members").alias("place", "entry")
     )
     identity, order = F.struct("entry.name", "entry.member_type"), F.struct("position", "place")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from callboard.functions.dates import minutes_until, month_of
 from callboard.functions.rosters import ids_text, or_empty
-from callboard.operators.changes import COMPARED_FIELDS, added_ids, removed_ids
+from callboard.operators.changes import COMPARED_FIELDS, added_ids, removed_ids, with_stored_roster
 from callboard.operators.records import (
     FETCH_ORDER,
     accepted,
@@ -129,13 +129,14 @@ def reverted_changes(records: DataFrame) -> DataFrame:
 
 def roster_wipes(records: DataFrame, state: State) -> DataFrame:
     """The records whose empty cast erases a roster, and whether that cast came back."""
-    stored = state.rosters().withColumnRenamed("member_ids", "stored_ids")
-    return (
+    casts = (
         schedule_timelines(records, "member_ids")
         .stretches("member_ids", record_id=F.min("record_id"))
         .with_previous("member_ids")
         .with_next("record_id", "member_ids")
-        .with_lookup(stored, only_where="previous IS NULL")
+    )
+    return (
+        with_stored_roster(casts, state)
         .rows()
         .withColumn("lost", F.coalesce("previous.member_ids", "stored_ids"))
         .where("size(member_ids) = 0 AND size(lost) > 0")

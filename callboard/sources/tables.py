@@ -47,10 +47,15 @@ class Tables:
         """Details that were decoded before they landed."""
         return self.read("detail_records")
 
+    @property
+    def shows(self) -> DataFrame:
+        """The stored schedules, for jobs that need no more of the state."""
+        return self.read("shows")
+
     @property
     def state(self) -> State:
         """The stored tables before any feed is applied."""
-        return State(self.read("shows"), self.read("members"), self.read("show_members"))
+        return State(self.shows, self.read("members"), self.read("show_members"))
 
     @property
     def schedule_files(self) -> DataFrame:

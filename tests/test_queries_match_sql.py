@@ -15,7 +15,7 @@ SPLITTING = [
     "events_left_scope", "schedule_history", "member_history", "late_roster_corrections",
     "reverted_changes", "cast_substitutions", "audit_published_files", "twin_schedules",
     "schedule_identity_groups", "similar_rosters", "stream_change_feed", "payload_key_drift",
-    "decode_detail_payloads", "rejected_items", "fetch_health_daily",
+    "decode_detail_payloads", "rejected_items", "fetch_health_daily", "upsert_members",
 ]
 
 CASES = [
