@@ -44,7 +44,11 @@ def append_messages(draft: Draft, changes: DataFrame) -> None:
 def apply_records(
     store: VersionedStore, records: DataFrame, calendar: ExportCalendar = DEFAULT_CALENDAR
 ) -> Version:
-    """Merge decoded records into all three tables as one version, and log those that fail."""
+    """Merge decoded records into all three tables as one version, and log those that fail.
+
+    Unlike the sync this applies all that it is given. A batch that stopped before its commit can
+    be run again; one that is repeated after it gives the same shows and links but is logged twice.
+    """
     version = store.latest()
     before, draft = state_of(version, with_schedule_id(records)), version.draft()
     changes, _ = run_together(

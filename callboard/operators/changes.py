@@ -15,14 +15,12 @@ NEW, UPDATED, UNCHANGED = "new", "updated", "unchanged"
 COMPARED_FIELDS = {"title": "title", "date": "show_date", "roster": "member_ids"}
 
 
-def differs(column: str, other: str = "previous") -> Column:
-    """Whether a column differs from its namesake in the struct ``other``; two nulls are equal."""
-    return ~F.col(column).eqNullSafe(F.col(other)[column])
-
-
-def changed_fields(other: str = "previous") -> Column:
-    """The names of the compared fields that differ from the struct ``other``, as an array."""
-    names = (F.when(differs(column, other), name) for name, column in COMPARED_FIELDS.items())
+def changed_fields() -> Column:
+    """The names of the compared fields that differ from ``previous``; two nulls are equal."""
+    names = (
+        F.when(F.expr(f"{column} IS DISTINCT FROM previous.{column}"), name)
+        for name, column in COMPARED_FIELDS.items()
+    )
     return F.array_compact(F.array(*names))
 
 
