@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from callboard.functions.evaluation import with_columns_once
 from callboard.functions.titles import title_words
 from callboard.operators.components import connected_components
-from callboard.operators.skew import shuffle_partitions, tiled_join, with_group_totals
+from callboard.operators.skew import fixed_partitions, tiled_join, with_group_totals
 from callboard.state import State
 from callboard.workspace import materialize
 
@@ -124,7 +124,7 @@ def _mistyped(spellings: DataFrame) -> DataFrame:
         .where("base_shows > shows OR base_shows = shows AND base_id < spelling_id")
         .select("spelling_id", "base_id")
         # A fixed number, since these few bytes of ids each stand for comparing two whole titles.
-        .repartition(shuffle_partitions(masked.sparkSession), "spelling_id", "base_id")
+        .repartition(fixed_partitions(masked), "spelling_id", "base_id")
         .distinct()
         .join(spellings, "spelling_id")
         .join(_as_bases(spellings), "base_id")

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callboard.operators.skew import shuffle_partitions, tiled_join, with_group_totals
+from callboard.operators.skew import fixed_partitions, tiled_join, with_group_totals
 from callboard.state import State
 from callboard.workspace import materialize
 
@@ -81,7 +81,7 @@ def ordinary_pairs(
     return (
         seats.where(F.col("cast_size").between(2, largest_ordinary))
         # A fixed number, since Spark would size these tasks by their input and not their output.
-        .repartition(shuffle_partitions(seats.sparkSession), "schedule_id")
+        .repartition(fixed_partitions(seats), "schedule_id")
         .groupBy("schedule_id")
         .agg(cast.alias("ids"), F.first(show_weight).alias("weight"))
         .selectExpr("ids", "weight", "posexplode(ids) AS (place, a)")

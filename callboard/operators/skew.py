@@ -25,6 +25,7 @@ _SAMPLED_ROWS_PER_HOT_KEY = 50
 
 # An input below this many bytes per row of a hot key is quicker to process than to examine.
 _TRIVIAL_BYTES_PER_ROW = 80
+_LEAST_TASK_BYTES = 1 << 20
 
 # About how many pairs a join tests in the time that shuffling and sorting one row takes.
 _PAIRS_PER_ROW = 50
@@ -47,11 +48,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fixed_partitions(rows: DataFrame) -> int:
+    """A partition count for a step that Spark cannot or should not resize while it runs.
+
+    It is the session's, unless that would give a small input more tasks than there are cores.
+    """
+    spark = rows.sparkSession
+    useful = max(spark.sparkContext.defaultParallelism, _input_bytes(rows) // _LEAST_TASK_BYTES)
+    return min(shuffle_partitions(spark), useful)
+
+
 def is_trivial(rows: DataFrame) -> bool:
-    """Whether all that ``rows`` reads is a few megabytes. A source of unknown size never is."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
-    return sum(sizes) < hot_key_rows(rows.sparkSession) * _TRIVIAL_BYTES_PER_ROW
+    """Whether all that ``rows`` reads is a few megabytes."""
+    return _input_bytes(rows) < hot_key_rows(rows.sparkSession) * _TRIVIAL_BYTES_PER_ROW
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
@@ -122,7 +131,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     if grids.isEmpty():
         return left.join(right, keys)
 
-    tile = [*keys, "_left", "_right"]
+    tile, partitions = [*keys, "_left", "_right"], shuffle_partitions(left.sparkSession)
 
     def dealt_to_tiles(side: DataFrame, own: str, other: str) -> DataFrame:
         own_parts, other_parts = (F.coalesce(f"{axis}_parts", F.lit(1)) for axis in (own, other))
@@ -131,7 +140,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
             F.pmod(F.xxhash64(*side.columns), own_parts).alias(own),
             F.explode(F.sequence(F.lit(0), other_parts - 1)).alias(other),
         )
-        return dealt.repartition(shuffle_partitions(side.sparkSession), *tile)
+        return dealt.repartition(partitions, *tile)
 
     left_tiles = dealt_to_tiles(left, "_left", "_right")
     return left_tiles.join(dealt_to_tiles(right, "_right", "_left"), tile).drop("_left", "_right")
@@ -144,7 +153,7 @@ def repeated_join(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], D
     This is for iterations, in which only the values change. The rows of a hot key are salted
     over all partitions, and its value row is repeated for each.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
+    partitions = fixed_partitions(rows)
     hot = find_hot_keys(rows, [key])
     join_keys = [key] if hot is None else [key, "_salt"]
     if hot is not None:
@@ -155,10 +164,17 @@ def repeated_join(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], D
     def join(values: DataFrame) -> DataFrame:
         if hot is not None:
             values = values.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return cached.join(values.hint("shuffle_hash"), join_keys).drop("_salt")
+        aligned = values.repartition(partitions, *join_keys).hint("shuffle_hash")
+        return cached.join(aligned, join_keys).drop("_salt")
 
     try:
         cached.count()
         yield join
     finally:
         cached.unpersist()
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of everything that ``rows`` reads; huge where Spark does not know it."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))

@@ -15,6 +15,7 @@ from callboard.filesystem import FileSystem
 from callboard.functions.rosters import with_ids_as_text
 from callboard.jobs.store import seeded_store, state_of
 from callboard.jobs.sync import SyncJob
+from callboard.operators.skew import fixed_partitions
 from callboard.reports.stored import shows_with_rosters
 from callboard.sources.tables import Tables
 from callboard.streaming import fetches
@@ -85,7 +86,7 @@ def stream_fetch_error_windows(
     windows = fetches.error_windows(landed_stream(spark, landing, schemas.DETAIL_RESPONSES))
     writer = fetches.error_window_writer(windows, store, f"{output}/progress")
     for _ in replay(details.drop("body"), shuffled_batches(batches), landing):
-        _catch_up_with_state(spark, writer)
+        _catch_up_with_state(writer, details)
     return store.latest().table("windows")
 
 
@@ -112,12 +113,14 @@ def stream_listing_detail_join(
         replay(tables.listings, shuffled_batches(batches, seed=1), listings),
         replay(tables.details.drop("body"), shuffled_batches(batches, seed=2), details),
     ):
-        _catch_up_with_state(spark, writer)
+        _catch_up_with_state(writer, tables.details)
     return spark.read.schema(waits.schema).parquet(f"{output}/waits")
 
 
-def _catch_up_with_state(spark: SparkSession, writer: DataStreamWriter) -> None:
-    fetches.start_with_state_on_disk(spark, writer.trigger(availableNow=True)).awaitTermination()
+def _catch_up_with_state(writer: DataStreamWriter, table: DataFrame) -> None:
+    """As :func:`catch_up`, with the state sized for the whole of ``table``."""
+    once, partitions = writer.trigger(availableNow=True), fixed_partitions(table)
+    fetches.start_with_state_on_disk(table.sparkSession, once, partitions).awaitTermination()
 
 
 def _folded(fold: RecordFold, records: DataFrame, batch_no: Column, output: str) -> DataFrame:

@@ -5,7 +5,7 @@ no row is ever dropped; the state, a few narrow columns per response, lives in R
 delay is bounded, ``max_lateness`` (such as ``"14 days"``) lets Spark retire older state.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import timedelta
 from threading import Lock
 
@@ -40,22 +40,24 @@ STATE_ON_DISK = {
 _starting = Lock()
 
 
-def start_with_state_on_disk(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+def start_with_state_on_disk(
+    spark: SparkSession, writer: DataStreamWriter, partitions: int
+) -> StreamingQuery:
     """Start a stream whose state may outgrow memory, unless the session names its own store.
 
-    A stream copies the session's settings when it starts, so they are changed only for that long.
+    The first start fixes the number of state ``partitions`` for good. A stream copies the
+    session's settings when it starts, so they are changed only for that long.
     """
     with _starting:
-        unset = [key for key in STATE_ON_DISK if spark.conf.get(key, None) is None]
-        if _STATE_PROVIDER not in unset:
-            return writer.start()
+        settings = {"spark.sql.shuffle.partitions": str(partitions)}
+        if spark.conf.get(_STATE_PROVIDER, None) is None:
+            settings |= STATE_ON_DISK
+        former = {key: spark.conf.get(key, None) for key in settings}
+        _configure(spark, settings)
         try:
-            for key in unset:
-                spark.conf.set(key, STATE_ON_DISK[key])
             return writer.start()
         finally:
-            for key in unset:
-                spark.conf.unset(key)
+            _configure(spark, former)
 
 
 def error_windows(
@@ -125,6 +127,14 @@ def fetch_waits(
     )
 
 
+def _configure(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for key, value in settings.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
 def _once(responses: DataFrame, key: Sequence[str], max_lateness: str | None) -> DataFrame:
     """Drop copies. They share their fetch time, which lets a watermark expire their keys.
 

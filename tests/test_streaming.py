@@ -86,9 +86,11 @@ def test_only_a_chosen_bound_on_lateness_retires_state_and_loses_a_pair(
 
 
 def test_the_state_store_settings_last_only_while_a_stream_starts(spark):
+    wanted = {**fetches.STATE_ON_DISK, "spark.sql.shuffle.partitions": "3"}
+
     def settings() -> dict:
-        return {key: spark.conf.get(key, None) for key in fetches.STATE_ON_DISK}
+        return {key: spark.conf.get(key, None) for key in wanted}
 
     before = settings()
-    assert fetches.start_with_state_on_disk(spark, Mock(start=settings)) == fetches.STATE_ON_DISK
+    assert fetches.start_with_state_on_disk(spark, Mock(start=settings), partitions=3) == wanted
     assert settings() == before
