@@ -1,10 +1,10 @@
 """Connected components by repeated contraction.
 
-In each pass every task joins up the edges that it holds and names each local component after
-its member with the least random priority. Components that share a node become the edges of the
-next, smaller graph. A pass removes at least a quarter of the nodes in expectation, whatever the
-graph's shape (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020), and
-nearly all of them where related ids are close together.
+In each pass every task joins up its edges, one bounded chunk at a time, and names each local
+component after its member with the least random priority. Components that share a node become the
+edges of the next, smaller graph. A pass removes at least a quarter of the nodes in expectation,
+whatever the graph's shape (Boegeholz, Brand and Todor, "In-database connected component analysis",
+2020), and nearly all of them where related ids are close together.
 """
 
 import sys
@@ -23,8 +23,11 @@ from callboard.workspace import materialize
 # Executors receive this module's functions with the task, so they need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A task holds this many edges at once, however large its partition is: about 50 MB of arrays.
+CHUNK_EDGES = 250_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, *, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
     """``node`` and ``component``, the least connected id, for a table of two bigint columns.
 
     Only nodes with an edge to another node appear.
@@ -32,9 +35,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.toDF("a", "b").where("a != b")
     passes = []
     for seed in count():
-        contracted = materialize(_contraction_pass(edges, seed))
-        passes.append(contracted.select("node", "leader"))
-        edges = contracted.selectExpr("leader AS a", "explode(rivals) AS b")
+        named = materialize(_chunk_leaders(edges, seed, chunk_edges))
+        chosen = F.max(F.struct("is_home", "leader"))["leader"]
+        passes.append(named.groupBy("node").agg(chosen.alias("leader")))
+        rivals = named.join(passes[-1].toDF("node", "chosen"), "node").where("leader != chosen")
+        edges = materialize(rivals.selectExpr("leader AS a", "chosen AS b"))
         if edges.isEmpty():
             break
 
@@ -45,28 +50,36 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return with_group_totals(labels, ["leader"], component=F.min("node")).drop("leader")
 
 
-def _contraction_pass(edges: DataFrame, seed: int) -> DataFrame:
-    """Per node its ``leader``, and as ``rivals`` the at most one other leader per task."""
+def _chunk_leaders(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
+    """Per node and chunk that mentions it, the node's ``leader`` there."""
 
-    def local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = list(batches)
-        if held:
-            sources, targets = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
+    def leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, chunk_edges):
+            sources, targets = (column.to_numpy() for column in chunk.columns)
             yield from _local_leaders(sources, targets, seed).to_batches()
 
     return (
         edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
         .distinct()
-        .repartitionByRange("node", "neighbour")
-        .mapInArrow(local_leaders, "node bigint, leader bigint, is_home boolean")
-        .groupBy("node")
-        .agg(F.max_by("leader", "is_home").alias("leader"), F.collect_set("leader").alias("named"))
-        .selectExpr("node", "leader", "array_remove(named, leader) AS rivals")
+        .orderBy("node", "neighbour")
+        .mapInArrow(leaders, "node bigint, leader bigint, is_home boolean")
     )
 
 
+def chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The rows of ``batches``, ``size`` at a time, reading no more than one batch ahead."""
+    held = None
+    for batch in batches:
+        held = pa.Table.from_batches([*(held.to_batches() if held else []), batch])
+        while len(held) >= size:
+            yield held[:size]
+            held = held[size:]
+    if held:
+        yield held
+
+
 def _local_leaders(sources: np.ndarray, targets: np.ndarray, seed: int) -> pa.Table:
-    """The leader of each node in one task's edges, and whether the node's own edges are here."""
+    """The leader of each node in one chunk, and whether the node's own edges are here."""
     nodes, ends = np.unique(np.concatenate([sources, targets]), return_inverse=True)
     multiplier = np.random.default_rng(seed).integers(2**64, dtype=np.uint64) | np.uint64(1)
     by_priority = np.argsort(nodes.astype(np.uint64) * multiplier)
