@@ -3,12 +3,14 @@
 Titles with the same words are one *spelling*. A spelling is a variant of another, its base, if
 
 - punctuation sets the base off within it, as in ``"Tin Waltz" Encore`` or ``Tin Waltz - Leeds``;
-- it is one slip of the keyboard away from a base that is performed much more often;
+- it is one slip of the keyboard away from a base that is performed much more often, unless it
+  recurs with a cast of its own, as ``Team B Stage`` does beside ``Team A Stage``;
 - it is one slip away or merely goes on after the base, and the casts of the two agree; or
 - it goes on with an ending, such as ``Matinée``, with which the casts usually agree.
 
-Each variant follows only its most performed base, so that a title which mentions two works does
-not merge them. A production is a connected group of spellings.
+Each variant follows only one base, so that a title which mentions two works does not merge them:
+the one whose cast agrees best with its own, and else the most performed. A production is a
+connected group of spellings.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +25,6 @@ from callboard.workspace import materialize
 
 _SETS_OFF = r'\s\p{Pd}\s|[:;,|/\\\n"“”«»()\[\]]'
 
-MIN_BASE_WORDS = 2
 ESTABLISHED_RATIO = 3
 MIN_SHARED_MEMBERS, MIN_SHARED_FRACTION = 2, 1 / 3
 MIN_USES_OF_ENDING = 3
@@ -41,10 +42,8 @@ def match_productions(state: State) -> DataFrame:
     candidates = materialize(
         _decorated(titles, spellings).unionByName(_mistyped(spellings), allowMissingColumns=True)
     )
-    confirmed = candidates.where("is_certain").unionByName(
-        _confirmed_by_casts(candidates.where("NOT is_certain"), titles, state)
-    )
-    best_base = F.min_by("base_id", F.struct(-F.col("base_shows"), "base_id"))
+    confirmed = _confirmed(_with_cast_overlap(candidates, titles, state))
+    best_base = F.expr("min_by(base_id, (if(agrees, -shared, 0), -base_shows, base_id))")
     groups = connected_components(confirmed.groupBy("spelling_id").agg(best_base))
     grouped = titles.join(groups.toDF("spelling_id", "production_id"), "spelling_id", "left")
     commonest_first = F.struct(-F.col("title_shows"), F.length("title"), "title")
@@ -92,14 +91,14 @@ def _decorated(titles: DataFrame, spellings: DataFrame) -> DataFrame:
         F.sequence(F.lit(1), "words"),
         lambda count: part(words(count), F.xxhash64(words(count - F.col("words")))),
     )
-    bases = _as_bases(spellings.where(word_count >= MIN_BASE_WORDS))
+    bases = _as_bases(spellings)
     return (
         titles.withColumn("words", word_count)
         .select("spelling_id", F.inline(F.concat(set_off, opening)))
         .join(bases.withColumn("part", F.xxhash64("base")), "part")
         .where("spelling_id != base_id")
         .groupBy("spelling_id", "base_id", "base_shows")
-        .agg(F.bool_or(F.isnull("ending")).alias("is_certain"), F.max("ending").alias("ending"))
+        .agg(F.bool_or(F.isnull("ending")).alias("is_set_off"), F.max("ending").alias("ending"))
     )
 
 
@@ -133,13 +132,13 @@ def _mistyped(spellings: DataFrame) -> DataFrame:
     return (
         with_columns_once(near, edits=F.levenshtein("spelling", "base", 2))
         .where(f"edits = 1 OR edits = 2 AND {same_letters}")
-        .withColumn("is_certain", F.col("base_shows") >= F.col("shows") * ESTABLISHED_RATIO)
-        .select("spelling_id", "base_id", "base_shows", "is_certain")
+        .withColumn("is_rare_slip", F.col("base_shows") >= F.col("shows") * ESTABLISHED_RATIO)
+        .select("spelling_id", "base_id", "base_shows", "shows", "is_rare_slip")
     )
 
 
-def _confirmed_by_casts(candidates: DataFrame, titles: DataFrame, state: State) -> DataFrame:
-    """The candidates whose performers also played the base, or whose ending mostly means so."""
+def _with_cast_overlap(candidates: DataFrame, titles: DataFrame, state: State) -> DataFrame:
+    """Add each candidate's number of ``performers``, and those ``shared`` with its base."""
     performers = materialize(
         state.shows.join(titles, "title")
         .select("schedule_id", "spelling_id")
@@ -147,22 +146,28 @@ def _confirmed_by_casts(candidates: DataFrame, titles: DataFrame, state: State)
         .select("spelling_id", "member_id")
         .distinct()
     )
+    pair = ["spelling_id", "base_id"]
     in_base = performers.toDF("base_id", "member_id").withColumn("in_base", F.lit(True))
-    shared = F.count("in_base")
-    agrees = (shared >= MIN_SHARED_MEMBERS) & (shared >= F.count("*") * MIN_SHARED_FRACTION)
-    checked = (
-        candidates.join(performers, "spelling_id", "left")
+    overlaps = (
+        tiled_join(candidates.select(*pair).distinct(), performers, ["spelling_id"])
         .join(in_base, ["base_id", "member_id"], "left")
-        .groupBy(*candidates.columns)
-        .agg(agrees.alias("agrees"))
-        # A typo has no ending in common with any other.
-        .withColumn("ending", F.coalesce("ending", F.xxhash64("spelling_id", "base_id")))
+        .groupBy(*pair)
+        .agg(F.count("*").alias("performers"), F.count("in_base").alias("shared"))
     )
+    return materialize(candidates.join(overlaps, pair, "left").fillna(0, ["performers", "shared"]))
+
+
+def _confirmed(candidates: DataFrame) -> DataFrame:
+    """The candidates that are variants of their base, each with whether its cast ``agrees``."""
+    enough = F.greatest(F.lit(MIN_SHARED_MEMBERS), F.col("performers") * MIN_SHARED_FRACTION)
+    # A typo has no ending in common with any other.
+    ending = F.coalesce("ending", F.xxhash64("spelling_id", "base_id"))
+    checked = candidates.withColumns({"agrees": F.col("shared") >= enough, "ending": ending})
     tally = {"uses": F.count("*"), "agreeing": F.count_if("agrees")}
-    return (
-        with_group_totals(checked, ["ending"], census=candidates.dropna(), **tally)
-        .where(f"agrees OR agreeing >= greatest({MIN_USES_OF_ENDING}, uses / 2)")
-        .select(*candidates.columns)
+    return with_group_totals(checked, ["ending"], **tally).where(
+        f"""is_set_off OR agrees
+        OR is_rare_slip AND NOT (shows > 1 AND performers >= {MIN_SHARED_MEMBERS})
+        OR agreeing >= greatest({MIN_USES_OF_ENDING}, uses / 2)"""
     )
 
 

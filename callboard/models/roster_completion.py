@@ -1,31 +1,52 @@
 """Who is missing from an incomplete cast, judged by whom its members usually appear with.
 
 The model is one step of a random walk: from a member to one of their past shows, recent ones
-being likelier, and on to another member of that show. A step that is taken at least once in
-``LARGEST_ORDINARY_CAST`` times is a rule. A member's chances sum to one, which bounds their rules
-however many partners they have, and a larger cast is spread too thin to make a rule.
+being likelier, and on to another member of that show. A candidate's score for a cast is the sum of
+the chances of reaching them from each of its members. Every past cast counts, and every pair.
+
+A member who is in every show has everyone as a partner, so not all partners can be scored for all
+casts. They are kept in lists, best first, and a cast reads further down its lists only while
+someone unseen could still be among its best (Fagin, Lotem and Naor, "Optimal aggregation
+algorithms for middleware", 2001). A member's list has the partners from their ordinary casts. A
+crowd is never spelled out in pairs: it is one list, shared by all who were in it.
 """
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callboard.functions.dates import day_of
 from callboard.functions.rosters import ids_text, or_empty
 from callboard.operators.costars import LARGEST_ORDINARY_CAST, ordinary_pairs, sized_seats
+from callboard.operators.timelines import Timelines
 from callboard.state import State
 from callboard.workspace import materialize
 
 RECENCY_DAYS = 60
 
+# Lists are read in tiers: this many partners first, and then eight times as many each time.
+FIRST_TIER_PARTNERS = 32
+_TIER_GROWTH = 8
+
+# Scores are rounded, so that the order of summation decides no tie.
+_DIGITS = 9
+
+_LIST = ["is_crowd", "list_id"]
+_SUGGESTION = ["schedule_id", "partner_id"]
+
 
 @dataclass(frozen=True)
 class CastModel:
-    """``rules`` from a member to a likely partner, and each candidate's number of ``shows``."""
+    """Partner ``lists``, each member's ``shares`` in them, and each candidate's ``shows``.
+
+    The chance of a step is the member's ``share`` in a list times the partner's ``weight`` there.
+    """
 
-    rules: DataFrame
+    lists: DataFrame
+    shares: DataFrame
     candidates: DataFrame
 
     @classmethod
@@ -36,45 +57,99 @@ class CastModel:
             "schedule_id", F.pow(1 + age / RECENCY_DAYS, -2).alias("recency")
         )
         seats = sized_seats(state.seats().join(shows, "schedule_id"), state.links)
-        members = seats.groupBy("member_id").agg(
-            F.sum("recency").alias("activity"), F.count("*").alias("shows")
+        members = materialize(
+            seats.groupBy("member_id").agg(
+                (1 / F.sum("recency")).alias("share"), F.count("*").alias("shows")
+            )
         )
-        rules = (
-            ordinary_pairs(seats, F.col("recency") / (F.col("cast_size") - 1))
-            .join(members, "member_id")
-            .selectExpr("member_id", "partner_id", "weight / activity AS chance")
-            .where(F.col("chance") >= 1 / LARGEST_ORDINARY_CAST)
+        weight = F.col("recency") / (F.col("cast_size") - 1)
+        crowded = seats.where(F.col("cast_size") > LARGEST_ORDINARY_CAST)
+        entries = materialize(
+            ordinary_pairs(seats, weight)
+            .select(F.lit(False), "member_id", "partner_id", "weight")
+            .union(crowded.select(F.lit(True), "schedule_id", "member_id", weight))
+            .toDF(*_LIST, "partner_id", "weight")
+            .withColumn("lightness", -F.col("weight"))
         )
-        return cls(materialize(rules), members.select("member_id", "shows"))
+        lists = (
+            Timelines.of(entries, _LIST, ["lightness", "partner_id"])
+            .with_running_sums(rank=F.lit(1))
+            .rows()
+            .withColumn("tier", _tier(F.col("rank")))
+            .withColumn("opens_tier", F.col("tier") > _tier(F.col("rank") - 1))
+            .drop("lightness", "rank")
+        )
+        in_crowds = crowded.join(members, "member_id")
+        own = members.selectExpr("false AS is_crowd", "member_id AS list_id", "member_id", "share")
+        shares = own.union(in_crowds.select(F.lit(True), "schedule_id", "member_id", "share"))
+        return cls(materialize(lists), materialize(shares), members.select("member_id", "shows"))
 
     def suggest(self, casts: DataFrame, count: int) -> DataFrame:
         """Per ``schedule_id`` the best ``suggested_ids`` that its ``member_ids`` lack, in order.
 
-        Where the rules name too few, the busiest candidates fill the list.
+        Equal scores go to the smaller id. Where too few have any, the busiest fill the list.
         """
-        key = ["schedule_id", "partner_id"]
-        seen = casts.select("schedule_id", F.explode("member_ids").alias("member_id"))
-        by_rule = seen.join(self.rules, "member_id").select(*key, "chance")
+        seen = casts.select("schedule_id", F.explode("member_ids").alias("partner_id"))
         by_rank = (
             casts.withColumn("rank", F.explode(F.sequence(F.lit(1), F.size("member_ids") + count)))
             .join(self._busiest(casts, count), "rank")
-            .select(*key, "rank")
+            .select(*_SUGGESTION, "rank")
+            .join(seen, _SUGGESTION, "left_anti")
         )
-        best_first = Window.partitionBy("schedule_id").orderBy(
-            F.desc_nulls_last("score"), F.asc_nulls_last("rank"), "partner_id"
+        ranked = (
+            self._best_partners(casts, seen, count)
+            .unionByName(by_rank, allowMissingColumns=True)
+            .groupBy(*_SUGGESTION)
+            .agg(F.max("score").alias("score"), F.min("rank").alias("rank"))
         )
+        order = F.desc_nulls_last("score"), F.when(F.isnull("score"), F.col("rank"))
         in_order = F.sort_array(F.collect_list(F.struct("place", "partner_id")))["partner_id"]
-        return (
-            by_rule.unionByName(by_rank, allowMissingColumns=True)
-            .groupBy(*key)
-            # Rounding keeps the order of summation from deciding a tie.
-            .agg(F.round(F.sum("chance"), 9).alias("score"), F.min("rank").alias("rank"))
-            .join(seen.toDF(*key), key, "left_anti")
-            .withColumn("place", F.row_number().over(best_first))
-            .where(F.col("place") <= count)
-            .groupBy("schedule_id")
-            .agg(in_order.alias("suggested_ids"))
+        best = _leading(ranked, count, *order)
+        return best.groupBy("schedule_id").agg(in_order.alias("suggested_ids"))
+
+    def _best_partners(self, casts: DataFrame, seen: DataFrame, count: int) -> DataFrame:
+        """The ``count`` partners of each cast with the highest ``score``."""
+        depth = _tier(F.size("member_ids") + count).alias("depth")
+        reading = (
+            casts.select("schedule_id", depth, F.explode("member_ids").alias("member_id"))
+            .join(self.shares, "member_id")
+            .groupBy("schedule_id", "depth", *_LIST)
+            .agg(F.sum("share").alias("share"))
+        )
+        unread = self.lists.where("opens_tier").selectExpr(
+            *_LIST, "tier - 1 AS depth", "weight AS next_weight", "partner_id AS next_id"
+        )
+        settled = []
+        while True:
+            reading = materialize(reading.join(unread, [*_LIST, "depth"], "left"))
+            best = materialize(_leading(self._scores(reading, seen), count, F.desc("score")))
+            undecided = materialize(_undecided(best.where(F.col("place") == count), reading))
+            settled.append(best.join(undecided, "schedule_id", "left_anti").drop("place"))
+            if undecided.isEmpty():
+                return reduce(DataFrame.unionByName, settled)
+            reading = reading.join(undecided, "schedule_id").selectExpr(
+                "schedule_id", "depth + 1 AS depth", *_LIST, "share"
+            )
+
+    def _scores(self, reading: DataFrame, seen: DataFrame) -> DataFrame:
+        """The full score of everyone whom a cast has read so far in any of its lists."""
+        chance = (F.col("share") * F.col("weight")).alias("chance")
+        read = materialize(
+            reading.withColumn("tier", F.explode(F.sequence(F.lit(0), "depth")))
+            .join(self.lists, [*_LIST, "tier"])
+            .groupBy(*_SUGGESTION)
+            .agg(F.sum(chance).alias("chance"))
+            .join(seen, _SUGGESTION, "left_anti")
         )
+        looked_up = (
+            read.select(*_SUGGESTION)
+            .join(reading.where(F.isnotnull("next_id")), "schedule_id")
+            .join(self.lists, [*_LIST, "partner_id"])
+            .where("tier > depth")
+            .select(*_SUGGESTION, chance)
+        )
+        score = F.round(F.sum("chance"), _DIGITS).alias("score")
+        return read.unionByName(looked_up).groupBy(*_SUGGESTION).agg(score)
 
     def _busiest(self, casts: DataFrame, count: int) -> DataFrame:
         """So many of the busiest candidates that ``count`` are left beside any of the casts."""
@@ -104,3 +179,30 @@ def hide_one_and_suggest(
         ids_text("suggested_ids").alias("suggested_ids"),
         F.array_contains(or_empty("suggested_ids"), F.col("hidden_member_id")).alias("hit"),
     )
+
+
+def _tier(rank: Column) -> Column:
+    return F.ceil(F.log(float(_TIER_GROWTH), F.greatest(rank / FIRST_TIER_PARTNERS, F.lit(1))))
+
+
+def _leading(rows: DataFrame, count: int, *order: Column) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy("schedule_id").orderBy(*order, "partner_id"))
+    return rows.withColumn("place", place).where(F.col("place") <= count)
+
+
+def _undecided(last_places: DataFrame, reading: DataFrame) -> DataFrame:
+    """The casts for which someone unread could still take the last place.
+
+    At best that is someone who comes next in all unfinished lists, and so has no smaller id than
+    any of those who do come next.
+    """
+    rivals = (
+        reading.where(F.isnotnull("next_id"))
+        .groupBy("schedule_id")
+        .agg(
+            F.round(F.sum(F.col("share") * F.col("next_weight")), _DIGITS).alias("reach"),
+            F.max("next_id").alias("rival_id"),
+        )
+    )
+    is_open = "score IS NULL OR reach > score OR reach = score AND rival_id < partner_id"
+    return rivals.join(last_places, "schedule_id", "left").where(is_open).select("schedule_id")

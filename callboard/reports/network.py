@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from callboard.operators.components import connected_components
 from callboard.operators.costars import Costars, Crowds
-from callboard.operators.skew import repeated_join, with_group_totals
+from callboard.operators.skew import repeated_join, tiled_join, with_group_totals
 from callboard.workspace import checkpoint, materialize
 
 _ITERATIONS_PER_CHECKPOINT = 5
@@ -130,9 +130,10 @@ def _crowd_bonds(
     in_crowds = crowds.circles.join(members, "member_id")
     placed = materialize(with_group_totals(in_crowds, cohort, **totals))
     cohorts = placed.where("member_id = head").select(*cohort, "head", "size")
+    others = cohorts.toDF(*(f"other_{column}" for column in cohorts.columns))
+    overlapping = materialize(tiled_join(crowds.overlaps, cohorts, ["circle"]))
     close_cohorts = materialize(
-        crowds.overlaps.join(cohorts, "circle")
-        .join(cohorts.toDF(*(f"other_{column}" for column in cohorts.columns)), "other_circle")
+        tiled_join(overlapping, others, ["other_circle"])
         .where(is_close(F.col("crowd_shows")))
         .select("head", "other_head", F.expr("other_size - int(head = other_head)").alias("others"))
     )

@@ -180,6 +180,38 @@ def test_hidden_members_are_found_among_awkward_links(spark, awkward_dir):
     assert checked_hit_shares(spark, awkward_dir)[0] >= 0.4
 
 
+@pytest.mark.parametrize("session", ["spark", "skewed_spark"])
+def test_suggestions_equal_those_of_scoring_every_pair(request, make_tables, session):
+    random, band = Random(5), 0
+    teams = [range(start, start + 12) for start in range(1, 480, 12)]
+    past = [[band, *random.sample(random.choice(teams), 7)] for _ in range(160)]
+    past += [[band, *range(1_000, 1_199)], list(range(1_150, 1_300))]
+    trials = [[band, *random.sample(random.choice(teams), 6)] for _ in range(20)]
+    trials += [[band, *random.sample(range(1, 1_300), 60)], [band, *range(5_000, 5_005)]]
+    trials += [list(range(start, start + 6)) for start in (1_000, 1_147, 1_250)]
+    ages = [random.randrange(1, 400) for _ in past] + [0] * len(trials)
+    tables = make_tables(
+        shows=[show(n, date=models.ROSTER_SPLIT - timedelta(age)) for n, age in enumerate(ages)],
+        show_members=[link for n, cast in enumerate(past + trials) for link in links(n, *cast)],
+    )
+    recency = [(1 + age / 60) ** -2 for age in ages]
+    activity = Counter()
+    for cast, weight in zip(past, recency):
+        activity.update(dict.fromkeys(cast, weight))
+
+    state = Tables(request.getfixturevalue(session), tables.folder).state
+    rows = hide_one_and_suggest(state, models.ROSTER_SPLIT).collect()
+
+    assert len(rows) == len(trials)
+    for row in rows:
+        seen, scores = set(trials[row.schedule_id - len(past)]) - {row.hidden_member_id}, Counter()
+        for cast, weight in zip(past, recency):
+            chance = sum(weight / activity[m] for m in seen.intersection(cast)) / (len(cast) - 1)
+            scores.update(dict.fromkeys(set(cast) - seen, chance))
+        best = sorted(+scores, key=lambda partner: (-round(scores[partner], 9), partner))[:5]
+        assert row.suggested_ids == ",".join(map(str, best))
+
+
 def test_suggestions_fall_back_on_whoever_is_left(make_tables):
     state = make_tables(
         shows=[show(1, date=at("2024-06-01")), show(-4), show(5), show(6, date=None)],
@@ -207,6 +239,11 @@ def test_productions_are_seen_through_their_titles(spark, make_tables):
         [("Tin Rondo", here), ("Tin Rondo Matinée", here)],
         [("Slate Fable", here), ("Slate Fable Matinée", ())],
         [("Heron Polkq", elsewhere)],
+        [(title, here) for title in ("Hamlet", "Hamlet - Leeds", '"Hamlet" Encore', "Hamlet Live")],
+        [("Moth Tango", here), ("Moth Tango - Special Night", here)],
+        [("Special Night", strangers)] * 4,
+        [("Team A Stage", (1, 2, 3))] * 9,
+        [("Team B Stage", (4, 5, 6))] * 3,
         [(None, here)],
         [(" ", here)],
     ]

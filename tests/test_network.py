@@ -1,8 +1,10 @@
+from itertools import islice, repeat
 from random import Random
 
+import pyarrow as pa
 import pytest
 
-from callboard.operators.components import connected_components
+from callboard.operators.components import CHUNK_EDGES, chunks, connected_components
 from callboard.operators.costars import costars
 from callboard.reports import network
 from callboard.reports.similar_rosters import similar_roster_pairs
@@ -10,7 +12,14 @@ from callboard.sources.tables import Tables
 from tests.support import links, member, rows_of, show, sql_result
 
 
-def test_components_of_chains_and_stars_across_many_tasks(spark):
+def test_a_task_reads_no_more_than_a_chunk_ahead():
+    endless = repeat(pa.record_batch({"node": range(7)}))
+    assert [len(chunk) for chunk in islice(chunks(endless, 10), 3)] == [10] * 3
+    assert [len(chunk) for chunk in chunks(islice(endless, 2), 4)] == [4, 4, 4, 2]
+
+
+@pytest.mark.parametrize("chunk_edges", [CHUNK_EDGES, 20])
+def test_components_of_chains_and_stars_across_many_tasks(spark, chunk_edges):
     spread = spark.newSession()
     spread.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     scattered = Random(0).sample(range(-(10**12), -1), 150)
@@ -19,7 +28,8 @@ def test_components_of_chains_and_stars_across_many_tasks(spark):
     star = range(2_000, 2_300)
     edges += [(star[-1], node) for node in star] + [(5_000, 5_000)]
 
-    found = connected_components(spread.createDataFrame(edges, "a bigint, b bigint"))
+    table = spread.createDataFrame(edges, "a bigint, b bigint")
+    found = connected_components(table, chunk_edges=chunk_edges)
 
     assert dict(found.collect()) == {n: min(group) for group in [*chains, star] for n in group}
 
