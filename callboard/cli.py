@@ -4,23 +4,25 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from callboard.jobs.merge import apply_records
-from callboard.jobs.publish import publish_all, publish_if_owed
+from callboard.jobs.publish import publish_all, versions_to_keep
 from callboard.jobs.restore import restore_from_archive
+from callboard.jobs.retire import retire_withdrawn
 from callboard.jobs.store import snapshot_state, state_store, unload
 from callboard.jobs.sync import SyncJob, YearMonth
 from callboard.operators.details import DEFAULT_ROSTER_FIELD
 from callboard.operators.export import DEFAULT_CALENDAR, ExportCalendar
 from callboard.plans.catalogue import catalogue
-from callboard.schemas import LISTING_RESPONSES
+from callboard.schemas import DETAIL_RESPONSES, LISTING_RESPONSES
 from callboard.session import build_session
 from callboard.sources.database import read_database_state
 from callboard.sources.static_api import read_files
 from callboard.sources.tables import Tables
-from callboard.streaming.landing import catch_up, landed_stream
+from callboard.streaming.landing import catch_up, landed_rows, landed_stream
 from callboard.streaming.sync import sync_writer
 
 Arguments = argparse.Namespace
@@ -60,10 +62,12 @@ def _backfill(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _stream(spark: SparkSession, arguments: Arguments) -> None:
-    """Sync from a stream of listing files, until caught up or at a fixed interval."""
+    """Sync from the landing listing and detail files, until caught up or at a fixed interval."""
     tables, job = Tables(spark, arguments.data), _sync_job(spark, arguments)
     listings = landed_stream(spark, tables.path("listing_responses"), LISTING_RESPONSES)
-    writer = sync_writer(listings, lambda: tables.details, job, f"{arguments.state}/progress")
+    details = landed_stream(spark, tables.path("detail_responses"), DETAIL_RESPONSES)
+    all_details = partial(landed_rows, spark, tables.path("detail_responses"), DETAIL_RESPONSES)
+    writer = sync_writer(listings, all_details, job, f"{arguments.state}/progress", details)
     if arguments.every:
         writer.trigger(processingTime=arguments.every).start().awaitTermination()
     else:
@@ -71,11 +75,23 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _apply(spark: SparkSession, arguments: Arguments) -> None:
-    """Merge a batch of already decoded records, and publish."""
+    """Merge a batch of already decoded records, queue messages, and publish."""
     store, calendar = state_store(spark, arguments.state), _calendar(arguments)
-    apply_records(store, Tables(spark, arguments.data).records, calendar)
-    if arguments.output:
-        publish_if_owed(store, arguments.output, calendar)
+    apply_records(store, Tables(spark, arguments.data).records, calendar, arguments.output)
+
+
+def _retire(spark: SparkSession, arguments: Arguments) -> None:
+    """Take out the synced schedules that upstream has since withdrawn, and publish."""
+    job = SyncJob(state_store(spark, arguments.state), arguments.output, _calendar(arguments))
+    retire_withdrawn(job.store, job.calendar)
+    job.publish()
+
+
+def _unused(spark: SparkSession, arguments: Arguments) -> None:
+    """Print the paths in a state folder that the newest versions do not need. Deletes nothing."""
+    store = state_store(spark, arguments.state)
+    for path in store.unused_paths(versions_to_keep(store, arguments.keep)):
+        print(path)
 
 
 def _restore(spark: SparkSession, arguments: Arguments) -> None:
@@ -104,8 +120,8 @@ def _query(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _sync_job(spark: SparkSession, arguments: Arguments) -> SyncJob:
-    store = state_store(spark, arguments.state)
-    return SyncJob(store, arguments.output, _calendar(arguments), arguments.roster_field)
+    store, calendar = state_store(spark, arguments.state), _calendar(arguments)
+    return SyncJob(store, arguments.output, calendar, arguments.roster_field, arguments.patient)
 
 
 def _calendar(arguments: Arguments) -> ExportCalendar:
@@ -143,6 +159,9 @@ def _parser() -> argparse.ArgumentParser:
         default=DEFAULT_ROSTER_FIELD,
         help="payload key that holds the cast (default: %(default)s)",
     )
+    payload.add_argument(
+        "--patient", action="store_true", help="do not reject items whose response has not landed"
+    )
     syncing = [data, state, output, calendar, payload]
 
     parser = argparse.ArgumentParser(prog="callboard", description=__doc__)
@@ -178,6 +197,8 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--last", type=year_month, help="YYYY-MM (default: the newest landed)")
     command(_stream, *syncing).add_argument("--every", help='keep running, e.g. "10 minutes"')
     command(_apply, data, state, output, calendar)
+    command(_retire, state, output, calendar)
+    command(_unused, state).add_argument("--keep", type=int, default=2, help="newest versions")
     command(_restore, state).add_argument("archive", help="folder with old YYYY-MM.json files")
     command(_export, state, calendar).add_argument("output", help="folder to publish to")
     command(_unload, state).add_argument("destination", help="folder for the NAME.parquet tables")

@@ -1,5 +1,6 @@
 """Metadata operations on whatever file system a path names, through Spark's Hadoop client."""
 
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -62,16 +63,29 @@ class FileSystem:
         finally:
             stream.close()
 
+    def create_whole(self, path: str, text: str) -> None:
+        """Create a small file that is never seen half written. Of two racing writers one fails.
+
+        That holds on a mount and on HDFS. An object store cannot rename atomically.
+        """
+        with self.staging_folder(path.rpartition("/")[0]) as staging:
+            self.write_text(f"{staging}/text", text)
+            if self.is_mounted:
+                # A rename would overwrite the other writer's file, but a link is refused.
+                ends = f"{staging}/text", self.qualify(path)
+                os.link(*(self._path(end).toUri().getPath() for end in ends))
+            else:
+                self.rename(f"{staging}/text", path)
+
     def concatenate(self, target: str, sources: list[str]) -> None:
         """Move the contents of ``sources``, in order, to the end of ``target``."""
         self._fs.concat(self._path(target), self._array(self._path, map(self._path, sources)))
 
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that nothing else has yet."""
-        if self.exists(target):
-            raise FileExistsError(target)
-        if not self._fs.rename(self._path(source), self._path(target)):
-            raise OSError(f"could not rename {source} to {target}")
+        if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
+            error = FileExistsError if self.exists(target) else OSError
+            raise error(f"could not rename {source} to {target}")
 
     def replace(self, source: str, target: str) -> None:
         """Put a finished file in place, whether or not an older one is there."""

@@ -5,21 +5,47 @@ Documents are therefore read into declared structs whose leaves are variants: an
 SQL null, and any other value keeps its JSON type until one of the accessors below is applied.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callboard.functions.evaluation import with_columns_once
 
+# Parsers stop after the first value. So a text is framed as the first of two array elements, and
+# only if nothing trails it is the second one this object, whose key no text can know.
+_END_KEY = f"end_{uuid4().hex}"
+_END = f',{{"{_END_KEY}":0}}]'
+
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
+
 
 def with_document(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
-    """Add ``text`` parsed as ``schema``; null unless it is exactly one JSON value of that shape."""
-    # Of a repeated key the last value counts, as for most clients. Only the session can say so.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The parser stops after the first value. Requiring it to reach a second array element
-    # exposes anything that trails the document.
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
-    parsed = with_columns_once(rows, **{name: as_array(framed, schema)})
-    return parsed.withColumn(name, F.when(F.size(name) == 2, F.get(name, 0)))
+    """Add ``text`` parsed as ``schema``; null unless it is exactly one JSON object.
+
+    A part that is not of its declared shape is null. This is for response bodies: the text
+    becomes one variant, which can hold 128 MiB.
+    """
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(_END)))
+    parsed = with_columns_once(rows, **{name: as_array(framed, _with_end_key(schema))})
+    return _unframed(parsed, name, F.col(name))
+
+
+def with_file_document(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
+    """Add ``text`` parsed as ``schema``; null unless it is exactly one JSON object of that shape.
+
+    Only the leaves become variants, so the text can be as long as a row allows. A map keeps all
+    entries of a repeated key.
+    """
+    framed = F.concat(F.lit(f'{{"{_END_KEY}":['), text, F.lit(_END + "}"))
+    fields = f"{_END_KEY} array<{_with_end_key(schema)}>, corrupt string"
+    frame = F.from_json(framed, fields, _STRICT)
+    parts = F.when(F.col(name)["corrupt"].isNull(), F.col(name)[_END_KEY])
+    return _unframed(with_columns_once(rows, **{name: frame}), name, parts)
 
 
 def as_array(value: Column, element: str = "variant") -> Column:
@@ -68,5 +94,16 @@ def json_strings(*texts: Column | str) -> Column:
     return F.btrim(array, F.lit("[]"))
 
 
+def _with_end_key(schema: str) -> str:
+    is_struct = schema.startswith("struct<")
+    return schema.replace("<", f"<{_END_KEY}: int, ", 1) if is_struct else schema
+
+
+def _unframed(rows: DataFrame, name: str, parts: Column) -> DataFrame:
+    # Of a repeated key the last value counts, as for most clients. Only the session can say so.
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return rows.withColumn(name, F.when(F.get(parts, 1)[_END_KEY].isNotNull(), F.get(parts, 0)))
+
+
 def _of_type(value: Column, sql_type: str) -> Column:
     return F.when(F.schema_of_variant(value) == sql_type, value.try_cast(sql_type))

@@ -6,7 +6,8 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callboard.jobs.publish import note_owed_export
+from callboard.jobs.arrivals import unlogged
+from callboard.jobs.publish import changed_dates, note_changed_dates, publish_if_owed
 from callboard.jobs.store import state_of
 from callboard.operators import merge
 from callboard.operators.changes import effective_changes, record_feed
@@ -15,7 +16,7 @@ from callboard.operators.messages import outbox
 from callboard.operators.records import rejected, with_schedule_id
 from callboard.sinks.versions import Draft, Version, VersionedStore
 from callboard.state import State
-from callboard.workspace import materialize, run_together, save
+from callboard.workspace import checkpoint, materialize, run_together, save
 
 _ROW_KEYS = {
     "shows": ["schedule_id"],
@@ -25,39 +26,68 @@ _ROW_KEYS = {
 
 
 def merge_actions(
-    draft: Draft, changes: DataFrame, calendar: ExportCalendar
+    draft: Draft, changes: DataFrame, calendar: ExportCalendar, codes: DataFrame | None = None
 ) -> list[Callable[[], None]]:
-    """The independent writes that apply a feed's materialized, effective ``changes``."""
+    """The independent writes that apply a feed's materialized, effective ``changes``.
+
+    ``codes`` corrects the ``code`` of stored shows, which is no news and owes no export.
+    """
+    shows, dates = merge.show_writes(changes), changed_dates(changes)
+    if codes is not None:
+        recoded = draft.parent.table("shows", codes)
+        shows = merge.with_codes(merge.upsert(recoded, shows, ["schedule_id"]), codes)
+        dates = dates.unionByName(recoded.select("show_date", F.lit(False).alias("owed")))
+
+    def upsert_members() -> None:
+        named = changes.select(F.explode("members.member_id").alias("member_id"))
+        stored = draft.parent.table("members", named)
+        net = merge.net_row_changes(stored, merge.member_writes(changes), "member_id")
+        draft.upsert("members", checkpoint(net.drop("operation")))
+
     return [
-        lambda: draft.upsert("shows", merge.show_writes(changes)),
-        lambda: draft.upsert("members", merge.member_writes(changes)),
+        upsert_members,
+        lambda: draft.upsert("shows", shows),
         lambda: draft.upsert("show_members", merge.link_writes(merge.roster_writes(changes))),
-        lambda: note_owed_export(draft, changes, calendar),
+        lambda: note_changed_dates(draft, dates, calendar),
     ]
 
 
-def append_messages(draft: Draft, changes: DataFrame) -> None:
+def append_messages(draft: Draft, changes: DataFrame, *subject: str) -> None:
     """Queue a batch's messages under the version that commits them, for a sender to resume by."""
-    draft.append("outbox", outbox(changes).withColumn("version", F.lit(draft.number)))
+    draft.append("outbox", outbox(changes, *subject).withColumn("version", F.lit(draft.number)))
 
 
 def apply_records(
-    store: VersionedStore, records: DataFrame, calendar: ExportCalendar = DEFAULT_CALENDAR
+    store: VersionedStore,
+    records: DataFrame,
+    calendar: ExportCalendar = DEFAULT_CALENDAR,
+    output: str | None = None,
 ) -> Version:
-    """Merge decoded records into all three tables as one version, and log those that fail.
+    """Merge decoded records, log those that fail and queue the messages, all as one version.
 
-    Unlike the sync this applies all that it is given. A batch that stopped before its commit can
-    be run again; one that is repeated after it gives the same shows and links but is logged twice.
+    Then publish to ``output``, if it is given and an export is owed. Records that an earlier
+    version covers are skipped, so a call may be repeated or restarted at any point.
     """
     version = store.latest()
-    before, draft = state_of(version, with_schedule_id(records)), version.draft()
-    changes, _ = run_together(
-        store.spark,
-        lambda: draft.append("record_journal", _record_changes(records, before)),
-        lambda: draft.append("record_rejects", rejected(records)),
-    )
-    run_together(store.spark, *merge_actions(draft, changes, calendar))
-    return draft.commit()
+    if fresh := unlogged(records, ["record_id"], version, "records"):
+        before, draft = state_of(version, with_schedule_id(fresh.rows)), version.draft()
+
+        def journal() -> DataFrame:
+            feed = _record_changes(fresh.rows, before)
+            return draft.append("record_journal", feed.withColumn("version", F.lit(draft.number)))
+
+        changes, *_ = run_together(
+            store.spark,
+            journal,
+            lambda: draft.append("record_rejects", rejected(fresh.rows)),
+            lambda: draft.append("records", fresh.rows.select("record_id"), up_to=fresh.last),
+        )
+        notify = partial(append_messages, draft, changes, "record_id")
+        run_together(store.spark, notify, *merge_actions(draft, changes, calendar))
+        version = draft.commit()
+    if output:
+        publish_if_owed(store, output, calendar)
+    return version
 
 
 def write_change_sets(records: DataFrame, state: State, folder: str) -> dict[str, DataFrame]:
@@ -91,4 +121,4 @@ def change_set_index(change_sets: dict[str, DataFrame]) -> DataFrame:
 
 
 def _record_changes(records: DataFrame, state: State) -> DataFrame:
-    return effective_changes(record_feed(records, state, "run_id", "code", "members"))
+    return effective_changes(record_feed(records, state, "run_id", "code", "date_text", "members"))

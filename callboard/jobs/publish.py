@@ -5,6 +5,7 @@ so a job that stops between merging and publishing still publishes when it is re
 """
 
 import logging
+from collections.abc import Collection
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
@@ -18,8 +19,7 @@ from callboard.operators.export import (
     ExportCalendar,
     export_rows,
     month_changes,
-    months_of_changes,
-    months_of_newcomers,
+    shows_in,
 )
 from callboard.sinks.static_api import write_member_dictionary, write_months
 from callboard.sinks.versions import Draft, Version, VersionedStore
@@ -34,8 +34,9 @@ logger = logging.getLogger(__name__)
 class ExportNote:
     """How far the published files lag behind a version.
 
-    ``version`` was the last to be published to ``folder``. The shows written since then lie in
-    ``changed_months``, and ``owed`` tells whether any of those changes was announced.
+    ``version`` was the last to be published to ``folder``, as the files of ``months``. The shows
+    written since then lie in ``changed_months``, and ``owed`` tells whether any of those changes
+    was announced. ``links_indexed`` tells whether the table of unresolved links is complete.
     """
 
     owed: bool = False
@@ -43,6 +44,8 @@ class ExportNote:
     calendar: str | None = None
     folder: str | None = None
     version: int = 0
+    months: list[str] = field(default_factory=list)
+    links_indexed: bool = False
 
     @classmethod
     def read(cls, notes: dict[str, Any], calendar: ExportCalendar) -> "ExportNote":
@@ -55,14 +58,21 @@ class ExportNote:
         notes["export"] = asdict(self)
 
 
-def note_owed_export(draft: Draft, changes: DataFrame, calendar: ExportCalendar) -> None:
-    """Record what a batch's effective ``changes`` mean for the published files.
+def changed_dates(changes: DataFrame) -> DataFrame:
+    """The dates that the shows in a change feed leave, take or keep, and if an export is ``owed``.
 
     A change of type alone marks its month, but goes out only with the next announced change.
     """
+    dates = F.explode(F.array("show_date", "previous.show_date"))
+    return changes.select(dates.alias("show_date"), is_announced().alias("owed"))
+
+
+def note_changed_dates(draft: Draft, dates: DataFrame, calendar: ExportCalendar) -> None:
+    """Record what rows of ``show_date`` and ``owed`` mean for the published files."""
+    owed, months = dates.agg(F.bool_or("owed"), calendar.months("show_date")).first()
     note = ExportNote.read(draft.notes, calendar)
-    note.owed = note.owed or not changes.where(is_announced()).isEmpty()
-    note.changed_months = sorted({*note.changed_months, *months_of_changes(changes, calendar)})
+    note.owed = note.owed or bool(owed)
+    note.changed_months = sorted({*note.changed_months, *months})
     note.write(draft.notes)
 
 
@@ -103,36 +113,84 @@ def republish_changed_months(
     Unlike :func:`publish_if_owed` this compares the tuples of the stale months, so a month whose
     changes cancel out keeps its file and its clients keep their cached copy.
     """
-    state = state_of(after)
-    stale = _stale_months(state, ExportNote.read(after.notes, calendar), before, calendar)
-    new_rows = materialize(export_rows(state, calendar, stale))
-    changes = materialize(month_changes(export_rows(state_of(before), calendar, stale), new_rows))
+    stale = set(ExportNote.read(after.notes, calendar).changed_months)
+    if (newcomers := _newcomers(after, before)) is not None:
+        links = after.table("show_members").join(newcomers, "member_id", "left_semi")
+        stale |= _months_of(after, links, calendar)
+    new_rows = materialize(_rows_of(after, stale, calendar))
+    changes = materialize(month_changes(_rows_of(before, stale, calendar), new_rows))
     months = [row.month_key for row in changes.select("month_key").collect()]
     write_months(new_rows.where(F.col("month_key").isin(months)), folder, even_if_empty=months)
     return changes
 
 
-def _stale_months(
-    state: State, note: ExportNote, since: Version, calendar: ExportCalendar
-) -> set[str]:
-    """Besides the changed months, those in which an old link has begun to resolve."""
-    return {*note.changed_months, *months_of_newcomers(state, since.table("members"), calendar)}
+def versions_to_keep(store: VersionedStore, newest: int) -> list[Version]:
+    """So many of the newest versions, and the one with which the next export is compared."""
+    latest = store.existing()
+    published = ExportNote(**latest.notes.get("export", {})).version
+    numbers = {published, latest.number, *range(latest.number, 0, -1)[:newest]}
+    return [store.version(n) for n in numbers if store.fs.exists(store.commit_path(n))]
 
 
 def _publish(
     version: Version, folder: str, calendar: ExportCalendar, since: Version | None = None
 ) -> list[str]:
-    spark, state = version.store.spark, state_of(version)
+    spark, draft = version.store.spark, version.draft()
     note = ExportNote.read(version.notes, calendar)
-    months = _stale_months(state, note, since, calendar) if since else None
     outdated = set(note.changed_months) & set(published_months(spark, folder))
-    written, _ = run_together(
-        spark,
-        lambda: write_months(export_rows(state, calendar, months), folder, even_if_empty=outdated),
-        lambda: write_member_dictionary(state.members, folder),
-    )
-    draft = version.draft()
-    ExportNote(calendar=note.calendar, folder=folder, version=version.number).write(draft.notes)
+
+    def months() -> list[str]:
+        if since is None:
+            note.months, note.links_indexed = [], False
+            return write_months(export_rows(state_of(version), calendar), folder, outdated)
+        stale = set(note.changed_months)
+        if (newcomers := _newcomers(version, since)) is not None:
+            stale |= _months_of(version, _links_of(newcomers, since, draft, note), calendar)
+        return write_months(_rows_of(version, stale, calendar), folder, outdated)
+
+    def dictionary() -> None:
+        if since is None or since.ranges("members") != version.ranges("members"):
+            write_member_dictionary(version.table("members"), folder)
+
+    written, _ = run_together(spark, months, dictionary)
+    done = replace(note, owed=False, changed_months=[], folder=folder, version=version.number)
+    replace(done, months=sorted({*note.months, *written})).write(draft.notes)
     draft.commit()
     logger.info("Published %d monthly files to %s", len(written), folder)
     return written
+
+
+def _rows_of(version: Version, months: Collection[str], calendar: ExportCalendar) -> DataFrame:
+    """The export of some months, which reads only the key ranges of their shows' links."""
+    shows = shows_in(version.table("shows"), months, calendar)
+    state = State(shows, version.table("members"), version.table("show_members", shows))
+    return export_rows(state, calendar)
+
+
+def _newcomers(version: Version, since: Version) -> DataFrame | None:
+    """The members stored since an earlier version, if any. Old links to them now resolve."""
+    if since.ranges("members") == version.ranges("members"):
+        return None
+    now = version.rows_not_shared("members", since).select("member_id")
+    former = since.rows_not_shared("members", version)
+    newcomers = materialize(now.join(former, "member_id", "left_anti"))
+    return None if newcomers.isEmpty() else newcomers
+
+
+def _links_of(newcomers: DataFrame, since: Version, draft: Draft, note: ExportNote) -> DataFrame:
+    """The links that pointed to the newcomers before they were stored.
+
+    A merge stores the members of every link that it writes. So unresolved links are only ever taken
+    over or restored, and have to be searched for only once after a full export.
+    """
+    if note.links_indexed:
+        return draft.parent.table("unresolved_links", newcomers)
+    links = since.table("show_members").dropna()
+    unresolved = materialize(links.join(since.table("members"), "member_id", "left_anti"))
+    draft.upsert("unresolved_links", unresolved)
+    note.links_indexed = True
+    return unresolved.join(newcomers, "member_id", "left_semi")
+
+
+def _months_of(version: Version, links: DataFrame, calendar: ExportCalendar) -> set[str]:
+    return set(version.table("shows", links).agg(calendar.months("show_date")).first()[0])

@@ -18,16 +18,24 @@ STATE_TABLES = {
     "show_members": KeyedTable(schemas.SHOW_MEMBERS, ["schedule_id"]),
 }
 
+# The links whose member is not stored, by member, so that a newcomer's shows need no search.
+UNRESOLVED_LINKS = {"unresolved_links": KeyedTable(schemas.SHOW_MEMBERS, ["member_id"])}
+
 _ITEM = f"{schemas.LISTING_KEY_FIELDS}, item_no int"
 _RECORD = "record_id bigint, run_id bigint, schedule_type string"
 STATE_LOGS = {
-    "listings": schemas.LISTING_KEY_FIELDS,
-    "items": f"{_ITEM}, reference_code string, outcome string, schedule_id bigint",
+    "listings": f"{schemas.LISTING_KEY_FIELDS}, site_id bigint, readable boolean",
+    "items": f"{_ITEM}, reference_code string, outcome string, schedule_id bigint, status int, "
+    "is_retry boolean",
     "journal": f"{_ITEM}, schedule_id bigint, change_kind string",
     "rejects": f"{_ITEM}, reference_code string, reason string",
-    "record_journal": f"{_RECORD}, schedule_id bigint, change_kind string",
+    "records": "record_id bigint",
+    "record_journal": f"{_RECORD}, schedule_id bigint, change_kind string, code string, "
+    "title string, version int",
     "record_rejects": f"{_RECORD}, code string, reason string",
-    "outbox": "version int, run_id bigint, message_no int, content string",
+    "outbox": "version int, run_id bigint, message_no int, content string, record_id bigint",
+    "retired": f"{schemas.SHOWS}, member_ids array<bigint>, reason string, last_run_id bigint, "
+    "evidence_run_id bigint",
     "restored": "schedule_id bigint",
     "quarantine": "file_path string, tuple_no int, reason string",
 }
@@ -39,7 +47,7 @@ class InvalidStateError(ValueError):
 
 def state_store(spark: SparkSession, root: str) -> VersionedStore:
     """The store under ``root``, which need not exist yet."""
-    return VersionedStore(spark, root, STATE_TABLES, STATE_LOGS)
+    return VersionedStore(spark, root, STATE_TABLES | UNRESOLVED_LINKS, STATE_LOGS)
 
 
 def state_of(version: Version, batch: DataFrame | None = None) -> State:

@@ -7,19 +7,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callboard.jobs.arrivals import earlier_codes, newest_positions, newly_answered, unlogged
 from callboard.jobs.merge import append_messages, merge_actions
 from callboard.jobs.publish import publish_if_owed
 from callboard.jobs.store import state_of
 from callboard.operators.changes import change_feed, effective_changes
 from callboard.operators.details import DEFAULT_ROSTER_FIELD, decode_details
 from callboard.operators.export import DEFAULT_CALENDAR, ExportCalendar
-from callboard.operators.items import accepted_items, judge_items, rejects
-from callboard.operators.listings import asked_for, with_codes
+from callboard.operators.items import accepted_items, judge_listed, rejects
+from callboard.operators.listings import asked_for, listed_items, parse_listings
 from callboard.operators.timelines import Timelines
 from callboard.schemas import LISTING_KEY
 from callboard.sinks.versions import Draft, Version, VersionedStore
-from callboard.state import State
-from callboard.workspace import run_together
+from callboard.workspace import materialize, run_together
 
 logger = logging.getLogger(__name__)
 
@@ -35,9 +35,10 @@ class OpenBatch:
     """A batch whose items are judged and written to ``draft``, but not merged into ``before``."""
 
     draft: Draft
-    before: State
     listings: DataFrame
     items: DataFrame
+    first_run: int
+    last_run: int
 
 
 @dataclass(frozen=True)
@@ -46,27 +47,37 @@ class SyncJob:
 
     A batch commits its tables, its logs and the listings it covered as one version. Listings that
     a version already covers are skipped, so any call may be repeated or restarted at any point.
+
+    Responses may land in any order. An item that is older than the newest one applied to its
+    schedule changes no value and sends no message. An item without a response is taken up again
+    once that lands. Until then it counts as a failed fetch, unless the job is ``patient``.
     """
 
     store: VersionedStore
     output: str | None = None
     calendar: ExportCalendar = DEFAULT_CALENDAR
     roster_field: str = DEFAULT_ROSTER_FIELD
+    patient: bool = False
 
-    def run(self, listings: DataFrame, details: DataFrame, split_after: Sequence[int] = ()) -> None:
-        """Apply all listings that are not applied yet, then publish what is owed.
+    def run(
+        self, listings: DataFrame, details: DataFrame, split_after: Sequence[int] = ()
+    ) -> list[str]:
+        """Apply all that is not applied yet, publish what is owed, and return the months written.
 
-        They are one batch, unless ``split_after`` names the runs with which earlier ones end.
+        It is one batch, unless ``split_after`` names the runs with which earlier ones end.
         """
-        earlier = [listings.where(F.col("run_id") <= run) for run in sorted(split_after)]
-        for part in [*earlier, listings]:
-            if batch := self.begin(part, details):
+        for last_run in sorted(split_after):
+            if batch := self.begin(listings.where(F.col("run_id") <= last_run), details):
                 self.finish(batch)
-        self.publish()
+        if batch := self.begin(listings, details, landed=details):
+            self.finish(batch)
+        return self.publish()
 
     def run_month(self, listings: DataFrame, details: DataFrame, year: int, month: int) -> None:
-        """Like :meth:`run`, for the listings of one month."""
-        self.run(listings.where(asked_for(year, month)), details)
+        """Like :meth:`run`, for the listings of one month. Waiting items go on waiting."""
+        if batch := self.begin(listings.where(asked_for(year, month)), details):
+            self.finish(batch)
+        self.publish()
 
     def backfill(
         self,
@@ -77,8 +88,7 @@ class SyncJob:
     ) -> None:
         """Apply the landed months from ``first`` to ``last``, oldest first, one version each.
 
-        A restart skips the months that are recorded as finished. A rebuild is no news, so it
-        queues no messages, and it publishes once at the end.
+        A restart skips the months that are recorded as finished. It publishes once at the end.
         """
         landed = listings.select("listing_year", "listing_month").distinct().collect()
         finished = {tuple(month) for month in self.store.latest().notes.get("finished_months", [])}
@@ -87,50 +97,76 @@ class SyncJob:
                 continue
             if batch := self.begin(listings.where(asked_for(*month)), details):
                 batch.draft.notes.setdefault("finished_months", []).append(list(month))
-                self.finish(batch, notify=False)
+                self.finish(batch, rebuilding=True)
         self.publish()
 
-    def begin(self, listings: DataFrame, details: DataFrame) -> OpenBatch | None:
-        """Judge the items of the listings that are not applied yet; None if there are none."""
+    def begin(
+        self, listings: DataFrame, details: DataFrame, landed: DataFrame | None = None
+    ) -> OpenBatch | None:
+        """Judge the items of the listings that are not applied yet; None if there is no work.
+
+        Earlier items that still wait for a response are judged too if ``landed`` has its key.
+        """
         version = self.store.latest()
-        pending = listings.dropDuplicates(LISTING_KEY)
-        if "listings" in version.logs:
-            pending = pending.join(version.log("listings"), LISTING_KEY, "left_anti")
-        count, first, last = pending.selectExpr("count(*)", "min(run_id)", "max(run_id)").first()
-        if count == 0:
-            logger.info("No listing is pending")
+        pending = unlogged(listings, LISTING_KEY, version, "listings")
+        answered = None if landed is None else newly_answered(version, landed)
+        if not (work := [part for part in (pending, answered) if part]):
+            logger.info("Nothing is pending")
             return None
-        logger.info("Syncing %d listings of runs %d to %d", count, first, last)
+        first, last = min(part.first for part in work), max(part.last for part in work)
+        logger.info("Syncing runs %d to %d", first, last)
 
-        # The range reaches the scans, so the bodies of earlier days are not even read.
-        in_range = F.col("run_id").between(first, last)
         draft = version.draft()
-        parsed = draft.append("listings", with_codes(pending.where(in_range)))
-        details = details.where(in_range)
-        if count <= MAX_BROADCAST_LISTINGS:
-            details = details.join(F.broadcast(parsed.select("run_id")), "run_id", "left_semi")
-        judged = judge_items(parsed, decode_details(details, self.roster_field))
-        items = draft.append("items", judged)
-        return OpenBatch(draft, state_of(version, items), parsed, items)
-
-    def finish(self, batch: OpenBatch, notify: bool = True) -> Version:
-        """Merge a batch's accepted items, log its rejects and messages, and commit it all."""
-        draft, items, spark = batch.draft, batch.items, self.store.spark
+        unparsed = pending.rows if pending else listings.limit(0)
+        parsed = draft.append("listings", parse_listings(unparsed), up_to=last)
+        listed, runs = listed_items(parsed).withColumn("is_retry", F.lit(False)), parsed
+        if answered:
+            listed = listed.unionByName(answered.rows.withColumn("is_retry", F.lit(True)), True)
+            runs = runs.unionByName(answered.rows, True)
+        # The range reaches the scan, so the bodies of earlier days are not even read.
+        details = details.where(F.col("run_id").between(first, last))
+        if sum(part.count for part in work) <= MAX_BROADCAST_LISTINGS:
+            details = details.join(F.broadcast(runs.select("run_id").distinct()), "run_id", "semi")
+        judged = judge_listed(listed, decode_details(details, self.roster_field), "is_retry")
+        return OpenBatch(draft, parsed, draft.append("items", judged, up_to=last), first, last)
+
+    def finish(self, batch: OpenBatch, rebuilding: bool = False) -> Version:
+        """Merge a batch's accepted items, log its rejects and messages, and commit it all.
+
+        When ``rebuilding``, the batch overrides earlier ones whatever its runs, and is no news.
+        """
+        draft, version, spark = batch.draft, batch.draft.parent, self.store.spark
+        accepted = accepted_items(batch.items)
+        is_late = not rebuilding and bool(version.log_folders("items", since=batch.first_run))
+        settled = batch.items.where(F.isnotnull("status")) if self.patient else batch.items
 
         def journal() -> DataFrame:
-            schedules = Timelines.of(accepted_items(items), ["schedule_id"], ["position"])
-            feed = change_feed(schedules, batch.before)
-            return draft.append("journal", effective_changes(feed))
-
-        changes, _ = run_together(
-            spark, journal, lambda: draft.append("rejects", rejects(batch.listings, items))
+            schedules = Timelines.of(accepted, ["schedule_id"], ["position"])
+            if is_late:
+                compared = schedules.with_lookup(newest_positions(version, batch.first_run))
+                schedules = compared.map(_without_superseded)
+            feed = change_feed(schedules, state_of(version, batch.items))
+            return draft.append("journal", effective_changes(feed), up_to=batch.last_run)
+
+        def corrected_codes() -> DataFrame | None:
+            if not is_late:
+                return None
+            return materialize(earlier_codes(accepted, version, batch.first_run))
+
+        changes, codes, _ = run_together(
+            spark,
+            journal,
+            corrected_codes,
+            lambda: draft.append("rejects", rejects(batch.listings, settled)),
         )
-        actions = merge_actions(draft, changes, self.calendar)
-        if notify:
-            actions.append(lambda: append_messages(draft, changes))
-        run_together(spark, *actions)
+        notify = [] if rebuilding else [lambda: append_messages(draft, changes)]
+        run_together(spark, *notify, *merge_actions(draft, changes, self.calendar, codes))
         return draft.commit()
 
     def publish(self) -> list[str]:
         """Make the export that the newest version owes, if any; return the months written."""
         return publish_if_owed(self.store, self.output, self.calendar) if self.output else []
+
+
+def _without_superseded(items: DataFrame) -> DataFrame:
+    return items.where("newest IS NULL OR position > newest").drop("newest")

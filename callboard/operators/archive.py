@@ -8,17 +8,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callboard.functions.evaluation import with_columns_once
 from callboard.functions.json_values import (
     as_array,
     as_text,
     is_integer,
     is_text_or_null,
-    with_document,
+    with_file_document,
 )
 from callboard.functions.schedules import EVENT_FLAG, SHOW_FLAG
 
 MONTHLY_FILE = r"(?:^|/)(\d{4}-(?:0[1-9]|1[0-2]))\.json\z"
-MONTHLY_DOCUMENT = "struct<schedules: array<array<variant>>>"
+MONTHLY_DOCUMENT = "struct<schedules: array<variant>>"
 MEMBER_DICTIONARY = "map<string, variant>"
 
 TUPLE_SLOTS = ["schedule_id", "reference_code", "title", "epoch_seconds", "type_flag", "member_ids"]
@@ -61,8 +62,9 @@ def parse_monthly_files(files: DataFrame) -> DataFrame:
     named = files.withColumn("month_key", file_month("file_path"))
     content = F.when(F.isnotnull("month_key"), F.col("content"))
     return (
-        with_document(named, "document", content, MONTHLY_DOCUMENT)
-        .withColumn("tuples", F.transform("document.schedules", decode_tuple))
+        with_file_document(named, "document", content, MONTHLY_DOCUMENT)
+        .withColumn("tuples", F.transform("document.schedules", lambda slots: as_array(slots)))
+        .withColumn("tuples", F.transform("tuples", decode_tuple))
         .drop("content", "document")
     )
 
@@ -94,21 +96,33 @@ def newest_tuples(tuples: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def parse_dictionaries(files: DataFrame) -> DataFrame:
-    """Replace each file's content with ``entries``, null unless it is a JSON object."""
-    return with_document(files, "entries", F.col("content"), MEMBER_DICTIONARY).drop("content")
+    """Replace each file's content with ``entries``, null unless it is a JSON object.
 
+    An entry is a key that is a plain decimal id, whose last value is a string or null.
+    """
 
-def dictionary_entries(dictionaries: DataFrame) -> DataFrame:
-    """One row per key that is a plain decimal id with a string or null as its ``name``."""
-    member_id, name = F.col("key").try_cast("bigint"), F.col("value")
+    def entry(key: Column, at: Column) -> Column:
+        member_id, name = key["text"].try_cast("bigint"), F.map_values("document")[key["place"]]
+        is_last = ~key["text"].eqNullSafe(F.get("keys", at + 1)["text"])
+        is_sound = (member_id.cast("string") == key["text"]) & is_text_or_null(name)
+        typed = F.struct(member_id.alias("member_id"), as_text(name).alias("name"))
+        return F.when(is_last & is_sound, typed)
+
+    parsed = with_file_document(files, "document", F.col("content"), MEMBER_DICTIONARY)
+    keys = "sort_array(transform(map_keys(document), (text, place) -> struct(text, place)))"
     return (
-        dictionaries.select("file_path", "modified_at", F.explode_outer("entries"))
-        .where((member_id.cast("string") == F.col("key")) & is_text_or_null(name))
-        .withColumns({"member_id": member_id, "name": as_text(name)})
-        .drop("key", "value")
+        with_columns_once(parsed, keys=F.expr(keys))
+        .withColumn("entries", F.array_compact(F.transform("keys", entry)))
+        .drop("content", "document", "keys")
     )
 
 
+def dictionary_entries(dictionaries: DataFrame) -> DataFrame:
+    """One row per entry of parsed dictionaries, with its ``member_id`` and ``name``."""
+    entries = dictionaries.select("file_path", "modified_at", F.inline_outer("entries"))
+    return entries.where(F.isnotnull("member_id"))
+
+
 def quarantined_dictionaries(dictionaries: DataFrame) -> DataFrame:
     """The dictionaries that cannot be read, as ``file_path`` and ``reason``."""
     unreadable = dictionaries.where(F.isnull("entries"))

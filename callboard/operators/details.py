@@ -17,7 +17,6 @@ from callboard.functions.json_values import (
     with_document,
 )
 from callboard.functions.schedules import EVENT_ENDPOINT
-from callboard.operators.skew import is_trivial
 from callboard.schemas import CAST, DETAIL_KEY
 
 FIRST_HTTP_ERROR = 400
@@ -52,13 +51,7 @@ def with_payload(responses: DataFrame, schema: str) -> DataFrame:
 
 
 def decode_once(responses: DataFrame, decode: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply a row-by-row ``decode`` that keeps the key, and drop copies.
-
-    Decoding comes first, so that no body is shuffled. Only a trivial input, which one task would
-    read alone, is shuffled first to share the work.
-    """
-    if is_trivial(responses):
-        return decode(responses.dropDuplicates(DETAIL_KEY))
+    """Apply a row-by-row ``decode`` that keeps the key, then drop copies. No body is shuffled."""
     return decode(responses).dropDuplicates(DETAIL_KEY)
 
 

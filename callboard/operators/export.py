@@ -28,22 +28,27 @@ class ExportCalendar:
         """The monthly file that the named date column belongs in."""
         return month_of(instant, self.zone)
 
+    def months(self, instant: str) -> Column:
+        """An aggregate: the published months that the named date column falls into."""
+        return F.collect_set(F.when(self.includes(instant), self.month(instant)))
+
 
 DEFAULT_CALENDAR = ExportCalendar()
 
 
-def export_rows(
-    state: State, calendar: ExportCalendar = DEFAULT_CALENDAR, months: Collection[str] | None = None
-) -> DataFrame:
+def shows_in(shows: DataFrame, months: Collection[str], calendar: ExportCalendar) -> DataFrame:
+    """The published shows of some months. The first month's start reaches the scan."""
+    starts = [date.fromisoformat(f"{month}-01") for month in months if month[0].isdigit()]
+    narrowed = replace(calendar, cutoff=max(calendar.cutoff, min(starts, default=date.min)))
+    return shows.where(narrowed.includes("show_date") & calendar.month("show_date").isin([*months]))
+
+
+def export_rows(state: State, calendar: ExportCalendar = DEFAULT_CALENDAR) -> DataFrame:
     """``month_key``, the six published slots and the exact date of each show from the cutoff on.
 
-    ``member_ids`` has one id per link to a stored member, ascending. Given ``months``, the other
-    months' shows and links are dropped first.
+    ``member_ids`` has one id per link to a stored member, ascending.
     """
     shows = state.shows.where(calendar.includes("show_date"))
-    if months is not None:
-        shows = shows.where(calendar.month("show_date").isin(list(months)))
-        state = replace(state, links=state.links.join(shows, "schedule_id", "left_semi"))
     ids = F.sort_array(F.collect_list("member_id"))
     casts = state.known_links().groupBy("schedule_id").agg(ids.alias("ids"))
     return shows.join(casts, "schedule_id", "left").select(
@@ -58,21 +63,6 @@ def export_rows(
     )
 
 
-def months_of_changes(changes: DataFrame, calendar: ExportCalendar) -> set[str]:
-    """The published months that the shows in a change feed leave, enter or stay in."""
-    dates = changes.select(F.explode(F.array("show_date", "previous.show_date")).alias("show_date"))
-    return _months(dates, calendar)
-
-
-def months_of_newcomers(state: State, former: DataFrame, calendar: ExportCalendar) -> set[str]:
-    """The published months with a link to a member who is not among the ``former`` members."""
-    newcomers = state.members.select("member_id").join(former, "member_id", "left_anti")
-    # Spark splits a hot member's links only if the other side comes straight from a shuffle too.
-    resolving = state.links.join(newcomers.hint("rebalance"), "member_id", "left_semi")
-    ids = resolving.select("schedule_id").distinct()
-    return _months(state.shows.join(ids, "schedule_id", "left_semi"), calendar)
-
-
 def month_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per month in which two exports differ, how many tuples were added, removed and altered."""
 
@@ -92,8 +82,3 @@ def month_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         )
         .where("added + removed + altered > 0")
     )
-
-
-def _months(shows: DataFrame, calendar: ExportCalendar) -> set[str]:
-    published = shows.where(calendar.includes("show_date"))
-    return set(published.agg(F.collect_set(calendar.month("show_date"))).first()[0])

@@ -17,6 +17,11 @@ def judge_items(listings: DataFrame, details: DataFrame) -> DataFrame:
 
     A response that no listing asks for is ignored; an item without a response has failed.
     """
+    return judge_listed(listed_items(listings), details)
+
+
+def judge_listed(items: DataFrame, details: DataFrame, *columns: str) -> DataFrame:
+    """As :func:`judge_items`, for items that are rows already, keeping their given columns."""
     payload_outcome = outcome_of(
         lacks_title="NOT title_is_sound", has_bad_roster="NOT roster_is_sound"
     )
@@ -26,10 +31,8 @@ def judge_items(listings: DataFrame, details: DataFrame) -> DataFrame:
         .otherwise(payload_outcome)
     )
     # Dropping their copies has left the details partitioned and sorted by the join key.
-    return (
-        listed_items(listings)
-        .join(details.hint("merge"), DETAIL_KEY, "left")
-        .select(*ITEM_KEY, "reference_code", "status", outcome.alias("outcome"), *_PAYLOAD_COLUMNS)
+    return items.join(details.hint("merge"), DETAIL_KEY, "left").select(
+        *ITEM_KEY, "reference_code", "status", outcome.alias("outcome"), *_PAYLOAD_COLUMNS, *columns
     )
 
 

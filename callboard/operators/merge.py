@@ -41,6 +41,12 @@ def show_writes_from_records(records: DataFrame, shows: DataFrame) -> DataFrame:
     return _as_show_rows(_first_and_last(records).join(stored, "schedule_id", "left"))
 
 
+def with_codes(shows: DataFrame, codes: DataFrame) -> DataFrame:
+    """Give the shows that ``codes`` names their ``code`` from there."""
+    coded = shows.join(codes, "schedule_id", "left")
+    return coded.withColumn("reference_code", F.coalesce("code", "reference_code")).drop("code")
+
+
 def member_writes(feed: DataFrame) -> DataFrame:
     """Each member's last entry in a change feed. A cast is written only if it replaces a roster."""
     casts = feed.where("roster_replaced")

@@ -1,5 +1,6 @@
 """The notifications of each run, as a table for whatever delivers them."""
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from callboard.functions.dates import iso_text, month_as_written
 from callboard.functions.rosters import ids_text
-from callboard.operators.changes import NEW, UPDATED, added_ids, removed_ids
+from callboard.operators.changes import NEW, UPDATED, added_ids, is_announced, removed_ids
 from callboard.operators.timelines import Timelines
 
 # The wording of the messages, which their readers already know.
@@ -21,18 +22,35 @@ REMOVED_LINE = "- Members Removed (IDs): {%s}"
 NULL_TEXT = "None"
 
 
-def outbox(feed: DataFrame) -> DataFrame:
+def outbox(feed: DataFrame, *subject: str) -> DataFrame:
     """``run_id``, ``message_no`` and ``content`` of every message that a change feed causes.
 
     A run first sums up its new schedules, if it has any, and then reports each update in
-    processing order. The feed is read more than once, so it should be materialized.
+    processing order. An update's message also has the ``subject`` columns of its record, which
+    are null for a summary. The feed is read more than once, so it should be materialized.
     """
-    messages = _summaries(feed).unionByName(_updates(feed))
+    messages = _summaries(feed).unionByName(_updates(feed, subject), allowMissingColumns=True)
     return (
         Timelines.of(messages, ["run_id"], ["is_update", "position"], census=feed)
         .with_running_sums(message_no=F.lit(1))
         .rows()
-        .select("run_id", F.col("message_no").cast("int"), "content")
+        .select("run_id", F.col("message_no").cast("int"), "content", *subject)
+    )
+
+
+def announcements(journal: DataFrame, messages: DataFrame) -> DataFrame:
+    """Each new or updated record with the number and ``heading`` of its message."""
+    is_update = F.col("change_kind") == UPDATED
+    batch = ["version", "run_id"]
+    news = journal.where(is_announced()).withColumn("about", F.when(is_update, F.col("record_id")))
+    told = messages.select(*batch, F.struct("record_id").alias("about"), "message_no", "content")
+    # A title may hold anything that a bullet can, so only its length tells where a heading ends.
+    opening = F.when(is_update, _update_header()).otherwise(SUMMARY_HEADER)
+    return (
+        news.withColumn("about", F.struct(F.col("about").alias("record_id")))
+        .join(told, [*batch, "about"])
+        .withColumn("heading", F.left("content", F.length(opening)))
+        .select("record_id", "run_id", "schedule_id", "change_kind", "message_no", "heading")
     )
 
 
@@ -51,10 +69,14 @@ def _summaries(feed: DataFrame) -> DataFrame:
     )
 
 
-def _updates(feed: DataFrame) -> DataFrame:
-    return feed.where(F.col("change_kind") == UPDATED).select(
-        "run_id", F.lit(True).alias("is_update"), "position", _update_text().alias("content")
-    )
+def _updates(feed: DataFrame, subject: Sequence[str]) -> DataFrame:
+    is_update, content = F.lit(True).alias("is_update"), _update_text().alias("content")
+    updates = feed.where(F.col("change_kind") == UPDATED)
+    return updates.select("run_id", is_update, "position", content, *subject)
+
+
+def _update_header() -> Column:
+    return _line(UPDATE_HEADER, "schedule_type", "code", "title")
 
 
 @cache
@@ -62,7 +84,7 @@ def _update_text() -> Column:
     old_date = iso_text("previous.show_date")
     return F.concat_ws(
         "\n",
-        _line(UPDATE_HEADER, "schedule_type", "code", "title"),
+        _update_header(),
         F.when(F.col("title_changed"), _line(TITLE_LINE, "previous.title", "title")),
         F.when(F.col("date_changed"), _line(DATE_LINE, old_date, "date_text")),
         _members_line(ADDED_LINE, added_ids()),

@@ -23,8 +23,6 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 1_000
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 
-# An input below this many bytes per row of a hot key is quicker to process than to examine.
-_TRIVIAL_BYTES_PER_ROW = 80
 _LEAST_TASK_BYTES = 1 << 20
 
 # About how many pairs a join tests in the time that shuffling and sorting one row takes.
@@ -58,19 +56,12 @@ def fixed_partitions(rows: DataFrame) -> int:
     return min(shuffle_partitions(spark), useful)
 
 
-def is_trivial(rows: DataFrame) -> bool:
-    """Whether all that ``rows`` reads is a few megabytes."""
-    return _input_bytes(rows) < hot_key_rows(rows.sparkSession) * _TRIVIAL_BYTES_PER_ROW
-
-
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """Estimate from a sample which keys are hot; None if there are none.
 
     The answer only decides which route a row takes, never a result, so ``rows`` may be any
     cheap stand-in with the same keys.
     """
-    if is_trivial(rows):
-        return None
     spark = rows.sparkSession
     threshold = hot_key_rows(spark)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)

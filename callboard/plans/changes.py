@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from callboard.jobs import merge as merge_job
 from callboard.jobs.store import seeded_store, state_of
 from callboard.operators import changes, merge
-from callboard.operators.messages import outbox
+from callboard.operators.messages import announcements, outbox
 from callboard.operators.records import accepted
 from callboard.reports import batch, stored
 from callboard.sources.tables import Tables
@@ -72,6 +72,17 @@ def apply_records(spark: SparkSession, data_dir: str, output: str | None = None)
     return stored.shows_with_members(state_of(store.latest()))
 
 
+def merge_and_notify(
+    spark: SparkSession, data_dir: str, state: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Merge the batch, queue its messages and publish; return each change with its message."""
+    tables = Tables(spark, data_dir)
+    store = seeded_store(tables, output_folder(spark, state, "state"))
+    folder = output_folder(spark, output, "api")
+    version = merge_job.apply_records(store, tables.records, output=folder)
+    return announcements(version.log("record_journal"), version.log("outbox"))
+
+
 def state_change_set(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the batch's net inserts, updates and deletes per table, and return an index of them."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, output, "change-sets")

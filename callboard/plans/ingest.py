@@ -11,7 +11,7 @@ from callboard.operators.listings import parse_listings, work_list
 from callboard.reports import feed
 from callboard.schemas import DETAIL_KEY
 from callboard.sources.tables import Tables
-from callboard.workspace import output_folder, save
+from callboard.workspace import materialize, output_folder, save
 
 
 def listing_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def decode_detail_payloads(
 def rejected_items(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write and return every listed item or listing that fails validation, with the reason."""
     tables = Tables(spark, data_dir)
-    listings = parse_listings(tables.listings)
+    listings = materialize(parse_listings(tables.listings))
     failures = rejects(listings, judge_items(listings, decode_details(tables.details)))
     return save(failures, output_folder(spark, output, "rejects"))
 

@@ -76,7 +76,7 @@ def load_member_dictionary(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Each member's newest published name; unreadable files are quarantined in ``output``."""
-    files = archive.parse_dictionaries(Tables(spark, data_dir).member_files)
+    files = materialize(archive.parse_dictionaries(Tables(spark, data_dir).member_files))
     save(archive.quarantined_dictionaries(files), output_folder(spark, output, "quarantine"))
     return archive.newest_names(archive.dictionary_entries(files))
 

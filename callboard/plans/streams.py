@@ -16,6 +16,7 @@ from callboard.functions.rosters import with_ids_as_text
 from callboard.jobs.store import seeded_store, state_of
 from callboard.jobs.sync import SyncJob
 from callboard.operators.skew import fixed_partitions
+from callboard.reports.runs import applied_items
 from callboard.reports.stored import shows_with_rosters
 from callboard.sources.tables import Tables
 from callboard.streaming import fetches
@@ -24,6 +25,7 @@ from callboard.streaming.change_feed import ChangeFeed
 from callboard.streaming.folds import RecordFold
 from callboard.streaming.landing import (
     catch_up,
+    landed_rows,
     landed_stream,
     ordered_batches,
     replay,
@@ -50,6 +52,30 @@ def stream_daily_sync(
     return with_ids_as_text(shows_with_rosters(state_of(job.store.latest())))
 
 
+def stream_late_landings(
+    spark: SparkSession, data_dir: str, batches: int = BATCHES, output: str | None = None
+) -> DataFrame:
+    """Every show after listings and details have landed apart and in no particular order."""
+    tables, output = Tables(spark, data_dir), output_folder(spark, output, "stream-late")
+    job = SyncJob(seeded_store(tables, f"{output}/state"), f"{output}/api", patient=True)
+    listings, details = f"{output}/landing/listings", f"{output}/landing/details"
+    writer = sync_writer(
+        landed_stream(spark, listings, schemas.LISTING_RESPONSES),
+        lambda: landed_rows(spark, details, schemas.DETAIL_RESPONSES),
+        job,
+        f"{output}/progress",
+        landed_stream(spark, details, schemas.DETAIL_RESPONSES),
+    )
+    for _ in zip_longest(
+        replay(tables.listings, shuffled_batches(batches, seed=1), listings),
+        replay(tables.details, shuffled_batches(batches, seed=2), details),
+    ):
+        catch_up(writer)
+    version = job.store.latest()
+    shows = with_ids_as_text(shows_with_rosters(state_of(version)))
+    return shows.join(applied_items(version), "schedule_id", "left").fillna({"applied_items": 0})
+
+
 def stream_upsert_shows(
     spark: SparkSession, data_dir: str, batches: int = BATCHES, output: str | None = None
 ) -> DataFrame:

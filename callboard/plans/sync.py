@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from callboard.functions.rosters import with_ids_as_text
 from callboard.jobs import restore
+from callboard.jobs.publish import ExportNote
+from callboard.jobs.retire import retire_withdrawn
 from callboard.jobs.store import seeded_store, snapshot_state, state_of, state_store
 from callboard.jobs.sync import SyncJob, YearMonth
 from callboard.reports import runs, stored
@@ -14,16 +16,22 @@ from callboard.streaming.landing import batch_ends
 from callboard.workspace import output_folder
 
 
-def daily_sync(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def daily_sync(
+    spark: SparkSession, data_dir: str, state: str | None = None, output: str | None = None
+) -> DataFrame:
     """Run the daily job on everything that has landed, and return the tuples it published.
 
-    The tables, rejects and messages go to ``output/state`` and the files to ``output/api``.
+    The tables, rejects and messages go to ``state`` and the files to ``output``. If nothing
+    changed there are no rows. Files that this state did not publish are neither read nor touched.
     """
-    tables, output = Tables(spark, data_dir), output_folder(spark, output, "daily-sync")
-    job = SyncJob(seeded_store(tables, f"{output}/state"), f"{output}/api")
+    tables = Tables(spark, data_dir)
+    store = seeded_store(tables, output_folder(spark, state, "state"))
+    job = SyncJob(store, output_folder(spark, output, "api"))
+    before = ExportNote.read(store.latest().notes, job.calendar)
     job.run(tables.listings, tables.details)
-    tuples = read_months(spark, job.output)
-    return with_ids_as_text(tuples.drop("tuple_no"))
+    after = ExportNote.read(store.latest().notes, job.calendar)
+    months = after.months if after.version != before.version else []
+    return with_ids_as_text(read_months(spark, job.output, months, numbered=False))
 
 
 def sync_month(
@@ -96,3 +104,17 @@ def restore_from_archive(
     version = restore.restore_from_archive(store, tables.schedule_files)
     restored = state_of(version, version.log("restored"))
     return with_ids_as_text(stored.shows_with_rosters(restored))
+
+
+def retire_withdrawn_schedules(
+    spark: SparkSession, data_dir: str, state: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Sync, take the withdrawn schedules out of the tables and files, and return their records."""
+    tables = Tables(spark, data_dir)
+    store = seeded_store(tables, output_folder(spark, state, "state"))
+    job = SyncJob(store, output_folder(spark, output, "api"))
+    job.run(tables.listings, tables.details)
+    retired = with_ids_as_text(retire_withdrawn(store, job.calendar).log("retired"))
+    job.publish()
+    content = ["title", "show_date", "member_ids"]
+    return retired.select("schedule_id", "reason", *content, "last_run_id", "evidence_run_id")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from callboard.functions.dates import day_of, from_epoch_seconds, month_of
 from callboard.functions.rosters import id_set
 from callboard.operators import archive
-from callboard.operators.export import DEFAULT_CALENDAR, ExportCalendar, export_rows
+from callboard.operators.export import DEFAULT_CALENDAR, ExportCalendar, export_rows, shows_in
 from callboard.operators.skew import with_group_totals
 from callboard.sinks.static_api import (
     MEMBERS_FILE,
@@ -99,7 +99,9 @@ def publish_drift(
         as_sets = rows.withColumn("member_ids", id_set("member_ids"))
         return as_sets.select(*key, F.struct(*_COMPARED_SLOTS.values()).alias(name))
 
-    exported = export_rows(replace(state, links=state.seats()), calendar, months)
+    shows = shows_in(state.shows, months, calendar)
+    seats = state.restricted_to(shows).seats()
+    exported = export_rows(replace(state, shows=shows, links=seats), calendar)
     published, stored = F.col("published"), F.col("stored")
     drift = (
         F.when(stored.isNull(), "only_published")

@@ -16,7 +16,8 @@ def announced_changes(version: Version) -> DataFrame:
 
 def run_summaries(version: Version, year: int, month: int) -> DataFrame:
     """Per run that synced a listing of the month, even an empty one, what became of its items."""
-    kind = F.col("change_kind")
+    # An item whose response landed late is logged twice, first as a failed fetch.
+    kind, retries = F.col("change_kind"), F.count_if("is_retry")
     return (
         version.log("listings")
         .unionByName(version.log("items"), allowMissingColumns=True)
@@ -24,9 +25,9 @@ def run_summaries(version: Version, year: int, month: int) -> DataFrame:
         .where(asked_for(year, month))
         .groupBy("run_id")
         .agg(
-            F.count("outcome").alias("listed"),
+            (F.count("outcome") - retries).alias("listed"),
             F.count_if(F.col("outcome") == OUT_OF_SCOPE).alias("out_of_scope"),
-            F.count_if(is_rejected()).alias("rejected"),
+            (F.count_if(is_rejected()) - retries).alias("rejected"),
             F.count_if(kind == NEW).alias("inserted"),
             F.count_if(kind == UPDATED).alias("updated"),
             (F.count_if(is_accepted()) - F.count(kind)).alias("unchanged"),
@@ -43,3 +44,11 @@ def listing_spans(version: Version) -> DataFrame:
     return months.groupBy("schedule_id").agg(
         F.min(month).alias("first_month"), F.max(month).alias("last_month")
     )
+
+
+def applied_items(version: Version) -> DataFrame:
+    """Per schedule the run of its newest accepted item, and how many it has had."""
+    accepted = version.log("items").where(is_accepted())
+    return accepted.groupBy("schedule_id").agg(
+        F.max("run_id").alias("last_run_id"), F.count("*").alias("applied_items")
+    )

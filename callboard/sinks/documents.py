@@ -18,6 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from callboard.filesystem import FileSystem
+from callboard.workspace import materialize
 
 # Executors receive this module's functions with the task, so they need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -74,7 +75,9 @@ def _write_fragments(
     """Each document's fragments in order; there are at most partitions plus documents in all."""
     root = f"{staging}/fragments"
     (
-        pieces.repartitionByRange("file_name", *order)
+        # Range partitioning reads its input twice, the first time for a sample.
+        materialize(pieces.select("file_name", *order, "text"))
+        .repartitionByRange("file_name", *order)
         .sortWithinPartitions("file_name", *order)
         .select("file_name", "text")
         .write.partitionBy("file_name")

@@ -6,31 +6,36 @@ Plain Parquet has no transactions, so nothing is changed in place::
     ROOT/commits/00000003.json   which of those folders make up version 3
 
 Readers take the newest commit, and so never see an attempt that stopped halfway. A keyed table
-is a base plus a patch with the keys written since, which keeps the cost of a small batch
-independent of the table's size. A log is the union of what each batch appended.
+is cut into key ranges of bounded size, and a write replaces only the ranges that it touches. A log
+is the union of what each batch appended, and can be read from a given run or record on.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from copy import deepcopy
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field, replace
+from itertools import dropwhile
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from callboard.filesystem import FileSystem
-from callboard.operators.merge import DELETED, live_rows, upsert
+from callboard.operators.merge import upsert
+from callboard.sinks.ranges import RANGE, KeyRanges
 from callboard.workspace import save
 
 logger = logging.getLogger(__name__)
 
-# A patch that outgrows this share of its base is folded into a new base by the next write.
-MAX_PATCH_SHARE = 0.25
+# A range that grows to twice this many bytes is split. One changed key costs about this much.
+RANGE_BYTES_SETTING = "spark.callboard.rangeBytes"
+DEFAULT_RANGE_BYTES = 32 << 20
+
+# What a row that is not written yet is taken to need.
+_NEW_ROW_BYTES = 32
 
 
 class ConcurrentCommitError(RuntimeError):
@@ -71,9 +76,10 @@ class VersionedStore:
         return latest
 
     def version(self, number: int) -> Version:
-        """An earlier version; all of them stay readable."""
+        """An earlier version, which stays readable for as long as its folders are kept."""
         manifest = json.loads(self.fs.read_text(self.commit_path(number))) if number else {}
-        return Version(self, number, **manifest)
+        tables = {name: KeyRanges(**ranges) for name, ranges in manifest.pop("tables", {}).items()}
+        return Version(self, number, tables, **manifest)
 
     def start_from(self, **paths: str) -> None:
         """Adopt existing Parquet tables as the first version, unless there is one already."""
@@ -84,6 +90,37 @@ class VersionedStore:
                 draft.adopt(name, path)
             draft.commit()
 
+    def unused_paths(self, kept: Iterable[Version]) -> list[str]:
+        """The commits and data that none of the ``kept`` versions needs. Nothing is deleted here.
+
+        Abandoned drafts are included, but not those that could still become the next version.
+        """
+        kept = {version.number: version.folders() for version in kept}
+        needed = set().union(*kept.values())
+        partly = {folder.rsplit("/", up)[0] for folder in needed for up in (1, 2)}
+
+        def unused(folder: str) -> list[str]:
+            if folder not in partly:
+                return [] if folder in needed else [self.locate(folder)]
+            inner = (name for name in self.fs.entries(self.locate(folder)) if name[0] not in "._")
+            return [path for name in inner for path in unused(f"{folder}/{name}")]
+
+        def settled(folder: str) -> dict[str, int]:
+            names = (name for name in self.fs.entries(f"{self.root}/{folder}") if name[0].isdigit())
+            return {name: int(name[:8]) for name in names if int(name[:8]) <= max(kept)}
+
+        commits = [self.commit_path(n) for n in settled("commits").values() if n not in kept]
+        data = [path for name in settled("data") for path in unused(f"data/{name}")]
+        return sorted(commits + data)
+
+    def read(self, schema: str, folders: Iterable[str | None]) -> DataFrame:
+        paths = (self.locate(folder) for folder in folders if folder)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def size(self, folder: str | None) -> int:
+        path = folder and self.locate(folder)
+        return FileSystem(self.spark, path).size(path) if path else 0
+
     def commit_path(self, number: int) -> str:
         return f"{self.root}/commits/{number:08d}.json"
 
@@ -98,40 +135,49 @@ class Version:
 
     store: VersionedStore
     number: int
-    bases: dict[str, str] = field(default_factory=dict)
-    patches: dict[str, str] = field(default_factory=dict)
-    logs: dict[str, list[str]] = field(default_factory=dict)
+    tables: dict[str, KeyRanges] = field(default_factory=dict)
+    logs: dict[str, list[dict[str, Any]]] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
     def table(self, name: str, wanted: DataFrame | None = None) -> DataFrame:
         """A table's rows; given ``wanted``, only those with a key that occurs in it.
 
-        The base is cut down before the patch is applied, so that few keys shuffle little of it.
+        Only the ranges of the wanted keys are read.
         """
-        table = self.store.tables[name]
-        key = list(table.key)
-        keys = None if wanted is None else wanted.select(*key).distinct()
-
-        def narrowed(rows: DataFrame) -> DataFrame:
-            return rows if keys is None else rows.join(keys, key, "left_semi")
-
-        base = narrowed(self._read(table.schema, [self.bases[name]] if name in self.bases else []))
-        return upsert(base, narrowed(self.patch(name)), key) if name in self.patches else base
-
-    def patch(self, name: str) -> DataFrame:
-        schema = f"{self.store.tables[name].schema}, {DELETED} boolean"
-        return self._read(schema, [self.patches[name]])
-
-    def log(self, name: str) -> DataFrame:
-        return self._read(self.store.logs[name], self.logs.get(name, []))
+        key, ranges = list(self.store.tables[name].key), self.ranges(name)
+        numbers = range(len(ranges.folders))
+        if wanted is not None and ranges.bounds:
+            numbers = ranges.row_counts(wanted, key[0])
+        rows = self.store.read(self.store.tables[name].schema, (ranges.folders[n] for n in numbers))
+        return rows if wanted is None else rows.join(wanted.select(*key).distinct(), key, "semi")
+
+    def ranges(self, name: str) -> KeyRanges:
+        return self.tables.get(name, KeyRanges())
+
+    def rows_not_shared(self, name: str, other: Version) -> DataFrame:
+        """A table's rows in the ranges that were rewritten between two versions."""
+        own = set(self.ranges(name).folders) - set(other.ranges(name).folders)
+        return self.store.read(self.store.tables[name].schema, own)
+
+    def log(self, name: str, since: int | None = None) -> DataFrame:
+        """A log's rows; given ``since``, those of the batches from the first that reached it."""
+        return self.store.read(self.store.logs[name], self.log_folders(name, since))
+
+    def log_folders(self, name: str, since: int | None = None) -> list[str]:
+        batches = self.logs.get(name, [])
+        if since is not None:
+            batches = dropwhile(lambda batch: batch["up_to"] < since, batches)
+        return [batch["folder"] for batch in batches]
+
+    def folders(self) -> set[str]:
+        """Everything that this version reads."""
+        ranges = {folder for table in self.tables.values() for folder in table.folders if folder}
+        return ranges.union(*map(self.log_folders, self.logs))
 
     def draft(self) -> Draft:
         """Begin the version after this one."""
         return Draft(self)
 
-    def _read(self, schema: str, folders: list[str]) -> DataFrame:
-        return self.store.spark.read.schema(schema).parquet(*map(self.store.locate, folders))
-
 
 class Draft:
     """The next version while it is being written; invisible until :meth:`commit`.
@@ -140,70 +186,64 @@ class Draft:
     """
 
     def __init__(self, parent: Version) -> None:
-        self._parent, self._store = parent, parent.store
+        self.parent, self._store = parent, parent.store
         self.number = parent.number + 1
         self._name = f"{self.number:08d}-{uuid4().hex[:12]}"
-        self._bases, self._patches = dict(parent.bases), dict(parent.patches)
-        self._logs = dict(parent.logs)
+        self._tables, self._logs = dict(parent.tables), dict(parent.logs)
         self.notes = deepcopy(parent.notes)
 
     def adopt(self, name: str, path: str) -> None:
         """Use an existing Parquet table where it lies. It must never change afterwards."""
-        self._bases[name] = FileSystem(self._store.spark, path).qualify(path)
-        self._patches.pop(name, None)
+        self._tables[name] = KeyRanges([], [FileSystem(self._store.spark, path).qualify(path)])
 
     def overwrite(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, and return them read back."""
-        self._bases[name], written = self._write(name, rows)
-        self._patches.pop(name, None)
-        return written
+        """Make ``rows`` the whole table, and return them read back.
+
+        Like an adopted table it is one range, until the first upsert cuts it up.
+        """
+        self._tables[name] = KeyRanges([], [self._folder(name)])
+        return save(rows, self._store.locate(self._folder(name)))
 
     def upsert(self, name: str, writes: DataFrame) -> None:
-        """Apply ``writes`` to a table, as :func:`callboard.operators.merge.upsert` does."""
-        parent, key = self._parent, list(self._store.tables[name].key)
-        if name not in parent.bases:
-            self.overwrite(name, live_rows(writes))
-        elif self._patch_is_large(name):
-            self.overwrite(name, upsert(parent.table(name), writes, key))
-        else:
-            patch = writes
-            if DELETED not in writes.columns:
-                patch = writes.withColumn(DELETED, F.lit(False))
-            if name in parent.patches:
-                patch = parent.patch(name).join(writes, key, "left_anti").unionByName(patch)
-            self._patches[name], _ = self._write(name, patch)
-
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to a log, and return just them read back."""
-        folder, written = self._write(name, rows)
-        self._logs[name] = [*self._logs.get(name, []), folder]
-        return written
+        """Apply ``writes`` as :func:`callboard.operators.merge.upsert` does, range by range."""
+        store, table, before = self._store, self._store.tables[name], self.parent.ranges(name)
+        key, folder = table.key[0], self._folder(name)
+        touched = before.row_counts(writes, key)
+        if not touched:
+            return
+        old = {number: before.folders[number] for number in touched}
+        rows = upsert(store.read(table.schema, old.values()), writes, table.key)
+        range_bytes = int(store.spark.conf.get(RANGE_BYTES_SETTING, str(DEFAULT_RANGE_BYTES)))
+        sizes = {n: store.size(old[n]) + count * _NEW_ROW_BYTES for n, count in touched.items()}
+        after = before.split(rows, key, {n: size // range_bytes for n, size in sizes.items()})
+
+        ranged = rows.select("*", after.range_of(key)).repartition(RANGE)
+        ranged.sortWithinPartitions(RANGE, key).write.parquet(store.locate(folder), None, RANGE)
+        folders, written = list(after.folders), store.fs.entries(store.locate(folder))
+        for entry in (entry for entry in written if entry.startswith(RANGE)):
+            folders[int(entry.partition("=")[2])] = f"{folder}/{entry}"
+        self._tables[name] = replace(after, folders=folders)
+
+    def append(self, name: str, rows: DataFrame, up_to: int | None = None) -> DataFrame:
+        """Add ``rows`` to a log, and return just them read back.
+
+        A log that is to be read from some run or record on needs the batch's greatest as ``up_to``.
+        """
+        batch = {"folder": self._folder(name), "up_to": up_to}
+        self._logs[name] = [*self._logs.get(name, []), batch]
+        return save(rows, self._store.locate(self._folder(name)))
 
     def commit(self) -> Version:
-        """Make everything written so far visible in one rename."""
+        """Make everything written so far visible in one step."""
         store, number = self._store, self.number
-        manifest = {
-            "bases": self._bases,
-            "patches": self._patches,
-            "logs": self._logs,
-            "notes": self.notes,
-        }
-        pending = f"{store.root}/commits/_{self._name}.json"
-        store.fs.write_text(pending, json.dumps(manifest, indent=1, sort_keys=True))
+        tables = {name: asdict(ranges) for name, ranges in self._tables.items()}
+        manifest = {"tables": tables, "logs": self._logs, "notes": self.notes}
         try:
-            store.fs.rename(pending, store.commit_path(number))
+            store.fs.create_whole(store.commit_path(number), json.dumps(manifest, sort_keys=True))
         except FileExistsError as error:
             raise ConcurrentCommitError(f"version {number} of {store.root} exists") from error
         logger.info("Committed version %d of %s", number, store.root)
-        return Version(store, number, **manifest)
-
-    def _write(self, name: str, rows: DataFrame) -> tuple[str, DataFrame]:
-        folder = f"data/{self._name}/{name}"
-        return folder, save(rows, self._store.locate(folder))
-
-    def _patch_is_large(self, name: str) -> bool:
-        store, parent = self._store, self._parent
-        if name not in parent.patches:
-            return False
-        patch_bytes = store.fs.size(store.locate(parent.patches[name]))
-        return patch_bytes > MAX_PATCH_SHARE * store.fs.size(store.locate(parent.bases[name]))
+        return Version(store, number, self._tables, self._logs, self.notes)
+
+    def _folder(self, name: str) -> str:
+        return f"data/{self._name}/{name}"

@@ -6,7 +6,9 @@ reads each as a whole, for :mod:`callboard.operators.archive` to validate.
 """
 
 import re
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,8 +37,13 @@ def published_months(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name.removesuffix(EXTENSION) for name in names if _MONTH_NAME.fullmatch(name))
 
 
-def read_months(spark: SparkSession, folder: str, months: list[str] | None = None) -> DataFrame:
-    """``month_key``, ``tuple_no`` and the slots of every tuple in ``months``, by default all."""
+def read_months(
+    spark: SparkSession, folder: str, months: list[str] | None = None, *, numbered: bool = True
+) -> DataFrame:
+    """``month_key``, ``tuple_no`` and the slots of every tuple in ``months``, by default all.
+
+    Unless ``numbered`` there is no ``tuple_no``, and the files are scanned once without a shuffle.
+    """
     months = published_months(spark, folder) if months is None else months
     paths = [f"{folder}/{SCHEDULES_FOLDER}/{month}{EXTENSION}" for month in months]
     pieces = spark.read.text(paths, lineSep=TUPLE_BOUNDARY).select(
@@ -48,13 +55,13 @@ def read_months(spark: SparkSession, folder: str, months: list[str] | None = Non
     slots = F.from_json(F.concat(F.lit("["), "piece", F.lit("]]")), "array<string>")
     malformed = F.raise_error(F.concat(F.lit("malformed tuple in the file for "), "month_key"))
     return (
-        _numbered(pieces)
+        (_numbered(pieces) if numbered else pieces)
         .where("piece != ''")
         .withColumn("slots", F.coalesce(slots, malformed))
         .selectExpr(
             "bigint(slots[0]) AS schedule_id",
             "month_key",
-            "tuple_no",
+            *(["tuple_no"] if numbered else []),
             "slots[1] AS reference_code",
             "slots[2] AS title",
             "bigint(slots[3]) AS epoch_seconds",
@@ -79,15 +86,21 @@ def read_member_dictionary(spark: SparkSession, folder: str) -> DataFrame:
 def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """Every file below ``folder`` whose name matches the glob ``pattern``, one per row.
 
-    The columns are ``file_path``, relative to the folder, ``modified_at`` and ``content``.
+    The columns are ``file_path``, relative to the folder, ``modified_at`` and ``content``. An
+    empty file has no time.
     """
     root = FileSystem(spark, folder).qualify(folder).rstrip("/")
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    return files.select(
+    filled = files.select(
         F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
         F.col("modificationTime").alias("modified_at"),
         F.col("content").cast("string"),
     )
+    # Spark lists empty files, but gives them no row.
+    listed = [unquote(uri).replace(":///", ":/", 1)[len(root) + 1 :] for uri in files.inputFiles()]
+    names = spark.createDataFrame(pa.table({"file_path": pa.array(listed, pa.string())}))
+    empty = names.join(filled, "file_path", "left_anti").withColumn("content", F.lit(""))
+    return filled.unionByName(empty, allowMissingColumns=True)
 
 
 def _numbered(pieces: DataFrame) -> DataFrame:

@@ -5,11 +5,10 @@ no row is ever dropped; the state, a few narrow columns per response, lives in R
 delay is bounded, ``max_lateness`` (such as ``"14 days"``) lets Spark retire older state.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 from threading import Lock
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -92,7 +91,7 @@ def error_window_writer(
 
     def upsert_windows(changed: DataFrame, _: int) -> None:
         draft = store.latest().draft()
-        # An upsert reads its input twice, which would run the stateful operators twice.
+        # An upsert reads its input several times, and would rerun the stateful operators.
         draft.upsert("windows", checkpoint(changed))
         draft.commit()
 
@@ -136,18 +135,7 @@ def _configure(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
 
 
 def _once(responses: DataFrame, key: Sequence[str], max_lateness: str | None) -> DataFrame:
-    """Drop copies. They share their fetch time, which lets a watermark expire their keys.
-
-    Unlike its batch form, the stateful step combines nothing before its shuffle, so a flood of
-    copies would all go to one task. They are first thinned out where they are read.
-    """
-
-    def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    responses = responses.mapInArrow(distinct_per_batch, responses.schema)
+    """Drop copies. They share their fetch time, which lets a watermark expire their keys."""
     if max_lateness is not None:
         responses = responses.withWatermark("fetched_at", max_lateness)
     return responses.dropDuplicates([*key, "fetched_at"])

@@ -16,6 +16,11 @@ def landed_stream(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
 
 
+def landed_rows(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """All that has landed below ``folder`` so far."""
+    return spark.read.schema(schema).parquet(folder, recursiveFileLookup=True)
+
+
 def catch_up(writer: DataStreamWriter) -> None:
     """Resume a stream from its saved progress, process whatever has landed, and stop."""
     writer.trigger(availableNow=True).start().awaitTermination()

@@ -1,22 +1,40 @@
-"""The whole sync, driven by a stream of listings."""
+"""The whole sync, driven by streams of landed responses."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from callboard.jobs.sync import SyncJob
+from callboard.schemas import DETAIL_KEY
 
 
 def sync_writer(
-    listings: DataFrame, read_details: Callable[[], DataFrame], job: SyncJob, progress: str
+    listings: DataFrame,
+    read_details: Callable[[], DataFrame],
+    job: SyncJob,
+    progress: str,
+    details: DataFrame | None = None,
 ) -> DataStreamWriter:
     """Run ``job`` on every micro-batch of ``listings``, saving the stream's place in ``progress``.
 
-    Runs must land whole and in order, each after its details; ``read_details`` is called per batch
-    so that it sees them. There is no watermark, because a correction applies however late it is.
-    A repeated batch finds its listings applied and only makes an export that is still owed.
+    ``read_details`` gives all landed details, and is called per batch so that it sees them. If they
+    can land after their listing, also pass them as the stream ``details``: each batch of those
+    then wakes the items that wait for it. There is no watermark, because nothing is too late. A
+    repeated batch finds its work done and only makes an export that is still owed.
     """
-    return listings.writeStream.option("checkpointLocation", progress).foreachBatch(
-        lambda batch, _: job.run(batch, read_details())
-    )
+
+    def sync(batch: DataFrame, _: int) -> None:
+        if details is None:
+            opened = job.begin(batch, read_details())
+        else:
+            is_listing = F.isnull("endpoint")
+            own = batch.where(is_listing).select(*listings.columns)
+            opened = job.begin(own, read_details(), landed=batch.where(~is_listing))
+        if opened:
+            job.finish(opened)
+        job.publish()
+
+    both = listings if details is None else listings.unionByName(details.select(*DETAIL_KEY), True)
+    return both.writeStream.option("checkpointLocation", progress).foreachBatch(sync)

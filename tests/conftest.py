@@ -37,18 +37,23 @@ def skewed_spark(spark) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def data_root() -> str:
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR names no sample tables")
 
 
 @pytest.fixture(scope="session")
-def medium_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def sample_dir(data_root) -> str:
+    return f"{data_root}/sf0.001"
 
 
 @pytest.fixture(scope="session")
-def large_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+def medium_dir(data_root) -> str:
+    return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_dir(data_root) -> str:
+    return f"{data_root}/sf0.1"
 
 
 @pytest.fixture(scope="session")

@@ -8,7 +8,7 @@ from callboard.jobs.store import state_store
 from tests.support import bag, detail, links, listing, member, record, rows_of, show
 
 
-def test_a_deployment_from_takeover_to_stream(spark, make_tables, tmp_path):
+def test_a_deployment_from_takeover_to_stream(spark, make_tables, tmp_path, capsys):
     tables = make_tables(
         shows=[show(1)],
         listing_responses=[listing(run, f"C{run}", month=run) for run in (2, 3, 4)],
@@ -41,7 +41,12 @@ def test_a_deployment_from_takeover_to_stream(spark, make_tables, tmp_path):
     main(["unload", *state, f"{tmp_path}/plain"])
     assert spark.read.parquet(f"{tmp_path}/plain/shows.parquet").count() == 6
     messages = spark.read.parquet(f"{tmp_path}/plain/outbox.parquet")
-    assert rows_of(messages.select("run_id", "message_no")) == bag((3, 1), (4, 1))
+    assert rows_of(messages.select("run_id", "message_no")) == bag((1, 1), (3, 1), (4, 1))
+
+    assert published_after("retire", *state, "--output", str(api)) == [1, 2, 3, 4, 5, 6]
+    capsys.readouterr()
+    main(["unused", *state, "--keep", "1"])
+    assert f"{tmp_path}/state/commits/00000001.json" in capsys.readouterr().out.splitlines()
 
 
 def test_a_mistyped_state_folder_is_not_published_as_empty(spark, tmp_path):

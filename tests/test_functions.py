@@ -57,16 +57,18 @@ def test_an_epoch_beyond_any_timestamp_is_null(spark):
     assert evaluate(spark, dates.from_epoch_seconds, cases, "bigint") == cases
 
 
-def parsed(spark, texts):
+def parsed(spark, texts, reader=json_values.with_document):
     rows = spark.createDataFrame([(text,) for text in texts], "text string")
-    return json_values.with_document(rows, "document", F.col("text"), "struct<a: variant>")
+    return reader(rows, "document", F.col("text"), "struct<a: variant>")
 
 
-def test_only_one_whole_json_object_is_a_document(spark):
+@pytest.mark.parametrize("reader", [json_values.with_document, json_values.with_file_document])
+def test_only_one_whole_json_object_is_a_document(spark, reader):
     # Corrupted on purpose, for this test.
     broken = ['{"a":1', '{"a":1}}', '{"a":1} x', '{"a":1},2', '{"a":1}]', "{'a':1}", '{"a":1,}']
-    others = ["[]", '[{"a":1}]', "null", '"{}"', '{"a":NaN}', "", None]
-    documents = parsed(spark, ["{}", ' {\n"b": [1] }\n', *broken, *others])
+    broken += ['{"a":1},1] junk', '{"a":1},{}', '{"a":1},0],"x":[1', '{}],"x":[{}', '{"b":[1,]}']
+    others = ["[]", '[{"a":1}]', "null", '"{}"', '""', '{"a":NaN}', "", None]
+    documents = parsed(spark, ["{}", ' {\n"b": [1] }\n', *broken, *others], reader)
     kept = documents.where("document IS NOT NULL").select("text")
     assert rows_of(kept) == bag(("{}",), (' {\n"b": [1] }\n',))
 

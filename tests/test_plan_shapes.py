@@ -76,12 +76,12 @@ def test_each_body_is_parsed_and_shuffled_once(large, sample_dir, plan_of):
     assert plan.count("Exchange ") == 3
 
 
-def test_the_bodies_of_a_large_input_are_not_shuffled(skewed_spark, sample_dir, plan_of):
-    top_down = plan_of(decode_details(Tables(skewed_spark, sample_dir).details))
+def test_no_body_is_shuffled(large, sample_dir, plan_of):
+    top_down = plan_of(decode_details(Tables(large, sample_dir).details))
     assert top_down.rindex("Exchange ") < top_down.index("parseJson")
 
 
-def test_few_keys_are_read_from_a_patched_table_without_shuffling_its_base(
+def test_few_keys_are_read_from_a_written_table_without_shuffling_it(
     large, sample_dir, tmp_path, plan_of
 ):
     tables = Tables(large, sample_dir)
@@ -91,8 +91,8 @@ def test_few_keys_are_read_from_a_patched_table_without_shuffling_its_base(
 
     lines = plan_of(draft.commit().table("shows", few_keys)).splitlines()
 
-    base_scan = next(n for n, line in enumerate(lines) if "shows.parquet" in line)
-    steps_above = (line for line in reversed(lines[:base_scan]) if re.search("Join|Exchange", line))
+    scan = next(n for n, line in enumerate(lines) if "FileScan" in line)
+    steps_above = (line for line in reversed(lines[:scan]) if re.search("Join|Exchange", line))
     assert "BroadcastHashJoin" in next(steps_above)
 
 

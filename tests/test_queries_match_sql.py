@@ -8,7 +8,7 @@ from callboard.plans.catalogue import catalogue
 from callboard.plans.sql import stated_queries
 from tests.support import rows_of, sql_result
 
-# The queries that take a route of their own for hot keys or large inputs.
+# The queries that take a route of their own for hot keys.
 SPLITTING = [
     "daily_sync", "refetch_queue", "compact_landed_details", "delisted_codes", "message_outbox",
     "change_classification", "apply_records", "silent_changes", "id_collisions", "roster_wipes",
@@ -16,6 +16,7 @@ SPLITTING = [
     "reverted_changes", "cast_substitutions", "audit_published_files", "twin_schedules",
     "schedule_identity_groups", "similar_rosters", "stream_change_feed", "payload_key_drift",
     "decode_detail_payloads", "rejected_items", "fetch_health_daily", "upsert_members",
+    "stream_late_landings", "merge_and_notify",
 ]
 
 CASES = [

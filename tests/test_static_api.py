@@ -5,9 +5,15 @@ import pytest
 from pyspark.errors import PySparkException
 
 from callboard.filesystem import FileSystem
+from callboard.jobs.restore import restore_from_archive
+from callboard.jobs.store import state_store
 from callboard.operators import archive
 from callboard.operators.export import ExportCalendar, export_rows
-from callboard.plans.publishing import export_static_api, monthly_documents
+from callboard.plans.publishing import (
+    export_static_api,
+    load_published_schedules,
+    monthly_documents,
+)
 from callboard.sinks.documents import write_documents
 from callboard.sinks.static_api import write_member_dictionary, write_months
 from callboard.sources.static_api import read_files, read_member_dictionary, read_months
@@ -96,6 +102,25 @@ def test_a_month_is_overwritten_and_other_files_are_left_alone(spark, make_table
     )
 
 
+def test_an_empty_file_is_quarantined(spark, tmp_path):
+    folder = tmp_path / "with space & 100%25"
+    folder.mkdir()
+    (folder / "2024-01.json").touch()
+    (folder / "2024-02.json").write_text('{"schedules":[]}')
+    assert load_published_schedules(spark, "", str(folder), f"{tmp_path}/out").collect() == []
+    quarantined = spark.read.parquet(f"{tmp_path}/out")
+    assert rows_of(quarantined) == bag(("2024-01.json", None, "unreadable_file"))
+
+
+def test_a_month_of_140_megabytes_is_restored_in_full(spark, tmp_path):
+    (tmp_path / "old").mkdir()
+    tuples = [[n, "C", "t" * 14_000, 1706720400, "S", [n]] for n in range(10_000)]
+    (tmp_path / "old/2024-01.json").write_text(json.dumps({"schedules": tuples}))
+    store = state_store(spark, f"{tmp_path}/state")
+    version = restore_from_archive(store, read_files(spark, f"{tmp_path}/old"))
+    assert (version.table("shows").count(), version.log("quarantine").count()) == (10_000, 0)
+
+
 def test_tricky_titles_survive_being_written_and_read_in_parts(small_splits, make_tables, tmp_path):
     tables = make_tables(shows=[show(n, text, code=text) for n, text in enumerate(TRICKY)])
     state = Tables(small_splits, tables.folder).state

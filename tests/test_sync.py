@@ -40,7 +40,8 @@ def everything(job: SyncJob) -> dict:
     version = job.store.latest()
     return {
         **{name: rows_of(version.table(name)) for name in STATE_TABLES},
-        **{name: rows_of(version.log(name).drop("version")) for name in ("rejects", "outbox")},
+        "rejects": rows_of(version.log("rejects")),
+        "outbox": rows_of(version.log("outbox").select("run_id", "message_no", "content")),
         "files": published(Path(job.output).parent),
     }
 
@@ -81,6 +82,7 @@ class TestRules:
                 listing(1, "", None, *codes),
                 listing(1, "C24", month=4, status=500),
                 listing(1, month=5, body='{"data":null}'),
+                listing(1, month=6, body='{"data":[{"reference_code":"C24"}]},1] junk'),
             ],
             detail_responses=details,
         )
@@ -113,6 +115,7 @@ class TestRules:
             (13, "C23", "fetch_failed"),
             (0, None, "bad_listing"),
         }
+        assert {row[2] for row in synced["rejects"] if row[-1] == "bad_listing"} == {5, 6}
 
     def test_messages(self, synced):
         assert [content for _, _, content in sorted(synced["outbox"])] == [

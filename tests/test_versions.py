@@ -26,23 +26,79 @@ def write(store: VersionedStore, *rows: tuple) -> versions.Draft:
     return draft
 
 
-@pytest.mark.parametrize(("patch_share", "patched"), [(100.0, True), (0.0, False)])
-def test_patched_and_compacted_tables_read_alike(
-    spark, tmp_path, monkeypatch, patch_share, patched
-):
-    monkeypatch.setattr(versions, "MAX_PATCH_SHARE", patch_share)
-    store = open_store(spark, tmp_path)
+def with_ranges_of(spark, size: int):
+    session = spark.newSession()
+    session.conf.set(versions.RANGE_BYTES_SETTING, str(size))
+    return session
+
+
+@pytest.mark.parametrize(("range_bytes", "split"), [(1 << 20, False), (40, True)])
+def test_whole_and_split_tables_read_alike(spark, tmp_path, range_bytes, split):
+    store = open_store(with_ranges_of(spark, range_bytes), tmp_path)
     write(store, (1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e")).commit()
     write(store, (1, "f"), (2, None), (3, None)).commit()
     write(store, (3, "g"), (4, "h")).commit()
 
     latest = store.latest()
-    assert bool(latest.patches) == patched
+    assert bool(latest.ranges("table").bounds) == split
     assert rows_of(latest.table("table")) == bag((1, "f"), (3, "g"), (4, "h"), (None, "e"))
     assert latest.log("log").count() == 10
     assert rows_of(store.version(2).table("table")) == bag((1, "f"), (None, "e"))
 
 
+def test_a_batch_reads_and_writes_only_its_own_ranges_however_many_came_before(spark, tmp_path):
+    store = open_store(with_ranges_of(spark, 16_000), tmp_path)
+
+    def upsert(keys, value: str) -> int:
+        """The bytes that giving some keys a new value writes."""
+        before = store.latest()
+        draft = before.draft()
+        draft.upsert("table", keys.selectExpr("int(id) AS key", f"'{value}' AS value"))
+        return sum(map(store.size, draft.commit().folders() - before.folders()))
+
+    whole = upsert(store.spark.range(20_000), "first")
+    ten_keys = store.spark.range(7_000, 7_010).toDF("key")
+    assert len(store.latest().table("table", ten_keys).inputFiles()) <= 2
+    assert len(store.latest().table("table").inputFiles()) == 40
+
+    written = [upsert(store.spark.range(n * 390, n * 390 + 10, 1, 1), "later") for n in range(50)]
+    assert max(written) < 2.5 * written[1] < whole / 5
+    assert rows_of(store.latest().table("table").groupBy("value").count()) == bag(
+        ("first", 19_500), ("later", 500)
+    )
+
+
+def test_a_log_is_read_from_the_first_batch_that_reached_a_run(spark, tmp_path):
+    store = open_store(spark, tmp_path)
+    for run in (1, 5, 2):
+        draft = store.latest().draft()
+        draft.append("log", spark.sql(f"SELECT {run} AS key"), up_to=run)
+        draft.commit()
+    assert rows_of(store.latest().log("log", since=3).select("key")) == bag((5,), (2,))
+    assert store.latest().log("log", since=6).inputFiles() == []
+
+
+def test_the_unused_paths_are_all_that_kept_versions_can_do_without(spark, tmp_path):
+    store = open_store(with_ranges_of(spark, 40), tmp_path / "store")
+    write(store, (1, "a"), (2, "b"), (3, "c")).commit()
+    write(store, (1, "abandoned"))
+    write(store, (1, "d")).commit()
+    kept = write(store, (1, "e")).commit()
+    write(store, (1, "in progress"))
+
+    unused = set(store.unused_paths([kept]))
+
+    def left_out(folder: str, names: list[str]) -> list[str]:
+        return [name for name in names if f"{folder}/{name}" in unused]
+
+    rest = open_store(spark, shutil.copytree(store.root, tmp_path / "rest", ignore=left_out))
+    assert rows_of(rest.latest().table("table")) == bag((1, "e"), (2, "b"), (3, "c"))
+    assert rest.latest().log("log").count() == 5
+    assert rest.unused_paths([rest.latest()]) == []
+    remaining = spark.read.parquet(*map(str, (tmp_path / "rest").glob("data/*/table/range*")))
+    assert {row.value for row in remaining.collect()} == {"b", "c", "e", "in progress"}
+
+
 def test_a_draft_is_invisible_and_the_first_commit_wins(spark, tmp_path):
     store = open_store(spark, tmp_path / "store")
     first, second = write(store, (1, "first")), write(store, (1, "second"))
