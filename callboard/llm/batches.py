@@ -1,8 +1,10 @@
 """Python work on Arrow batches, a bounded number of rows at a time."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,16 +15,23 @@ from pyspark.sql.types import DataType
 # as objects at once.
 ROWS_AT_ONCE = 256
 
+Batch = pa.Array | pa.RecordBatch
 
-def slices(batch: pa.Array | pa.RecordBatch) -> Iterator[pa.Array | pa.RecordBatch]:
-    for start in range(0, len(batch), ROWS_AT_ONCE):
-        yield batch.slice(start, ROWS_AT_ONCE)
 
+def slices(batch: Batch, rows: int = ROWS_AT_ONCE) -> Iterator[Batch]:
+    for start in range(0, len(batch), rows):
+        yield batch.slice(start, rows)
 
-def per_row(function: Callable[..., Any], returns: str, *arguments: Column | str) -> Column:
-    """The column ``function(*arguments)``, of the DDL type ``returns``. Structs are tuples.
 
-    Only the arguments travel to Python; the rest of each row stays in the JVM.
+def per_slice(
+    function: Callable[..., Iterable],
+    returns: str,
+    *arguments: Column | str,
+    rows: int = ROWS_AT_ONCE,
+) -> Column:
+    """A column of the DDL type ``returns``, from a function that maps lists of values to values.
+
+    Structs are tuples. Only the arguments travel to Python; the rest of a row stays in the JVM.
     """
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
@@ -30,8 +39,18 @@ def per_row(function: Callable[..., Any], returns: str, *arguments: Column | str
     def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
             columns = batch if isinstance(batch, tuple) else (batch,)
-            for parts in zip(*map(slices, columns)):
-                values = map(function, *(part.to_pylist() for part in parts))
+            for parts in zip(*(slices(column, rows) for column in columns)):
+                values = function(*(part.to_pylist() for part in parts))
                 yield pa.array(list(values), arrow_type)
 
     return F.arrow_udf(apply, spark_type)(*arguments)
+
+
+def per_row(function: Callable[..., Any], returns: str, *arguments: Column | str) -> Column:
+    """Like ``per_slice``, for a function of one row's values."""
+    return per_slice(partial(map, function), returns, *arguments)
+
+
+def index_ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """All the integers of several ranges, one range after the other."""
+    return np.arange(counts.sum()) + (starts - counts.cumsum() + counts).repeat(counts)

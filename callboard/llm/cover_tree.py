@@ -8,6 +8,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from callboard.llm.batches import index_ranges
+
 # From one level to the next the covering radius shrinks by this factor.
 SCALE = 1.3
 
@@ -37,10 +39,10 @@ class CoverTree:
     child_count: np.ndarray
 
     def children(self, nodes: np.ndarray | list[int]) -> np.ndarray:
-        return _ranges(self.first_child[nodes], self.child_count[nodes])
+        return index_ranges(self.first_child[nodes], self.child_count[nodes])
 
     def rows(self, nodes: np.ndarray | list[int]) -> np.ndarray:
-        return _ranges(self.first_point[nodes], self.point_count[nodes])
+        return index_ranges(self.first_point[nodes], self.point_count[nodes])
 
 
 def build_tree(ids: np.ndarray, points: np.ndarray, leaf_size: int) -> CoverTree:
@@ -73,10 +75,13 @@ class DualTreeSearch:
         self.scored = 0
         self._queries, self._data, self._k, self._skip_own_id = queries, data, k, skip_own_id
         self._query_norms, self._data_norms = (_distances(t.points, 0) for t in (queries, data))
-        self._slack = _ROUNDING * self._query_norms.max() * self._data_norms.max()
-        self._scores = np.full((len(queries.ids), k), -np.inf)
+        greatest = self._query_norms.max() * self._data_norms.max()
+        self._slack = _ROUNDING * greatest
+        # Doubles multiply much faster, but do not hold every integer beyond this.
+        self._real = np.float64 if greatest < 2**52 else np.longdouble
+        self._scores = np.full((len(queries.ids), k), -np.inf, self._real)
         self._ids = np.zeros((len(queries.ids), k), np.int64)
-        self._kth = np.full(len(queries.ids), -np.inf)
+        self._kth = np.full(len(queries.ids), -np.inf, self._real)
 
     def run(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The query id, data id and score of every result."""
@@ -152,7 +157,8 @@ class DualTreeSearch:
         return self._data.points[self._data.centre[nodes]] @ centre
 
     def _pair_scores(self, query_rows: np.ndarray, data_rows: np.ndarray) -> np.ndarray:
-        scores = self._queries.points[query_rows] @ self._data.points[data_rows].T
+        queries = self._queries.points[query_rows].astype(self._real, copy=False)
+        scores = queries @ self._data.points[data_rows].T
         if self._skip_own_id:
             scores[self._queries.ids[query_rows, None] == self._data.ids[data_rows]] = -np.inf
         return scores
@@ -176,11 +182,6 @@ def _distances(points: np.ndarray, centre: np.ndarray | float) -> np.ndarray:
     return np.sqrt(np.einsum("ij,ij->i", offsets, offsets))
 
 
-def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """All the integers of several ranges."""
-    return np.arange(counts.sum()) + (starts - counts.cumsum() + counts).repeat(counts)
-
-
 def _blocks(rows: np.ndarray, size: int = 256) -> list[np.ndarray]:
     """A leaf of equal queries can be large, and is scored in parts."""
     return [rows[start : start + size] for start in range(0, len(rows), size)]

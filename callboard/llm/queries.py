@@ -67,8 +67,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = read_table(spark, data_dir, "embeddings").select(
         "vec_id", quantized(F.col("embedding"), 256).alias("embedding")
     )
-    found = top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
-    return found.withColumn("score", F.col("score").try_cast("long"))
+    return top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

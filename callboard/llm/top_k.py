@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from callboard.llm.cover_tree import CoverTree, DualTreeSearch, build_tree
 from callboard.operators.skew import shuffle_partitions
@@ -37,9 +38,9 @@ def top_inner_products(
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's ``k`` best rows.
 
     Both tables have an integer ``vec_id`` and an ``embedding``; other columns are ignored. Ties go
-    to the smaller id, and a query with fewer than ``k`` candidates gets them all. Scores are
-    doubles, and exact for integer vectors whose products sum to less than 2 ** 53. ``block_rows``
-    and ``leaf_size`` set memory and speed only.
+    to the smaller id, and a query with fewer than ``k`` candidates gets them all. Integer vectors
+    get exact bigint scores, null if one does not fit, and others doubles. ``block_rows`` and
+    ``leaf_size`` set memory and speed only.
 
     A row takes no part if its id or vector is null, or a component is null or not finite. Shorter
     vectors are padded with zeros. A repeated id counts once, with its least vector. If either
@@ -57,18 +58,28 @@ def top_inner_products(
         for batch in batches:
             for pair in zip(*batch.columns):
                 trees = (CoverTree(**np.load(io.BytesIO(tree.as_py()))) for tree in pair)
-                found = DualTreeSearch(*trees, k, skip_own_id).run()
-                yield pa.record_batch(list(found), names=["query_id", "vec_id", "score"])
-
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+                *ids, scores = DualTreeSearch(*trees, k, skip_own_id).run()
+                rounded = scores.astype(np.float64)
+                columns = [*ids, rounded, (scores - rounded).astype(np.float64)]
+                yield pa.record_batch(columns, names=["query_id", "vec_id", "rounded", "rest"])
+
+    best_first = Window.partitionBy("query_id").orderBy(F.desc("rounded"), F.desc("rest"), "vec_id")
+    score = F.col("rounded")
+    if _has_integers(queries) and _has_integers(data):
+        score = F.try_add(score.try_cast("long"), F.col("rest").try_cast("long"))
     return (
         _tree_pairs(query_trees, query_blocks, data_trees, data_blocks)
-        .mapInArrow(search, "query_id bigint, vec_id bigint, score double")
+        .mapInArrow(search, "query_id bigint, vec_id bigint, rounded double, rest double")
+        .withColumn("score", score)
         .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
     )
 
 
+def _has_integers(rows: DataFrame) -> bool:
+    return isinstance(rows.schema["embedding"].dataType.elementType, IntegralType)
+
+
 def _is_finite(number: Column) -> Column:
     return F.abs(number) < math.inf
 

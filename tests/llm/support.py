@@ -1,13 +1,20 @@
 """Small corpora for the tests of the corpus operators. All text here is made up."""
 
+import os
 import random
 import re
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from callboard.llm.tables import SCHEMAS
+from callboard.llm.vocabulary import FOLDER_VARIABLE
+
+needs_tokenizers = pytest.mark.skipif(
+    FOLDER_VARIABLE not in os.environ, reason=f"{FOLDER_VARIABLE} names no vocabulary files"
+)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 

@@ -7,6 +7,8 @@ import corpus_pipeline
 from tests.llm import support
 from tests.llm.support import ODD_TEXTS, documents, prose
 
+pytestmark = support.needs_tokenizers
+
 
 def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     clean = {at: prose(at, 120) for at in range(30)}

@@ -82,5 +82,12 @@ def test_null_ids_repeats_ragged_vectors_and_clashing_names(spark):
     assert sorted(found.collect()) == [(1, 1, 1, 5), (1, 2, 2, 3), (1, 3, 3, 0)]
 
 
+def test_integer_scores_stay_exact_beyond_what_a_double_holds(spark):
+    rows = [(0, [2**30, 1]), (1, [2**30, 2]), (2, [2**30, 3]), (3, [2**60, 0])]
+    data = spark.createDataFrame(rows, "vec_id bigint, embedding array<bigint>")
+    found = top_inner_products(data.where("vec_id = 0"), data, 3)
+    assert sorted(found.collect()) == [(0, 1, 3, None), (0, 2, 2, 2**60 + 3), (0, 3, 1, 2**60 + 2)]
+
+
 def test_no_rows(spark):
     assert top_inner_products(vectors(spark, [(1, [1.0])]), vectors(spark, []), 5).collect() == []
