@@ -20,7 +20,7 @@ from callboard.plans.catalogue import catalogue
 from callboard.schemas import DETAIL_RESPONSES, LISTING_RESPONSES
 from callboard.session import build_session
 from callboard.sources.database import read_database_state
-from callboard.sources.static_api import read_files
+from callboard.sources.monthly_files import read_monthly_files
 from callboard.sources.tables import Tables
 from callboard.streaming.landing import catch_up, landed_rows, landed_stream
 from callboard.streaming.sync import sync_writer
@@ -96,7 +96,7 @@ def _unused(spark: SparkSession, arguments: Arguments) -> None:
 
 def _restore(spark: SparkSession, arguments: Arguments) -> None:
     """Insert the schedules that survive only in a folder of old monthly files."""
-    files = read_files(spark, arguments.archive, "*.json")
+    files = read_monthly_files(spark, arguments.archive, "*.json")
     restore_from_archive(state_store(spark, arguments.state), files)
 
 

@@ -15,7 +15,7 @@ from callboard.functions.evaluation import with_columns_once
 # Parsers stop after the first value. So a text is framed as the first of two array elements, and
 # only if nothing trails it is the second one this object, whose key no text can know.
 _END_KEY = f"end_{uuid4().hex}"
-_END = f',{{"{_END_KEY}":0}}]'
+_END = f',{{"{_END_KEY}":[]}}]'
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -96,7 +96,7 @@ def json_strings(*texts: Column | str) -> Column:
 
 def _with_end_key(schema: str) -> str:
     is_struct = schema.startswith("struct<")
-    return schema.replace("<", f"<{_END_KEY}: int, ", 1) if is_struct else schema
+    return schema.replace("<", f"<{_END_KEY}: array<int>, ", 1) if is_struct else schema
 
 
 def _unframed(rows: DataFrame, name: str, parts: Column) -> DataFrame:

@@ -14,7 +14,7 @@ from callboard.operators.changes import NEW
 from callboard.operators.listings import item_position
 from callboard.schemas import DETAIL_KEY, ITEM_KEY
 from callboard.sinks.versions import Version
-from callboard.workspace import materialize
+from callboard.workspace import checkpoint
 
 
 @dataclass(frozen=True)
@@ -38,7 +38,7 @@ def unlogged(rows: DataFrame, key: list[str], version: Version, log: str) -> Arr
     if offered is None or not version.log_folders(log, since=offered.first):
         return offered
     keys = rows.select(*key).distinct().join(version.log(log, offered.first), key, "left_anti")
-    if fresh := measured(materialize(keys), key[0]):
+    if fresh := measured(checkpoint(keys), key[0]):
         # The range reaches the scan, so the bodies of earlier days are not even read.
         in_range = rows.where(F.col(key[0]).between(fresh.first, fresh.last))
         return replace(fresh, rows=in_range.join(fresh.rows, key, "left_semi"))
@@ -57,7 +57,7 @@ def newly_answered(version: Version, responses: DataFrame) -> Arrivals | None:
         .select(*ITEM_KEY, "reference_code", endpoint_of("schedule_type").alias("endpoint"))
     )
     answered = waiting.join(responses.select(*DETAIL_KEY), DETAIL_KEY).distinct()
-    return measured(materialize(answered), "run_id")
+    return measured(checkpoint(answered), "run_id")
 
 
 def newest_positions(version: Version, since: int) -> DataFrame:

@@ -25,7 +25,7 @@ from callboard.sinks.static_api import write_member_dictionary, write_months
 from callboard.sinks.versions import Draft, Version, VersionedStore
 from callboard.sources.static_api import published_months
 from callboard.state import State
-from callboard.workspace import materialize, run_together
+from callboard.workspace import checkpoint, materialize, run_together
 
 logger = logging.getLogger(__name__)
 
@@ -173,7 +173,7 @@ def _newcomers(version: Version, since: Version) -> DataFrame | None:
         return None
     now = version.rows_not_shared("members", since).select("member_id")
     former = since.rows_not_shared("members", version)
-    newcomers = materialize(now.join(former, "member_id", "left_anti"))
+    newcomers = checkpoint(now.join(former, "member_id", "left_anti"))
     return None if newcomers.isEmpty() else newcomers
 
 

@@ -26,14 +26,14 @@ def missing_shows(monthly_files: DataFrame, shows: DataFrame) -> DataFrame:
     )
 
 
-def restore_from_archive(store: VersionedStore, files: DataFrame) -> Version:
-    """Insert the missing shows with their links as one version; stored shows always win.
+def restore_from_archive(store: VersionedStore, parsed_files: DataFrame) -> Version:
+    """Insert the shows that only the files have, with their links, as one version.
 
     The ids go to the ``restored`` log, and what could not be read to the ``quarantine`` log.
     """
     version = store.latest()
     draft = version.draft()
-    monthly_files = materialize(archive.parse_monthly_files(files))
+    monthly_files = materialize(parsed_files)
     restored, _ = run_together(
         store.spark,
         lambda: draft.append("restored", missing_shows(monthly_files, version.table("shows"))),

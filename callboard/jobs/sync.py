@@ -19,7 +19,7 @@ from callboard.operators.listings import asked_for, listed_items, parse_listings
 from callboard.operators.timelines import Timelines
 from callboard.schemas import LISTING_KEY
 from callboard.sinks.versions import Draft, Version, VersionedStore
-from callboard.workspace import materialize, run_together
+from callboard.workspace import checkpoint, run_together
 
 logger = logging.getLogger(__name__)
 
@@ -151,7 +151,7 @@ class SyncJob:
         def corrected_codes() -> DataFrame | None:
             if not is_late:
                 return None
-            return materialize(earlier_codes(accepted, version, batch.first_run))
+            return checkpoint(earlier_codes(accepted, version, batch.first_run))
 
         changes, codes, _ = run_together(
             spark,

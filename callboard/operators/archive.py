@@ -53,6 +53,11 @@ def decode_tuple(slots: Column) -> Column:
     return F.when(is_sound, values)
 
 
+def decode_tuples(elements: Column) -> Column:
+    """:func:`decode_tuple` for each JSON value of an array."""
+    return F.transform(F.transform(elements, lambda element: as_array(element)), decode_tuple)
+
+
 def parse_monthly_files(files: DataFrame) -> DataFrame:
     """Replace each file's content with ``month_key`` and ``tuples``.
 
@@ -63,8 +68,8 @@ def parse_monthly_files(files: DataFrame) -> DataFrame:
     content = F.when(F.isnotnull("month_key"), F.col("content"))
     return (
         with_file_document(named, "document", content, MONTHLY_DOCUMENT)
-        .withColumn("tuples", F.transform("document.schedules", lambda slots: as_array(slots)))
-        .withColumn("tuples", F.transform("tuples", decode_tuple))
+        .withColumn("tuples", decode_tuples(F.col("document.schedules")))
+        .withColumn("tuples_before", F.lit(0))
         .drop("content", "document")
     )
 
@@ -142,4 +147,5 @@ def newest_names(entries: DataFrame) -> DataFrame:
 
 def _elements(monthly_files: DataFrame) -> DataFrame:
     elements = monthly_files.select("*", F.posexplode_outer("tuples").alias("tuple_no", "tuple"))
-    return elements.withColumn("tuple_no", F.col("tuple_no") + 1).drop("tuples")
+    numbered = elements.withColumn("tuple_no", F.expr("tuples_before + tuple_no + 1"))
+    return numbered.drop("tuples", "tuples_before")

@@ -11,7 +11,8 @@ from callboard.operators import archive
 from callboard.operators.export import DEFAULT_CALENDAR, ExportCalendar, export_rows
 from callboard.reports import published
 from callboard.sinks.static_api import write_member_dictionary, write_months
-from callboard.sources.static_api import read_files, read_member_dictionary, read_months
+from callboard.sources.monthly_files import read_monthly_files
+from callboard.sources.static_api import read_member_dictionary, read_months
 from callboard.sources.tables import Tables
 from callboard.workspace import materialize, output_folder, save
 
@@ -65,8 +66,10 @@ def load_published_schedules(
 
     The files are those below ``folder`` if one is given, else the table of them in ``data_dir``.
     """
-    contents = read_files(spark, folder) if folder else Tables(spark, data_dir).schedule_files
-    files = materialize(archive.parse_monthly_files(contents))
+    if folder:
+        files = materialize(read_monthly_files(spark, folder))
+    else:
+        files = materialize(archive.parse_monthly_files(Tables(spark, data_dir).schedule_files))
     save(archive.quarantined_tuples(files), output_folder(spark, output, "quarantine"))
     tuples = with_ids_as_text(archive.sound_tuples(files))
     return tuples.select("file_path", "tuple_no", "month_key", *archive.TUPLE_SLOTS)

@@ -9,6 +9,7 @@ from callboard.jobs.publish import ExportNote
 from callboard.jobs.retire import retire_withdrawn
 from callboard.jobs.store import seeded_store, snapshot_state, state_of, state_store
 from callboard.jobs.sync import SyncJob, YearMonth
+from callboard.operators.archive import parse_monthly_files
 from callboard.reports import runs, stored
 from callboard.sources.static_api import read_months
 from callboard.sources.tables import Tables
@@ -101,7 +102,7 @@ def restore_from_archive(
     """Insert the schedules that only old published files have, and return them as stored."""
     tables = Tables(spark, data_dir)
     store = seeded_store(tables, output_folder(spark, output, "restore"))
-    version = restore.restore_from_archive(store, tables.schedule_files)
+    version = restore.restore_from_archive(store, parse_monthly_files(tables.schedule_files))
     restored = state_of(version, version.log("restored"))
     return with_ids_as_text(stored.shows_with_rosters(restored))
 

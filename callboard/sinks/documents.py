@@ -18,7 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from callboard.filesystem import FileSystem
-from callboard.workspace import materialize
+from callboard.workspace import checkpoint
 
 # Executors receive this module's functions with the task, so they need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -76,7 +76,7 @@ def _write_fragments(
     root = f"{staging}/fragments"
     (
         # Range partitioning reads its input twice, the first time for a sample.
-        materialize(pieces.select("file_name", *order, "text"))
+        checkpoint(pieces.select("file_name", *order, "text"))
         .repartitionByRange("file_name", *order)
         .sortWithinPartitions("file_name", *order)
         .select("file_name", "text")

@@ -1,15 +1,15 @@
 """Readers for a published folder.
 
 Files that this library wrote are split at their tuple boundaries and read in parallel, however
-large they are. Files of unknown origin may be pretty-printed or cut off, so :func:`read_files`
-reads each as a whole, for :mod:`callboard.operators.archive` to validate.
+large they are. Files of unknown origin may be pretty-printed or cut off, and are left to
+:mod:`callboard.sources.monthly_files`, which validates them.
 """
 
 import re
-from urllib.parse import unquote
+from collections.abc import Collection
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callboard.filesystem import FileSystem
@@ -25,6 +25,7 @@ from callboard.sinks.static_api import (
 )
 
 _MONTH_NAME = re.compile(rf"\+?\d{{4,}}-(0[1-9]|1[0-2]){re.escape(EXTENSION)}")
+_SCHEME_AND_HOST = "^[^/]*(//[^/]*)?"
 
 # What is left of a document's frame on its first and last piece.
 _MONTH_FRAME = rf"^{re.escape(MONTH_OPENING)}\[?|(\]\])?{re.escape(MONTH_CLOSING)}\z"
@@ -83,24 +84,35 @@ def read_member_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+def read_files(
+    spark: SparkSession, folder: str, pattern: str = "*", skipped: Collection[int] = ()
+) -> DataFrame:
     """Every file below ``folder`` whose name matches the glob ``pattern``, one per row.
 
     The columns are ``file_path``, relative to the folder, ``modified_at`` and ``content``. An
-    empty file has no time.
+    empty file has no time. Files whose :func:`file_id` is ``skipped`` are not opened.
     """
-    root = FileSystem(spark, folder).qualify(folder).rstrip("/")
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    filled = files.select(
-        F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").cast("string"),
+    path = relative_path(spark, folder, F.col("_metadata.file_path"))
+    filled = files.where(~file_id().isin(list(skipped))).select(
+        path, F.col("modificationTime").alias("modified_at"), F.col("content").cast("string")
     )
     # Spark lists empty files, but gives them no row.
-    listed = [unquote(uri).replace(":///", ":/", 1)[len(root) + 1 :] for uri in files.inputFiles()]
-    names = spark.createDataFrame(pa.table({"file_path": pa.array(listed, pa.string())}))
-    empty = names.join(filled, "file_path", "left_anti").withColumn("content", F.lit(""))
-    return filled.unionByName(empty, allowMissingColumns=True)
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    empty = listed.select(relative_path(spark, folder, F.col("uri"))).subtract(files.select(path))
+    return filled.unionByName(empty.withColumn("content", F.lit("")), allowMissingColumns=True)
+
+
+def file_id() -> Column:
+    """A number for the file that a row is being read from."""
+    return F.xxhash64("_metadata.file_path")
+
+
+def relative_path(spark: SparkSession, folder: str, uri: Column) -> Column:
+    """``file_path``: the part of a file's percent-encoded ``uri`` that follows ``folder``."""
+    root = re.sub(_SCHEME_AND_HOST, "", FileSystem(spark, folder).qualify(folder)).rstrip("/")
+    path = F.replace(F.regexp_replace(uri, _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B"))
+    return F.substr(F.url_decode(path), F.lit(len(root) + 2)).alias("file_path")
 
 
 def _numbered(pieces: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from callboard.plans.publishing import (
 )
 from callboard.sinks.documents import write_documents
 from callboard.sinks.static_api import write_member_dictionary, write_months
+from callboard.sources.monthly_files import read_monthly_files
 from callboard.sources.static_api import read_files, read_member_dictionary, read_months
 from callboard.sources.tables import Tables
 from tests.support import at, bag, links, member, rows_of, show
@@ -112,12 +113,42 @@ def test_an_empty_file_is_quarantined(spark, tmp_path):
     assert rows_of(quarantined) == bag(("2024-01.json", None, "unreadable_file"))
 
 
-def test_a_month_of_140_megabytes_is_restored_in_full(spark, tmp_path):
+def test_files_read_in_pieces_equal_files_read_whole(small_splits, tmp_path):
+    # Made up, and broken in ways that could pass for sound once cut at the tuple boundaries.
+    one = '[1,"C","T",0,"S",[2]]'
+    three = ",".join([one] * 3)
+    texts = [
+        f'{{"schedules":[{three},7,{{"a":[[]]}},{three}]}}',
+        f'{{"schedules":[{three}',
+        f'{{"schedules":[{three}]}}]],[',
+        f'{{"schedules":[{one}]}}]],[{{"schedules":[{one}]}}',
+        f'{{"schedules":[{one}],"other":[{three}]}}',
+        f'{{"schedules":[{three}],"schedules":[{one}]}}',
+        f'{{"schedules":[{one},[1,"]],[","T",0,"S",[]]]}}',
+        f"{three[1:]}]}}",
+        '{"schedules":[]}',
+    ]
+    for month, text in enumerate(texts, start=1):
+        (tmp_path / f"2024-{month:02d}.json").write_text(text)
+    (tmp_path / "a+b é.json").write_text(texts[0])
+    small_splits.conf.set("spark.sql.files.maxPartitionBytes", "60")
+
+    whole = archive.parse_monthly_files(read_files(small_splits, str(tmp_path)))
+    in_pieces = read_monthly_files(small_splits, str(tmp_path))
+
+    assert in_pieces.where("file_path = '2024-01.json'").count() == 5
+    for view in (archive.sound_tuples, archive.quarantined_tuples):
+        assert rows_of(view(in_pieces)) == rows_of(view(whole))
+    assert ("a+b é.json", None, "stray_file") in rows_of(archive.quarantined_tuples(whole))
+
+
+@pytest.mark.parametrize("separators", [(",", ":"), (", ", ": ")])
+def test_a_month_of_140_megabytes_is_restored_in_full(spark, tmp_path, separators):
     (tmp_path / "old").mkdir()
-    tuples = [[n, "C", "t" * 14_000, 1706720400, "S", [n]] for n in range(10_000)]
-    (tmp_path / "old/2024-01.json").write_text(json.dumps({"schedules": tuples}))
+    document = {"schedules": [[n, "C", "t" * 14_000, 1706720400, "S", [n]] for n in range(10_000)]}
+    (tmp_path / "old/2024-01.json").write_text(json.dumps(document, separators=separators))
     store = state_store(spark, f"{tmp_path}/state")
-    version = restore_from_archive(store, read_files(spark, f"{tmp_path}/old"))
+    version = restore_from_archive(store, read_monthly_files(spark, f"{tmp_path}/old"))
     assert (version.table("shows").count(), version.log("quarantine").count()) == (10_000, 0)
 
 

@@ -5,6 +5,7 @@ import pytest
 
 from callboard.jobs.restore import restore_from_archive
 from callboard.jobs.store import InvalidStateError, seeded_store, snapshot_state, state_store
+from callboard.operators.archive import parse_monthly_files
 from callboard.operators.merge import DELETED
 from callboard.sinks import versions
 from callboard.sinks.versions import ConcurrentCommitError, KeyedTable, VersionedStore
@@ -137,8 +138,8 @@ def test_restoring_inserts_only_missing_shows_and_only_once(make_tables, tmp_pat
     )
     store = seeded_store(tables, str(tmp_path))
 
-    once = restore_from_archive(store, tables.schedule_files)
-    twice = restore_from_archive(store, tables.schedule_files)
+    once = restore_from_archive(store, parse_monthly_files(tables.schedule_files))
+    twice = restore_from_archive(store, parse_monthly_files(tables.schedule_files))
 
     assert rows_of(once.table("shows").select("title")) == bag(("Gala",), ("Lost",))
     assert rows_of(once.table("show_members")) == bag((1, 1), (2, 4), (2, 5))
