@@ -40,7 +40,7 @@ def merge_actions(
 
     def upsert_members() -> None:
         named = changes.select(F.explode("members.member_id").alias("member_id"))
-        stored = draft.parent.table("members", named)
+        stored = draft.parent.rows_around("members", named)
         net = merge.net_row_changes(stored, merge.member_writes(changes), "member_id")
         draft.upsert("members", checkpoint(net.drop("operation")))
 

@@ -86,7 +86,7 @@ def with_group_totals(
 ) -> DataFrame:
     """Add aggregates of each row's whole group, like an unordered window. Keys must not be null.
 
-    Rows of hot keys are not shuffled: their totals, one row per hot key, are broadcast to them.
+    The totals of hot keys are aggregated apart and handed back by :func:`for_hot_rows`.
     Hot keys are looked for in ``census``, by default the rows themselves.
     """
     hot = find_hot_keys(rows if census is None else census, keys)
@@ -96,7 +96,16 @@ def with_group_totals(
     heavy = checkpoint(rows.where(hot.test))
     per_key = heavy.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
     light = rows.where(~hot.test).withColumns(over_group)
-    return light.unionByName(heavy.join(F.broadcast(per_key), list(keys)))
+    return light.unionByName(heavy.join(for_hot_rows(per_key), list(keys)))
+
+
+def for_hot_rows(per_key: DataFrame) -> DataFrame:
+    """Prepare one row per hot key for a join with those keys' rows.
+
+    They are few, but one can hold a whole roster. So they get no broadcast hint: Spark measures
+    them and broadcasts them if they are small, and else splits the other side of the join.
+    """
+    return checkpoint(per_key)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

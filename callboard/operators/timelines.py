@@ -15,7 +15,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from callboard.operators.skew import HotKeys, find_hot_keys, hot_key_rows, shuffle_partitions
+from callboard.operators.skew import (
+    HotKeys,
+    find_hot_keys,
+    for_hot_rows,
+    hot_key_rows,
+    shuffle_partitions,
+)
 from callboard.workspace import checkpoint
 
 _SLICE = "_slice"
@@ -106,7 +112,7 @@ class Timelines:
     def with_lookup(self, table: DataFrame, only_where: str = "true") -> Timelines:
         """Left-join a table with at most one row per key to the rows that meet a condition.
 
-        Only the hot keys' rows of the table are broadcast.
+        The rows of hot keys meet only those keys' rows of the table.
         """
         # Hot keys are recognized by their hash, which depends on their type.
         own_types = self.light.schema
@@ -120,7 +126,7 @@ class Timelines:
 
         return self._apply(
             lambda light: joined(light, table),
-            lambda heavy: joined(heavy, F.broadcast(table.where(self.hot.test))),
+            lambda heavy: joined(heavy, for_hot_rows(table.where(self.hot.test))),
         )
 
     def stretches(self, *columns: str, **aggregates: Column) -> Timelines:

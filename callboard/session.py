@@ -10,6 +10,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where that costs the following step its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A megabyte of compressed JSON is seconds of decoding, so even small files are worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
     # Unlike the default INT96, this type has statistics, so date filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a call site for every column expression triples the time to build a plan.

@@ -16,9 +16,10 @@ from urllib.parse import unquote
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from callboard.filesystem import FileSystem
-from callboard.workspace import checkpoint
+from callboard.workspace import checkpoint, run_together
 
 # Executors receive this module's functions with the task, so they need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -74,15 +75,19 @@ def _write_fragments(
 ) -> dict[str, list[_Fragment]]:
     """Each document's fragments in order; there are at most partitions plus documents in all."""
     root = f"{staging}/fragments"
-    (
-        # Range partitioning reads its input twice, the first time for a sample.
-        checkpoint(pieces.select("file_name", *order, "text"))
-        .repartitionByRange("file_name", *order)
+    # Range partitioning reads its input twice, the first time for a sample.
+    pieces = checkpoint(pieces.select("file_name", *order, "text"))
+    writer = (
+        pieces.repartitionByRange("file_name", *order)
         .sortWithinPartitions("file_name", *order)
         .select("file_name", "text")
         .write.partitionBy("file_name")
         .option("maxRecordsPerFile", 0)
-        .text(root, compression="none", lineSep=SEPARATOR)
+    )
+    _, (expected_bytes,) = run_together(
+        pieces.sparkSession,
+        lambda: writer.text(root, compression="none", lineSep=SEPARATOR),
+        pieces.agg(F.zeroifnull(F.sum(F.octet_length("text") + len(SEPARATOR)))).first,
     )
     bodies = {}
     for subfolder in fs.entries(root):
@@ -93,6 +98,9 @@ def _write_fragments(
         sizes[parts[-1]] -= len(SEPARATOR)
         fragments = [_Fragment(f"{root}/{subfolder}/{part}", sizes[part]) for part in parts]
         bodies[unquote(subfolder.removeprefix("file_name="))] = fragments
+    found_bytes = sum(fragment.length for body in bodies.values() for fragment in body)
+    if found_bytes + len(bodies) * len(SEPARATOR) != expected_bytes:
+        raise OSError(f"fragments are missing from {root}; do all executors share that folder?")
     return bodies
 
 

@@ -140,16 +140,18 @@ class Version:
     notes: dict[str, Any] = field(default_factory=dict)
 
     def table(self, name: str, wanted: DataFrame | None = None) -> DataFrame:
-        """A table's rows; given ``wanted``, only those with a key that occurs in it.
-
-        Only the ranges of the wanted keys are read.
-        """
-        key, ranges = list(self.store.tables[name].key), self.ranges(name)
-        numbers = range(len(ranges.folders))
-        if wanted is not None and ranges.bounds:
-            numbers = ranges.row_counts(wanted, key[0])
-        rows = self.store.read(self.store.tables[name].schema, (ranges.folders[n] for n in numbers))
-        return rows if wanted is None else rows.join(wanted.select(*key).distinct(), key, "semi")
+        """A table's rows; given ``wanted``, only those with a key that occurs in it."""
+        table = self.store.tables[name]
+        if wanted is None:
+            return self.store.read(table.schema, self.ranges(name).folders)
+        keys = wanted.select(*table.key).distinct()
+        return self.rows_around(name, wanted).join(keys, list(table.key), "left_semi")
+
+    def rows_around(self, name: str, wanted: DataFrame) -> DataFrame:
+        """A table's rows in the ranges that the keys of ``wanted`` fall into."""
+        table, ranges = self.store.tables[name], self.ranges(name)
+        numbers = ranges.row_counts(wanted, table.key[0]) if ranges.bounds else [0]
+        return self.store.read(table.schema, (ranges.folders[number] for number in numbers))
 
     def ranges(self, name: str) -> KeyRanges:
         return self.tables.get(name, KeyRanges())

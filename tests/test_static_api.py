@@ -196,3 +196,13 @@ def test_every_way_of_joining_fragments(small_splits, tmp_path, monkeypatch, fil
 
     written = {path.name: json.loads(path.read_text()) for path in tmp_path.iterdir()}
     assert written == {"none": [], "small": [0], "large": list(range(1, 1_000))}
+
+
+def test_nothing_is_published_from_a_folder_that_is_not_shared(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(FileSystem, "entries", lambda *_: {})
+    pieces = spark.sql("SELECT 1 AS id, 'a' AS file_name, '1' AS text")
+    with pytest.raises(OSError, match="share that folder"):
+        write_documents(
+            pieces, str(tmp_path), order=["id"], opening="[", closing="]", even_if_empty=["a"]
+        )
+    assert not any(tmp_path.iterdir())
