@@ -4,6 +4,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 All but the last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from callboard.llm.quality import judge_quality
 from callboard.llm.simhash import drop_near_duplicates
 from callboard.llm.tables import read_table
 from callboard.llm.vocabulary import read_vocabulary
+from callboard.session import build_session
 from callboard.workspace import materialize, save
 
 
@@ -86,3 +89,11 @@ def run(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataF
         result = stage(spark, docs, sf_dir)
         docs = save(result, f"{output}/{name}") if output else materialize(result)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="folder for one new Parquet table per stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data, output=arguments.output)
