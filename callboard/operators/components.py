@@ -32,12 +32,18 @@ def connected_components(edges: DataFrame, *, chunk_edges: int = CHUNK_EDGES) ->
 
     Only nodes with an edge to another node appear.
     """
+    leaders = component_leaders(edges, chunk_edges=chunk_edges)
+    return with_group_totals(leaders, ["leader"], component=F.min("node")).drop("leader")
+
+
+def component_leaders(edges: DataFrame, *, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
+    """As :func:`connected_components`, but with any one of a component's ids as its ``leader``."""
     edges = edges.toDF("a", "b").where("a != b")
     passes = []
     for seed in count():
         named = materialize(_chunk_leaders(edges, seed, chunk_edges))
         chosen = F.max(F.struct("is_home", "leader"))["leader"]
-        passes.append(named.groupBy("node").agg(chosen.alias("leader")))
+        passes.append(materialize(named.groupBy("node").agg(chosen.alias("leader"))))
         rivals = named.join(passes[-1].toDF("node", "chosen"), "node").where("leader != chosen")
         edges = materialize(rivals.selectExpr("leader AS a", "chosen AS b"))
         if edges.isEmpty():
@@ -47,7 +53,7 @@ def connected_components(edges: DataFrame, *, chunk_edges: int = CHUNK_EDGES) ->
     for earlier in reversed(passes):
         followed = earlier.join(labels.toDF("leader", "final"), "leader", "left")
         labels = materialize(followed.selectExpr("node", "coalesce(final, leader) AS leader"))
-    return with_group_totals(labels, ["leader"], component=F.min("node")).drop("leader")
+    return labels
 
 
 def _chunk_leaders(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
