@@ -9,8 +9,9 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from callboard.jobs.merge import apply_records
-from callboard.jobs.publish import publish_all, versions_to_keep
+from callboard.jobs.publish import publish_all
 from callboard.jobs.restore import restore_from_archive
+from callboard.jobs.retention import versions_to_keep
 from callboard.jobs.retire import retire_withdrawn
 from callboard.jobs.store import snapshot_state, state_store, unload
 from callboard.jobs.sync import SyncJob, YearMonth
@@ -121,7 +122,8 @@ def _query(spark: SparkSession, arguments: Arguments) -> None:
 
 def _sync_job(spark: SparkSession, arguments: Arguments) -> SyncJob:
     store, calendar = state_store(spark, arguments.state), _calendar(arguments)
-    return SyncJob(store, arguments.output, calendar, arguments.roster_field, arguments.patient)
+    options = arguments.roster_field, arguments.patient, arguments.keep
+    return SyncJob(store, arguments.output, calendar, *options)
 
 
 def _calendar(arguments: Arguments) -> ExportCalendar:
@@ -139,7 +141,7 @@ def setting(text: str) -> tuple[str, str]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    data, state, calendar, output, payload = (
+    data, state, calendar, output, job = (
         argparse.ArgumentParser(add_help=False) for _ in range(5)
     )
     data.add_argument("--data", required=True, help="folder with the input tables as NAME.parquet")
@@ -154,15 +156,18 @@ def _parser() -> argparse.ArgumentParser:
         "--zone", default=DEFAULT_CALENDAR.zone, help="zone of the months (default: %(default)s)"
     )
     output.add_argument("--output", help="folder to publish to; without it the export stays owed")
-    payload.add_argument(
+    job.add_argument(
         "--roster-field",
         default=DEFAULT_ROSTER_FIELD,
         help="payload key that holds the cast (default: %(default)s)",
     )
-    payload.add_argument(
+    job.add_argument(
         "--patient", action="store_true", help="do not reject items whose response has not landed"
     )
-    syncing = [data, state, output, calendar, payload]
+    job.add_argument(
+        "--keep", type=int, help="delete the versions that this run made once so many are newer"
+    )
+    syncing = [data, state, output, calendar, job]
 
     parser = argparse.ArgumentParser(prog="callboard", description=__doc__)
     parser.add_argument(

@@ -96,6 +96,10 @@ class FileSystem:
         overwrite = self._array(hadoop.Options.Rename, [hadoop.Options.Rename.OVERWRITE])
         context.rename(self._path(source), self._path(target), overwrite)
 
+    def delete(self, path: str) -> None:
+        """Remove a file or folder, which the caller must have made itself in this run."""
+        self._fs.delete(self._path(path), True)
+
     @contextmanager
     def staging_folder(self, parent: str) -> Iterator[str]:
         """A new hidden folder inside ``parent`` that lasts for the ``with`` block."""
@@ -104,7 +108,7 @@ class FileSystem:
         try:
             yield folder
         finally:
-            self._fs.delete(self._path(folder), True)
+            self.delete(folder)
 
     def session_folder(self, parent: str) -> str:
         """A new folder inside ``parent`` that lasts until the application ends."""

@@ -1,6 +1,6 @@
 """Merging a batch of accepted records into a store, or previewing what that would change."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from callboard.operators import merge
 from callboard.operators.changes import effective_changes, record_feed
 from callboard.operators.export import DEFAULT_CALENDAR, ExportCalendar
 from callboard.operators.messages import outbox
-from callboard.operators.records import rejected, with_schedule_id
+from callboard.operators.records import PROCESSING_ORDER, rejected, with_schedule_id
 from callboard.sinks.versions import Draft, Version, VersionedStore
 from callboard.state import State
 from callboard.workspace import checkpoint, materialize, run_together, save
@@ -62,6 +62,7 @@ def apply_records(
     records: DataFrame,
     calendar: ExportCalendar = DEFAULT_CALENDAR,
     output: str | None = None,
+    order: Sequence[str] = PROCESSING_ORDER,
 ) -> Version:
     """Merge decoded records, log those that fail and queue the messages, all as one version.
 
@@ -73,7 +74,7 @@ def apply_records(
         before, draft = state_of(version, with_schedule_id(fresh.rows)), version.draft()
 
         def journal() -> DataFrame:
-            feed = _record_changes(fresh.rows, before)
+            feed = _record_changes(fresh.rows, before, order)
             return draft.append("record_journal", feed.withColumn("version", F.lit(draft.number)))
 
         changes, *_ = run_together(
@@ -120,5 +121,8 @@ def change_set_index(change_sets: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _record_changes(records: DataFrame, state: State) -> DataFrame:
-    return effective_changes(record_feed(records, state, "run_id", "code", "date_text", "members"))
+def _record_changes(
+    records: DataFrame, state: State, order: Sequence[str] = PROCESSING_ORDER
+) -> DataFrame:
+    carried = ["run_id", "code", "date_text", "members"]
+    return effective_changes(record_feed(records, state, *carried, order=order))

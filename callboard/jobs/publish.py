@@ -124,14 +124,6 @@ def republish_changed_months(
     return changes
 
 
-def versions_to_keep(store: VersionedStore, newest: int) -> list[Version]:
-    """So many of the newest versions, and the one with which the next export is compared."""
-    latest = store.existing()
-    published = ExportNote(**latest.notes.get("export", {})).version
-    numbers = {published, latest.number, *range(latest.number, 0, -1)[:newest]}
-    return [store.version(n) for n in numbers if store.fs.exists(store.commit_path(n))]
-
-
 def _publish(
     version: Version, folder: str, calendar: ExportCalendar, since: Version | None = None
 ) -> list[str]:

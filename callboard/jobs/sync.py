@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from callboard.jobs.arrivals import earlier_codes, newest_positions, newly_answered, unlogged
 from callboard.jobs.merge import append_messages, merge_actions
 from callboard.jobs.publish import publish_if_owed
+from callboard.jobs.retention import expire_versions
 from callboard.jobs.store import state_of
 from callboard.operators.changes import change_feed, effective_changes
 from callboard.operators.details import DEFAULT_ROSTER_FIELD, decode_details
@@ -51,6 +52,8 @@ class SyncJob:
     Responses may land in any order. An item that is older than the newest one applied to its
     schedule changes no value and sends no message. An item without a response is taken up again
     once that lands. Until then it counts as a failed fetch, unless the job is ``patient``.
+
+    Given ``keep_versions``, the job deletes the versions that it made once so many are newer.
     """
 
     store: VersionedStore
@@ -58,6 +61,7 @@ class SyncJob:
     calendar: ExportCalendar = DEFAULT_CALENDAR
     roster_field: str = DEFAULT_ROSTER_FIELD
     patient: bool = False
+    keep_versions: int | None = None
 
     def run(
         self, listings: DataFrame, details: DataFrame, split_after: Sequence[int] = ()
@@ -161,7 +165,10 @@ class SyncJob:
         )
         notify = [] if rebuilding else [lambda: append_messages(draft, changes)]
         run_together(spark, *notify, *merge_actions(draft, changes, self.calendar, codes))
-        return draft.commit()
+        committed = draft.commit()
+        if self.keep_versions is not None:
+            expire_versions(self.store, self.keep_versions)
+        return committed
 
     def publish(self) -> list[str]:
         """Make the export that the newest version owes, if any; return the months written."""

@@ -1,11 +1,13 @@
 """The change feed: what each record would change if the records were applied one by one."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callboard.functions.dates import iso_text
 from callboard.functions.rosters import ids_text
-from callboard.operators.records import schedule_timelines
+from callboard.operators.records import PROCESSING_ORDER, schedule_timelines
 from callboard.operators.timelines import Timelines
 from callboard.state import State
 
@@ -87,11 +89,13 @@ def change_feed(schedules: Timelines, state: State) -> DataFrame:
     )
 
 
-def record_feed(records: DataFrame, state: State, *columns: str) -> DataFrame:
+def record_feed(
+    records: DataFrame, state: State, *columns: str, order: Sequence[str] = PROCESSING_ORDER
+) -> DataFrame:
     """The change feed of a batch of decoded records, carrying the given further columns."""
     compared = ["schedule_type", *COMPARED_FIELDS.values()]
-    feed = change_feed(schedule_timelines(records, *compared, *columns), state)
-    return feed.withColumn("position", F.col("record_id"))
+    feed = change_feed(schedule_timelines(records, *compared, *columns, order=order), state)
+    return feed.withColumn("position", F.struct(*order))
 
 
 def roster_feed(records: DataFrame, state: State, *columns: str) -> DataFrame:

@@ -1,12 +1,18 @@
 """Comparing a batch of decoded records with the stored tables, and merging it."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from callboard.functions.dates import month_of
+from callboard.functions.rosters import with_ids_as_text
 from callboard.jobs import merge as merge_job
+from callboard.jobs.retention import expire_versions
 from callboard.jobs.store import seeded_store, state_of
 from callboard.operators import changes, merge
 from callboard.operators.messages import announcements, outbox
-from callboard.operators.records import accepted
+from callboard.operators.records import FETCH_ORDER, accepted
 from callboard.reports import batch, stored
 from callboard.sources.tables import Tables
 from callboard.workspace import materialize, output_folder, save
@@ -83,6 +89,26 @@ def merge_and_notify(
     return announcements(version.log("record_journal"), version.log("outbox"))
 
 
+def expire_state_versions(
+    spark: SparkSession, data_dir: str, state: str | None = None, keep: int = 2
+) -> DataFrame:
+    """Merge a version per month of fetching, expire all but ``keep``, and read those back.
+
+    Version 0 is the stored tables. Only what this call wrote is deleted.
+    """
+    tables, month = Tables(spark, data_dir), month_of("fetched_at")
+    store = seeded_store(tables, output_folder(spark, state, "state"))
+    for key in sorted(accepted(tables.records).agg(F.collect_set(month)).first()[0]):
+        merge_job.apply_records(store, tables.records.where(month == key), order=FETCH_ORDER)
+    versions = (
+        stored.shows_with_link_counts(state_of(version))
+        .select(F.lit(version.number - 1).alias("version_no"), "*")
+        .drop("link_rows")
+        for version in expire_versions(store, keep)
+    )
+    return with_ids_as_text(reduce(DataFrame.unionByName, versions))
+
+
 def state_change_set(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the batch's net inserts, updates and deletes per table, and return an index of them."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, output, "change-sets")

@@ -62,11 +62,16 @@ class VersionedStore:
     ) -> None:
         self.spark, self.root, self.tables, self.logs = spark, root, tables, logs or {}
         self.fs = FileSystem(spark, root)
+        # The draft folders and commits that were made through this object.
+        self.own_paths: set[str] = set()
 
     def latest(self) -> Version:
         """The newest complete version. Version 0, before any commit, is empty."""
+        return self.version(self.latest_number())
+
+    def latest_number(self) -> int:
         commits = [name for name in self.fs.entries(f"{self.root}/commits") if name[0].isdigit()]
-        return self.version(max((int(name.partition(".")[0]) for name in commits), default=0))
+        return max((int(name.partition(".")[0]) for name in commits), default=0)
 
     def existing(self) -> Version:
         """The newest version, for readers to whom an empty store can only be a mistaken path."""
@@ -76,7 +81,9 @@ class VersionedStore:
         return latest
 
     def version(self, number: int) -> Version:
-        """An earlier version, which stays readable for as long as its folders are kept."""
+        """An earlier version, which stays readable until it expires."""
+        if number and not self.fs.exists(self.commit_path(number)):
+            raise FileNotFoundError(f"version {number} of {self.root} has expired or never existed")
         manifest = json.loads(self.fs.read_text(self.commit_path(number))) if number else {}
         tables = {name: KeyRanges(**ranges) for name, ranges in manifest.pop("tables", {}).items()}
         return Version(self, number, tables, **manifest)
@@ -113,6 +120,20 @@ class VersionedStore:
         data = [path for name in settled("data") for path in unused(f"data/{name}")]
         return sorted(commits + data)
 
+    def discard_own(self, paths: Iterable[str]) -> list[str]:
+        """Delete those of ``paths`` that this object made itself, and return the others.
+
+        Commits go before data, so that a stop leaves no version that can be opened but not read.
+        """
+        own, others = tuple(f"{path}/" for path in self.own_paths), []
+        for path in sorted(paths):
+            if f"{path}/".startswith(own):
+                self.fs.delete(path)
+                self.own_paths.discard(path)
+            else:
+                others.append(path)
+        return others
+
     def read(self, schema: str, folders: Iterable[str | None]) -> DataFrame:
         paths = (self.locate(folder) for folder in folders if folder)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -193,6 +214,7 @@ class Draft:
         self._name = f"{self.number:08d}-{uuid4().hex[:12]}"
         self._tables, self._logs = dict(parent.tables), dict(parent.logs)
         self.notes = deepcopy(parent.notes)
+        self._store.own_paths.add(self._store.locate(f"data/{self._name}"))
 
     def adopt(self, name: str, path: str) -> None:
         """Use an existing Parquet table where it lies. It must never change afterwards."""
@@ -240,10 +262,15 @@ class Draft:
         store, number = self._store, self.number
         tables = {name: asdict(ranges) for name, ranges in self._tables.items()}
         manifest = {"tables": tables, "logs": self._logs, "notes": self.notes}
+        overtaken = ConcurrentCommitError(f"another writer made version {number} of {store.root}")
+        # The number of an expired version is free again, so a free number proves nothing.
+        if store.latest_number() >= number:
+            raise overtaken
         try:
             store.fs.create_whole(store.commit_path(number), json.dumps(manifest, sort_keys=True))
         except FileExistsError as error:
-            raise ConcurrentCommitError(f"version {number} of {store.root} exists") from error
+            raise overtaken from error
+        store.own_paths.add(store.commit_path(number))
         logger.info("Committed version %d of %s", number, store.root)
         return Version(store, number, self._tables, self._logs, self.notes)
 

@@ -78,7 +78,8 @@ def test_the_dictionary_and_old_months_follow_the_members(make_tables, land, tmp
         members=[member(1)],
         show_members=links(8, 80) + links(9, 90),
     )
-    job, written = SyncJob(seeded_store(stored, f"{tmp_path}/state"), f"{tmp_path}/api"), []
+    job = SyncJob(seeded_store(stored, f"{tmp_path}/state"), f"{tmp_path}/api", keep_versions=1)
+    written = []
     monkeypatch.setattr(publish, "write_member_dictionary", lambda *_: written.append(True))
 
     def published(run: int, *cast: int) -> tuple[list[str], int]:
@@ -88,6 +89,7 @@ def test_the_dictionary_and_old_months_follow_the_members(make_tables, land, tmp
     assert published(2, 1) == (["2025-03"], 1)
     assert published(3, 80) == (["2024-08", "2025-03"], 2)
     assert published(4, 90) == (["2024-09", "2025-03"], 3)
+    assert len(list(tmp_path.glob("state/commits/*.json"))) == 3
 
 
 def test_merged_records_are_announced_and_published_once(spark, make_tables, tmp_path):

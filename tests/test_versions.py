@@ -3,7 +3,9 @@ from dataclasses import replace
 
 import pytest
 
+from callboard.filesystem import FileSystem
 from callboard.jobs.restore import restore_from_archive
+from callboard.jobs.retention import expire_versions
 from callboard.jobs.store import InvalidStateError, seeded_store, snapshot_state, state_store
 from callboard.operators.archive import parse_monthly_files
 from callboard.operators.merge import DELETED
@@ -100,6 +102,36 @@ def test_the_unused_paths_are_all_that_kept_versions_can_do_without(spark, tmp_p
     assert {row.value for row in remaining.collect()} == {"b", "c", "e", "in progress"}
 
 
+def test_expiry_deletes_only_what_this_run_wrote_and_no_kept_version_needs(spark, tmp_path):
+    write(open_store(spark, tmp_path), (1, "earlier run")).commit()
+    store = open_store(spark, tmp_path)
+    write(store, (2, "abandoned"))
+    write(store, (2, "old")).commit()
+    write(store, (2, "kept")).commit()
+    in_progress = write(store, (3, "next"))
+
+    (kept,) = expire_versions(store, 1)
+
+    assert rows_of(kept.table("table")) == bag((1, "earlier run"), (2, "kept"))
+    assert kept.log("log").count() == 3
+    assert all("/00000001" in path for path in store.unused_paths([kept]))
+    assert store.version(1).table("table").count() == 1
+    with pytest.raises(FileNotFoundError, match="version 2 .* has expired"):
+        store.version(2)
+    settled = set(tmp_path.rglob("*"))
+    assert (expire_versions(store, 1), set(tmp_path.rglob("*"))) == ([kept], settled)
+    assert in_progress.commit().table("table").count() == 3
+
+
+def test_of_two_racing_writers_only_one_creates_a_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(FileSystem, "exists", lambda *_: False)
+    fs, path = FileSystem(spark, str(tmp_path)), tmp_path / "with space 100%"
+    fs.create_whole(str(path), "first")
+    with pytest.raises(FileExistsError):
+        fs.create_whole(str(path), "second")
+    assert [(path, "first")] == [(found, found.read_text()) for found in tmp_path.iterdir()]
+
+
 def test_a_draft_is_invisible_and_the_first_commit_wins(spark, tmp_path):
     store = open_store(spark, tmp_path / "store")
     first, second = write(store, (1, "first")), write(store, (1, "second"))
