@@ -1,35 +1,33 @@
 """Byte-level BPE encoding and decoding with a ready-made vocabulary.
 
-A short word is held as two parallel arrays: the boundaries of its parts, and the merge rank of
-each part with the next. Each step scans for the least rank, deletes that boundary and refreshes
-the two neighbouring ranks. That is quadratic in the word's length, so a long word keeps its ranks
-in a heap instead and gets the same result.
+A short word is held as two contiguous rows: its parts, and the merge rank of each boundary between
+them. Each step scans for the least rank, deletes that boundary and refreshes the two neighbouring
+ranks, for all the distinct words of many texts at once. That is quadratic in a word's length, so a
+long word keeps its ranks in a heap instead and gets the same result.
 
 Token ids are stored as one binary value of little-endian unsigned 32-bit integers, the form that
 training loaders map into memory. ``token_ids`` turns it into an array.
 """
 
 import heapq
-import struct
-import sys
-from collections.abc import Mapping
-from itertools import pairwise
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callboard.llm.batches import per_row
+from callboard.llm.batches import index_ranges, per_row, per_slice
 from callboard.llm.columns import let, text_or_empty, with_fields
-from callboard.llm.vocabulary import Vocabulary
+from callboard.llm.vocabulary import NO_MERGE, Vocabulary
 
 SHORT_WORD_BYTES = 128
 ID_BYTES = 4
 
-_NO_MERGE = sys.maxsize
-_CACHED_WORDS = 300_000
-
-Ranks = Mapping[tuple[bytes, bytes], int]
+# Texts are encoded together until they have this many characters, so that they share their words.
+_CHARS_AT_ONCE = 1 << 22
+_TEXTS_AT_ONCE = 4_096
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -39,13 +37,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     never inserted. Of equal ranks the leftmost merges first. A null or empty text has no tokens.
     Each row is encoded on its own, so ids, repeated rows and empty tables need no care.
     """
-    codec = Codec(vocabulary)
 
-    def encoded(text: str) -> tuple[bytes, int]:
-        tokens = codec.encode(text)
-        return tokens, len(tokens) // ID_BYTES
+    def encoded(texts: list[str]) -> Iterator[tuple[bytes, int]]:
+        return ((tokens, len(tokens) // ID_BYTES) for tokens in encode_texts(vocabulary, texts))
 
-    return with_fields(docs, per_row(encoded, "tokens binary, n_tokens bigint", text_or_empty()))
+    returns = "tokens binary, n_tokens bigint"
+    return with_fields(docs, per_slice(encoded, returns, text_or_empty(), rows=_TEXTS_AT_ONCE))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -54,20 +51,20 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Null tokens give an empty text, unknown ids are skipped, and bytes that are no UTF-8, as where
     a sequence was cut within a character, become U+FFFD.
     """
-    decoded = per_row(Codec(vocabulary).decode, "string", F.coalesce("tokens", F.lit(b"")))
+    tokens = F.coalesce("tokens", F.lit(b""))
+    decoded = per_row(partial(decode_tokens, vocabulary), "string", tokens)
     return with_fields(rows, F.struct(decoded.alias("decoded")))
 
 
 def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``decode(encode(docs))`` in a single trip to Python, for checking that no text is lost."""
-    codec = Codec(vocabulary)
 
-    def round_trip(text: str) -> tuple[bytes, int, str]:
-        tokens = codec.encode(text)
-        return tokens, len(tokens) // ID_BYTES, codec.decode(tokens)
+    def round_trip(texts: list[str]) -> Iterator[tuple[bytes, int, str]]:
+        for tokens in encode_texts(vocabulary, texts):
+            yield tokens, len(tokens) // ID_BYTES, decode_tokens(vocabulary, tokens)
 
     returns = "tokens binary, n_tokens bigint, decoded string"
-    return with_fields(docs, per_row(round_trip, returns, text_or_empty()))
+    return with_fields(docs, per_slice(round_trip, returns, text_or_empty(), rows=_TEXTS_AT_ONCE))
 
 
 def checksums() -> list[Column]:
@@ -93,73 +90,104 @@ def token_ids(tokens: Column) -> Column:
     return let(tokens, unpacked)
 
 
-def merge_short(word: bytes, ranks: Ranks) -> list[bytes]:
-    """The parts of a word, by repeated scans of a contiguous rank array."""
-    starts = list(range(len(word) + 1))
-    pair_ranks = [
-        ranks.get((word[at : at + 1], word[at + 1 : at + 2]), _NO_MERGE) for at in starts[:-2]
+def encode_texts(vocabulary: Vocabulary, texts: list[str]) -> Iterator[bytes]:
+    """The packed ids of each text."""
+    start, chars = 0, 0
+    for end, text in enumerate(texts, 1):
+        chars += len(text)
+        if chars >= _CHARS_AT_ONCE or end == len(texts):
+            yield from _encode_together(vocabulary, texts[start:end])
+            start, chars = end, 0
+
+
+def decode_tokens(vocabulary: Vocabulary, tokens: bytes) -> str:
+    ids = np.frombuffer(tokens, "<u4", len(tokens) // ID_BYTES)
+    return vocabulary.spell(ids).decode(errors="replace")
+
+
+def _encode_together(vocabulary: Vocabulary, texts: list[str]) -> Iterator[bytes]:
+    runs = [
+        [(pa.array(words, pa.large_binary()), added) for words, added in vocabulary.split(text)]
+        for text in texts
     ]
-    while pair_ranks and (least := min(pair_ranks)) != _NO_MERGE:
-        merged_at = pair_ranks.index(least)
-        del starts[merged_at + 1], pair_ranks[merged_at]
-        for at in (merged_at - 1, merged_at):
-            if 0 <= at < len(pair_ranks):
-                left, middle, right = starts[at : at + 3]
-                pair_ranks[at] = ranks.get((word[left:middle], word[middle:right]), _NO_MERGE)
-    return [word[start:end] for start, end in pairwise(starts)]
-
-
-def merge_long(word: bytes, ranks: Ranks) -> list[bytes]:
-    """The same parts as ``merge_short`` gives, in n log n time."""
-    end_of = {at: at + 1 for at in range(len(word))}
-    start_of = {at + 1: at for at in range(len(word))}
-    heap: list[tuple[int, int, int, int]] = []
-
-    def offer(middle: int) -> None:
-        if middle in start_of and middle in end_of:
-            left, right = start_of[middle], end_of[middle]
-            rank = ranks.get((word[left:middle], word[middle:right]))
-            if rank is not None:
-                heapq.heappush(heap, (rank, left, middle, right))
-
-    for boundary in range(1, len(word)):
-        offer(boundary)
-    while heap:
-        _, left, middle, right = heapq.heappop(heap)
-        if end_of.get(left) == middle and end_of.get(middle) == right:
-            del end_of[middle], start_of[middle]
-            end_of[left], start_of[right] = right, left
-            offer(left)
-            offer(right)
-    return [word[start:end] for start, end in end_of.items()]
-
-
-class Codec:
-    """Encodes and decodes single texts, remembering the ids of a bounded number of short words."""
-
-    def __init__(self, vocabulary: Vocabulary) -> None:
+    coded = pa.concat_arrays([words for own in runs for words, _ in own]).dictionary_encode()
+    distinct, unread = _Words(vocabulary, coded.dictionary), coded.indices.to_numpy()
+    for own in runs:
+        packed = bytearray()
+        for words, added in own:
+            packed += distinct.ids(unread[: len(words)]).tobytes()
+            packed += b"" if added is None else added.to_bytes(ID_BYTES, "little")
+            unread = unread[len(words) :]
+        yield bytes(packed)
+
+
+class _Words:
+    """The tokens of many words. Those of a word take the first places of its bytes in one array."""
+
+    def __init__(self, vocabulary: Vocabulary, words: pa.LargeBinaryArray) -> None:
+        _, offsets, data = words.buffers()
         self._vocabulary = vocabulary
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        known, packed = self._known.get, bytearray()
-        for words, added_id in self._vocabulary.split(text):
-            packed += b"".join([known(word) or self._encode_word(word) for word in words])
-            if added_id is not None:
-                packed += struct.pack("<I", added_id)
-        return bytes(packed)
-
-    def decode(self, tokens: bytes) -> str:
-        ids = np.frombuffer(tokens, "<u4", len(tokens) // ID_BYTES)
-        return self._vocabulary.spell(ids).decode(errors="replace")
-
-    def _encode_word(self, word: str) -> bytes:
-        raw = word.encode()
-        is_short = len(raw) <= SHORT_WORD_BYTES
-        parts = (merge_short if is_short else merge_long)(raw, self._vocabulary.ranks)
-        packed = struct.pack(f"<{len(parts)}I", *map(self._vocabulary.ids.__getitem__, parts))
-        if is_short:
-            if len(self._known) >= _CACHED_WORDS:
-                self._known.clear()
-            self._known[word] = packed
-        return packed
+        self._starts = np.frombuffer(offsets, np.int64, len(words) + 1)
+        self._counts = np.diff(self._starts)
+        self._ids = vocabulary.byte_ids[np.frombuffer(data, np.uint8, self._starts[-1])]
+        self._merge_short()
+        for word in np.flatnonzero(self._counts > SHORT_WORD_BYTES)[:, None]:
+            self._store(word, np.array([_merge_long(vocabulary, self.ids(word).tolist())]))
+
+    def ids(self, words: np.ndarray) -> np.ndarray:
+        return self._ids[index_ranges(self._starts[words], self._counts[words])]
+
+    def _merge_short(self) -> None:
+        """Each step takes one part off every row, so a word joins in when rows are its length."""
+        rank_of, lengths = self._vocabulary.ranks, np.diff(self._starts)
+        longest = lengths.max(initial=1, where=lengths <= SHORT_WORD_BYTES)
+        words, parts = np.empty(0, np.int64), np.empty((0, longest), np.uint32)
+        ranks = parts[:, 1:]
+        for width in range(longest, 1, -1):
+            joining = np.flatnonzero(lengths == width)
+            singles = self.ids(joining).reshape(-1, width)
+            words, parts = np.append(words, joining), np.vstack([parts, singles])
+            ranks = np.vstack([ranks, rank_of(singles[:, :-1], singles[:, 1:])])
+
+            boundary = ranks.argmin(axis=1)
+            least = ranks[np.arange(len(words)), boundary]
+            merges = least != NO_MERGE
+            self._store(words[~merges], parts[~merges])
+            words, boundary = words[merges], boundary[merges]
+            parts, ranks = _without(parts[merges], boundary), _without(ranks[merges], boundary)
+            parts[np.arange(len(words)), boundary] = self._vocabulary.merged_ids[least[merges]]
+
+            for neighbour in (boundary - 1, boundary):
+                rows = np.flatnonzero((neighbour >= 0) & (neighbour < width - 2))
+                at = neighbour[rows]
+                ranks[rows, at] = rank_of(parts[rows, at], parts[rows, at + 1])
+        self._store(words, parts)
+
+    def _store(self, words: np.ndarray, parts: np.ndarray) -> None:
+        self._counts[words] = parts.shape[1]
+        self._ids[self._starts[words, None] + np.arange(parts.shape[1])] = parts
+
+
+def _without(rows: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Each row without the element at its own place."""
+    return np.where(np.arange(rows.shape[1] - 1) < places[:, None], rows[:, :-1], rows[:, 1:])
+
+
+def _merge_long(vocabulary: Vocabulary, parts: list[int | None]) -> list[int]:
+    """The tokens of one word in n log n time. A merged part leaves None behind it."""
+    following, preceding = list(range(1, len(parts) + 1)), list(range(-1, len(parts)))
+
+    def entry(left: int) -> tuple[int, int]:
+        has_pair = left >= 0 and parts[left] is not None and following[left] < len(parts)
+        return vocabulary.rank(parts[left], parts[following[left]]) if has_pair else NO_MERGE, left
+
+    heap = sorted(map(entry, range(len(parts))))
+    while heap[0][0] != NO_MERGE:
+        rank, left = heapq.heappop(heap)
+        if entry(left) == (rank, left):
+            right = following[left]
+            parts[left], parts[right] = int(vocabulary.merged_ids[rank]), None
+            following[left], preceding[following[right]] = following[right], left
+            for changed in (preceding[left], left):
+                heapq.heappush(heap, entry(changed))
+    return [part for part in parts if part is not None]

@@ -7,6 +7,7 @@ import sys
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 from tokenizers import Regex
 from tokenizers.normalizers import Replace
 
@@ -14,6 +15,9 @@ from callboard.llm.cutting import Span, merged
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
+# The rank of a pair that does not merge: -1 as an unsigned number, and so above all others.
+NO_MERGE = np.iinfo(np.uint32).max
+
 # How byte-level vocabularies cut a text into words, in terms of letters, numbers and spaces.
 _WORDS = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
 _CLASSES = {"L": r"\p{L}", "N": r"\p{N}", "S": r"\s"}
@@ -21,23 +25,30 @@ _CLASSES = {"L": r"\p{L}", "N": r"\p{N}", "S": r"\s"}
 # The format spells these bytes as themselves, and the others as U+0100 onward.
 _VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
+_ID_BITS = 32
 _PLANE = 0x10000
 _SURROGATES = range(0xD800, 0xE000)
 
 
 class Vocabulary:
-    """The tokens and merge ranks of a vocabulary, and its way of cutting a text into words."""
+    """The tokens and merges of a vocabulary, and its way of cutting a text into words.
+
+    ``byte_ids`` has the token of each byte, and ``merged_ids`` the token that each rank makes.
+    """
 
     def __init__(self, definition: dict) -> None:
         _require_plain_byte_level(definition)
         hidden = [byte for byte in range(256) if byte not in _VISIBLE_BYTES]
         to_latin1 = {0x100 + place: byte for place, byte in enumerate(hidden)}
         model = definition["model"]
-        raw = {token: token.translate(to_latin1).encode("latin-1") for token in model["vocab"]}
-        merges = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-
-        self.ids = {raw[token]: number for token, number in model["vocab"].items()}
-        self.ranks = {(raw[left], raw[right]): rank for rank, (left, right) in enumerate(merges)}
+        ids = model["vocab"]
+        raw = {token.translate(to_latin1).encode("latin-1"): ids[token] for token in ids}
+        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
+        merges = {ids[left] << _ID_BITS | ids[right]: ids[left + right] for left, right in pairs}
+
+        self.byte_ids = np.array([raw[bytes([byte])] for byte in range(256)], "<u4")
+        self.merged_ids = np.array(list(merges.values()), "<u4")
+        self._pairs = pd.Index(list(merges), np.int64)
         self._added = {token["content"]: token["id"] for token in definition["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
@@ -45,11 +56,20 @@ class Vocabulary:
         self._basic_words = _word_pattern(classes, _PLANE)
         self._all_words = _word_pattern(classes, sys.maxunicode + 1)
 
-        spelled = [*self.ids.items(), *((text.encode(), n) for text, n in self._added.items())]
+        spelled = [*raw.items(), *((text.encode(), n) for text, n in self._added.items())]
         self._spellings = np.full(max(number for _, number in spelled) + 2, b"", object)
         for spelling, number in spelled:
             self._spellings[number] = spelling
 
+    def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of the merge of each pair of tokens."""
+        pairs = left.astype(np.int64) << _ID_BITS | right
+        return self._pairs.get_indexer(pairs.ravel()).astype(np.uint32).reshape(pairs.shape)
+
+    def rank(self, left: int, right: int) -> int:
+        pair = left << _ID_BITS | right
+        return self._pairs.get_loc(pair) if pair in self._pairs else NO_MERGE
+
     def split(self, text: str) -> Iterator[tuple[list[str], int | None]]:
         """The runs of words in ``text``, each with the id of the added token that ends it."""
         # Classes within the basic plane compile to bitmaps, which match several times faster.

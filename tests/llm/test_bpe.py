@@ -1,6 +1,7 @@
 import hashlib
 import os
 import struct
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
@@ -15,6 +16,8 @@ from callboard.llm.vocabulary import FOLDER_VARIABLE, read_vocabulary
 from tests.llm import support
 from tests.llm.support import ODD_TEXTS, documents, prose
 
+pytestmark = support.needs_tokenizers
+
 TRICKY = [
     "I'll've  it's 'S 're\t\t x   ",
     "a <|endoftext|> b<|endoftext|><|endoftext|>  <|endoftext",
@@ -51,17 +54,19 @@ def test_digests_equal_those_of_the_tokenizers_library(spark, library, sample_di
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.text() | st.text(" \n'aelst1é😀"))
-def test_any_text_encodes_like_the_library_and_comes_back(library, vocabulary, text):
-    codec = bpe.Codec(vocabulary)
-    assert codec.encode(text) == packed(library.encode(text, add_special_tokens=False).ids)
-    assert codec.decode(codec.encode(text)) == text
-
-
-@given(st.text("aeinrst=0", max_size=60))
-def test_the_heap_merges_like_the_rank_array(vocabulary, word):
-    raw = word.encode()
-    assert bpe.merge_long(raw, vocabulary.ranks) == bpe.merge_short(raw, vocabulary.ranks)
+@given(st.lists(st.text() | st.text(" \n'aelst1é😀"), max_size=4))
+def test_any_texts_encode_like_the_library_and_come_back(library, vocabulary, texts):
+    encoded = list(bpe.encode_texts(vocabulary, texts))
+    assert encoded == [packed(library.encode(text, add_special_tokens=False).ids) for text in texts]
+    assert [bpe.decode_tokens(vocabulary, tokens) for tokens in encoded] == texts
+
+
+@settings(deadline=None)
+@given(st.lists(st.text("aeinrst", max_size=60) | st.text("=-", max_size=60)))
+def test_the_heap_merges_like_the_rank_array(vocabulary, words):
+    by_array = list(bpe.encode_texts(vocabulary, words))
+    with patch.object(bpe, "SHORT_WORD_BYTES", 1), patch.object(bpe, "_CHARS_AT_ONCE", 20):
+        assert list(bpe.encode_texts(vocabulary, words)) == by_array
 
 
 def test_cut_characters_unknown_ids_and_null_decode(spark, library, vocabulary):
