@@ -16,7 +16,7 @@ from callboard.operators.messages import outbox
 from callboard.operators.records import PROCESSING_ORDER, rejected, with_schedule_id
 from callboard.sinks.versions import Draft, Version, VersionedStore
 from callboard.state import State
-from callboard.workspace import checkpoint, materialize, run_together, save
+from callboard.workspace import materialize, run_together, save
 
 _ROW_KEYS = {
     "shows": ["schedule_id"],
@@ -42,7 +42,7 @@ def merge_actions(
         named = changes.select(F.explode("members.member_id").alias("member_id"))
         stored = draft.parent.rows_around("members", named)
         net = merge.net_row_changes(stored, merge.member_writes(changes), "member_id")
-        draft.upsert("members", checkpoint(net.drop("operation")))
+        draft.upsert("members", net.drop("operation"))
 
     return [
         upsert_members,

@@ -27,13 +27,13 @@ logger = logging.getLogger(__name__)
 YearMonth = tuple[int, int]
 
 # Up to this many listings, their run ids spare a batch from decoding the details of other runs.
-# Beyond it those are decoded in vain, which is cheaper than shuffling every body to find them.
+# Beyond it those are decoded in vain, which is cheaper than one more shuffle of every body.
 MAX_BROADCAST_LISTINGS = 1_000_000
 
 
 @dataclass(frozen=True)
 class OpenBatch:
-    """A batch whose items are judged and written to ``draft``, but not merged into ``before``."""
+    """A batch whose items are judged and written to ``draft``, but not merged yet."""
 
     draft: Draft
     listings: DataFrame
@@ -131,7 +131,8 @@ class SyncJob:
         details = details.where(F.col("run_id").between(first, last))
         if sum(part.count for part in work) <= MAX_BROADCAST_LISTINGS:
             details = details.join(F.broadcast(runs.select("run_id").distinct()), "run_id", "semi")
-        judged = judge_listed(listed, decode_details(details, self.roster_field), "is_retry")
+        decoded = decode_details(details, self.roster_field, kept_in_full=True)
+        judged = judge_listed(listed, decoded, "is_retry")
         return OpenBatch(draft, parsed, draft.append("items", judged, up_to=last), first, last)
 
     def finish(self, batch: OpenBatch, rebuilding: bool = False) -> Version:

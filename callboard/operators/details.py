@@ -55,12 +55,16 @@ def decode_once(responses: DataFrame, decode: Callable[[DataFrame], DataFrame])
     return decode(responses).dropDuplicates(DETAIL_KEY)
 
 
-def decode_details(responses: DataFrame, roster_field: str = DEFAULT_ROSTER_FIELD) -> DataFrame:
+def decode_details(
+    responses: DataFrame, roster_field: str = DEFAULT_ROSTER_FIELD, *, kept_in_full: bool = False
+) -> DataFrame:
     """One typed row per response, copies once. A field of the wrong JSON type reads as null.
 
     What those nulls hide is kept in ``has_payload``, ``has_title``, ``title_is_sound``,
     ``roster_state`` (``absent``, ``json_null``, ``array`` or ``other``) and ``roster_is_sound``.
     ``members`` has the entries under the key ``roster_field``, converted as far as they allow.
+
+    Rows that are ``kept_in_full`` are larger than their bodies, so the bodies are shuffled instead.
     """
     schema = PAYLOAD.format(roster_field=roster_field)
     entries = as_array(F.col("payload")[roster_field], CAST_ENTRY)
@@ -72,6 +76,8 @@ def decode_details(responses: DataFrame, roster_field: str = DEFAULT_ROSTER_FIEL
             .select(*DETAIL_KEY, "status", *_typed_fields(roster_field))
         )
 
+    if kept_in_full:
+        return typed(responses.dropDuplicates(DETAIL_KEY))
     return decode_once(responses, typed)
 
 

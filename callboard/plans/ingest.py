@@ -29,7 +29,8 @@ def decode_detail_payloads(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Write every payload as a typed row with its cast entries, and return the scalar fields."""
-    payloads = decode_details(Tables(spark, data_dir).details).where("has_payload")
+    details = Tables(spark, data_dir).details
+    payloads = decode_details(details, kept_in_full=True).where("has_payload")
     return save(payloads.drop("has_payload"), output_folder(spark, output, "payloads")).select(
         *DETAIL_KEY,
         "schedule_id", "code", "title", "has_title", "show_date", "is_in_theater",

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from callboard.filesystem import FileSystem
 from callboard.operators.merge import upsert
 from callboard.sinks.ranges import RANGE, KeyRanges
-from callboard.workspace import save
+from callboard.workspace import checkpoint, save
 
 logger = logging.getLogger(__name__)
 
@@ -232,6 +232,7 @@ class Draft:
         """Apply ``writes`` as :func:`callboard.operators.merge.upsert` does, range by range."""
         store, table, before = self._store, self._store.tables[name], self.parent.ranges(name)
         key, folder = table.key[0], self._folder(name)
+        writes = checkpoint(writes)
         touched = before.row_counts(writes, key)
         if not touched:
             return

@@ -17,7 +17,6 @@ from callboard.operators.details import detail_failed, throttled
 from callboard.operators.listings import listed_items, with_codes
 from callboard.schemas import DETAIL_KEY, ITEM_KEY, LISTING_KEY
 from callboard.sinks.versions import KeyedTable, VersionedStore
-from callboard.workspace import checkpoint
 
 DEFAULT_WAIT = timedelta(hours=1)
 
@@ -91,8 +90,7 @@ def error_window_writer(
 
     def upsert_windows(changed: DataFrame, _: int) -> None:
         draft = store.latest().draft()
-        # An upsert reads its input several times, and would rerun the stateful operators.
-        draft.upsert("windows", checkpoint(changed))
+        draft.upsert("windows", changed)
         draft.commit()
 
     writer = windows.writeStream.outputMode("update").option("checkpointLocation", progress)
