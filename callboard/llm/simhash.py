@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from callboard.llm.batches import per_row
 from callboard.llm.columns import document_key, keyed_rows, text_or_empty
 from callboard.llm.groups import materialize_sharded, with_totals
-from callboard.operators.components import connected_components
+from callboard.operators.components import component_leaders
 from callboard.workspace import materialize
 
 BITS = 64
@@ -123,7 +123,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, bucket_size
             F.min("doc").alias("first"), F.collect_set("shard").alias("held_by")
         )
     )
-    components = connected_components(fingerprint_links(distinct, max_distance, bucket_size))
+    components = component_leaders(fingerprint_links(distinct, max_distance, bucket_size))
     labelled = materialize(
         distinct.join(components.toDF("fingerprint", "component"), "fingerprint", "left")
     ).withColumn("component", F.coalesce("component", "fingerprint"))
