@@ -178,10 +178,9 @@ def _links_of(newcomers: DataFrame, since: Version, draft: Draft, note: ExportNo
     if note.links_indexed:
         return draft.parent.table("unresolved_links", newcomers)
     links = since.table("show_members").dropna()
-    unresolved = materialize(links.join(since.table("members"), "member_id", "left_anti"))
-    draft.upsert("unresolved_links", unresolved)
+    unresolved = links.join(since.table("members"), "member_id", "left_anti")
     note.links_indexed = True
-    return unresolved.join(newcomers, "member_id", "left_semi")
+    return draft.overwrite("unresolved_links", unresolved).join(newcomers, "member_id", "left_semi")
 
 
 def _months_of(version: Version, links: DataFrame, calendar: ExportCalendar) -> set[str]:
