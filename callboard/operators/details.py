@@ -17,6 +17,7 @@ from callboard.functions.json_values import (
     with_document,
 )
 from callboard.functions.schedules import EVENT_ENDPOINT
+from callboard.operators.skew import fixed_partitions
 from callboard.schemas import CAST, DETAIL_KEY
 
 FIRST_HTTP_ERROR = 400
@@ -77,7 +78,9 @@ def decode_details(
         )
 
     if kept_in_full:
-        return typed(responses.dropDuplicates(DETAIL_KEY))
+        # Spark would size these tasks by compressed bytes, which say little about the decoding.
+        spread = responses.repartition(fixed_partitions(responses), *DETAIL_KEY)
+        return typed(spread.dropDuplicates(DETAIL_KEY))
     return decode_once(responses, typed)
 
 

@@ -18,6 +18,10 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A sync batch generates more classes than the default cache holds, and every batch the same.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # That cache is per class loader, and isolation gives each start of a stream a new loader.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Every adaptive step renders its whole plan as text for the web page, even if that is off.
+    "spark.sql.ui.explainMode": "simple",
     # Keeps a long-running stream from piling up checkpoints that nothing refers to any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

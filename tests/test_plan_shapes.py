@@ -81,6 +81,12 @@ def test_no_body_is_shuffled(large, sample_dir, plan_of):
     assert top_down.rindex("Exchange ") < top_down.index("parseJson")
 
 
+def test_bodies_that_are_kept_are_decoded_on_every_core(spark, sample_dir):
+    details = Tables(spark, sample_dir).details
+    decoded = decode_details(details, kept_in_full=True)
+    assert decoded.rdd.getNumPartitions() == min(8, spark.sparkContext.defaultParallelism)
+
+
 def test_few_keys_are_read_from_a_written_table_without_shuffling_it(
     large, sample_dir, tmp_path, plan_of
 ):
