@@ -60,22 +60,52 @@ def newly_answered(version: Version, responses: DataFrame) -> Arrivals | None:
     return measured(checkpoint(answered), "run_id")
 
 
-def newest_positions(version: Version, since: int) -> DataFrame:
-    """Per schedule the position of its ``newest`` applied item, from run ``since`` on."""
-    applied = version.log("items", since).where(is_accepted())
-    return applied.groupBy("schedule_id").agg(F.max(item_position()).alias("newest"))
-
-
-def earlier_codes(accepted: DataFrame, version: Version, since: int) -> DataFrame:
-    """The ``code`` of each show that the sync inserted, and whose first item arrives only now."""
-    inserted = version.log("journal", since).where(F.col("change_kind") == NEW)
-    applied = version.log("items", since).where(is_accepted())
-    oldest = applied.groupBy("schedule_id").agg(F.min(item_position()).alias("oldest"))
-    return (
-        accepted.groupBy("schedule_id")
-        .agg(F.min(F.struct("position", "code")).alias("first"))
-        .join(oldest, "schedule_id")
-        .where("first.position < oldest")
-        .join(inserted, "schedule_id", "left_semi")
-        .select("schedule_id", "first.code")
-    )
+@dataclass(frozen=True)
+class AppliedAhead:
+    """The batches that overtook a late one.
+
+    ``applied`` has the ``schedule_id`` and ``position`` of all that they accepted, and ``journal``
+    the changes that came of it.
+    """
+
+    applied: DataFrame
+    journal: DataFrame
+
+    def newest_positions(self) -> DataFrame:
+        """Per schedule the position of the ``newest`` item or record that was applied."""
+        return self.applied.groupBy("schedule_id").agg(F.max("position").alias("newest"))
+
+    def earlier_codes(self, accepted: DataFrame) -> DataFrame:
+        """The ``code`` of each show that they inserted, and whose first item arrives only now."""
+        oldest = self.applied.groupBy("schedule_id").agg(F.min("position").alias("oldest"))
+        return checkpoint(
+            accepted.groupBy("schedule_id")
+            .agg(F.min(F.struct("position", "code")).alias("first"))
+            .join(oldest, "schedule_id")
+            .where("first.position < oldest")
+            .join(self.journal.where(F.col("change_kind") == NEW), "schedule_id", "left_semi")
+            .select("schedule_id", "first.code")
+        )
+
+
+def items_ahead(version: Version, first_run: int) -> AppliedAhead | None:
+    """What overtook a batch of listings that starts at ``first_run``; None if it is on time."""
+    if not version.log_folders("items", since=first_run):
+        return None
+    items = version.log("items", first_run).where(is_accepted())
+    applied = items.select("schedule_id", item_position().alias("position"))
+    return AppliedAhead(applied, version.log("journal", first_run))
+
+
+def records_ahead(version: Version, first_record: int) -> AppliedAhead | None:
+    """What overtook a batch that starts at ``first_record``; None if it is on time."""
+    if not version.log_folders("records", since=first_record):
+        return None
+    records = version.log("records", first_record).where(is_accepted())
+    applied = records.select("schedule_id", F.col("record_id").alias("position"))
+    return AppliedAhead(applied, version.log("record_journal", first_record))
+
+
+def without_superseded(rows: DataFrame, position: str = "position") -> DataFrame:
+    """The rows that come after the ``newest`` position that was looked up for them, if any."""
+    return rows.where(F.isnull("newest") | (F.col(position) > F.col("newest"))).drop("newest")

@@ -6,14 +6,20 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callboard.jobs.arrivals import unlogged
+from callboard.jobs.arrivals import Arrivals, records_ahead, unlogged, without_superseded
 from callboard.jobs.publish import changed_dates, note_changed_dates, publish_if_owed
 from callboard.jobs.store import state_of
 from callboard.operators import merge
 from callboard.operators.changes import effective_changes, record_feed
 from callboard.operators.export import DEFAULT_CALENDAR, ExportCalendar
 from callboard.operators.messages import outbox
-from callboard.operators.records import PROCESSING_ORDER, rejected, with_schedule_id
+from callboard.operators.records import (
+    PROCESSING_ORDER,
+    accepted,
+    judge_records,
+    rejected,
+    with_schedule_id,
+)
 from callboard.sinks.versions import Draft, Version, VersionedStore
 from callboard.state import State
 from callboard.workspace import materialize, run_together, save
@@ -68,24 +74,14 @@ def apply_records(
 
     Then publish to ``output``, if it is given and an export is owed. Records that an earlier
     version covers are skipped, so a call may be repeated or restarted at any point.
+
+    Batches may come in any order: a record that is older than the newest one applied to its
+    schedule changes no value and sends no message. Only with an ``order`` of their own must
+    callers hand the batches over in that order.
     """
     version = store.latest()
     if fresh := unlogged(records, ["record_id"], version, "records"):
-        before, draft = state_of(version, with_schedule_id(fresh.rows)), version.draft()
-
-        def journal() -> DataFrame:
-            feed = _record_changes(fresh.rows, before, order)
-            return draft.append("record_journal", feed.withColumn("version", F.lit(draft.number)))
-
-        changes, *_ = run_together(
-            store.spark,
-            journal,
-            lambda: draft.append("record_rejects", rejected(fresh.rows)),
-            lambda: draft.append("records", fresh.rows.select("record_id"), up_to=fresh.last),
-        )
-        notify = partial(append_messages, draft, changes, "record_id")
-        run_together(store.spark, notify, *merge_actions(draft, changes, calendar))
-        version = draft.commit()
+        version = _merge_records(version, fresh, calendar, order)
     if output:
         publish_if_owed(store, output, calendar)
     return version
@@ -121,6 +117,37 @@ def change_set_index(change_sets: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _merge_records(
+    version: Version, fresh: Arrivals, calendar: ExportCalendar, order: Sequence[str]
+) -> Version:
+    spark, draft, records = version.store.spark, version.draft(), with_schedule_id(fresh.rows)
+    ahead = records_ahead(version, fresh.first) if tuple(order) == PROCESSING_ORDER else None
+
+    def journal() -> DataFrame:
+        current = records
+        if ahead:
+            compared = records.join(materialize(ahead.newest_positions()), "schedule_id", "left")
+            current = without_superseded(compared, "record_id")
+        feed = _record_changes(current, state_of(version, records), order)
+        numbered = feed.withColumn("version", F.lit(draft.number))
+        return draft.append("record_journal", numbered, up_to=fresh.last)
+
+    def log_outcomes() -> None:
+        outcomes = judge_records(records).select("record_id", "schedule_id", "outcome")
+        draft.append("records", outcomes, up_to=fresh.last)
+
+    changes, codes, *_ = run_together(
+        spark,
+        journal,
+        lambda: ahead.earlier_codes(accepted(records)) if ahead else None,
+        lambda: draft.append("record_rejects", rejected(records)),
+        log_outcomes,
+    )
+    notify = partial(append_messages, draft, changes, "record_id")
+    run_together(spark, notify, *merge_actions(draft, changes, calendar, codes))
+    return draft.commit()
+
+
 def _record_changes(
     records: DataFrame, state: State, order: Sequence[str] = PROCESSING_ORDER
 ) -> DataFrame:

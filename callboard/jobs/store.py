@@ -29,7 +29,7 @@ STATE_LOGS = {
     "is_retry boolean",
     "journal": f"{_ITEM}, schedule_id bigint, change_kind string",
     "rejects": f"{_ITEM}, reference_code string, reason string",
-    "records": "record_id bigint",
+    "records": "record_id bigint, schedule_id bigint, outcome string",
     "record_journal": f"{_RECORD}, schedule_id bigint, change_kind string, code string, "
     "title string, version int",
     "record_rejects": f"{_RECORD}, code string, reason string",

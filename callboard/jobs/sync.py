@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callboard.jobs.arrivals import earlier_codes, newest_positions, newly_answered, unlogged
+from callboard.jobs.arrivals import items_ahead, newly_answered, unlogged, without_superseded
 from callboard.jobs.merge import append_messages, merge_actions
 from callboard.jobs.publish import publish_if_owed
 from callboard.jobs.retention import expire_versions
@@ -20,7 +20,7 @@ from callboard.operators.listings import asked_for, listed_items, parse_listings
 from callboard.operators.timelines import Timelines
 from callboard.schemas import LISTING_KEY
 from callboard.sinks.versions import Draft, Version, VersionedStore
-from callboard.workspace import checkpoint, run_together
+from callboard.workspace import run_together
 
 logger = logging.getLogger(__name__)
 
@@ -142,26 +142,20 @@ class SyncJob:
         """
         draft, version, spark = batch.draft, batch.draft.parent, self.store.spark
         accepted = accepted_items(batch.items)
-        is_late = not rebuilding and bool(version.log_folders("items", since=batch.first_run))
+        ahead = None if rebuilding else items_ahead(version, batch.first_run)
         settled = batch.items.where(F.isnotnull("status")) if self.patient else batch.items
 
         def journal() -> DataFrame:
             schedules = Timelines.of(accepted, ["schedule_id"], ["position"])
-            if is_late:
-                compared = schedules.with_lookup(newest_positions(version, batch.first_run))
-                schedules = compared.map(_without_superseded)
+            if ahead:
+                schedules = schedules.with_lookup(ahead.newest_positions()).map(without_superseded)
             feed = change_feed(schedules, state_of(version, batch.items))
             return draft.append("journal", effective_changes(feed), up_to=batch.last_run)
 
-        def corrected_codes() -> DataFrame | None:
-            if not is_late:
-                return None
-            return checkpoint(earlier_codes(accepted, version, batch.first_run))
-
         changes, codes, _ = run_together(
             spark,
             journal,
-            corrected_codes,
+            lambda: ahead.earlier_codes(accepted) if ahead else None,
             lambda: draft.append("rejects", rejects(batch.listings, settled)),
         )
         notify = [] if rebuilding else [lambda: append_messages(draft, changes)]
@@ -174,7 +168,3 @@ class SyncJob:
     def publish(self) -> list[str]:
         """Make the export that the newest version owes, if any; return the months written."""
         return publish_if_owed(self.store, self.output, self.calendar) if self.output else []
-
-
-def _without_superseded(items: DataFrame) -> DataFrame:
-    return items.where("newest IS NULL OR position > newest").drop("newest")

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from callboard.jobs import publish
+from callboard.jobs.merge import apply_records
 from callboard.jobs.store import seeded_store, state_store
 from callboard.jobs.sync import SyncJob
 from callboard.plans.changes import merge_and_notify
@@ -38,6 +39,19 @@ def test_an_older_run_sets_a_new_shows_code_but_no_value(make_tables, land, tmp_
     assert rows_of(version.log("outbox").select("run_id")) == bag((3,), (3,))
 
 
+def test_an_older_record_counts_only_where_no_newer_one_was_accepted(make_tables, tmp_path):
+    store = seeded_store(make_tables(shows=[show(1), show(3)]), str(tmp_path))
+    newer = [record(11, 1), record(12, 2, 7, title="New", code="K12"), record(13, 3, date="never")]
+    older = [record(n, n, 5, title="Old", code=f"K{n}") for n in (1, 2, 3)]
+    for records in (newer, older):
+        version = apply_records(store, make_tables(detail_records=records).records)
+
+    expected = bag(show(1), show(2, "New", code="K2"), show(3, "Old"))
+    assert rows_of(version.table("shows")) == expected
+    assert rows_of(version.table("show_members")) == bag((2, 7), (3, 5))
+    assert rows_of(version.log("outbox").select("record_id")) == bag((None,), (3,))
+
+
 @pytest.mark.parametrize(("patient", "failed"), [(False, 1), (True, 0)])
 def test_a_late_detail_is_applied_once(spark, land, tmp_path, patient, failed):
     job = SyncJob(state_store(spark, str(tmp_path)), patient=patient)
