@@ -8,6 +8,7 @@ file. Executors open the folder themselves, so it must be a shared mount or an o
 import gzip
 import hashlib
 import zlib
+from base64 import b16encode, b32encode, b64encode
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
 from datetime import UTC, datetime
@@ -43,6 +44,7 @@ _INDEX = pa.schema(
 _PAGE_INDEX = _INDEX.append(pa.field("page_id", pa.int64()))
 _URI_PUNCTUATION = "%:/?#[]@!$&'()*+,;="
 _BLANK_LINE = b"\r\n\r\n"
+_DIGEST_ALGORITHMS = {"md5", "sha1", "sha224", "sha256", "sha384", "sha512"}
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _READ_BYTES = 1 << 20
 _SCAN_BYTES = 1 << 14
@@ -99,20 +101,18 @@ def read_ranges(ranges: DataFrame, folder: str) -> DataFrame:
     """Add ``stored``, the bytes at each ``file``, ``offset`` and ``length``, and ``file_size``.
 
     Neighbouring ranges are fetched in one read. A range has fewer bytes if its file ends early,
-    and none, with a null size, if its file is missing.
+    none if its offset or length is null, and none, with a null size, if its file is null or
+    missing. Repeated rows are all returned.
     """
     spark = ranges.sparkSession
     folder = FileSystem(spark, folder).qualify(folder)
     ranges = ranges.drop("stored", "file_size")
 
     def read(stretch: pa.Table) -> pa.Table:
-        system, root = open_folder(folder)
-        offsets, lengths = stretch["offset"].to_numpy(), stretch["length"].to_numpy()
-        start, stop, size, data = offsets.min(), (offsets + lengths).max(), None, b""
-        path = f"{root}/{stretch['file'][0].as_py()}"
-        with suppress(FileNotFoundError), system.open_input_file(path) as file:
-            size = file.size()
-            data = file.read_at(min(stop, size) - start, start) if start < size else b""
+        offsets, lengths = (stretch[name].fill_null(0).to_numpy() for name in ("offset", "length"))
+        lengths = lengths * stretch["offset"].is_valid().to_numpy()
+        start, stop = offsets.min(), (offsets + lengths).max()
+        data, size = _read_bytes(folder, stretch["file"][0].as_py(), start, stop)
         stored = [data[at : at + length] for at, length in zip(offsets - start, lengths)]
         return stretch.append_column("stored", pa.array(stored, pa.binary())).append_column(
             "file_size", pa.array([size] * len(stored), pa.int64())
@@ -129,7 +129,8 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     """Add ``headers`` (names in lower case), ``block`` and ``is_sound`` to rows of an index.
 
     A record is sound if its member unpacks with the right checksum and holds a WARC record of the
-    declared length. Otherwise its headers and block are null.
+    declared length and, if it names one by a common algorithm, the declared block digest.
+    Otherwise its headers and block are null, as they are for a null file, offset or length.
     """
     returns = "headers map<string, string>, block binary, is_sound boolean"
     parsed = with_fields(read_ranges(index, folder), per_row(_parse, returns, "stored"))
@@ -143,6 +144,16 @@ def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(folder.replace("s3a://", "s3://", 1), safe=":/@"))
 
 
+def _read_bytes(folder: str, name: str | None, start: int, stop: int) -> tuple[bytes, int | None]:
+    """As much of a range as a file has, and the file's size; None if there is no such file."""
+    if name:
+        system, root = open_folder(folder)
+        with suppress(FileNotFoundError), system.open_input_file(f"{root}/{name}") as file:
+            size = file.size()
+            return file.read_at(min(stop, size) - start, start) if start < size else b"", size
+    return b"", None
+
+
 def _record(page: dict, date: str, serial: str) -> bytes:
     block = (page["html"] or "").encode()
     uri = quote(page["url"] or "about:blank", safe=_URI_PUNCTUATION)
@@ -208,6 +219,18 @@ def _parse(member: bytes) -> tuple[list[tuple[str, str]] | None, bytes | None, b
     except zlib.error:
         return None, None, False
     headers, block = _headers(record), record.partition(_BLANK_LINE)[2].removesuffix(_BLANK_LINE)
-    if record.startswith(b"WARC/") and headers.get("content-length") == str(len(block)):
+    is_whole = record.startswith(b"WARC/") and headers.get("content-length") == str(len(block))
+    if is_whole and _fits_digest(block, headers.get("warc-block-digest", "")):
         return list(headers.items()), block, True
     return None, None, False
+
+
+def _fits_digest(block: bytes, declared: str) -> bool:
+    """Whether nothing in ``algorithm:value`` speaks against the block. The base is not declared."""
+    algorithm, _, value = declared.lower().partition(":")
+    algorithm = algorithm.replace("-", "")
+    if algorithm not in _DIGEST_ALGORITHMS:
+        return True
+    digest = hashlib.new(algorithm, block).digest()
+    spellings = (spell(digest).decode().lower() for spell in (b16encode, b32encode, b64encode))
+    return any(spelling.rstrip("=") == value.rstrip("=") for spelling in spellings)

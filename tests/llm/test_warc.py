@@ -1,5 +1,7 @@
 import gzip
+import hashlib
 import shutil
+from base64 import b32encode, b64encode
 from collections import Counter
 from dataclasses import replace
 from datetime import UTC, datetime
@@ -69,6 +71,32 @@ def test_scanning_stops_at_a_broken_member(spark, tmp_path):
     ]
 
 
+def test_a_block_must_fit_the_digest_that_its_record_declares(spark, tmp_path):
+    def member(block: str, digest: str) -> bytes:
+        head = f"WARC/1.0\r\nWARC-Block-Digest: {digest}\r\nContent-Length: {len(block)}"
+        return gzip.compress(f"{head}\r\n\r\n{block}\r\n\r\n".encode())
+
+    digests = [
+        f"sha1:{b32encode(hashlib.sha1(b'true').digest()).decode()}",
+        f"SHA-256:{hashlib.sha256(b'true').hexdigest()}",
+        f"md5:{b64encode(hashlib.md5(b'true').digest()).decode()}",
+        "unheard-of:1234",
+    ]
+    members = (member(block, digest) for block in ("true", "fake") for digest in digests)
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(members))
+    records = read_records(index_archive(spark, str(tmp_path)), str(tmp_path))
+    assert sorted(row.record_no for row in records.collect() if not row.is_sound) == [4, 5, 6]
+
+
+def test_index_rows_with_a_null_have_no_record(spark, archive):
+    folder, index = archive
+    name, _, offset, length = index.where("record_no = 0").select(PLACE).first()
+    rows = [(name, 0, offset, length), (name, 1, None, length), (name, 2, offset, None)]
+    odd = spark.createDataFrame([*rows, (None, 3, offset, length)], index.select(PLACE).schema)
+    found = {row.record_no: row.is_sound for row in read_records(odd, str(folder)).collect()}
+    assert found == {0: True, 1: False, 2: False, 3: False}
+
+
 def test_every_kind_of_damage_is_located(spark, archive, tmp_path):
     folder, index = archive
     primary, replica = (shutil.copytree(folder, tmp_path / name) for name in ("one", "two"))
