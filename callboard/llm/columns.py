@@ -50,11 +50,10 @@ def document_key() -> Column:
 
     Rows equal in id and text are one document. Rows that share only an id, or lack one, are not.
     """
-    return F.struct(
-        F.col("doc_id").isNull().alias("anonymous"),
-        F.col("doc_id").alias("doc_id"),
-        F.xxhash64("text").alias("text_hash"),
-    )
+    key = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text"))
+    # Read back from Parquet, every field is nullable. A key that differed even in that would be
+    # cast in a join, and rows that are already partitioned by it would be shuffled again.
+    return key.cast("struct<anonymous: boolean, doc_id: bigint, text_hash: bigint>")
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:

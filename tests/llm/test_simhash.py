@@ -13,6 +13,7 @@ from callboard.llm.simhash import (
     fingerprint_links,
     near_duplicate_groups,
 )
+from callboard.llm.tables import read_table
 from tests.llm import support
 from tests.llm.support import ODD_TEXTS, WORD, documents, prose
 
@@ -83,5 +84,13 @@ def test_null_ids_repeats_and_clashing_names(spark):
     assert sorted(row.text for row in kept.collect()) == sorted([one.upper(), two, three])
 
 
+def test_texts_are_shuffled_once(spark, sample_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = support.physical_plan(drop_near_duplicates(read_table(session, sample_dir, "documents")))
+    above_texts, _ = re.split(r"FileScan parquet \[doc_id#\w+,text#", plan)
+    assert above_texts.count("Exchange ") == 1
+
+
 def test_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
