@@ -6,13 +6,13 @@ order reads no log at all, and late input only as much as it is late.
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callboard.functions.schedules import endpoint_of, is_accepted
 from callboard.operators.changes import NEW
 from callboard.operators.listings import item_position
-from callboard.schemas import DETAIL_KEY, ITEM_KEY
+from callboard.schemas import CAST, DETAIL_KEY, ITEM_KEY
 from callboard.sinks.versions import Version
 from callboard.workspace import checkpoint
 
@@ -65,7 +65,7 @@ class AppliedAhead:
     """The batches that overtook a late one.
 
     ``applied`` has the ``schedule_id`` and ``position`` of all that they accepted, and ``journal``
-    the changes that came of it.
+    the changes that came of it, each with its ``position`` and the cast that it wrote.
     """
 
     applied: DataFrame
@@ -94,7 +94,7 @@ def items_ahead(version: Version, first_run: int) -> AppliedAhead | None:
         return None
     items = version.log("items", first_run).where(is_accepted())
     applied = items.select("schedule_id", item_position().alias("position"))
-    return AppliedAhead(applied, version.log("journal", first_run))
+    return AppliedAhead(applied, _journal(version, "journal", first_run, item_position()))
 
 
 def records_ahead(version: Version, first_record: int) -> AppliedAhead | None:
@@ -103,9 +103,17 @@ def records_ahead(version: Version, first_record: int) -> AppliedAhead | None:
         return None
     records = version.log("records", first_record).where(is_accepted())
     applied = records.select("schedule_id", F.col("record_id").alias("position"))
-    return AppliedAhead(applied, version.log("record_journal", first_record))
+    journal = _journal(version, "record_journal", first_record, F.struct("record_id"))
+    return AppliedAhead(applied, journal)
 
 
 def without_superseded(rows: DataFrame, position: str = "position") -> DataFrame:
     """The rows that come after the ``newest`` position that was looked up for them, if any."""
     return rows.where(F.isnull("newest") | (F.col(position) > F.col("newest"))).drop("newest")
+
+
+def _journal(version: Version, log: str, since: int, position: Column) -> DataFrame:
+    """A journal with the casts, which it stores but does not show to its other readers."""
+    schema = f"{version.store.logs[log]}, roster_replaced boolean, members {CAST}"
+    changes = version.store.read(schema, version.log_folders(log, since))
+    return changes.withColumn("position", position)

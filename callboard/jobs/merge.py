@@ -32,11 +32,16 @@ _ROW_KEYS = {
 
 
 def merge_actions(
-    draft: Draft, changes: DataFrame, calendar: ExportCalendar, codes: DataFrame | None = None
+    draft: Draft,
+    changes: DataFrame,
+    calendar: ExportCalendar,
+    codes: DataFrame | None = None,
+    merged_ahead: DataFrame | None = None,
 ) -> list[Callable[[], None]]:
     """The independent writes that apply a feed's materialized, effective ``changes``.
 
     ``codes`` corrects the ``code`` of stored shows, which is no news and owes no export.
+    ``merged_ahead`` has the changes that overtook a late feed, whose member entries may be newer.
     """
     shows, dates = merge.show_writes(changes), changed_dates(changes)
     if codes is not None:
@@ -47,7 +52,7 @@ def merge_actions(
     def upsert_members() -> None:
         named = changes.select(F.explode("members.member_id").alias("member_id"))
         stored = draft.parent.rows_around("members", named)
-        net = merge.net_row_changes(stored, merge.member_writes(changes), "member_id")
+        net = merge.net_row_changes(stored, merge.member_writes(changes, merged_ahead), "member_id")
         draft.upsert("members", net.drop("operation"))
 
     return [
@@ -144,7 +149,8 @@ def _merge_records(
         log_outcomes,
     )
     notify = partial(append_messages, draft, changes, "record_id")
-    run_together(spark, notify, *merge_actions(draft, changes, calendar, codes))
+    writes = merge_actions(draft, changes, calendar, codes, ahead and ahead.journal)
+    run_together(spark, notify, *writes)
     return draft.commit()
 
 

@@ -159,7 +159,8 @@ class SyncJob:
             lambda: draft.append("rejects", rejects(batch.listings, settled)),
         )
         notify = [] if rebuilding else [lambda: append_messages(draft, changes)]
-        run_together(spark, *notify, *merge_actions(draft, changes, self.calendar, codes))
+        writes = merge_actions(draft, changes, self.calendar, codes, ahead and ahead.journal)
+        run_together(spark, *notify, *writes)
         committed = draft.commit()
         if self.keep_versions is not None:
             expire_versions(self.store, self.keep_versions)

@@ -47,12 +47,17 @@ def with_codes(shows: DataFrame, codes: DataFrame) -> DataFrame:
     return coded.withColumn("reference_code", F.coalesce("code", "reference_code")).drop("code")
 
 
-def member_writes(feed: DataFrame) -> DataFrame:
-    """Each member's last entry in a change feed. A cast is written only if it replaces a roster."""
-    casts = feed.where("roster_replaced")
-    entries = casts.select("position", F.posexplode("members").alias("place", "entry"))
-    last = F.max_by(F.struct("entry.name", "entry.member_type"), F.struct("position", "place"))
-    return entries.groupBy("entry.member_id").agg(last.alias("last")).select("member_id", "last.*")
+def member_writes(feed: DataFrame, merged_ahead: DataFrame | None = None) -> DataFrame:
+    """Each member's last entry in a change feed. A cast is written only if it replaces a roster.
+
+    ``merged_ahead`` is the feed that overtook a late one. Members whom it wrote from a later
+    position are left out, so that they keep their newer name and type.
+    """
+    writes = _last_entries(feed)
+    if merged_ahead is not None:
+        newer = _last_entries(merged_ahead).selectExpr("member_id AS known", "position AS newest")
+        writes = writes.join(newer, F.expr("member_id = known AND position < newest"), "left_anti")
+    return writes.select("member_id", "last.*")
 
 
 def roster_writes(feed: DataFrame) -> DataFrame:
@@ -92,6 +97,15 @@ def net_link_changes(stored_rosters: DataFrame, rosters: DataFrame) -> DataFrame
     )
 
 
+def _last_entries(feed: DataFrame) -> DataFrame:
+    casts = feed.where("roster_replaced")
+    entries = casts.select("position", F.posexplode("members").alias("place", "entry"))
+    last = F.max_by(F.struct("entry.name", "entry.member_type"), F.struct("position", "place"))
+    return entries.groupBy("entry.member_id").agg(
+        last.alias("last"), F.max("position").alias("position")
+    )
+
+
 def _first_and_last(records: DataFrame, *constants: str) -> DataFrame:
     values = F.struct("title", "show_date", F.col("schedule_type").alias("event_type"))
     return records.groupBy("schedule_id", *constants).agg(

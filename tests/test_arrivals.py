@@ -52,6 +52,35 @@ def test_an_older_record_counts_only_where_no_newer_one_was_accepted(make_tables
     assert rows_of(version.log("outbox").select("record_id")) == bag((None,), (3,))
 
 
+def test_a_late_run_leaves_a_members_newer_name(spark, land, tmp_path):
+    job = SyncJob(state_store(spark, str(tmp_path)))
+    casts = {1: [7, 8], 2: [7, 8, 9], 3: [7]}
+
+    def answer(run: int) -> tuple:
+        entries = [{"member_id": m, "name": f"Run {run}", "type": "CORE"} for m in casts[run]]
+        return detail(run, run, members=entries)
+
+    for runs in ((1, 3), (2,)):
+        land(job, [listing(run, f"C{run}") for run in runs], [answer(run) for run in runs])
+
+    names = job.store.latest().table("members").drop("member_type")
+    assert rows_of(names) == bag((7, "Run 3"), (8, "Run 2"), (9, "Run 2"))
+
+
+def test_a_late_record_leaves_a_members_newer_name(spark, make_tables, tmp_path):
+    store = state_store(spark, str(tmp_path))
+    casts = {1: [7, 8], 2: [7, 8, 9], 3: [7]}
+
+    def naming(number: int) -> tuple:
+        return *record(number, number)[:-1], [(m, f"No {number}", "CORE") for m in casts[number]]
+
+    for numbers in ((1, 3), (2,)):
+        apply_records(store, make_tables(detail_records=[naming(n) for n in numbers]).records)
+
+    names = store.latest().table("members").drop("member_type")
+    assert rows_of(names) == bag((7, "No 3"), (8, "No 2"), (9, "No 2"))
+
+
 @pytest.mark.parametrize(("patient", "failed"), [(False, 1), (True, 0)])
 def test_a_late_detail_is_applied_once(spark, land, tmp_path, patient, failed):
     job = SyncJob(state_store(spark, str(tmp_path)), patient=patient)
