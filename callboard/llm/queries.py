@@ -48,8 +48,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text without the lines and passages that occur earlier, and what was cut."""
     docs = read_table(spark, data_dir, "documents")
-    words = settings.REPEAT_WORDS
-    return _cut_report(remove_repeated_substrings(docs, window_words=words, min_words=words))
+    return _cut_report(remove_repeated_substrings(docs, window_words=settings.REPEAT_WORDS))
 
 
 def token_digests(

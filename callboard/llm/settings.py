@@ -7,7 +7,7 @@ MAX_EPOCHS = 3
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
 
-# The shortest repeat that is cut. Every repeated passage of more than 50 words holds such a unit.
+# The width of the windows within lines. Every repeated passage of more than 50 words holds one.
 REPEAT_WORDS = 26
 
 VOCABULARY_FILE = "byte_bpe_50k.json"

@@ -57,10 +57,30 @@ def test_passages_of_over_fifty_words_are_caught_within_lines(spark, tmp_path):
             cut = texts[at][start:end].strip()
             assert [len(rest.split()) < 26 for rest in passage.split(cut)] == [True, True]
             assert row.removed_chars == len(texts[at]) - len(row.text)
+        elif at == 91:
+            assert (row.text, row.n_removed) == (flat(901, 300), 1)
         else:
             assert (row.text, row.n_removed) == (texts[at], 0)
 
 
+def test_the_query_cuts_repeats_of_any_length(spark, tmp_path):
+    # The notice and the other texts are made up for this test.
+    notice, paragraph = "Free to share under the same terms.", prose(1, 10, line_words=5)
+    texts_and_results = [
+        (f"{notice}\n\n{paragraph}", f"{notice}\n\n{paragraph}"),
+        ("Yes.", "Yes."),
+        (f"before\n{notice}\nafter", "before\nafter"),
+        (f"above\n\n{paragraph}\n\nbelow", "above\n\nbelow"),
+        ("twice\nYes.\nonce\ntwice", "twice\nonce"),
+        (f"{notice}\n\n{paragraph}", ""),
+        ("Yes.", ""),
+    ]
+    texts, results = zip(*texts_and_results)
+    folder = support.documents_folder(tmp_path, list(enumerate(texts)))
+    rows = sorted(texts_without_repeats(spark, folder).collect())
+    assert tuple(row.text for row in rows) == results
+
+
 def test_odd_and_very_long_texts(spark):
     long = prose(5, 150_000, line_words=150_000)
     found = deduplicated(spark, [*ODD_TEXTS, None, "", long, f"own {long}", long], min_words=2)
