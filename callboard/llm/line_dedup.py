@@ -1,8 +1,8 @@
 """Remove the blocks of lines that a document has in common with earlier ones.
 
-Documents overlap if they share a rare line. Each rare line pairs a document with the first and
-with the nearest earlier one that holds it, so pairs grow with the lines and not with their
-square. Each pair is aligned by patience diff on the lines that paired it, and the aligned lines
+Documents overlap if they share a rare line. Each rare line pairs a document with every earlier
+one that holds it; as those are few, pairs grow with the lines and not with their square. Each
+pair is aligned by patience diff on all the rare lines that it shares, and the aligned lines
 go from the later document. A line that many documents hold needs no alignment to be known for a
 copy: it stays in the first of them only. So no shared line is left out of account.
 """
@@ -59,13 +59,11 @@ def remove_common_blocks(
 
 def _aligned_lines(rare: DataFrame) -> DataFrame:
     """``doc`` and ``place`` of each line that is aligned with one of an earlier document."""
-    holders = Window.partitionBy("digest").orderBy("doc")
-    holder = F.struct("doc", "places")
-    partners = F.array_distinct(F.array(F.first(holder).over(holders), F.lag(holder).over(holders)))
+    partners = F.collect_list(F.struct("doc", "places")).over(Window.partitionBy("digest"))
     pairs = (
         rare.select("doc", "places", partners.alias("partners"))
         .select("doc", "places", F.explode("partners").alias("partner"))
-        .where("partner.doc != doc")
+        .where("partner.doc < doc")
         .groupBy("doc", F.col("partner.doc").alias("earlier"))
         .agg(F.collect_set(F.array("partner.places", "places")).alias("common"))
     )

@@ -1,5 +1,5 @@
 import random
-from collections import defaultdict
+from collections import Counter
 from itertools import combinations, pairwise
 
 from hypothesis import given
@@ -25,22 +25,17 @@ def lines(letters: str) -> str:
 
 
 def one_at_a_time(texts: list[str], rare_holders: int) -> list[str]:
-    split, holders, result = [text.split("\n") for text in texts], defaultdict(list), []
+    """Brute force: align each text with every earlier one, on all the rare lines of both."""
+    split, result = [text.split("\n") for text in texts], []
+    holders = Counter(line for own in split for line in set(own))
+    rare = {line for line, count in holders.items() if count <= rare_holders}
     for at, own in enumerate(split):
-        for line in set(own):
-            holders[line].append(at)
-    for at, own in enumerate(split):
-        gone, common = set(), defaultdict(set)
-        for place, line in enumerate(own):
-            earlier = [holder for holder in holders[line] if holder < at]
-            if earlier and len(holders[line]) > rare_holders:
-                gone.add(place)
-            elif earlier:
-                common[earlier[0]].add(line)
-                common[earlier[-1]].add(line)
-        for partner, shared in common.items():
-            places = [place for place, line in enumerate(own) if line in shared]
-            theirs = [line for line in split[partner] if line in shared]
+        gone = set()
+        for earlier in split[:at]:
+            shared = set(own) & set(earlier)
+            gone |= {place for place, line in enumerate(own) if line in shared - rare}
+            places = [place for place, line in enumerate(own) if line in shared & rare]
+            theirs = [line for line in earlier if line in shared & rare]
             gone |= {places[n] for _, n in align(theirs, [own[place] for place in places])}
         result.append("\n".join(line for place, line in enumerate(own) if place not in gone))
     return result
@@ -75,6 +70,18 @@ def test_a_moved_line_stays_once_more_but_not_in_a_copy(spark):
     assert deduplicated(spark, texts) == [lines("abcd"), lines("d"), ""]
 
 
+def test_a_block_goes_whichever_earlier_holder_it_came_from(spark):
+    texts = [lines(letters) for letters in ("abcd", "dcba", "abcd", "dcba", "abcd", "xdcbay")]
+    assert deduplicated(spark, texts)[2:] == ["", "", "", lines("xy")]
+
+
+def test_shuffled_lines_equal_brute_force_up_to_the_most_holders(spark):
+    draw = random.Random(3)
+    texts = [lines(draw.sample("aabcdefg", 8)) for _ in range(32)]
+    texts += [lines(draw.choices("mnopqrstuvwx", k=9)) for _ in range(56)]
+    assert deduplicated(spark, texts) == one_at_a_time(texts, 32)
+
+
 def test_a_short_line_goes_only_as_part_of_a_block(spark):
     texts = [f"Yes.\n{lines('a')}", f"Yes.\n{lines('b')}", f"{lines('c')}\n Yes. \n\n{lines('a')}"]
     assert deduplicated(spark, texts) == [*texts[:2], lines("c")]
