@@ -4,7 +4,7 @@ Documents overlap if they share a rare line. Each rare line pairs a document wit
 one that holds it; as those are few, pairs grow with the lines and not with their square. Each
 pair is aligned by patience diff on all the rare lines that it shares, and the aligned lines
 go from the later document. A line that many documents hold needs no alignment to be known for a
-copy: it stays in the first of them only. So no shared line is left out of account.
+copy: it stays in the first of them only, unless it is one short word, which may recur by chance.
 """
 
 import re
@@ -22,6 +22,7 @@ from callboard.llm.groups import materialize_sharded, with_totals
 from callboard.llm.patience import align
 from callboard.workspace import materialize
 
+_UNITS = "array<struct<digest: binary, places: array<int>, whole: boolean>>"
 _LINE = re.compile(r"[^\n]+")
 
 
@@ -33,27 +34,31 @@ def remove_common_blocks(
     ``removed`` lists the cuts as ``start`` and exclusive ``end``, in code points of the original
     text. Lines compare exactly but for outer white space, and blank lines are ignored. A line is
     rare if at most ``rare_holders`` rows hold it. A block, which is a run of adjacent common lines,
-    stays if it has fewer than ``min_block_chars`` characters, as lines like "Yes." do. A rare line
-    also stays if the alignment leaves it out because it moved. Every line survives, with all its
+    stays if it has fewer than ``min_block_chars`` characters, as lines like "Yes." do. That spares
+    neither a copy of a whole document nor a line of two or more words that is not rare. A rare line
+    also stays if every alignment leaves it out because it moved. Every line survives, with all its
     repeats, in the first document that holds it.
 
     Later means a greater ``doc_id``; null ids come last, and texts under one id rank by a hash.
     Rows equal in id and text are one document, and each gets its result. Null, empty and blank
     texts stay as they are, and a whole copy becomes empty. No row is added or dropped.
     """
-    found = per_row(_lines, "array<struct<digest: binary, places: array<int>>>", text_or_empty())
+    found = per_row(partial(_units, min_block_chars=min_block_chars), _UNITS, text_or_empty())
     lines = materialize_sharded(docs.select(document_key().alias("doc"), F.inline(found)))
     shared = materialize(
         with_totals(
             lines, ["digest"], having="holders > 1", holders=F.count("*"), origin=F.min("doc")
         )
     )
-    is_rare = F.col("holders") <= rare_holders
-    widespread = shared.where(~is_rare & (F.col("doc") != F.col("origin")))
-    common = _aligned_lines(shared.where(is_rare)).unionByName(
-        widespread.select("doc", F.explode("places").alias("place"))
+    is_rare_line = (F.col("holders") <= rare_holders) & ~F.col("whole")
+    copies = shared.where(~is_rare_line & (F.col("doc") != F.col("origin")))
+    kind = F.when(F.col("whole"), "whole").otherwise("widespread")
+    common = (
+        _aligned_lines(shared.where(is_rare_line))
+        .withColumn("kind", F.lit("aligned"))
+        .unionByName(copies.select("doc", F.explode("places").alias("place"), kind.alias("kind")))
     )
-    marks = common.groupBy("doc").agg(F.collect_set("place").alias("marks"))
+    marks = common.groupBy("doc").agg(F.collect_set(F.struct("place", "kind")).alias("marks"))
     return cut_documents(docs, marks, partial(_spans, min_block_chars=min_block_chars))
 
 
@@ -81,18 +86,34 @@ def _align_pair(common: list[list[list[int]]]) -> list[int]:
     return [later[at][0] for _, at in found]
 
 
-def _lines(text: str) -> list[tuple[bytes, list[int]]]:
-    """The digest of each distinct line, with its places among the lines that are not blank."""
+def _units(text: str, min_block_chars: int) -> list[tuple[bytes, list[int], bool]]:
+    """The digest of each distinct line, with its places among the lines that are not blank.
+
+    A text too short to go as a block is also a unit as a whole, so that its copies are known.
+    """
+    lines = list(filter(None, map(str.strip, text.split("\n"))))
     places = defaultdict(list)
-    for place, line in enumerate(filter(None, map(str.strip, text.split("\n")))):
+    for place, line in enumerate(lines):
         places[xxhash.xxh3_128_digest(line.encode())].append(place)
-    return list(places.items())
+    units = [(digest, own, False) for digest, own in places.items()]
+    if 0 < sum(map(len, lines)) < min_block_chars:
+        # The closing line feed tells a text of one line from that line.
+        whole = "\n".join(lines) + "\n"
+        units.append((xxhash.xxh3_128_digest(whole.encode()), list(range(len(lines))), True))
+    return units
 
 
-def _spans(text: str, places: list[int], min_block_chars: int) -> list[Span]:
+def _spans(text: str, marks: list[dict], min_block_chars: int) -> list[Span]:
     lines = [line.span() for line in _LINE.finditer(text) if not line[0].isspace()]
-    return [
-        with_separator(text, lines, first, end)
-        for first, end in merged((place, place + 1) for place in places)
+
+    def goes_at_any_length(place: int, kind: str) -> bool:
+        start, stop = lines[place]
+        return kind == "whole" or (kind == "widespread" and len(text[start:stop].split()) > 1)
+
+    blocks = [
+        (first, end)
+        for first, end in merged((mark["place"], mark["place"] + 1) for mark in marks)
         if sum(stop - start for start, stop in lines[first:end]) >= min_block_chars
     ]
+    blocks += [(mark["place"], mark["place"] + 1) for mark in marks if goes_at_any_length(**mark)]
+    return [with_separator(text, lines, first, end) for first, end in merged(blocks)]

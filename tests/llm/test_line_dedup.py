@@ -87,6 +87,20 @@ def test_a_short_line_goes_only_as_part_of_a_block(spark):
     assert deduplicated(spark, texts) == [*texts[:2], lines("c")]
 
 
+def test_a_whole_copy_goes_however_short(spark):
+    texts = [f"Yes.\n{lines('a')}", "Yes.", "No.\nYes.", "Yes.\nNo."]
+    copies = ["Yes.", "No.\nYes.", " Yes.\r\n\nNo.\n"]
+    assert deduplicated(spark, texts + copies) == [*texts, "", "", ""]
+    assert deduplicated(spark, ["Yes."] * 40) == ["Yes.", *[""] * 39]
+
+
+def test_a_widespread_line_of_several_words_goes_however_short(spark):
+    texts = [f"own {at}\nRead more.\nmiddle {at}\nThe.\nend {at}" for at in range(33)]
+    cut = [text.replace("Read more.\n", "") for text in texts]
+    assert deduplicated(spark, texts) == [texts[0], *cut[1:]]
+    assert deduplicated(spark, texts[:32]) == texts[:32]
+
+
 def test_no_number_of_copies_is_too_large(spark):
     texts = [f"{lines('ab')}\n{prose(at, 6)}" for at in range(2_000)]
     assert deduplicated(spark, texts) == [texts[0], *(prose(at, 6) for at in range(1, 2_000))]
