@@ -1,11 +1,14 @@
 from itertools import islice, repeat
+from math import isqrt
 from random import Random
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from callboard.operators.components import CHUNK_EDGES, chunks, connected_components
 from callboard.operators.costars import costars
+from callboard.operators.grid import grid_join
 from callboard.reports import network
 from callboard.reports.similar_rosters import similar_roster_pairs
 from callboard.sources.tables import Tables
@@ -49,6 +52,23 @@ def test_crowds_and_salted_members_give_the_same_centrality(skewed_spark, awkwar
     assert rows_of(network.centrality(shared)) == sql_result("member_centrality", awkward_dir)[1]
 
 
+def test_a_round_over_a_grid_leaves_few_partial_sums_per_node(spark):
+    session, nodes = spark.newSession(), 60
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "50")
+    edges = session.range(nodes**2).selectExpr(f"id DIV {nodes} AS a", f"id % {nodes} AS b")
+    values = session.range(nodes).selectExpr("int(id) AS a", "id * 7 AS value")
+
+    with grid_join(edges, "a", "b", nodes) as join:
+        met = join(values).select("a", "b", "value", F.spark_partition_id()).collect()
+
+    every_edge = [(a, b, a * 7) for a in range(nodes) for b in range(nodes)]
+    assert sorted(row[:3] for row in met) == every_edge
+    partial_sums = {(b, task) for _, b, _, task in met}
+    assert len(partial_sums) <= nodes * isqrt(spark.sparkContext.defaultParallelism)
+
+
 def test_a_huge_cast_is_never_spelled_out_as_pairs(make_tables):
     everyone = range(20_000)
     state = make_tables(
