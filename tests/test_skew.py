@@ -87,6 +87,23 @@ def test_group_totals(skewed_spark):
     assert rows_of(result) == Counter((*row, SIZES[row[0]]) for row in ROWS)
 
 
+def test_the_slices_of_a_hot_key_are_not_merged_into_one_task(skewed_spark):
+    rows = skewed_spark.range(400).selectExpr("id DIV 399 AS key", "id AS place")
+    compared = Timelines.of(rows, ["key"], ["place"]).with_previous("place").rows()
+    per_task = Counter(row[-1] for row in compared.select("*", F.spark_partition_id()).collect())
+    assert per_task.total() == 400
+    assert max(per_task.values()) < 399
+
+
+def test_large_timelines_keep_their_partitions_however_well_they_compress(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64m")
+    rows = session.range(300_000).selectExpr("id DIV 10 AS key", "id AS place")
+    compared = Timelines.of(rows, ["key"], ["place"]).with_previous("place").rows()
+    assert compared.rdd.getNumPartitions() == 2
+
+
 def test_tiled_join_is_a_join_that_spreads_a_hot_key(skewed_spark):
     left = skewed_spark.createDataFrame(ROWS + ROWS[:3], SCHEMA)
     right = left.where("key != 'cold'").toDF("key", "other_place", "other_value")
