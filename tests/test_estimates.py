@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from callboard.models.change_risk import change_risk_scores
 from callboard.models.productions import match_productions
-from callboard.models.roster_completion import hide_one_and_suggest
+from callboard.models.roster_completion import CastModel, hide_one_and_suggest
 from callboard.models.scope_flag import scope_flag_scores
 from callboard.plans import history, models
 from callboard.plans.catalogue import catalogue
@@ -212,6 +212,38 @@ def test_suggestions_equal_those_of_scoring_every_pair(request, make_tables, ses
         assert row.suggested_ids == ",".join(map(str, best))
 
 
+def test_only_partners_who_can_still_win_are_scored_in_full(make_tables, monkeypatch):
+    random, troupe = Random(7), range(1, 61)
+    casts = [set(random.choices(troupe, [m**-0.5 for m in troupe], k=12)) for _ in range(330)]
+    past, trials = casts[:300], casts[300:]
+    tables = make_tables(
+        shows=[show(n, date=models.ROSTER_SPLIT - timedelta(n + 1)) for n in range(len(past))],
+        show_members=[link for n, cast in enumerate(past) for link in links(n, *cast)],
+    )
+    scored, full_scores = [], CastModel._scores
+
+    def counted(*arguments):
+        scores = full_scores(*arguments)
+        scored.append(scores.count())
+        return scores
+
+    monkeypatch.setattr(CastModel, "_scores", counted)
+    model = CastModel.fit(tables.state, models.ROSTER_SPLIT)
+    asked = tables.spark.createDataFrame(
+        list(enumerate(map(sorted, trials))), "schedule_id bigint, member_ids array<bigint>"
+    )
+    suggested = dict(model.suggest(asked, 5).collect())
+
+    shares = {row.member_id: row.share for row in model.shares.collect()}
+    entries = model.lists.collect()
+    for number, cast in enumerate(trials):
+        exact = Counter()
+        for entry in (e for e in entries if e.list_id in cast and e.partner_id not in cast):
+            exact[entry.partner_id] += shares[entry.list_id] * entry.weight
+        assert suggested[number] == sorted(exact, key=lambda m: (-round(exact[m], 9), m))[:5]
+    assert scored[0] < 20 * len(trials)
+
+
 def test_suggestions_fall_back_on_whoever_is_left(make_tables):
     state = make_tables(
         shows=[show(1, date=at("2024-06-01")), show(-4), show(5), show(6, date=None)],

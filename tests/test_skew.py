@@ -7,7 +7,13 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from callboard.operators.skew import find_hot_keys, repeated_join, tiled_join, with_group_totals
+from callboard.operators.skew import (
+    find_hot_keys,
+    repeated_join,
+    salted_join,
+    tiled_join,
+    with_group_totals,
+)
 from callboard.operators.timelines import Timelines
 from tests.support import rows_of
 
@@ -113,6 +119,15 @@ def test_tiled_join_is_a_join_that_spreads_a_hot_key(skewed_spark):
     assert tasks.count() > 1
 
 
+def test_salted_join_is_a_join_that_spreads_the_readers_of_a_hot_key(skewed_spark):
+    rows = skewed_spark.range(100).selectExpr("greatest(id - 95, 0) AS key", "id AS reader")
+    table = skewed_spark.range(12).selectExpr("int(id % 3) AS key", "id AS entry")
+    joined = salted_join(rows, table, ["key"])
+    assert rows_of(joined) == rows_of(rows.join(table, "key"))
+    placed = joined.select("key", F.spark_partition_id()).collect()
+    assert len({task for key, task in placed if key == 0}) > 1
+
+
 def test_repeated_join_meets_every_row_once(skewed_spark):
     rows = skewed_spark.createDataFrame(ROWS, SCHEMA)
     values = skewed_spark.createDataFrame(list(SIZES.items()), "key string, size int")
