@@ -52,3 +52,7 @@ def test_a_batch_shuffles_only_the_links_of_its_own_schedules(tables, tmp_path,
 
 def test_syncing_a_month_writes_links_in_bounded_tasks(tables, tmp_path):
     check_merge("sync_month", tables, tmp_path, output=str(tmp_path))
+
+
+def test_a_streamed_sync_writes_links_in_bounded_tasks(tables, tmp_path):
+    check_merge("stream_daily_sync", tables, tmp_path, output=str(tmp_path))
