@@ -56,3 +56,7 @@ def test_syncing_a_month_writes_links_in_bounded_tasks(tables, tmp_path):
 
 def test_a_streamed_sync_writes_links_in_bounded_tasks(tables, tmp_path):
     check_merge("stream_daily_sync", tables, tmp_path, output=str(tmp_path))
+
+
+def test_late_landings_write_links_in_bounded_tasks(tables, tmp_path):
+    check_merge("stream_late_landings", tables, tmp_path, output=str(tmp_path))
