@@ -60,3 +60,7 @@ def test_a_streamed_sync_writes_links_in_bounded_tasks(tables, tmp_path):
 
 def test_late_landings_write_links_in_bounded_tasks(tables, tmp_path):
     check_merge("stream_late_landings", tables, tmp_path, output=str(tmp_path))
+
+
+def test_a_resumed_sync_writes_links_in_bounded_tasks(tables, tmp_path):
+    check_merge("sync_resume_after_stop", tables, tmp_path, output=str(tmp_path))
