@@ -64,3 +64,7 @@ def test_late_landings_write_links_in_bounded_tasks(tables, tmp_path):
 
 def test_a_resumed_sync_writes_links_in_bounded_tasks(tables, tmp_path):
     check_merge("sync_resume_after_stop", tables, tmp_path, output=str(tmp_path))
+
+
+def test_versions_that_expire_write_links_in_bounded_tasks(tables, tmp_path):
+    check_merge("expire_state_versions", tables, tmp_path, state=str(tmp_path))
