@@ -4,15 +4,17 @@ import re
 from dataclasses import replace
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from callboard.jobs import publish
 from callboard.jobs.store import seeded_store
 from callboard.jobs.sync import SyncJob
+from callboard.operators.details import decode_details
 from callboard.operators.export import export_rows
 from callboard.sources.tables import Tables
 from callboard.state import State
+from callboard.streaming.landing import replay
 from tests.support import bag, detail, links, listing, member, rows_of, show, write_tables
 
 SORTED_JOIN_OF_LINKS = re.compile(r"SortMergeJoin .*Left(Semi|Anti)|SortMergeJoin \[member_id")
@@ -80,3 +82,30 @@ def test_exports_join_links_without_sorting_them(tables, tmp_path, plan_of, monk
     assert not SORTED_JOIN_OF_LINKS.search(plan_of(whole) + plan_of(incremental))
     assert rows_of(whole) == bag((7, (1, 1)), (8, (1,)))
     assert rows_of(incremental) == bag((7, (1, 1, 3)), (8, (2, 3)))
+
+
+def test_more_bodies_are_decoded_by_more_tasks(tables):
+    responses = tables.spark.range(600_000).selectExpr(
+        "id % 100 AS run_id", "string(id % 2) AS endpoint", "string(id % 5) AS reference_code",
+        "200 AS status", "'{}' AS body",
+    )
+    decoded = decode_details(responses, kept_in_full=True)
+    assert decoded.rdd.getNumPartitions() == 12
+    assert decoded.count() == 100
+
+
+def test_a_replay_keeps_a_file_open_per_batch_only_while_it_writes(tables, tmp_path, monkeypatch):
+    spark, setting = tables.spark, "spark.sql.maxConcurrentOutputFileWriters"
+    open_files, parquet = [], DataFrameWriter.parquet
+
+    def recorded(writer: DataFrameWriter, path: str) -> None:
+        open_files.append(int(spark.conf.get(setting)))
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    assert list(replay(spark.range(30), F.col("id") % 3, str(tmp_path))) == [0, 1, 2]
+
+    assert min(open_files) > 3
+    assert spark.conf.get(setting, None) is None
+    (second,) = tmp_path.glob("batch-1-*")
+    assert rows_of(spark.read.parquet(str(second))) == rows_of(spark.range(1, 30, 3))
