@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from callboard.jobs import publish
-from callboard.jobs.store import seeded_store
+from callboard.jobs.store import seeded_store, state_of
 from callboard.jobs.sync import SyncJob
+from callboard.operators import skew
 from callboard.operators.details import decode_details
 from callboard.operators.export import export_rows
+from callboard.session import configured
+from callboard.sinks.ranges import KeyRanges
 from callboard.sources.tables import Tables
 from callboard.state import State
 from callboard.streaming.landing import replay
@@ -109,3 +112,31 @@ def test_a_replay_keeps_a_file_open_per_batch_only_while_it_writes(tables, tmp_p
     assert spark.conf.get(setting, None) is None
     (second,) = tmp_path.glob("batch-1-*")
     assert rows_of(spark.read.parquet(str(second))) == rows_of(spark.range(1, 30, 3))
+
+
+def test_a_batch_too_large_to_broadcast_finds_its_links_unsorted(tables, tmp_path, plan_of):
+    batch = tables.spark.range(8, 1_000_010).toDF("schedule_id")
+    own = state_of(seeded_store(tables, str(tmp_path)).latest(), batch).links
+    assert "ShuffledHashJoin" in plan_of(own)
+    assert rows_of(own) == bag(*links(8, 1, 2))
+
+
+@pytest.mark.parametrize("join", ["BroadcastHashJoin", "ShuffledHashJoin"])
+def test_a_merge_drops_replaced_links_unsorted(tables, tmp_path, plan_of, monkeypatch, join):
+    plans, one_task_each = [], KeyRanges.one_task_each
+
+    def recorded(ranges: KeyRanges, rows: DataFrame, key: str) -> DataFrame:
+        plans.append(plan_of(rows))
+        return one_task_each(ranges, rows, key)
+
+    monkeypatch.setattr(KeyRanges, "one_task_each", recorded)
+    if join == "ShuffledHashJoin":
+        monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 0)
+    draft = seeded_store(tables, str(tmp_path)).latest().draft()
+    writes = tables.spark.range(4, 6).selectExpr("8L AS schedule_id", "id AS member_id")
+    with configured(tables.spark, {"spark.callboard.rangeRows": "5"}):
+        draft.upsert("show_members", writes)
+
+    assert join in plans[0]
+    merged = links(7, 1, 1, 3, None) + links(8, 4, 5) + links(None, 1)
+    assert rows_of(draft.commit().table("show_members")) == bag(*merged)
