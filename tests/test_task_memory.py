@@ -13,6 +13,7 @@ from callboard.jobs.sync import SyncJob
 from callboard.operators import skew
 from callboard.operators.details import decode_details
 from callboard.operators.export import export_rows
+from callboard.reports.stored import shows_with_link_counts
 from callboard.session import configured
 from callboard.sinks.ranges import KeyRanges
 from callboard.sources.tables import Tables
@@ -140,3 +141,16 @@ def test_a_merge_drops_replaced_links_unsorted(tables, tmp_path, plan_of, monkey
     assert join in plans[0]
     merged = links(7, 1, 1, 3, None) + links(8, 4, 5) + links(None, 1)
     assert rows_of(draft.commit().table("show_members")) == bag(*merged)
+
+
+def test_links_are_counted_a_million_per_task_without_a_table_of_pairs(crowded, plan_of):
+    plan = plan_of(shows_with_link_counts(crowded))
+    assert DEALT_TO_THREE_TASKS.search(plan)
+    assert not SORTED_JOIN_OF_LINKS.search(plan)
+    assert not re.search(r"keys=\[schedule_id#\w+, member_id", plan)
+
+
+def test_link_counts_tell_repeated_null_and_unknown_members_apart(tables):
+    counts = shows_with_link_counts(tables.state)
+    columns = ["schedule_id", "member_ids", "link_rows", "known_members"]
+    assert rows_of(counts.select(columns)) == bag((7, (1, 3), 4, 1), (8, (1, 2), 2, 2))
