@@ -5,6 +5,8 @@ order reads no log at all, and late input only as much as it is late.
 """
 
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +29,10 @@ class Arrivals:
     last: int
 
 
-def measured(rows: DataFrame, column: str) -> Arrivals | None:
-    count, first, last = rows.agg(F.count("*"), F.min(column), F.max(column)).first()
+def measured(rows: DataFrame, column: str, copies: str | None = None) -> Arrivals | None:
+    """None without rows. ``copies`` names a column that tells how many each row stands for."""
+    total = F.sum(copies) if copies else F.count("*")
+    count, first, last = rows.agg(total, F.min(column), F.max(column)).first()
     return Arrivals(rows, count, first, last) if count else None
 
 
@@ -37,12 +41,16 @@ def unlogged(rows: DataFrame, key: list[str], version: Version, log: str) -> Arr
     offered = measured(rows, key[0])
     if offered is None or not version.log_folders(log, since=offered.first):
         return offered
-    keys = rows.select(*key).distinct().join(version.log(log, offered.first), key, "left_anti")
-    if fresh := measured(checkpoint(keys), key[0]):
-        # The range reaches the scan, so the bodies of earlier days are not even read.
-        in_range = rows.where(F.col(key[0]).between(fresh.first, fresh.last))
-        return replace(fresh, rows=in_range.join(fresh.rows, key, "left_semi"))
-    return None
+    keys = rows.groupBy(*key).count().join(version.log(log, offered.first), key, "left_anti")
+    fresh = measured(checkpoint(keys), key[0], copies="count")
+    if fresh is None:
+        return None
+    if fresh.count == offered.count:
+        # Late but all new, so a join with the keys would only drop the null ones.
+        return replace(fresh, rows=rows.dropna(subset=key))
+    # The range reaches the scan, so the bodies of earlier days are not even read.
+    in_range = rows.where(F.col(key[0]).between(fresh.first, fresh.last))
+    return replace(fresh, rows=in_range.join(fresh.rows, key, "left_semi"))
 
 
 def newly_answered(version: Version, responses: DataFrame) -> Arrivals | None:
@@ -50,13 +58,18 @@ def newly_answered(version: Version, responses: DataFrame) -> Arrivals | None:
     landed = measured(responses, "run_id") if version.log_folders("items") else None
     if landed is None or not version.log_folders("items", since=landed.first):
         return None
-    items = version.log("items", landed.first)
-    waiting = (
-        items.where(F.isnull("status"))
-        .join(items.where("is_retry"), ITEM_KEY, "left_anti")
-        .select(*ITEM_KEY, "reference_code", endpoint_of("schedule_type").alias("endpoint"))
+    # An item is logged when it begins to wait, and again under the same non-null key if retried.
+    ends_wait = reduce(and_, map(F.isnotnull, ITEM_KEY), F.col("is_retry"))
+    answered = (
+        version.log("items", landed.first)
+        .where(F.isnull("status") | ends_wait)
+        .withColumn("endpoint", endpoint_of("schedule_type"))
+        .join(responses.select(*DETAIL_KEY), DETAIL_KEY)
+        .groupBy(*ITEM_KEY, "reference_code", "endpoint")
+        .agg(F.count_if(ends_wait).alias("retries"))
+        .where("retries = 0")
+        .drop("retries")
     )
-    answered = waiting.join(responses.select(*DETAIL_KEY), DETAIL_KEY).distinct()
     return measured(checkpoint(answered), "run_id")
 
 
@@ -64,20 +77,20 @@ def newly_answered(version: Version, responses: DataFrame) -> Arrivals | None:
 class AppliedAhead:
     """The batches that overtook a late one.
 
-    ``applied`` has the ``schedule_id`` and ``position`` of all that they accepted, and ``journal``
-    the changes that came of it, each with its ``position`` and the cast that it wrote.
+    ``spans`` has per schedule the ``oldest`` and ``newest`` position that they accepted, and
+    ``journal`` the changes that came of it, each with its ``position`` and the cast that it wrote.
     """
 
-    applied: DataFrame
+    spans: DataFrame
     journal: DataFrame
 
     def newest_positions(self) -> DataFrame:
         """Per schedule the position of the ``newest`` item or record that was applied."""
-        return self.applied.groupBy("schedule_id").agg(F.max("position").alias("newest"))
+        return self.spans.select("schedule_id", "newest")
 
     def earlier_codes(self, accepted: DataFrame) -> DataFrame:
         """The ``code`` of each show that they inserted, and whose first item arrives only now."""
-        oldest = self.applied.groupBy("schedule_id").agg(F.min("position").alias("oldest"))
+        oldest = self.spans.select("schedule_id", "oldest")
         return checkpoint(
             accepted.groupBy("schedule_id")
             .agg(F.min(F.struct("position", "code")).alias("first"))
@@ -94,7 +107,7 @@ def items_ahead(version: Version, first_run: int) -> AppliedAhead | None:
         return None
     items = version.log("items", first_run).where(is_accepted())
     applied = items.select("schedule_id", item_position().alias("position"))
-    return AppliedAhead(applied, _journal(version, "journal", first_run, item_position()))
+    return AppliedAhead(_spans(applied), _journal(version, "journal", first_run, item_position()))
 
 
 def records_ahead(version: Version, first_record: int) -> AppliedAhead | None:
@@ -104,7 +117,7 @@ def records_ahead(version: Version, first_record: int) -> AppliedAhead | None:
     records = version.log("records", first_record).where(is_accepted())
     applied = records.select("schedule_id", F.col("record_id").alias("position"))
     journal = _journal(version, "record_journal", first_record, F.struct("record_id"))
-    return AppliedAhead(applied, journal)
+    return AppliedAhead(_spans(applied), journal)
 
 
 def without_superseded(rows: DataFrame, position: str = "position") -> DataFrame:
@@ -112,6 +125,12 @@ def without_superseded(rows: DataFrame, position: str = "position") -> DataFrame
     return rows.where(F.isnull("newest") | (F.col(position) > F.col("newest"))).drop("newest")
 
 
+def _spans(applied: DataFrame) -> DataFrame:
+    """Both ends of each schedule's applied positions, from one pass over the log."""
+    ends = F.min("position").alias("oldest"), F.max("position").alias("newest")
+    return checkpoint(applied.groupBy("schedule_id").agg(*ends))
+
+
 def _journal(version: Version, log: str, since: int, position: Column) -> DataFrame:
     """A journal with the casts, which it stores but does not show to its other readers."""
     schema = f"{version.store.logs[log]}, roster_replaced boolean, members {CAST}"

@@ -22,7 +22,7 @@ from callboard.operators.records import (
 )
 from callboard.sinks.versions import Draft, Version, VersionedStore
 from callboard.state import State
-from callboard.workspace import materialize, run_together, save
+from callboard.workspace import checkpoint, materialize, run_together, save
 
 _ROW_KEYS = {
     "shows": ["schedule_id"],
@@ -45,7 +45,7 @@ def merge_actions(
     """
     shows, dates = merge.show_writes(changes), changed_dates(changes)
     if codes is not None:
-        recoded = draft.parent.table("shows", codes)
+        recoded = checkpoint(draft.parent.table("shows", codes))
         shows = merge.with_codes(merge.upsert(recoded, shows, ["schedule_id"]), codes)
         dates = dates.unionByName(recoded.select("show_date", F.lit(False).alias("owed")))
 

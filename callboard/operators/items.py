@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from callboard.functions.rosters import id_set
 from callboard.functions.schedules import is_accepted, is_rejected, outcome_of
-from callboard.operators.details import detail_failed
+from callboard.operators.details import detail_failed, with_responses
 from callboard.operators.listings import item_position, listed_items, listing_failed
-from callboard.schemas import DETAIL_KEY, ITEM_KEY, LISTING_KEY
+from callboard.schemas import ITEM_KEY, LISTING_KEY
 
 _PAYLOAD_COLUMNS = ["schedule_id", "code", "title", "date_text", "show_date", "members"]
 
@@ -17,11 +17,11 @@ def judge_items(listings: DataFrame, details: DataFrame) -> DataFrame:
 
     A response that no listing asks for is ignored; an item without a response has failed.
     """
-    return judge_listed(listed_items(listings), details)
+    return judge_listed(with_responses(listed_items(listings), details))
 
 
-def judge_listed(items: DataFrame, details: DataFrame, *columns: str) -> DataFrame:
-    """As :func:`judge_items`, for items that are rows already, keeping their given columns."""
+def judge_listed(items: DataFrame, *columns: str) -> DataFrame:
+    """As :func:`judge_items`, for items that have their decoded details, keeping ``columns``."""
     payload_outcome = outcome_of(
         lacks_title="NOT title_is_sound", has_bad_roster="NOT roster_is_sound"
     )
@@ -30,8 +30,7 @@ def judge_listed(items: DataFrame, details: DataFrame, *columns: str) -> DataFra
         .when(~F.col("has_payload"), "bad_payload")
         .otherwise(payload_outcome)
     )
-    # Dropping their copies has left the details partitioned and sorted by the join key.
-    return items.join(details.hint("merge"), DETAIL_KEY, "left").select(
+    return items.select(
         *ITEM_KEY, "reference_code", "status", outcome.alias("outcome"), *_PAYLOAD_COLUMNS, *columns
     )
 
