expire_state_versions: reuse a batch's logged outcomes

Symptom: Every merged month read the whole records table up to seven times and validated its records three times.
Evidence: The event log shows separate scans of all 76,742 records for the batch's schedule ids, its hot schedules and its rejects, beside the scan that logs each record's outcome.
Fix: The narrow log of outcomes is written first, and ids, hot schedules and rejects are read from it. No wide row is copied or cached. Results do not change.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2094 -> 1651 s, shuffle 7.73 -> 4.29 GB, spill 0.00 -> 0.00 GB, read 6.83 -> 7.44 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 218 -> 256 MB; at 6 GB of input CPU 6758 -> 5020 s, shuffle 49.97 -> 29.25 GB, spill 0.00 -> 0.00 GB, read 39.19 -> 42.61 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 336 -> 369 MB; with hot keys, at 1 GB of input CPU 1905 -> 1589 s, shuffle 7.79 -> 4.40 GB, spill 0.00 -> 0.00 GB, read 7.58 -> 8.04 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -6,6 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callboard.functions.schedules import is_rejected
 from callboard.jobs.arrivals import Arrivals, records_ahead, unlogged, without_superseded
 from callboard.jobs.publish import changed_dates, note_changed_dates, publish_if_owed
 from callboard.jobs.store import state_of
@@ -127,26 +128,23 @@ def _merge_records(
 ) -> Version:
     spark, draft, records = version.store.spark, version.draft(), with_schedule_id(fresh.rows)
     ahead = records_ahead(version, fresh.first) if tuple(order) == PROCESSING_ORDER else None
+    # The log is narrow and holds only this batch, so all that needs no content is read from it.
+    outcomes = draft.append("records", _outcomes(records), up_to=fresh.last)
 
     def journal() -> DataFrame:
         current = records
         if ahead:
             compared = records.join(materialize(ahead.newest_positions()), "schedule_id", "left")
             current = without_superseded(compared, "record_id")
-        feed = _record_changes(current, state_of(version, records), order)
+        feed = _record_changes(current, state_of(version, outcomes), order, census=outcomes)
         numbered = feed.withColumn("version", F.lit(draft.number))
         return draft.append("record_journal", numbered, up_to=fresh.last)
 
-    def log_outcomes() -> None:
-        outcomes = judge_records(records).select("record_id", "schedule_id", "outcome")
-        draft.append("records", outcomes, up_to=fresh.last)
-
-    changes, codes, *_ = run_together(
+    changes, codes, _ = run_together(
         spark,
         journal,
         lambda: ahead.earlier_codes(accepted(records)) if ahead else None,
-        lambda: draft.append("record_rejects", rejected(records)),
-        log_outcomes,
+        lambda: draft.append("record_rejects", rejected(outcomes, are_judged=True)),
     )
     notify = partial(append_messages, draft, changes, "record_id")
     writes = merge_actions(draft, changes, calendar, codes, ahead and ahead.journal)
@@ -154,8 +152,17 @@ def _merge_records(
     return draft.commit()
 
 
+def _outcomes(records: DataFrame) -> DataFrame:
+    """Each record's ``outcome``; a rejected one also has the columns that its reject shows."""
+    shown = [F.when(is_rejected(), F.col(c)).alias(c) for c in ("run_id", "schedule_type", "code")]
+    return judge_records(records).select("record_id", "schedule_id", "outcome", *shown)
+
+
 def _record_changes(
-    records: DataFrame, state: State, order: Sequence[str] = PROCESSING_ORDER
+    records: DataFrame,
+    state: State,
+    order: Sequence[str] = PROCESSING_ORDER,
+    census: DataFrame | None = None,
 ) -> DataFrame:
     carried = ["run_id", "code", "date_text", "members"]
-    return effective_changes(record_feed(records, state, *carried, order=order))
+    return effective_changes(record_feed(records, state, *carried, order=order, census=census))

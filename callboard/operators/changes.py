@@ -90,12 +90,19 @@ def change_feed(schedules: Timelines, state: State) -> DataFrame:
 
 
 def record_feed(
-    records: DataFrame, state: State, *columns: str, order: Sequence[str] = PROCESSING_ORDER
+    records: DataFrame,
+    state: State,
+    *columns: str,
+    order: Sequence[str] = PROCESSING_ORDER,
+    census: DataFrame | None = None,
 ) -> DataFrame:
-    """The change feed of a batch of decoded records, carrying the given further columns."""
+    """The change feed of a batch of decoded records, carrying the given further columns.
+
+    Hot schedules are looked for in ``census``, by default the records themselves.
+    """
     compared = ["schedule_type", *COMPARED_FIELDS.values()]
-    feed = change_feed(schedule_timelines(records, *compared, *columns, order=order), state)
-    return feed.withColumn("position", F.struct(*order))
+    schedules = schedule_timelines(records, *compared, *columns, order=order, census=census)
+    return change_feed(schedules, state).withColumn("position", F.struct(*order))
 
 
 def roster_feed(records: DataFrame, state: State, *columns: str) -> DataFrame:

@@ -44,22 +44,32 @@ def accepted_once(records: DataFrame, *columns: str) -> DataFrame:
     return accepted(records).select("record_id", *columns).distinct()
 
 
-def rejected(records: DataFrame) -> DataFrame:
-    """The in-scope records that fail validation, copies once, each with its ``reason``."""
-    failures = judge_records(records).where(is_rejected()).withColumnRenamed("outcome", "reason")
+def rejected(records: DataFrame, *, are_judged: bool = False) -> DataFrame:
+    """The in-scope records that fail validation, copies once, each with its ``reason``.
+
+    Records that ``are_judged`` have their ``outcome`` already, and need no content.
+    """
+    judged = records if are_judged else judge_records(records)
+    failures = judged.where(is_rejected()).withColumnRenamed("outcome", "reason")
     return failures.select("record_id", "run_id", "schedule_type", "code", "reason").distinct()
 
 
 def schedule_timelines(
-    records: DataFrame, *columns: str, order: Sequence[str] = PROCESSING_ORDER
+    records: DataFrame,
+    *columns: str,
+    order: Sequence[str] = PROCESSING_ORDER,
+    census: DataFrame | None = None,
 ) -> Timelines:
-    """The given columns of each schedule's accepted records, copies once, in ``order``."""
+    """The given columns of each schedule's accepted records, copies once, in ``order``.
+
+    Hot schedules are looked for in ``census``, by default the records themselves.
+    """
     return Timelines.of(
         accepted(records).select("schedule_id", *order, *columns),
         keys=["schedule_id"],
         order=order,
         drop_copies=True,
-        census=with_schedule_id(records),
+        census=with_schedule_id(records) if census is None else census,
     )
 
 

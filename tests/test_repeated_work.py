@@ -4,11 +4,13 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from callboard.jobs.arrivals import newly_answered, unlogged
+from callboard.jobs.merge import apply_records
 from callboard.jobs.store import seeded_store, state_store
 from callboard.jobs.sync import SyncJob
+from callboard.operators.records import rejected
 from callboard.schemas import LISTING_KEY
 from callboard.session import configured
-from tests.support import bag, detail, listing, rows_of, show
+from tests.support import bag, detail, listing, record, rows_of, show
 
 
 @pytest.fixture
@@ -114,3 +116,30 @@ def test_late_rows_that_are_all_new_are_not_joined_to_their_keys(spark, make_tab
         assert (fresh.first, fresh.last) == (1, 2)
         assert rows_of(fresh.rows.select("run_id", "listing_month")) == bag((1, 3), (1, 3), (2, 3))
     assert "Join" not in plan_of(all_new.rows)
+
+
+def test_a_merge_takes_keys_and_rejects_from_its_log_of_outcomes(make_tables, tmp_path, plans):
+    tables = make_tables(
+        detail_records=[
+            *[record(1, 1, 7, title=None), record(2, 2, date="never")] * 2,
+            record(3, None),
+            record(4, 4, code=None),
+            record(5, 5, None),
+            record(None, 6, date=""),
+        ]
+    )
+    store = seeded_store(tables, str(tmp_path))
+    version = apply_records(store, tables.records)
+
+    # For the range of ids, the outcomes and the change feed.
+    assert scans(plans, "detail_records.parquet") == 3
+    assert rows_of(version.log("record_rejects")) == rows_of(rejected(tables.records)) == bag(
+        (2, 1, "SHOW", "C", "bad_date"),
+        (3, 1, "SHOW", "C", "missing_field"),
+        (4, 1, "SHOW", None, "missing_field"),
+        (5, 1, "SHOW", "C", "bad_roster"),
+        (None, 1, "SHOW", "C", "bad_date"),
+    )
+    assert rows_of(version.table("shows")) == bag(show(1, None, code="C"))
+    assert version.log("records").count() == 8
+    assert apply_records(store, tables.records.limit(0)).number == version.number
