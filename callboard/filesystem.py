@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -38,6 +38,15 @@ class FileSystem:
         """The bytes in a file, or in all files below a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
+    def parquet_rows(self, path: str) -> int:
+        """The rows in a Parquet file, as its footer states them. An empty file has none."""
+        parquet = self._jvm.org.apache.parquet.hadoop
+        file = parquet.util.HadoopInputFile.fromPath(self._path(path), self._conf)
+        if not file.getLength():
+            return 0
+        with closing(parquet.ParquetFileReader.open(file)) as reader:
+            return reader.getRecordCount()
+
     def entries(self, folder: str) -> dict[str, int]:
         """Name and size of each entry in ``folder``; nothing if it does not exist."""
         if not self.exists(folder):

@@ -1,16 +1,20 @@
 """A batch reads and computes each thing once. All content is made up, some broken on purpose."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from callboard import state
 from callboard.jobs.arrivals import newly_answered, unlogged
 from callboard.jobs.merge import apply_records
-from callboard.jobs.store import seeded_store, state_store
+from callboard.jobs.store import seeded_store, state_of, state_store
 from callboard.jobs.sync import SyncJob
+from callboard.operators import skew
 from callboard.operators.records import rejected
 from callboard.schemas import LISTING_KEY
 from callboard.session import configured
-from tests.support import bag, detail, listing, record, rows_of, show
+from callboard.sinks.versions import RANGE_ROWS_SETTING
+from tests.support import bag, detail, links, listing, member, record, rows_of, show
 
 
 @pytest.fixture
@@ -143,3 +147,56 @@ def test_a_merge_takes_keys_and_rejects_from_its_log_of_outcomes(make_tables, tm
     assert rows_of(version.table("shows")) == bag(show(1, None, code="C"))
     assert version.log("records").count() == 8
     assert apply_records(store, tables.records.limit(0)).number == version.number
+
+
+def test_no_stored_table_is_scanned_just_to_count_it(make_tables, tmp_path, plans, monkeypatch):
+    monkeypatch.setattr(skew, "_LEAST_COUNTED_BYTES", 0)
+    untouched = links(7, 1, 1, None) + links(None, 1)
+    tables = make_tables(
+        shows=[show(7), show(8)],
+        members=[member(1), member(2)],
+        show_members=untouched + links(8, 1, 2),
+        listing_responses=[listing(1, "C8"), listing(2, "C8")],
+        detail_responses=[detail(1, 8, 1), detail(2, 8, 2)],
+    )
+    job = SyncJob(seeded_store(tables, f"{tmp_path}/state"), f"{tmp_path}/api")
+    for run in (1, 2):
+        job.run(tables.listings.where(f"run_id = {run}"), tables.details)
+
+    # Each batch compares, rewrites and exports the links.
+    assert scans(plans, "show_members.parquet") + scans(plans, "show_members/range_no=0") == 6
+    assert rows_of(job.store.latest().table("show_members")) == bag(*untouched, (8, 2))
+
+
+def test_footers_keep_the_links_of_a_task_bounded(make_tables, tmp_path, plans, monkeypatch):
+    monkeypatch.setattr(skew, "_LEAST_COUNTED_BYTES", 0)
+    monkeypatch.setattr(state, "LINKS_PER_TASK", 2)
+    store = seeded_store(make_tables(show_members=links(7, *range(99), None)), str(tmp_path))
+
+    assert ", 50), REPARTITION_BY_NUM" in plan_of(state_of(store.latest()).rosters())
+    assert plans == []
+
+
+def test_footers_give_the_count_of_a_scan(spark, tmp_path, monkeypatch):
+    store, folder = state_store(spark, str(tmp_path)), tmp_path / "a+b 100%"
+    spark.range(0, 10, 1, 3).selectExpr("nullif(id % 3, 0) AS id").write.parquet(str(folder))
+    (folder / "empty.parquet").touch()
+    (folder / "_metadata").write_bytes(next(folder.glob("part-*")).read_bytes())
+
+    assert [store.row_count("id bigint", path) for path in (str(folder), None)] == [10, 0]
+    monkeypatch.setattr(skew, "MAX_FOOTERS", 2)
+    assert skew.rows_in_files(store.read("id bigint", [str(folder)])) is None
+    assert store.row_count("id bigint", str(folder)) == 10
+
+
+def test_a_range_is_cut_without_shuffling_its_keys(spark, make_tables, tmp_path, plans):
+    stored = [link for n in range(4_000) for link in links(n, *range(10))]
+    stored += links(2_000, 1) * 10_000 + links(None, 1, None)
+    draft = seeded_store(make_tables(show_members=stored), str(tmp_path)).latest().draft()
+    with configured(spark, {RANGE_ROWS_SETTING: "5000"}):
+        draft.upsert("show_members", spark.sql("SELECT -1L AS schedule_id, 1L AS member_id"))
+
+    assert not any("rangepartitioning" in plan for plan in plans)
+    *light, hot = sorted(pq.read_metadata(file).num_rows for file in tmp_path.rglob("part-*"))
+    assert max(*light, hot - 10_000) < 6_000
+    assert rows_of(draft.commit().table("show_members")) == bag(*stored, (-1, 1))
